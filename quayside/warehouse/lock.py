@@ -1,0 +1,52 @@
+"""A lock between all applications that share a catalog."""
+
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+from quayside.storage import unique_name
+
+log = logging.getLogger(__name__)
+
+# The lock is held for a few catalog calls, never while rows are written. One that has had the
+# same holder for this long was left by an application that died.
+LEASE_SECONDS = 120.0
+_POLL_SECONDS = 0.05
+
+
+@contextmanager
+def catalog_lock(spark: SparkSession, name: str) -> Iterator[None]:
+    """Hold the lock called ``name``: a view, which the catalog lets only one caller create."""
+    holder, held_since = None, time.monotonic()
+    while not _try_to_take(spark, name):
+        if (current := _holder(spark, name)) != holder:
+            holder, held_since = current, time.monotonic()
+        elif holder and time.monotonic() - held_since > LEASE_SECONDS:
+            log.warning("breaking the abandoned lock %s", name)
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+        time.sleep(_POLL_SECONDS)
+    try:
+        yield
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
+def _try_to_take(spark: SparkSession, name: str) -> bool:
+    try:
+        spark.sql(f"CREATE VIEW {name} COMMENT '{unique_name()}' AS SELECT 1 AS held")
+    except AnalysisException as error:
+        if "already exists" in str(error):
+            return False
+        raise
+    return True
+
+
+def _holder(spark: SparkSession, name: str) -> str | None:
+    try:
+        return spark.catalog.getTable(name).description
+    except AnalysisException:
+        return None
