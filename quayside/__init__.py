@@ -7,9 +7,10 @@ from quayside.errors import (
     MissingTableError,
     QuaysideError,
 )
+from quayside.loading.holding import read_held
 from quayside.loading.loader import LoadResult, load
 from quayside.loading.quarantine import read_rejects
-from quayside.loading.retry import retry_rejects
+from quayside.loading.retry import release_held, retry_rejects
 from quayside.loading.schedule import backfill, run_in_order
 from quayside.plans.definition import ForeignKey, Layout, TableDefinition
 from quayside.plans.receipts import Receipt
@@ -21,7 +22,9 @@ from quayside.sources.columnar import Columnar
 from quayside.sources.dated import DatedFolders
 from quayside.sources.delimited import Delimited
 from quayside.sources.files import Files, Frame
+from quayside.sources.fixed_width import FixedWidth
 from quayside.sources.json_lines import JsonLines
+from quayside.sources.manifest import Manifest
 from quayside.sources.records import object_key, place, run_date
 from quayside.streaming.loads import load_new_files, start_loading
 from quayside.streaming.runner import StreamSettings
@@ -35,12 +38,14 @@ __all__ = [
     "DeclarationError",
     "Delimited",
     "Files",
+    "FixedWidth",
     "ForeignKey",
     "Frame",
     "JsonLines",
     "Layout",
     "LoadResult",
     "LoadTask",
+    "Manifest",
     "MissingTableError",
     "QuaysideError",
     "Receipt",
@@ -56,7 +61,9 @@ __all__ = [
     "load_new_files",
     "object_key",
     "place",
+    "read_held",
     "read_rejects",
+    "release_held",
     "retry_rejects",
     "run_date",
     "run_in_order",

@@ -72,12 +72,19 @@ def element(document: Column, index: int) -> Column:
     return F.regexp_extract(document, rf"\A\[(?:\s*+{_VALUE}\s*+,){{{index}}}+\s*+({_VALUE})", 1)
 
 
-def as_written(document: Column, name: str, parsed: Column) -> Column:
-    """A field's own text where it is a number, array or object, and otherwise ``parsed``."""
-    found = F.array(member(document, name))
-    # Going through an array lets the text be tested and used with a single search.
-    unquoted = F.filter(found, lambda text: text.rlike(r"\A[-\d\[{]"))
-    return F.coalesce(F.get(unquoted, 0), parsed)
+def as_written(document: Column, name: str) -> Column:
+    """The text of a field that ``document`` is known to have, if it is a number, array or object.
+
+    Usually the name occurs only once and cannot hide behind an escape. It is then found directly,
+    which is several times faster than stepping through the fields.
+    """
+    key = json.dumps(name, ensure_ascii=False)
+    key_bytes = F.octet_length(document) - F.octet_length(F.replace(document, F.lit(key)))
+    may_be_escaped = document.contains("\\" if "/" in name else "\\u")
+    only_once = (key_bytes == len(key.encode())) & ~may_be_escaped
+    directly = F.regexp_extract(document, rf"{regex_literal(key)}\s*+:\s*+({_VALUE})", 1)
+    text = F.when(only_once, directly).otherwise(member(document, name))
+    return F.get(F.regexp_extract_all(text, F.lit(r"(?s)\A[-\d\[{].*"), 0), 0)
 
 
 def is_too_deep(document: Column) -> Column:
@@ -87,7 +94,8 @@ def is_too_deep(document: Column) -> Column:
 
 def content(value: Column) -> Column:
     """A string's content, null for null or nothing, and any other value's own text."""
-    unquoted = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
+    unescaped = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
+    unquoted = F.when(value.contains("\\"), unescaped).otherwise(F.btrim(value, F.lit('"')))
     return F.when(value.startswith('"'), unquoted).when(~value.isin("", "null"), value)
 
 
@@ -95,8 +103,8 @@ def path_steps(path: str) -> tuple[str | int, ...]:
     """The names and indexes in a path such as ``meta.agent.id``, ``tags[0]`` or ``$['a.b']``."""
     rest = path[1:] if path.startswith(("$.", "$[")) else f".{path}"
     steps = list(_PATH_STEP.finditer(rest))
-    if "".join(step[0] for step in steps) != rest:
-        raise DeclarationError(f"{path!r} is not a path of names and array indexes")
+    if "".join(step[0] for step in steps) != rest or steps[0][2]:
+        raise DeclarationError(f"{path!r} is not a name followed by names and array indexes")
     return tuple(int(step[2]) if step[2] else step[step.lastindex] for step in steps)
 
 

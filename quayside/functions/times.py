@@ -27,8 +27,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def to_micros(timestamp: Column) -> Column:
-    """Microseconds from 1970 to a timestamp without a zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), timestamp)
+    """Microseconds from 1970 to a timestamp without a zone.
+
+    ``timestamp_diff`` would read it in the session's zone, and shift the hour that summer skips.
+    """
+    return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def from_epoch(count: Column, unit: str = "epoch_micros") -> Column:

@@ -87,7 +87,9 @@ CONTACT_RECORD = Schema.of(
     updated_at="timestamp",
     seen_ms="int8",
 )
-CONTACT_EXTRACTS = Schema.of(row_id="int8", ds="date", **dict.fromkeys(CONTACT_RECORD.names, "text"))
+CONTACT_EXTRACTS = Schema.of(
+    row_id="int8", ds="date", **dict.fromkeys(CONTACT_RECORD.names, "text")
+)
 
 # Text deliveries, each archived as a table with one row per line of a stored object.
 LINE_ARCHIVE = Schema.of(object_key="text", line_no="int8", raw_line="text")

@@ -28,8 +28,9 @@ ACCOUNT_CONTENT = ["parent_id", "account_name", "tier", "seats", "updated_at"]
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of every ticket, with the period in which it was current."""
     desk = Workspace(spark, data_dir)
-    history = version_periods(desk.read("ticket_changes"), BY_DELIVERY).select(
-        "id", F.col("updated_at").alias("valid_from"), "valid_to", "version_no", "change_id", *TICKET_CONTENT
+    periods = version_periods(desk.read("ticket_changes"), BY_DELIVERY)
+    history = periods.withColumnRenamed("updated_at", "valid_from").select(
+        "id", "valid_from", "valid_to", "version_no", "change_id", *TICKET_CONTENT
     )
     return desk.keep("desk.ticket_history", history)
 
@@ -44,7 +45,8 @@ def rollback_bad_run(spark: SparkSession, data_dir: str, run: date = date(2024,
     table = desk.warehouse.table("desk.current_tickets")
     before = desk.keep(table.name, reduce_batch(changes.where(BY_DELIVERY.matchable), BY_DELIVERY))
     withdraw_run(table, changes, BY_DELIVERY, in_run)
-    action = F.when(F.isnull("ds"), "deleted").when(F.col("withdrawn"), "restored").otherwise("kept")
+    is_gone = F.isnull("ds")
+    action = F.when(is_gone, "deleted").when(F.col("withdrawn"), "restored").otherwise("kept")
     return (
         before.select("id", in_run.alias("withdrawn"))
         .join(table.read(), "id", "left")
@@ -60,7 +62,8 @@ def audit_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_run_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show skipped runs, and each run's rows that came late, came again or were overtaken."""
-    return run_lateness(read_input(spark, data_dir, "ticket_changes"), BY_VERSION, "change_id", "ds")
+    changes = read_input(spark, data_dir, "ticket_changes")
+    return run_lateness(changes, BY_VERSION, "change_id", run="ds")
 
 
 def audit_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def audit_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the account extracts into one change batch per date, flagging edits without a version."""
+    """Turn the account extracts into a change batch per date, flagging unversioned edits."""
     desk = Workspace(spark, data_dir)
     changes = changes_between_extracts(
         desk.read("account_snapshots"), "id", "updated_at", [*ACCOUNT_CONTENT, "locale"], run="ds"
@@ -82,9 +85,10 @@ def audit_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that were uploaded again under another key, which an append would load twice."""
     desk = Workspace(spark, data_dir)
     feeds = (desk.visible_lines(name).withColumn("feed", F.lit(name)) for name in FEED_FORMATS)
-    return duplicate_objects(reduce(DataFrame.union, feeds), "feed")
+    return duplicate_objects(reduce(DataFrame.union, feeds), within=["feed"])
 
 
 def audit_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the JSON fields of tickets that loads drop because the schema does not declare them."""
-    return undeclared_fields(Workspace(spark, data_dir).visible_lines("ticket_lines"), TICKET_RECORD)
+    lines = Workspace(spark, data_dir).visible_lines("ticket_lines")
+    return undeclared_fields(lines, TICKET_RECORD)

@@ -7,6 +7,7 @@ _VERSIONED = "(FROM ticket_changes WHERE id NOTNULL AND updated_at NOTNULL)"
 _WINS = "row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, ds DESC, change_id DESC) = 1"
 _TICKET = "account_id, queue_id, status, subject, charge, channel"
 _ACCOUNT = "parent_id, account_name, tier, seats::int, updated_at"
+_DECLARED = tuple(TICKET_RECORD.names)
 _FEEDS = " UNION ALL ".join(f"SELECT '{feed}' AS feed, * FROM {feed}" for feed in FEED_FORMATS)
 
 VERSION_PERIODS = f"""
@@ -34,7 +35,8 @@ RUN_LATENESS = """
         SELECT ds, change_id, nullif(greatest(ds - updated_at::date, 0), 0) AS lag,
                EXISTS (FROM newest e WHERE e.id = c.id AND e.ds < c.ds
                                        AND e.updated_at > c.updated_at) AS overtaken,
-               EXISTS (FROM ticket_changes e WHERE e.change_id = c.change_id AND e.ds < c.ds) AS resent
+               EXISTS (FROM ticket_changes e
+                       WHERE e.change_id = c.change_id AND e.ds < c.ds) AS resent
         FROM ticket_changes c),
     days AS (
         SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::date AS ds
@@ -84,6 +86,6 @@ UNDECLARED_FIELDS = f"""
     SELECT field_name, count(*) AS records,
            count(*) FILTER (json_type(doc, '/' || field_name) <> 'NULL') AS filled_records,
            count(DISTINCT object_key) AS objects, min(object_key) AS first_object,
-           if(lower(field_name) IN {tuple(TICKET_RECORD.names)}, lower(field_name), NULL) AS near_column
+           if(lower(field_name) IN {_DECLARED}, lower(field_name), NULL) AS near_column
     FROM (SELECT *, unnest(list_distinct(json_keys(doc))) AS field_name FROM {JSON_DOCUMENTS})
-    WHERE field_name NOT IN {tuple(TICKET_RECORD.names)} GROUP BY field_name"""
+    WHERE field_name NOT IN {_DECLARED} GROUP BY field_name"""

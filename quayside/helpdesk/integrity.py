@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import Table, storage
+from quayside import LoadTask, Table, read_held, release_held, storage
 from quayside.helpdesk.declarations import (
     FOREIGN_KEYS,
     PAYMENT_RECORD,
@@ -14,8 +14,7 @@ from quayside.helpdesk.declarations import (
     TO_ACCOUNT,
     TO_QUEUE,
 )
-from quayside.helpdesk.workspace import Workspace, lenient_task, read_input
-from quayside.loading.holding import read_held
+from quayside.helpdesk.workspace import Workspace, lenient_task, read_input, upsert_task
 from quayside.operators.hierarchy import load_waves, orphan_distances
 from quayside.operators.keys import early_arrivals, find_orphans, key_violations
 from quayside.warehouse.maintenance import repair_primary_key
@@ -73,16 +72,24 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_parent_then_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the accounts, then load the payments, holding back those of unknown accounts."""
     desk = Workspace(spark, data_dir)
-    extract = desk.newest_extract()
-    desk.load(lenient_task(TO_ACCOUNT.parent, extract, SNAPSHOTS.without("ds"), "rebuild", key="id"))
-    task = lenient_task(
-        "desk.payments",
-        desk.land_objects("payment_lines"),
-        PAYMENT_RECORD,
-        foreign_keys=TO_ACCOUNT,
-        hold_orphans=True,
-    )
-    return loaded_and_held(desk.load(task)).select(*PAYMENT_RECORD.names, "destination")
+    extract, columns = desk.newest_extract(), SNAPSHOTS.without("ds")
+    desk.load(lenient_task(TO_ACCOUNT.parent, extract, columns, "rebuild", key="id"))
+    payments = desk.load(_checked_payments(desk))
+    return loaded_and_held(payments).select(*PAYMENT_RECORD.names, "destination")
+
+
+def load_child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the payments against outdated accounts, and release the held ones as accounts catch up.
+
+    Returns the loaded payments and those that are still held.
+    """
+    desk = Workspace(spark, data_dir)
+    accounts = desk.start_table("accounts")
+    payments = desk.load(_checked_payments(desk))
+    columns = SNAPSHOTS.without("seats", "ds")
+    desk.load(upsert_task(accounts.name, desk.newest_extract(), columns))
+    release_held(payments)
+    return loaded_and_held(payments).select(*PAYMENT_RECORD.names, "destination")
 
 
 def release_held_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +116,13 @@ def loaded_and_held(table: Table) -> DataFrame:
     return loaded.unionByName(held, allowMissingColumns=True)
 
 
+def _checked_payments(desk: Workspace) -> LoadTask:
+    files = desk.land_objects("payment_lines")
+    return lenient_task(
+        "desk.payments", files, PAYMENT_RECORD, foreign_keys=TO_ACCOUNT, hold_orphans=True
+    )
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {f"desk.{name}": read_input(spark, data_dir, name) for name in names}
 

@@ -12,7 +12,8 @@ _KEYS = [
 ]
 
 PRIMARY_KEY_VIOLATIONS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, id, count(*) AS row_count, count(DISTINCT t) AS distinct_rows
+    f"""SELECT '{table}' AS table_name, id, count(*) AS row_count,
+               count(DISTINCT t) AS distinct_rows
         FROM {table} t GROUP BY id HAVING id IS NULL OR count(*) > 1"""
     for table in ("tickets", "accounts", "payments")
 )
@@ -44,11 +45,15 @@ ORPHAN_DISTANCES = f"""
 LOAD_WAVES = """
     WITH RECURSIVE ids AS (SELECT DISTINCT id FROM accounts WHERE id NOTNULL),
     links AS (
-        SELECT DISTINCT id, parent_id FROM accounts WHERE parent_id <> id AND parent_id IN (FROM ids)),
+        SELECT DISTINCT id, parent_id FROM accounts
+        WHERE parent_id <> id AND parent_id IN (FROM ids)),
     ancestors AS (
-        FROM links UNION SELECT a.id, l.parent_id FROM ancestors a JOIN links l ON l.id = a.parent_id),
+        FROM links
+        UNION
+        SELECT a.id, l.parent_id FROM ancestors a JOIN links l ON l.id = a.parent_id),
     blocked AS (
-        SELECT id FROM ancestors WHERE parent_id IN (SELECT id FROM ancestors WHERE id = parent_id)),
+        SELECT id FROM ancestors
+        WHERE parent_id IN (SELECT id FROM ancestors WHERE id = parent_id)),
     depths AS (
         SELECT id, 0 AS depth FROM ids ANTI JOIN blocked USING (id)
         UNION
@@ -66,13 +71,22 @@ NEWEST_ROW_PER_TICKET = """
                  status DESC NULLS LAST, subject DESC NULLS LAST, charge DESC NULLS LAST,
                  legacy_ref DESC NULLS LAST) = 1"""
 
-PAYMENT_DESTINATIONS = f"""
-    SELECT *, if(account_id IS NULL OR account_id IN (SELECT id FROM {NEWEST_EXTRACT}),
-                 'loaded', 'held') AS destination
-    FROM {ACCEPTED_PAYMENTS}"""
+
+def _payment_destinations(account_ids: str) -> str:
+    known = f"account_id IS NULL OR account_id IN ({account_ids})"
+    return f"SELECT *, if({known}, 'loaded', 'held') AS destination FROM {ACCEPTED_PAYMENTS}"
+
+
+PAYMENT_DESTINATIONS = _payment_destinations(f"SELECT id FROM {NEWEST_EXTRACT}")
+
+PAYMENT_DESTINATIONS_AFTER_RELEASE = _payment_destinations(
+    f"SELECT id FROM accounts UNION SELECT id FROM {NEWEST_EXTRACT}"
+)
 
 HELD_CHANGES = """
-    WITH known AS (SELECT id AS account_id, min(ds) AS released_on FROM account_snapshots GROUP BY id)
+    WITH known AS (
+        SELECT id AS account_id, min(ds) AS released_on FROM account_snapshots GROUP BY id)
     SELECT change_id, ds, c.id, account_id, released_on, (released_on - ds)::int AS days_held
-    FROM ticket_changes c ANTI JOIN accounts a ON a.id = c.account_id LEFT JOIN known USING (account_id)
+    FROM ticket_changes c ANTI JOIN accounts a ON a.id = c.account_id
+    LEFT JOIN known USING (account_id)
     WHERE account_id NOTNULL AND (released_on IS NULL OR released_on > ds)"""

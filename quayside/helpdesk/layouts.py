@@ -118,7 +118,7 @@ def layout_bucketed_interleaved(spark: SparkSession, data_dir: str) -> DataFrame
 def layout_range_read(
     spark: SparkSession, data_dir: str, day: date = date(2024, 3, 5)
 ) -> DataFrame:
-    """Total one ``day``'s changes per queue from a table sorted by time, skipping the other days."""
+    """Total one ``day``'s changes per queue from a table sorted by time, skipping other days."""
     layout = Layout(sort_by="updated_at", min_files=MIN_FILES)
     state = _store(Workspace(spark, data_dir), "ticket_changes", layout)
     return (

@@ -19,8 +19,10 @@ PAYMENTS_WITH_Z_VALUE = """
         SELECT *, account_id::hugeint AS a, epoch_us(paid_at)::hugeint AS t FROM payments),
     binned AS (
         SELECT * REPLACE (
-            coalesce(1023 * (a - min(a) OVER ()) // nullif(max(a) OVER () - min(a) OVER (), 0), 0) AS a,
-            coalesce(1023 * (t - min(t) OVER ()) // nullif(max(t) OVER () - min(t) OVER (), 0), 0) AS t)
+            coalesce(1023 * (a - min(a) OVER ())
+                     // nullif(max(a) OVER () - min(a) OVER (), 0), 0) AS a,
+            coalesce(1023 * (t - min(t) OVER ())
+                     // nullif(max(t) OVER () - min(t) OVER (), 0), 0) AS t)
         FROM numbered)
     SELECT * EXCLUDE (a, t),
            list_sum([(2 * ((a >> i) & 1) + ((t >> i) & 1)) << (2 * i) FOR i IN range(10)])::bigint

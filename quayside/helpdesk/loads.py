@@ -4,7 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside import BatchError, Layout, LoadTask, Schema, TableDefinition, object_key, storage
+from quayside import (
+    BatchError,
+    Layout,
+    LoadTask,
+    Manifest,
+    Schema,
+    TableDefinition,
+    object_key,
+    run_in_order,
+    storage,
+)
 from quayside.helpdesk.declarations import (
     ACCOUNTS,
     PAYMENT_RECORD,
@@ -17,7 +27,7 @@ from quayside.helpdesk.declarations import (
     USAGE_V2_RECORD,
 )
 from quayside.helpdesk.workspace import Workspace, lenient_task
-from quayside.loading.schedule import run_in_order
+from quayside.operators.objects import duplicate_objects
 from quayside.sources.archive import codec_of
 from quayside.sources.export import export_table, exported_files, exported_schema
 from quayside.warehouse.alter import add_columns, create_table, move_rows
@@ -61,9 +71,8 @@ def load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     ``seats`` stays a small integer, so an account with more is a reject. Returns the table.
     """
     desk = Workspace(spark, data_dir)
-    sorted_by_time = Layout(sort_by="updated_at")
-    desk.load(lenient_task("desk.accounts", desk.read("accounts"), ACCOUNTS, key="id", layout=sorted_by_time))
-    task = lenient_task("desk.accounts", desk.newest_extract(), SNAPSHOTS.without("ds"), "truncate")
+    table = desk.start_table("accounts", layout=Layout(sort_by="updated_at", min_files=4))
+    task = lenient_task(table.name, desk.newest_extract(), SNAPSHOTS.without("ds"), "truncate")
     return desk.load(task).read()
 
 
@@ -140,6 +149,24 @@ def load_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.load(task).read()
 
 
+def load_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the payments by a manifest that leaves out files uploaded twice; returns the rows.
+
+    A prefix would select the second uploads too, and count their payments again.
+    """
+    desk = Workspace(spark, data_dir)
+    files = desk.land_objects("payment_lines")
+    lines = desk.visible_lines("payment_lines")
+    copies = duplicate_objects(lines).select("object_key")
+    originals = lines.select("object_key").distinct().subtract(copies)
+    manifest = Manifest(files.root, "manifests/payments.json", files.format)
+    manifest.write(spark, (row.object_key for row in originals.collect()))
+    task = lenient_task(
+        "desk.payment_log", manifest, PAYMENT_RECORD, stamps={"object_key": object_key()}
+    )
+    return desk.load(task).read()
+
+
 def schema_evolve_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the payment table with a new declaration, without rewriting a row.
 
@@ -179,5 +206,6 @@ def export_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     desk = Workspace(spark, data_dir)
     export = f"{desk.folder}/export"
     export_table(desk.read("tickets"), export)
-    task = LoadTask("copy.tickets", exported_files(export), exported_schema(export), allow_empty=True)
+    files, schema_file = exported_files(export), exported_schema(export)
+    task = LoadTask("copy.tickets", files, schema_file, allow_empty=True)
     return desk.load(task).read()

@@ -1,10 +1,12 @@
 """The tables that the jobs in ``loads`` leave, in DuckDB's SQL."""
 
-from quayside.helpdesk.declarations import TICKETS, USAGE_V1_RECORD, USAGE_V2_RECORD
+from quayside.helpdesk.declarations import PAYMENT_RECORD, TICKETS, USAGE_V1_RECORD, USAGE_V2_RECORD
+from quayside.helpdesk.history_sql import DUPLICATE_OBJECTS
 from quayside.helpdesk.records_sql import (
     ACCEPTED_PAYMENTS,
     ACCEPTED_TICKETS,
     NEWEST_EXTRACT,
+    PAYMENT_RECORDS,
     USAGE_V1_RECORDS,
     USAGE_V2_RECORDS,
     accepted,
@@ -40,6 +42,10 @@ USAGE_WITH_CODEC = f"""
                 WHEN object_key LIKE '%.zst' THEN 'zstd' ELSE 'none' END AS codec
     FROM {USAGE_V2_RECORDS} WHERE reason IS NULL"""
 
+PAYMENTS_OF_FIRST_UPLOADS = f"""
+    FROM {accepted(PAYMENT_RECORDS, f"{names(PAYMENT_RECORD)}, object_key")}
+    ANTI JOIN (FROM ({DUPLICATE_OBJECTS}) WHERE feed = 'payment_lines') USING (object_key)"""
+
 PAYMENTS_WITH_DEFAULTS = """
     SELECT *, 'legacy' AS origin, false AS settled, NULL::decimal(8,2) AS fee FROM payments"""
 

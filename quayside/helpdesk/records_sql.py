@@ -96,7 +96,8 @@ def judged(
     values = ", ".join(f"{value(field)} AS {field.name}" for field in schema)
     faults = [fault(field, truncate) for field in schema]
     columns = " ".join(
-        f"WHEN {test} IS NOT NULL THEN '{name}'" for test, name in zip(faults, schema.names, strict=True)
+        f"WHEN {test} IS NOT NULL THEN '{name}'"
+        for test, name in zip(faults, schema.names, strict=True)
     )
     return f"""(
         SELECT *, if(malformed, 'malformed', coalesce({", ".join(faults)})) AS reason,
@@ -106,7 +107,7 @@ def judged(
 
 JSON_DOCUMENTS = f"""(
     SELECT *, doc IS NULL AS malformed
-    FROM (SELECT *, CASE WHEN json_valid(raw_line) AND trim(raw_line) LIKE '{{%' THEN raw_line END AS doc
+    FROM (SELECT *, if(json_valid(raw_line) AND trim(raw_line) LIKE '{{%', raw_line, NULL) AS doc
           FROM ticket_lines WHERE {VISIBLE} AND trim(raw_line, ' ') <> ''))"""
 
 
@@ -155,7 +156,8 @@ def upserted(table: str, *batches: str, key: str = "id", version: str = "updated
                 ON b.{key} = t.{key} AND b.{version} >= t.{version}),
             table_{n} AS MATERIALIZED (
                 FROM kept_{n} UNION ALL BY NAME
-                FROM batch_{n} b ANTI JOIN kept_{n} t ON t.{key} = b.{key} AND t.{version} >= b.{version})
+                FROM batch_{n} b ANTI JOIN kept_{n} t
+                ON t.{key} = b.{key} AND t.{version} >= b.{version})
         """)
     return f"WITH {', '.join(steps)} FROM table_{len(batches)}"
 

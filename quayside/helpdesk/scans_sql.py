@@ -80,7 +80,8 @@ PROPOSED_CONTACT_TYPES = f"""
         FROM profiles)
     SELECT column_name, filled_rows,
            CASE WHEN filled_rows = 0 THEN 'text' WHEN choice IS NULL THEN 'varchar(' || width || ')'
-                ELSE [narrowest, 'float8', 'bool', 'date', 'timestamp'][choice] END AS proposed_type,
+                ELSE [narrowest, 'float8', 'bool', 'date', 'timestamp'][choice]
+                END AS proposed_type,
            coalesce(filled_rows - valid[choice], 0) AS misfit_rows
     FROM chosen"""
 
@@ -89,7 +90,8 @@ NORMALIZED_TIMES = f"""
         SELECT row_id, updated_at AS updated_text, seen_ms,
                {typed("updated_at", "timestamp_ntz")} AS updated,
                {typed("seen_ms", "bigint")} AS millis,
-               epoch_ms(if(millis BETWEEN -62135596800000 AND 253402300799999, millis, NULL)) AS seen
+               millis BETWEEN -62135596800000 AND 253402300799999 AS in_range,
+               epoch_ms(if(in_range, millis, NULL)) AS seen
         FROM contact_extracts)
     SELECT row_id, updated AS updated_at,
            CASE WHEN updated NOTNULL THEN 'ok' WHEN trim(updated_text, ' ') <> '' THEN 'invalid'

@@ -1,6 +1,6 @@
 """Scheduled runs: one date, backfills, daily series, resumed loads and a declared schedule."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -24,7 +24,6 @@ from quayside.helpdesk.declarations import (
     FEED_FORMATS,
     PAYMENT_RECORD,
     PAYMENT_RULES,
-    PAYMENTS,
     RUNS,
     SECOND_WEEK,
     TICKET_CHANGE,
@@ -32,18 +31,20 @@ from quayside.helpdesk.declarations import (
     TICKET_RULES,
     TRUNCATING,
 )
-from quayside.helpdesk.upserts import upsert_task
-from quayside.helpdesk.workspace import Workspace, input_path, landed_in_first_week, lenient_task
+from quayside.helpdesk.workspace import (
+    Workspace,
+    input_path,
+    landed_in_first_week,
+    lenient_task,
+    upsert_task,
+)
 from quayside.loading.loader import LOADED
 from quayside.loading.schedule import table_rows
 from quayside.loading.specs import task_from_spec
 from quayside.operators.statistics import null_counts
 from quayside.session import local_frame
 from quayside.sources.files import Combined
-from quayside.warehouse.alter import create_table
-
-# A change as the ticket table takes it in a backfill, followed by the run that it came from.
-DATED_CHANGES = TICKET_CHANGE.extended_by(CHANGES.select("ds"))
+from quayside.warehouse.alter import add_columns, create_table
 
 
 def load_scheduled_run(
@@ -68,20 +69,19 @@ def load_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     The backfill stops after the first week. Given all runs again, it applies only the others.
     """
     desk = Workspace(spark, data_dir)
-    table, folders = desk.start_table("tickets"), desk.land_by_date("ticket_changes")
-    task, runs = upsert_task(table.name, folders, DATED_CHANGES), folders.runs(spark)
+    task = _dated_upsert(desk)
+    runs = task.source.runs(spark)
     backfill(desk.warehouse, task, [run for run in runs if run < SECOND_WEEK[0]])
     backfill(desk.warehouse, task, runs)
-    return table.read()
+    return desk.warehouse.read(task.table)
 
 
 def upsert_out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change log's runs newest first. An older run never replaces a newer version."""
     desk = Workspace(spark, data_dir)
-    table, folders = desk.start_table("tickets"), desk.land_by_date("ticket_changes")
-    task = upsert_task(table.name, folders, DATED_CHANGES)
-    backfill(desk.warehouse, task, folders.runs(spark)[::-1])
-    return table.read()
+    task = _dated_upsert(desk)
+    backfill(desk.warehouse, task, task.source.runs(spark)[::-1])
+    return desk.warehouse.read(task.table)
 
 
 def reload_run_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,8 @@ def reload_run_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     The files of other dates are not touched, and running the job again changes nothing.
     """
     desk = Workspace(spark, data_dir)
-    by_date = Layout(partition_by="ds")
-    desk.load(lenient_task("desk.payments", desk.read("payments"), PAYMENTS, layout=by_date))
     task = lenient_task(
-        "desk.payments",
+        desk.start_table("payments", layout=Layout(partition_by="ds")).name,
         desk.land_objects("payment_lines", "payments/{ds}"),
         PAYMENT_RECORD,
         mode="replace_slices",
@@ -188,7 +186,10 @@ def load_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("object_key", "attempt", "true AS loaded")
         .union(rejects.selectExpr("object_key", "attempt", "false AS loaded"))
         .groupBy("object_key", "attempt")
-        .agg(F.expr("count_if(loaded) AS table_rows"), F.expr("count_if(NOT loaded) AS rejected_rows"))
+        .agg(
+            F.count_if("loaded").alias("table_rows"),
+            F.count_if(~F.col("loaded")).alias("rejected_rows"),
+        )
     )
 
 
@@ -201,24 +202,32 @@ def load_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     schema_root = desk.land_schema_documents()
     desk.land_all_objects()
 
-    def files_under(prefix: str) -> Combined:
-        return Combined([desk.landing(feed, prefix) for feed in FEED_FORMATS])
+    def files_of(spec: Mapping) -> Combined:
+        return Combined([desk.landing(feed, spec["key_prefix"]) for feed in FEED_FORMATS])
 
     specs = spark.read.parquet(input_path(data_dir, "load_specs")).collect()
     specs.sort(key=lambda spec: spec.spec_id)
-    tasks = [task_from_spec(spec.asDict(recursive=True), files_under, schema_root) for spec in specs]
+    tasks = [task_from_spec(spec.asDict(recursive=True), files_of, schema_root) for spec in specs]
     results = run_in_order(desk.warehouse, tasks)
     log = [
         (spec.spec_id, result.outcome, result.rejected_rows, rows, _column_list(result))
-        for spec, result, rows in zip(specs, results, table_rows(results), strict=True)
+        for spec, result, rows in zip(specs, results, table_rows(spark, results), strict=True)
     ]
     return local_frame(
         spark,
         log,
-        "spec_id bigint, outcome string, rejected_rows bigint, table_rows bigint, table_columns string",
+        """spec_id bigint, outcome string, rejected_rows bigint, table_rows bigint,
+           table_columns string""",
     )
 
 
+def _dated_upsert(desk: Workspace) -> LoadTask:
+    """The upsert of the change log's dated folders, into a table that notes each row's run."""
+    table, schema = desk.start_table("tickets"), TICKET_CHANGE.extended_by(CHANGES.select("ds"))
+    add_columns(table, schema)
+    return upsert_task(table.name, desk.land_by_date("ticket_changes"), schema)
+
+
 def _run_daily(desk: Workspace, task: LoadTask) -> list[LoadResult]:
     return run_in_order(desk.warehouse, [task.but(runs=run) for run in RUNS])
 
@@ -226,9 +235,10 @@ def _run_daily(desk: Workspace, task: LoadTask) -> list[LoadResult]:
 def _run_log(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
     loaded = (run if r.outcome == LOADED else None for run, r in zip(RUNS, results, strict=True))
     last_loaded = accumulate(loaded, lambda earlier, run: run or earlier)
+    counts = table_rows(spark, results)
     log = [
         (run, result.outcome, result.records, result.rejected_rows, rows, last)
-        for run, result, rows, last in zip(RUNS, results, table_rows(results), last_loaded, strict=True)
+        for run, result, rows, last in zip(RUNS, results, counts, last_loaded, strict=True)
     ]
     return local_frame(
         spark,

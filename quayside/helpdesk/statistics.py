@@ -12,7 +12,7 @@ from quayside.warehouse.maintenance import statistics_of
 
 
 def stats_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tickets with exact statistics switched on, and return those stored with the table."""
+    """Load the tickets with exact statistics switched on, and return the stored statistics."""
     desk = Workspace(spark, data_dir)
     task = lenient_task("desk.tickets", desk.read("tickets"), TICKETS, statistics="exact")
     return statistics_of(desk.load(task)).read()
@@ -52,7 +52,7 @@ def upsert_overlap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the change log's hourly volume from its first week, and flag odd hours of the second."""
+    """Learn the change log's hourly volume in its first week, and flag odd hours in the second."""
     desk = Workspace(spark, data_dir)
     training, scored = (
         hourly_volumes(desk.read("ticket_changes"), "updated_at", "change_id", week[0], week[-1])

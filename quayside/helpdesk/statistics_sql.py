@@ -5,12 +5,14 @@ from quayside.plans.types import Field
 
 
 def _profile(field: Field) -> str:
-    name = field.name
-    as_text = "strftime({}, '%Y-%m-%d %H:%M:%S.%f')" if field.declared == "timestamp" else "{}::text"
+    name, as_text = field.name, "{}::text"
+    if field.declared == "timestamp":
+        as_text = "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"
     longest = f"max(strlen({name}))" if field.declared == "text" else "NULL"
     return f"""
-        SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-               count(DISTINCT {name}) AS distinct_count, {as_text.format(f"min({name})")} AS min_value,
+        SELECT '{name}' AS column_name, count(*) AS row_count,
+               count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
+               {as_text.format(f"min({name})")} AS min_value,
                {as_text.format(f"max({name})")} AS max_value, {longest}::int AS max_bytes"""
 
 
@@ -41,7 +43,7 @@ SCORED_HOURS = """
     WITH volumes AS (
         SELECT hour_start, hour(hour_start) AS hour_of_day, isodow(hour_start) > 5 AS weekend,
                count(DISTINCT change_id) AS actual
-        FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-15', INTERVAL 1 HOUR) hours(hour_start)
+        FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-15', INTERVAL 1 HOUR) h(hour_start)
         LEFT JOIN ticket_changes ON date_trunc('hour', updated_at) = hour_start
         GROUP BY hour_start),
     training AS (FROM volumes WHERE hour_start < '2024-03-08'),

@@ -20,8 +20,7 @@ from quayside.helpdesk.declarations import (
     TO_QUEUE,
 )
 from quayside.helpdesk.integrity import loaded_and_held
-from quayside.helpdesk.upserts import upsert_task
-from quayside.helpdesk.workspace import Workspace, in_first_week, landed_in_first_week
+from quayside.helpdesk.workspace import Workspace, in_first_week, landed_in_first_week, upsert_task
 from quayside.names import hidden
 from quayside.operators.keys import orphan_flag
 from quayside.streaming.feeds import start_delivery_log, start_snapshot_refresh
@@ -31,8 +30,9 @@ from quayside.streaming.metrics import start_folder_metrics
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append payment files as they land, each record exactly once, noting its object's key."""
     desk = Workspace(spark, data_dir)
+    stamps = {"object_key": object_key()}
     for files in desk.land_in_turns("payment_lines", landed_in_first_week("payments")):
-        task = LoadTask("desk.payment_log", files, PAYMENT_RECORD, stamps={"object_key": object_key()})
+        task = LoadTask("desk.payment_log", files, PAYMENT_RECORD, stamps=stamps)
         load_new_files(desk.warehouse, task, desk.checkpoint)
     return desk.warehouse.read("desk.payment_log")
 
@@ -120,6 +120,7 @@ def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     desk = Workspace(spark, data_dir)
     table, settings = desk.warehouse.table("desk.folder_metrics"), StreamSettings(desk.checkpoint)
     for files in desk.land_in_turns("ticket_lines", landed_in_first_week("tickets")):
-        query = start_folder_metrics(table, files, TICKET_RECORD, BY_VERSION, settings, TICKET_RULES)
-        query.awaitTermination()
+        start_folder_metrics(
+            table, files, TICKET_RECORD, BY_VERSION, settings, TICKET_RULES
+        ).awaitTermination()
     return table.read()

@@ -3,11 +3,13 @@
 from quayside.helpdesk.declarations import PAYMENT_RECORD, TICKET_RECORD
 from quayside.helpdesk.records_sql import PAYMENT_RECORDS, TICKET_RECORDS, accepted, names, upserted
 
-PAYMENTS_WITH_OBJECT_KEY = f"FROM {accepted(PAYMENT_RECORDS, f'{names(PAYMENT_RECORD)}, object_key')}"
+PAYMENTS_WITH_OBJECT_KEY = f"""
+    FROM {accepted(PAYMENT_RECORDS, f"{names(PAYMENT_RECORD)}, object_key")}"""
 
 NEWEST_CHANGE_PER_TICKET = """
     FROM ticket_changes WHERE id NOTNULL AND updated_at NOTNULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, ds DESC, change_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_at DESC, ds DESC, change_id DESC) = 1"""
 
 TICKETS_AFTER_WINNING_LINES = upserted(
     "tickets",
@@ -23,7 +25,8 @@ CHANGES_WITH_LATE_CHANNEL = """
 CHANGE_DESTINATIONS = """
     SELECT *, if(no_account OR no_queue, 'held', 'loaded') AS destination
     FROM (SELECT *,
-                 account_id NOTNULL AND NOT EXISTS (FROM accounts WHERE id = account_id) AS no_account,
+                 account_id NOTNULL
+                     AND NOT EXISTS (FROM accounts WHERE id = account_id) AS no_account,
                  queue_id NOTNULL AND NOT EXISTS (FROM queues WHERE id = queue_id) AS no_queue
           FROM ticket_changes)"""
 
@@ -38,7 +41,8 @@ FOLDER_METRICS = f"""
            count(*) FILTER (reason = 'malformed') AS malformed_rows,
            count(*) FILTER (reason <> 'malformed') AS invalid_rows,
            count(*) FILTER (reason IS NULL) AS accepted_rows,
-           count(*) FILTER (reason IS NULL AND (id IS NULL OR updated_at IS NULL)) AS unmatchable_rows,
+           count(*) FILTER (reason IS NULL AND (id IS NULL OR updated_at IS NULL))
+               AS unmatchable_rows,
            min(updated_at) FILTER (reason IS NULL) AS min_version,
            max(updated_at) FILTER (reason IS NULL) AS max_version
     FROM {TICKET_RECORDS} GROUP BY folder"""

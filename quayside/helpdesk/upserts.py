@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from quayside import Frame, Layout, Schema, run_in_order
 from quayside.helpdesk.declarations import (
-    ACCOUNTS,
     BY_DELIVERY,
     BY_VERSION,
     CHANGES,
     SNAPSHOTS,
     TICKET_CHANGE,
 )
-from quayside.helpdesk.workspace import Workspace, in_first_week, lenient_task, read_input
-from quayside.operators import merge
+from quayside.helpdesk.workspace import Workspace, in_first_week, read_input, upsert_task
+from quayside.operators.merge import Upsert, preview_upserts, reduce_batch
 from quayside.session import in_parallel
 from quayside.warehouse.placement import rows_with_bucket
 
-upsert_task = partial(lenient_task, mode="upsert", key="id", version="updated_at")
-
 # The weekdays, counted from Monday, whose runs each of the concurrent writers loads.
 WRITER_WEEKDAYS = [(0, 1), (2, 3), (4, 5, 6)]
 
@@ -48,7 +45,7 @@ def upsert_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert only each ticket's newest change, so that the log adds no older versions."""
     desk = Workspace(spark, data_dir)
     table = desk.start_table("tickets")
-    newest = merge.reduce_batch(desk.read("ticket_changes"), BY_DELIVERY)
+    newest = reduce_batch(desk.read("ticket_changes"), BY_DELIVERY)
     schema = TICKET_CHANGE.extended_by(CHANGES.select("change_id"))
     return desk.load(upsert_task(table.name, newest, schema)).read()
 
@@ -78,9 +75,8 @@ def upsert_keeps_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     desk = Workspace(spark, data_dir)
     layout = Layout(bucket_by="id", buckets=16, sort_by="updated_at")
-    desk.load(lenient_task("desk.accounts", desk.read("accounts"), ACCOUNTS, key="id", layout=layout))
     task = upsert_task(
-        "desk.accounts",
+        desk.start_table("accounts", layout=layout).name,
         desk.newest_extract(),
         SNAPSHOTS.select("id", "parent_id", "account_name", "tier", "updated_at"),
         layout=Layout(bucket_by="tier"),
@@ -113,18 +109,18 @@ def load_concurrent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the tickets that an upsert of the change log removes, to inspect or restore them."""
     desk = Workspace(spark, data_dir)
-    rows = merge.superseded_rows(desk.read("tickets"), desk.read("ticket_changes"), BY_VERSION)
-    return desk.keep("desk.tickets_superseded", rows)
+    upsert = Upsert(desk.read("tickets"), desk.read("ticket_changes"), BY_VERSION)
+    return desk.keep("desk.tickets_superseded", upsert.superseded_rows())
 
 
 def upsert_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the changes that an upsert discards because the table has a newer version."""
     desk = Workspace(spark, data_dir)
-    rows = merge.stale_rows(desk.read("tickets"), desk.read("ticket_changes"), BY_VERSION)
-    return desk.keep("desk.tickets_stale", rows)
+    upsert = Upsert(desk.read("tickets"), desk.read("ticket_changes"), BY_VERSION)
+    return desk.keep("desk.tickets_stale", upsert.stale_rows())
 
 
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what each pending run would insert, replace, discard and remove. Writes nothing."""
+    """Preview what each pending run would insert, replace, discard and remove."""
     tickets, changes = (read_input(spark, data_dir, name) for name in ("tickets", "ticket_changes"))
-    return merge.preview_upserts(tickets, changes, BY_VERSION, by="ds")
+    return preview_upserts(tickets, changes, BY_VERSION, by="ds")

@@ -35,6 +35,7 @@ from quayside.warehouse.writes import Change, append_rows, commit
 
 # Most of the desk's loads take whatever has landed, and set any number of rejects aside.
 lenient_task = partial(LoadTask, max_rejects=None, allow_empty=True)
+upsert_task = partial(lenient_task, mode="upsert", key="id", version="updated_at")
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -69,15 +70,17 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def start_table(self, name: str, schema: Schema | None = None) -> Table:
+    def start_table(
+        self, name: str, schema: Schema | None = None, layout: Layout = Layout()
+    ) -> Table:
         """The table ``desk.<name>`` as it was before the runs.
 
-        An input that is a folder, as any large one is, is adopted without being copied.
+        An input that is a folder, as any large one is, is copied only if it needs a layout.
         """
         table, path = self.warehouse.table(f"desk.{name}"), input_path(self.data_dir, name)
         keys = FOREIGN_KEYS.get(table.name, ())
-        definition = TableDefinition(schema or INPUT_TABLES[name], "id", keys)
-        if storage.is_file(self.spark, path):
+        definition = TableDefinition(schema or INPUT_TABLES[name], "id", keys, layout)
+        if layout != Layout() or storage.is_file(self.spark, path):
             commit(table, lambda _: Change(definition, self.read(name)))
         else:
             adopt_files(table, [path], definition)

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass, replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import DeclarationError
+from quayside.functions.times import EPOCH_UNITS
 from quayside.operators.conform import MISSING, conform
+from quayside.operators.merge import Match
 from quayside.plans.definition import TableDefinition
 from quayside.plans.schema import Schema, resolve_schema
-from quayside.plans.task import LoadTask
+from quayside.plans.task import LoadTask, ValueRules
 from quayside.plans.templates import render
 from quayside.plans.types import Field
 from quayside.sources.files import Frame
@@ -24,12 +27,14 @@ class Binding:
     declared:   the schema that the source is read by.
     columns:    the batch's columns under the table's names and types, stamps included.
     definition: the table's definition once the batch is in.
+    match:      how an upsert matches rows, in the table's spelling.
     records:    the typed records, with their faults. Nothing has been read yet.
     """
 
     declared: Schema
     columns: Schema
     definition: TableDefinition
+    match: Match
     records: DataFrame
 
     def reads_like(self, other: "Binding") -> bool:
@@ -41,6 +46,7 @@ class Binding:
 
 
 def bind(spark: SparkSession, task: LoadTask, state: TableState | None) -> Binding:
+    _check_time_formats(spark, task.rules)
     declared = declared_schema(spark, task, state)
     existing = state.definition if state and task.mode != "rebuild" else None
     stored = _as_stored(declared, existing)
@@ -55,10 +61,11 @@ def bind(spark: SparkSession, task: LoadTask, state: TableState | None) -> Bindi
         records = records.withColumns({f.name: value.cast(f.type_sql) for f, value in values})
 
     definition = TableDefinition(columns, task.key, task.foreign_keys, task.layout)
-    if task.version is not None:
-        columns.require(task.version, "version column")
-    for name in task.tie_breakers:
-        columns.require(name, "tie-breaker")
+    match = Match(
+        definition.primary_key,
+        None if task.version is None else columns.require(task.version, "version column").name,
+        [columns.require(name, "tie-breaker").name for name in task.tie_breakers],
+    )
     if existing:
         definition = existing.extended_by(columns)
     if task.mode == "replace_slices" and not definition.layout.partition_by:
@@ -66,8 +73,9 @@ def bind(spark: SparkSession, task: LoadTask, state: TableState | None) -> Bindi
 
     if unfilled := _unfilled(definition.schema, columns):
         earlier = [FAULT] if FAULT in records.columns else []
-        records = records.withColumn(FAULT, F.coalesce(*earlier, F.lit(f"{MISSING}:{unfilled.name}")))
-    return Binding(declared, columns, definition, records)
+        missing = F.lit(f"{MISSING}:{unfilled.name}")
+        records = records.withColumn(FAULT, F.coalesce(*earlier, missing))
+    return Binding(declared, columns, definition, match, records)
 
 
 def declared_schema(spark: SparkSession, task: LoadTask, state: TableState | None) -> Schema:
@@ -84,6 +92,14 @@ def declared_schema(spark: SparkSession, task: LoadTask, state: TableState | Non
     return resolve_schema(spark, paths.pop())
 
 
+def _check_time_formats(spark: SparkSession, rules: ValueRules) -> None:
+    for pattern in {*rules.time_formats, *rules.date_formats} - EPOCH_UNITS.keys():
+        try:
+            spark.sql("SELECT try_to_timestamp('', ?)", [pattern]).collect()
+        except PySparkException as error:
+            raise DeclarationError(f"{pattern!r} is not a Spark datetime pattern") from error
+
+
 def _as_stored(schema: Schema, existing: TableDefinition | None) -> Schema:
     """For a column that the table has, the table's name and type win."""
     return schema.redeclared(existing.schema) if existing else schema

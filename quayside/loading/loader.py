@@ -5,22 +5,21 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.errors import BatchError
 from quayside.loading.binding import Binding, bind
 from quayside.loading.staging import StagedBatch, stage
-from quayside.operators import merge
 from quayside.operators.conform import align
+from quayside.operators.merge import Upsert, UpsertOfRuns
 from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
 from quayside.sources.records import RUN_DATE
 from quayside.warehouse.maintenance import refresh_statistics
-from quayside.warehouse.state import TableState
+from quayside.warehouse.state import SEGMENT, TableState
 from quayside.warehouse.tables import Warehouse
-from quayside.warehouse.writes import Change, LoadFolder, append_rows, commit
+from quayside.warehouse.writes import Change, append_rows, commit, without_rows
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +57,14 @@ def load(warehouse: Warehouse, task: LoadTask) -> LoadResult:
 
 
 class Load:
-    """A load in its two phases. Any number of loads can stage at once, even for one table."""
+    """A load in its two phases. Any number of loads can stage at once, even for one table.
 
-    def __init__(self, warehouse: Warehouse, task: LoadTask, publishes_rejects: bool = True):
+    ``leaves_alone`` names a part of the batch, ``rejects`` or ``held``, that the caller publishes.
+    """
+
+    def __init__(self, warehouse: Warehouse, task: LoadTask, leaves_alone: str | None = None):
         self.task = task
-        self.publishes_rejects = publishes_rejects
+        self.leaves_alone = leaves_alone
         self.table = warehouse.table(task.table)
         self.load_id = str(task.receipts[0]) if len(task.receipts) == 1 else storage.unique_name()
         self._cleanup = ExitStack()
@@ -120,11 +122,10 @@ class Load:
         batch = self._staged_for(binding)
         self._accept(batch)
         definition, mode = binding.definition, self.task.mode
-        self._added_columns = tuple(
-            name for name in definition.schema.names if not (base and base.definition.schema.find(name))
-        )
+        known = {name.lower() for name in base.definition.schema.names} if base else set()
+        self._added_columns = tuple(n for n in definition.schema.names if n.lower() not in known)
         if mode == "upsert":
-            return Change(definition, self._merged(base, binding, batch))
+            return self._upsert(base, binding, batch)
         if mode in ("truncate", "rebuild") or base is None:
             return Change(definition, batch.rows)
         return Change(definition, batch.rows, base.segments, replaces_slices=mode != "append")
@@ -136,34 +137,38 @@ class Load:
         kept for inspection, but without a receipt, so that a corrected batch can follow.
         """
         rejects, budget = batch.rejects.row_count, self.task.max_rejects
-        problem = None
         if batch.records == 0 and not self.task.allow_empty:
-            problem = "has no records"
-        elif budget is not None and rejects > budget:
-            problem = f"has {rejects} rejects, above the {budget} allowed; see {batch.rejects.table.name}"
-        if self.publishes_rejects:
-            _publish_once(batch.rejects, () if problem else self.task.receipts)
-        if problem:
-            raise BatchError(f"the batch for {self.table.name} {problem}", batch.records, rejects)
-        _publish_once(batch.held, self.task.receipts)
-
-    def _merged(self, base: TableState | None, binding: Binding, batch: StagedBatch) -> DataFrame:
-        task, schema = self.task, binding.definition.schema
-        key, version, *tie_breakers = (
-            schema.require(name).name for name in (task.key, task.version, *task.tie_breakers)
-        )
-        match = merge.Match(key, version, tie_breakers)
-        by_run = [RUN_DATE] if len(task.runs) > 1 else []
-        rows = align(batch.rows.read(), schema, *by_run)
-        if task.newest_only:
-            rows = merge.reduce_batch(rows, match, within=by_run)
-        table = align(base.rows() if base else rows.limit(0), schema)
-        if not by_run:
-            return merge.upsert(table, rows, match) if base else rows
-        order = F.array_position(F.lit(list(task.runs)), F.col(RUN_DATE))
-        return merge.upsert_runs(table, rows, match, order)
-
-
-def _publish_once(folder: LoadFolder, receipts: Sequence[Receipt]) -> None:
-    if folder.row_count and not folder.kept:
-        append_rows(folder.table, folder, receipts)
+            raise BatchError(f"the batch for {self.table.name} has no records", 0, 0)
+        if budget is not None and rejects > budget:
+            self._set_aside("rejects", receipts=())
+            message = (
+                f"the batch for {self.table.name} has {rejects} rejects, but only {budget} are "
+                f"allowed; see load {self.load_id} in {batch.rejects.table.name}"
+            )
+            raise BatchError(message, batch.records, rejects)
+        self._set_aside("rejects", self.task.receipts)
+        self._set_aside("held", self.task.receipts)
+
+    def _set_aside(self, part: str, receipts: Sequence[Receipt]) -> None:
+        folder = getattr(self.batch, part)
+        if folder.row_count and not folder.kept and part != self.leaves_alone:
+            append_rows(folder.table, folder, receipts)
+
+    def _upsert(self, base: TableState | None, binding: Binding, batch: StagedBatch) -> Change:
+        definition, runs = binding.definition, list(self.task.runs)
+        by_run = [RUN_DATE] if len(runs) > 1 else []
+        has_rows = bool(base and base.segments)
+        if not (has_rows or by_run):
+            return Change(definition, batch.rows)
+
+        rows = align(batch.rows.read(), definition.schema, *by_run)
+        table = align(base.labelled_rows(), definition.schema, SEGMENT) if base else rows.limit(0)
+        if by_run:
+            order = F.array_position(F.lit(runs), F.col(RUN_DATE))
+            upsert = UpsertOfRuns(table, rows, binding.match, order)
+        else:
+            upsert = Upsert(table, rows, binding.match)
+        added = upsert.added_rows()
+        if not has_rows:
+            return Change(definition, added)
+        return without_rows(base, definition, upsert.judged_table, upsert.is_superseded, added)

@@ -1,7 +1,15 @@
-"""Give quarantined records another chance, without reading their files again."""
+"""Give quarantined records and held rows another chance, without reading their files again.
 
+Rows are loaded before they leave their waiting table, under one receipt per folder that they wait
+in. A retry that is stopped in between can therefore be run again, and repeats and loses nothing.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
+from quayside.loading.holding import holding_table_of
 from quayside.loading.loader import Load, LoadResult
 from quayside.loading.quarantine import quarantine_of
 from quayside.plans.receipts import Receipt
@@ -9,43 +17,64 @@ from quayside.plans.task import LoadTask
 from quayside.sources.files import Frame
 from quayside.sources.lines import LineFormat
 from quayside.warehouse.state import Segment, TableState
-from quayside.warehouse.tables import Table, Warehouse
+from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, commit
 
 
 def retry_rejects(
-    warehouse: Warehouse, table: str, line_format: LineFormat, into: str | None = None, **settings
+    table: Table, line_format: LineFormat, into: Table | None = None, **settings
 ) -> list[LoadResult]:
     """Load the quarantined lines of ``table`` again, and leave only the others in quarantine.
 
     ``settings`` are those of a ``LoadTask``, such as a wider schema or truncation. Since a table's
-    own types win, lines that need wider types go ``into`` another table. Records are loaded before
-    they leave the quarantine, under receipts, so a retry can be stopped and run again.
+    own types win, lines that need wider types go ``into`` another table.
     """
-    quarantine, target = quarantine_of(warehouse.table(table)), warehouse.table(into or table)
-    waiting, loaded = quarantine.state(), target.state()
-    if waiting is None:
+    target = into or table
+
+    def task(lines: DataFrame) -> LoadTask:
+        return LoadTask(target.name, Frame(lines, line_format), **settings)
+
+    return _drain(quarantine_of(table), "rejects", target, task)
+
+
+def release_held(table: Table, **settings) -> list[LoadResult]:
+    """Load the held rows whose parents have arrived by now, and go on holding the others.
+
+    They are appended, unless ``settings`` say otherwise.
+    """
+
+    def task(rows: DataFrame) -> LoadTask:
+        schema = table.require_state().definition.schema
+        return LoadTask(table.name, rows, schema, hold_orphans=True, **settings)
+
+    return _drain(holding_table_of(table), "held", table, task)
+
+
+def _drain(
+    waiting: Table, part: str, target: Table, task_for: Callable[[DataFrame], LoadTask]
+) -> list[LoadResult]:
+    state, loaded = waiting.state(), target.state()
+    if state is None:
         return []
-    unfinished = frozenset(s for s in waiting.segments if loaded and loaded.has(_receipt(s)))
+    unfinished = frozenset(s for s in state.segments if loaded and loaded.has(_receipt(s)))
     results = []
-    for segments in filter(None, (unfinished, waiting.segments - unfinished)):
-        lines = Frame(replace(waiting, segments=segments).rows(), line_format)
-        task = LoadTask(target.name, lines, **settings).but(
-            max_rejects=None, receipts=[_receipt(segment) for segment in segments]
-        )
-        results.append(_retry(task, quarantine, segments))
+    for segments in filter(None, (unfinished, state.segments - unfinished)):
+        task = task_for(replace(state, segments=segments).rows())
+        task = task.but(max_rejects=None, receipts=[_receipt(segment) for segment in segments])
+        results.append(_retry(task, waiting, part, segments))
     return results
 
 
-def _retry(task: LoadTask, quarantine: Table, retried: frozenset[Segment]) -> LoadResult:
-    with Load(quarantine.warehouse, task, publishes_rejects=False) as running:
+def _retry(task: LoadTask, waiting: Table, part: str, retried: frozenset[Segment]) -> LoadResult:
+    with Load(waiting.warehouse, task, leaves_alone=part) as running:
         running.stage(even_if_loaded=True)
         result = running.publish()
+        remaining = getattr(running.batch, part)
 
         def swap(base: TableState) -> Change:
-            return Change(base.definition, running.batch.rejects, base.segments - retried)
+            return Change(base.definition, remaining, base.segments - retried)
 
-        commit(quarantine, swap)
+        commit(waiting, swap)
         return result
 
 

@@ -2,12 +2,14 @@
 
 import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
 from quayside.errors import BatchError, DeclarationError
 from quayside.loading.loader import FAILED, REFUSED, Load, LoadResult, load
 from quayside.plans.receipts import Receipt
@@ -18,6 +20,8 @@ from quayside.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+WORKERS = 8
+
 
 @dataclass(frozen=True)
 class InvalidTask:
@@ -28,12 +32,16 @@ class InvalidTask:
 
 
 def run_in_order(
-    warehouse: Warehouse, tasks: Sequence[LoadTask | InvalidTask], workers: int = 8
+    warehouse: Warehouse,
+    tasks: Sequence[LoadTask | InvalidTask],
+    workers: int = WORKERS,
+    on_result: Callable[[int, LoadResult], object] = lambda index, result: None,
 ) -> list[LoadResult]:
     """Run ``tasks`` with the effect of running them one after another, and report on each.
 
     An invalid task is ``refused`` and a bad batch is ``failed``; neither stops later tasks. Any
-    other error is raised once all tasks have had their turn.
+    other error is raised once all tasks have had their turn; ``on_result`` hears of each result
+    as it comes.
 
     Reading the sources is most of the work, so up to ``workers`` tasks stage side by side and only
     publish in order. Their files must therefore have landed before the schedule starts.
@@ -41,21 +49,23 @@ def run_in_order(
     turns = [threading.Event() for _ in range(len(tasks) + 1)]
     turns[0].set()
 
-    def run(task: LoadTask | InvalidTask, turn: threading.Event, next_turn: threading.Event):
+    def run(index: int) -> LoadResult:
         try:
-            return _run_in_turn(warehouse, task, turn)
+            result = _run_in_turn(warehouse, tasks[index], turns[index])
+            on_result(index, result)
+            return result
         finally:
-            turn.wait()
-            next_turn.set()
+            turns[index].wait()
+            turns[index + 1].set()
 
-    calls = [partial(run, task, *turns[index : index + 2]) for index, task in enumerate(tasks)]
+    calls = [partial(run, index) for index in range(len(tasks))]
     return in_parallel(warehouse.spark, calls, workers)
 
 
-def table_rows(results: Sequence[LoadResult]) -> list[int | None]:
+def table_rows(spark: SparkSession, results: Sequence[LoadResult]) -> list[int | None]:
     """Per result, its table's row count just afterwards, counted in the files then published."""
     states = list({result.state for result in results} - {None})
-    counts = in_parallel(states[0].spark, [state.row_count for state in states], 8) if states else []
+    counts = in_parallel(spark, [state.row_count for state in states], WORKERS)
     by_state = dict(zip(states, counts, strict=True))
     return [by_state.get(result.state) for result in results]
 
@@ -69,14 +79,21 @@ def backfill(
 ) -> list[LoadResult]:
     """Append or upsert those of ``runs`` that the table has not had yet, in the order given.
 
-    Each run's receipt is published with its rows, so a stopped backfill is simply started again.
-    Runs are merged in one pass and the table is rewritten once, not once per run; ``runs_per_load``
-    bounds the work that a stop can lose. Feeds that share a table need a ``series`` each.
+    Each run's receipt is published with its rows, so a stopped backfill is simply started again,
+    and a run whose files have not landed stays pending. Feeds that share a table need a ``series``
+    each.
+
+    Runs are merged in one pass and the table is rewritten once, not once per run. ``runs_per_load``
+    bounds the work that a stop can lose; the runs of one load share its reject budget.
     """
     if task.mode not in ("append", "upsert"):
         raise DeclarationError("a backfill appends or upserts; other modes need only the last run")
+    if isinstance(task.source, DataFrame):
+        raise DeclarationError("only files can be selected by run date")
     table, results = warehouse.table(task.table), []
-    while pending := pending_runs(table.state(), runs, series)[:runs_per_load]:
+    due = pending_runs(table.state(), runs, series)
+    landed = [run for run in due if task.source.has_landed(warehouse.spark, [run])]
+    while pending := pending_runs(table.state(), landed, series)[:runs_per_load]:
         receipts = [Receipt.for_run(run, series) for run in pending]
         results.append(load(warehouse, task.but(runs=pending, receipts=receipts)))
     return results

@@ -1,35 +1,59 @@
 """Load tasks declared as data, such as rows of a table or entries of a JSON file.
 
-A spec has ``db_name``, ``table_name`` and ``key_prefix``. These fields are optional, and null
-means their default; choices and column names ignore case:
+A spec has ``db_name``, ``table_name`` and ``key_prefix``. The other fields are optional, and null
+means their default. Choices and column names ignore case.
 
+``file_format``      a ``type`` from ``FORMATS`` and that format's settings. By default, text
+                     delimited by ``|`` without quoting.
+``manifest``         true if ``key_prefix`` is the key of a manifest.
 ``origin_schema``    the key of a schema file, or the document itself. Without it, the existing
                      table's columns serve.
 ``schema_location``  ``store`` (default) or ``local``, which says which of the two it is.
 ``load_type``        ``append`` (default), ``truncate``, ``rebuild`` or ``upsert``.
-``primary_key``, ``incremental_key``  an upsert's key and version.
+``primary_key``      the table's key, by which an upsert matches rows.
+``incremental_key``  an upsert's version column.
 ``foreign_keys``     one or a list of ``{column_name, reftable, ref_column}``.
-``distkey``, ``sortkey``, ``sort_type``  the distribution key, sort keys and sort style.
-``copy_options``     ``truncate_strings``, ``max_rejects``, ``time_formats``, ``date_formats``
-                     and ``statistics``.
+``distkey``          the distribution key, spread over ``buckets`` buckets.
+``sortkey``          one or a list of sort keys, in the style ``sort_type``.
+``once_per_run``     a name under which each run date is loaded only once, however often retried.
+``copy_options``     the settings of ``ValueRules``, ``max_rejects``, ``allow_empty`` and
+                     ``statistics``.
 """
 
-from collections.abc import Callable, Mapping
+import dataclasses
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from quayside.errors import DeclarationError
 from quayside.loading.schedule import InvalidTask
 from quayside.plans.definition import ForeignKey, Layout, choice, one_or_many
+from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema, SchemaLike
 from quayside.plans.task import LoadTask, ValueRules
+from quayside.sources.columnar import Columnar
+from quayside.sources.delimited import Delimited
+from quayside.sources.files import FileFormat, Files
+from quayside.sources.fixed_width import FixedWidth
+from quayside.sources.json_lines import JsonLines
+from quayside.sources.manifest import Manifest
 from quayside.sources.records import Source
 
 LOAD_TYPES = ("append", "truncate", "rebuild", "upsert")
 SCHEMA_LOCATIONS = ("store", "local")
+FORMATS = {
+    "delimited": Delimited,
+    "fixed_width": FixedWidth,
+    "json": JsonLines,
+    "orc": partial(Columnar, "orc"),
+    "parquet": partial(Columnar, "parquet"),
+}
 
 _REQUIRED = ("db_name", "table_name", "key_prefix")
 _OPTIONAL = (
     "spec_id",
+    "file_format",
+    "manifest",
     "origin_schema",
     "schema_location",
     "load_type",
@@ -37,33 +61,36 @@ _OPTIONAL = (
     "incremental_key",
     "foreign_keys",
     "distkey",
+    "buckets",
     "sortkey",
     "sort_type",
+    "once_per_run",
     "copy_options",
 )
-_RULES = ("truncate_strings", "time_formats", "date_formats")
-_SETTINGS = ("max_rejects", "statistics")
+_RULES = tuple(rule.name for rule in dataclasses.fields(ValueRules))
+_SETTINGS = ("max_rejects", "allow_empty", "statistics")
 _FOREIGN_KEY = ("column_name", "reftable", "ref_column")
 
 
 def task_from_spec(
     spec: Mapping,
-    source_under: Callable[[str], Source],
+    source_of: Callable[[Mapping], Source],
     schema_root: str,
     run: date | None = None,
 ) -> LoadTask | InvalidTask:
     """The task that ``spec`` declares, or what is wrong with it.
 
-    ``source_under`` gives the files under a key prefix, and schema keys are relative to
-    ``schema_root``. With a ``run`` date, the prefix and the schema key are templates.
+    ``source_of`` finds a spec's files, usually ``files_in`` a landing area. Schema keys are
+    relative to ``schema_root``. With a ``run`` date, the prefix and the schema key are templates.
     """
     table = f"{spec.get('db_name')}.{spec.get('table_name')}"
     try:
-        spec = fields_of(spec, "a spec", _REQUIRED, _OPTIONAL)
-        options = fields_of(spec.get("copy_options", {}), "copy_options", (), _RULES + _SETTINGS)
+        spec = _fields_of(spec, "a spec", _REQUIRED, _OPTIONAL)
+        options = _fields_of(spec.get("copy_options", {}), "copy_options", (), _RULES + _SETTINGS)
+        series = spec.get("once_per_run")
         return LoadTask(
             table,
-            source_under(spec["key_prefix"]),
+            source_of(spec),
             schema=_schema(spec, schema_root),
             mode=choice(spec.get("load_type", "append"), LOAD_TYPES, "load_type"),
             key=spec.get("primary_key"),
@@ -71,29 +98,54 @@ def task_from_spec(
             foreign_keys=_foreign_keys(spec.get("foreign_keys") or ()),
             layout=Layout(
                 bucket_by=spec.get("distkey"),
+                buckets=spec.get("buckets", Layout.buckets),
                 sort_by=spec.get("sortkey") or (),
-                sort_style=spec.get("sort_type", "compound"),
+                sort_style=spec.get("sort_type", Layout.sort_style),
             ),
             rules=ValueRules(**{name: options[name] for name in _RULES if name in options}),
             runs=run or (),
+            receipts=Receipt.for_run(run, series) if run and series else (),
             **{name: options[name] for name in _SETTINGS if name in options},
         )
     except DeclarationError as error:
         return InvalidTask(table, str(error))
 
 
-def fields_of(entry: Mapping, what: str, required: tuple, optional: tuple = ()) -> dict:
+def files_in(root: str) -> Callable[[Mapping], Source]:
+    """Finds a spec's files in the landing area ``root``, by its own ``file_format``."""
+
+    def source_of(spec: Mapping) -> Source:
+        selection = Manifest if spec.get("manifest") else Files
+        return selection(root, spec["key_prefix"], _file_format(spec.get("file_format")))
+
+    return source_of
+
+
+def _fields_of(entry: Mapping, what: str, required: tuple, optional: tuple = ()) -> dict:
     """The non-null fields of ``entry``. A misspelt name is an error, not a silent default."""
     if not isinstance(entry, Mapping):
         raise DeclarationError(f"{what} must be an object, got {entry!r}")
     given = {name: value for name, value in entry.items() if value is not None}
-    if absent := [name for name in required if name not in given]:
-        raise DeclarationError(f"{what} lacks {', '.join(absent)}")
+    if absent := [name for name in required if not isinstance(given.get(name), str)]:
+        raise DeclarationError(f"{what} needs a text for {', '.join(absent)}")
     if unknown := [name for name in given if name not in required + optional]:
         raise DeclarationError(f"{what} has no field {', '.join(unknown)}")
     return given
 
 
+def _file_format(entry: Mapping | None) -> FileFormat:
+    if entry is None:
+        return Delimited("|", quote=None)
+    if not isinstance(entry, Mapping):
+        raise DeclarationError(f"file_format must be an object, got {entry!r}")
+    settings = dict(entry)
+    kind = choice(settings.pop("type", None), list(FORMATS), "the type of file_format")
+    try:
+        return FORMATS[kind](**settings)
+    except TypeError as error:
+        raise DeclarationError(f"these are not the settings of {kind}: {settings}") from error
+
+
 def _schema(spec: Mapping, schema_root: str) -> SchemaLike | None:
     location = choice(spec.get("schema_location", "store"), SCHEMA_LOCATIONS, "schema_location")
     origin = spec.get("origin_schema")
@@ -104,6 +156,7 @@ def _schema(spec: Mapping, schema_root: str) -> SchemaLike | None:
     return Schema.from_json(origin) if isinstance(origin, str) else Schema.from_entries(origin)
 
 
-def _foreign_keys(entries) -> list[ForeignKey]:
-    keys = (fields_of(e, "a foreign key", _FOREIGN_KEY) for e in one_or_many(entries, Mapping, "foreign_keys"))
+def _foreign_keys(entries: Mapping | Sequence[Mapping]) -> list[ForeignKey]:
+    entries = one_or_many(entries, Mapping, "foreign_keys")
+    keys = (_fields_of(entry, "a foreign key", _FOREIGN_KEY) for entry in entries)
     return [ForeignKey(*(key[name] for name in _FOREIGN_KEY)) for key in keys]

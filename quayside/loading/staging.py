@@ -1,19 +1,23 @@
 """Stage a batch: read its source once, and write it where the table can take it over."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.loading.binding import Binding
 from quayside.loading.holding import holding_table_of
 from quayside.loading.quarantine import as_rejects, quarantine_of
 from quayside.names import columns
 from quayside.operators.conform import align
 from quayside.operators.keys import flag_orphans, is_orphan
-from quayside.plans.definition import Layout
+from quayside.operators.merge import reduce_batch
+from quayside.plans.definition import ForeignKey, Layout
 from quayside.plans.task import LoadTask
-from quayside.sources.records import FAULT, RAW, RUN_DATE, SKIPPED
+from quayside.sources.records import FAULT, PLACE, RAW, RUN_DATE, SKIPPED
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import LoadFolder
 
@@ -26,55 +30,57 @@ class StagedBatch:
     rows: LoadFolder
     rejects: LoadFolder
     held: LoadFolder
-
-    @property
-    def records(self) -> int:
-        return self.rows.row_count + self.rejects.row_count + self.held.row_count
+    records: int = 0
 
 
 def stage(
     table: Table, task: LoadTask, binding: Binding, load_id: str, cleanup: ExitStack
 ) -> StagedBatch:
     """Write the batch under names of its own. ``cleanup`` removes whatever is not published."""
-    folders = (LoadFolder(owner) for owner in (table, quarantine_of(table), holding_table_of(table)))
-    batch = StagedBatch(binding, *map(cleanup.enter_context, folders))
+
+    def new_folder(owner: Table) -> LoadFolder:
+        return cleanup.enter_context(LoadFolder(owner))
+
+    owners = table, quarantine_of(table), holding_table_of(table)
+    batch = StagedBatch(binding, *map(new_folder, owners))
+    own = columns([*binding.columns.names, *({RUN_DATE} & set(binding.records.columns))])
     if FAULT in binding.records.columns:
-        _stage_with_rejects(batch, load_id)
+        _set_rejects_aside(batch, load_id)
+    elif task.mode == "upsert" or task.hold_orphans:
+        batch.rows.write(binding.records.select(own), Layout())
     else:
-        _stage_faultless(batch, final=task.mode != "upsert" and not task.hold_orphans)
+        # Nothing is left to decide, so the rows go straight into the table's layout.
+        definition = binding.definition
+        batch.rows.write(align(binding.records, definition.schema), definition.layout)
+    batch.records = batch.rows.row_count + batch.rejects.row_count
+
     if task.hold_orphans:
-        _hold_orphans(table, task, batch, cleanup)
+        accepted, batch.rows = batch.rows.read().select(own), new_folder(table)
+        _set_orphans_aside(batch, accepted, task.foreign_keys or binding.definition.foreign_keys)
+    if task.newest_only:
+        accepted, batch.rows = batch.rows.read().select(own), new_folder(table)
+        within = [RUN_DATE] if task.runs else []
+        batch.rows.write(reduce_batch(accepted, binding.match, within), Layout())
     return batch
 
 
-def _stage_with_rejects(batch: StagedBatch, load_id: str) -> None:
+def _set_rejects_aside(batch: StagedBatch, load_id: str) -> None:
     """Parse, check, count and split the records in a single pass over the source."""
     at_fault = F.col(FAULT).isNotNull()
-    records = batch.binding.records.withColumn(RAW, F.when(at_fault, F.col(RAW)))
+    # The places of good lines are kept only where the line numbers of bad ones depend on them.
+    counts_lines = F.col(f"{PLACE}.block").isNotNull()
+    records = batch.binding.records.withColumns(
+        {RAW: F.when(at_fault, F.col(RAW)), PLACE: F.when(at_fault | counts_lines, F.col(PLACE))}
+    )
     rejects = F.count_if(F.col(FAULT) != SKIPPED).alias("rejects")
     if batch.rows.write_split(records, at_fault, rejects)["rejects"]:
         batch.rejects.write(as_rejects(*batch.rows.read_split(), load_id), Layout())
 
 
-def _stage_faultless(batch: StagedBatch, final: bool) -> None:
-    """Rows that are ``final`` go straight into the table's layout, so they are written only once."""
-    binding = batch.binding
-    if final:
-        definition = binding.definition
-        batch.rows.write(align(binding.records, definition.schema), definition.layout)
-    else:
-        batch.rows.write(binding.records.select(columns(_own_columns(binding))), Layout())
-
-
-def _hold_orphans(table: Table, task: LoadTask, batch: StagedBatch, cleanup: ExitStack) -> None:
-    keys = task.foreign_keys or batch.binding.definition.foreign_keys
-    parents = {key.parent: table.warehouse.read(key.parent) for key in keys}
-    accepted = batch.rows.read().select(columns(_own_columns(batch.binding)))
-    batch.rows = cleanup.enter_context(LoadFolder(table))
-    orphans = F.count_if(is_orphan(keys)).alias("orphans")
-    if batch.rows.write_split(flag_orphans(accepted, keys, parents), is_orphan(keys), orphans)["orphans"]:
-        batch.held.write(batch.rows.read_split()[0].drop(RUN_DATE), Layout())
-
-
-def _own_columns(binding: Binding) -> list[str]:
-    return [*binding.columns.names, *({RUN_DATE} & set(binding.records.columns))]
+@storage.scratch_scope()
+def _set_orphans_aside(batch: StagedBatch, accepted: DataFrame, keys: Sequence[ForeignKey]) -> None:
+    parents = {key.parent: batch.rows.table.warehouse.read(key.parent) for key in keys}
+    flagged, orphan = flag_orphans(accepted, keys, parents), is_orphan(keys)
+    if batch.rows.write_split(flagged, orphan, F.count_if(orphan).alias("orphans"))["orphans"]:
+        orphans, _ = batch.rows.read_split()
+        batch.held.write(orphans.drop(RUN_DATE), Layout())

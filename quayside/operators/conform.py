@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.codegen import in_small_methods
 from quayside.functions.parsing import convert, parse_text, widens
-from quayside.functions.strings import fit_bytes
+from quayside.functions.strings import fit_bytes, is_filled
 from quayside.names import hidden, quoted, sql_text
 from quayside.plans.schema import Schema
 from quayside.plans.task import ValueRules
@@ -58,19 +59,18 @@ def faulty_column() -> Column:
 
 
 def count_faults(records: DataFrame, schema: Schema, rules: ValueRules = ValueRules()) -> DataFrame:
-    """Judge every value of the well-formed records, without loading anything.
+    """Check every value of the well-formed records, without loading anything.
 
-    One row per declared column, with its numbers of valid, null and faulty values and the
-    ``first_fault``'s place. A record with several faults counts in each of their columns.
+    One row per declared column, with its numbers of valid, null and faulty values and its
+    ``first_bad_row``. A record with several faults counts in each of their columns.
     """
     typed, readings = _read_fields(records, schema, rules)
     verdicts = []
     for index, (field, reading) in enumerate(zip(schema, readings, strict=True)):
         outcomes = {**reading.faults, "null": f"{_value_name(index)} IS NULL"}
         cases = " ".join(f"WHEN {test} THEN '{verdict}'" for verdict, test in outcomes.items())
-        verdicts.append(
-            f"struct({sql_text(field.name)} AS column_name, CASE {cases} ELSE 'valid' END AS verdict)"
-        )
+        name = sql_text(field.name)
+        verdicts.append(f"struct({name} AS column_name, CASE {cases} ELSE 'valid' END AS verdict)")
     judged = f"{FAULT} IS NULL" if FAULT in records.columns else "true"
     values = typed.selectExpr(PLACE, f"inline(if({judged}, array({', '.join(verdicts)}), NULL))")
     declared = local_frame(records.sparkSession, zip(schema.names), "column_name string")
@@ -118,6 +118,9 @@ def _read_fields(
         for index, field in enumerate(schema)
     ]
     values = {_value_name(index): reading.value for index, reading in enumerate(readings)}
+    parsed = [name for name, r in zip(values, readings, strict=True) if INVALID in r.faults]
+    if parsed:
+        values[parsed[0]] = in_small_methods(values[parsed[0]])
     return records.withColumns(values), readings
 
 
@@ -134,6 +137,9 @@ def _reading(index: int, field: Field, stored: T.DataType, rules: ValueRules) ->
         supplied = f"{raw} IS NOT NULL"
     if not widens(stored, field.data_type):
         faults[INVALID] = f"{typed} IS NULL AND {supplied}"
+    if isinstance(stored, T.StringType) and isinstance(field.data_type, T.StringType):
+        value = F.rtrim(value) if rules.trim_blanks else value
+        value = F.when(is_filled(value), value) if rules.blank_is_null else value
     if field.width is not None and rules.truncate_strings:
         value = fit_bytes(value, field.width)
     elif field.width is not None:

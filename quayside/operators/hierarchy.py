@@ -53,7 +53,7 @@ def orphan_distances(
         nodes = rows.select(column(key).alias("node"), F.lit(None).cast("bigint").alias("hops"))
         known[name] = nodes
         if keys := foreign_keys.get(name):
-            edges = [_edges(rows, key, link, known[link.parent], link.parent == name) for link in keys]
+            edges = (_edges(rows, key, k, known[k.parent], k.parent == name) for k in keys)
             shortest = reduce(DataFrame.union, edges).groupBy("node", "target")
             distances = storage.materialize(shortest.agg(F.min("hops").alias("hops")))
             if any(link.parent == name for link in keys):
@@ -74,7 +74,8 @@ def _edges(
     judged = lookup(children.where("target IS NOT NULL"), found, ["target"])
     if same_table:
         return judged.selectExpr("node", "if(found, target, NULL) AS target", "1L AS hops")
-    ends = judged.selectExpr("node", "if(false, node, NULL) AS target", "if(found, distance + 1, 1) AS hops")
+    the_end = F.lit(None).cast(children.schema["node"].dataType).alias("target")
+    ends = judged.select("node", the_end, F.expr("if(found, distance + 1, 1) AS hops"))
     return ends.where("hops IS NOT NULL")
 
 

@@ -10,8 +10,9 @@ from quayside.functions.ordinals import interleave
 from quayside.functions.times import to_micros
 from quayside.names import column, columns, hidden
 from quayside.operators.quantiles import with_quantile_bins, with_range_bins
-from quayside.operators.skew import estimated_bytes, shuffle_partitions
+from quayside.operators.skew import estimated_bytes
 from quayside.plans.definition import Layout
+from quayside.session import shuffle_partitions, split_bytes
 
 # Interleaved tables store their sort value, because Spark sorts buckets only by stored columns.
 Z_VALUE = hidden("z_value")
@@ -95,6 +96,6 @@ def _file_count(rows: DataFrame, layout: Layout, max_files: int | None) -> int:
     if size >= _UNKNOWN_BYTES:
         needed = shuffle_partitions(spark)
     else:
-        needed = math.ceil(size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        needed = math.ceil(size / split_bytes(spark))
     wanted = max(needed, layout.min_files)
     return min(wanted, max_files or wanted)

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.names import column, columns, hidden
-from quayside.operators.skew import fits_broadcast, lookup
+from quayside.operators.skew import lookup, size_up
 
 BATCH_VERSION = hidden("batch_version")
 TABLE_VERSION = hidden("table_version")
 _RUN = hidden("run")
+_RUN_VERSION = hidden("run_version")
 _LANDS = hidden("lands")
 _LATER_VERSION = hidden("later_version")
 _RANK = hidden("rank")
@@ -48,27 +49,50 @@ class Match:
         return column(self.key).isNotNull() & column(self.version).isNotNull()
 
 
-def upsert(table: DataFrame, batch: DataFrame, match: Match) -> DataFrame:
-    """The rows of ``table`` after an upsert of ``batch``, which has the same columns.
+class Upsert:
+    """What an upsert of ``batch`` does to each row of ``table`` and of the batch.
 
     If the batch's keys fit a broadcast, the table is not shuffled at all.
     """
-    merge = _Merge(table, batch, match)
-    return merge.table_rows(superseded=False).unionByName(merge.batch_rows(stale=False))
 
+    def __init__(self, table: DataFrame, batch: DataFrame, match: Match):
+        self.table, self.batch, self.match = table, batch, match
+        batch_versions, self._few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
+        self.judged_table = lookup(table, batch_versions, [match.key], self._few_keys)
+        self.is_superseded = _is_true(F.col(BATCH_VERSION) >= match.rank)
+
+    def result(self) -> DataFrame:
+        """The table afterwards. Columns that one side lacks are null in its rows."""
+        kept = self.judged_table.where(~self.is_superseded).select(columns(self.table.columns))
+        return kept.unionByName(self.added_rows(), allowMissingColumns=True)
+
+    def superseded_rows(self) -> DataFrame:
+        """The table rows that go, with the key's greatest ``batch_version``."""
+        own, version = columns(self.table.columns), F.col(BATCH_VERSION).alias("batch_version")
+        return self.judged_table.where(self.is_superseded).select(*own, version)
 
-def superseded_rows(table: DataFrame, batch: DataFrame, match: Match) -> DataFrame:
-    """The table rows that an upsert removes, with the key's greatest ``batch_version``."""
-    return _Merge(table, batch, match).table_rows(superseded=True)
+    def added_rows(self) -> DataFrame:
+        """The batch rows that land."""
+        return self._judged_batch().where(~self._is_stale()).select(columns(self.batch.columns))
 
+    def stale_rows(self) -> DataFrame:
+        """The batch rows that are discarded, with the key's greatest ``table_version``."""
+        own, version = columns(self.batch.columns), F.col(TABLE_VERSION).alias("table_version")
+        return self._judged_batch().where(self._is_stale()).select(*own, version)
 
-def stale_rows(table: DataFrame, batch: DataFrame, match: Match) -> DataFrame:
-    """The batch rows that an upsert discards, with the key's greatest ``table_version``."""
-    return _Merge(table, batch, match).batch_rows(stale=True)
+    def _judged_batch(self) -> DataFrame:
+        """A table row survives to outrank the batch only if it is strictly ahead of the batch."""
+        survivors = self.judged_table.where(self.match.rank > F.col(BATCH_VERSION))
+        ahead = _greatest_versions(survivors, self.match, TABLE_VERSION)
+        # These keys are among the batch's, so if those are few, no second check is needed.
+        return lookup(self.batch, ahead, [self.match.key], self._few_keys or None)
 
+    def _is_stale(self) -> Column:
+        return F.col(TABLE_VERSION).isNotNull() & self.match.matchable
 
-def upsert_runs(table: DataFrame, batch: DataFrame, match: Match, order: Column) -> DataFrame:
-    """The result of upserting the runs in ``batch`` one after another, computed in one pass.
+
+class UpsertOfRuns(Upsert):
+    """The effect of upserting the runs in ``batch`` one after another, computed in one pass.
 
     ``order`` gives each batch row's run as a non-null value; lower values are applied first.
 
@@ -76,27 +100,35 @@ def upsert_runs(table: DataFrame, batch: DataFrame, match: Match, order: Column)
     therefore land if the run's greatest version reaches that of the table and all earlier runs.
     They then stay if their own version exceeds that of every later run.
     """
-    key = column(match.key)
-    runs = batch.withColumn(_RUN, order)
-    merge = _Merge(table, batch, match)
-    of_runs = _greatest_versions(runs, match, BATCH_VERSION, _RUN)
-    of_table = merge.table_versions().withColumnRenamed(TABLE_VERSION, BATCH_VERSION)
-
-    def greatest_before(run_order: Column) -> Column:
-        before = Window.partitionBy(key).orderBy(run_order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max(BATCH_VERSION).over(before)
-
-    # The table joins in as a null run, which sorts first. A window holds one row per run.
-    behind = F.col(BATCH_VERSION) < greatest_before(F.asc_nulls_first(_RUN))
-    verdicts = of_runs.unionByName(of_table, allowMissingColumns=True).select(
-        key,
-        _RUN,
-        (~_is_true(behind)).alias(_LANDS),
-        greatest_before(F.desc_nulls_last(_RUN)).alias(_LATER_VERSION),
-    )
-    stays = F.col(_LANDS) & ~_is_true(F.col(_LATER_VERSION) >= match.rank)
-    added = lookup(runs, verdicts, [match.key, _RUN], merge.small).where(~match.matchable | stays)
-    return merge.table_rows(superseded=False).unionByName(added.select(columns(table.columns)))
+
+    def __init__(self, table: DataFrame, batch: DataFrame, match: Match, order: Column):
+        super().__init__(table, batch, match)
+        self._runs = batch.withColumn(_RUN, order)
+
+    def added_rows(self) -> DataFrame:
+        """The batch rows that land and that no later run removes."""
+        judged = lookup(self._runs, self._verdicts(), [self.match.key, _RUN])
+        stays = F.col(_LANDS) & ~_is_true(F.col(_LATER_VERSION) >= self.match.rank)
+        return judged.where(~self.match.matchable | stays).select(columns(self.batch.columns))
+
+    def _verdicts(self) -> DataFrame:
+        """One row per key and run. The table joins in as a null run, which comes first."""
+        key = column(self.match.key)
+        matched = self.judged_table.where(F.col(BATCH_VERSION).isNotNull())
+        of_table = _greatest_versions(matched, self.match, _RUN_VERSION)
+        of_runs = _greatest_versions(self._runs, self.match, _RUN_VERSION, _RUN)
+
+        def greatest_before(run_order: Column) -> Column:
+            runs = Window.partitionBy(key).orderBy(run_order)
+            return F.max(_RUN_VERSION).over(runs.rowsBetween(Window.unboundedPreceding, -1))
+
+        behind = F.col(_RUN_VERSION) < greatest_before(F.asc_nulls_first(_RUN))
+        return of_runs.unionByName(of_table, allowMissingColumns=True).select(
+            key,
+            _RUN,
+            (~_is_true(behind)).alias(_LANDS),
+            greatest_before(F.desc_nulls_last(_RUN)).alias(_LATER_VERSION),
+        )
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -161,45 +193,6 @@ def preview_upserts(table: DataFrame, batches: DataFrame, match: Match, by: str)
     )
 
 
-class _Merge:
-    """The two steps of an upsert, sharing the batch's greatest versions and their size check."""
-
-    def __init__(self, table: DataFrame, batch: DataFrame, match: Match):
-        self.table, self.batch, self.match = table, batch, match
-        self.batch_versions = _greatest_versions(batch, match, BATCH_VERSION)
-        self.small = fits_broadcast(self.batch_versions)
-
-    def table_versions(self) -> DataFrame:
-        """The table's greatest version of at least those keys that the batch has."""
-        table = self.table
-        if self.small:
-            table = table.join(F.broadcast(self.batch_versions), self.match.key, "left_semi")
-        return _greatest_versions(table, self.match, TABLE_VERSION)
-
-    def table_rows(self, superseded: bool) -> DataFrame:
-        judged = lookup(self.table, self.batch_versions, [self.match.key], self.small)
-        goes = _is_true(F.col(BATCH_VERSION) >= self.match.rank)
-        own = columns(self.table.columns)
-        if superseded:
-            return judged.where(goes).select(*own, F.col(BATCH_VERSION).alias("batch_version"))
-        return judged.where(~goes).select(own)
-
-    def batch_rows(self, stale: bool) -> DataFrame:
-        """A table row survives to outrank the batch only if the table is strictly ahead."""
-        ahead = (
-            self.table_versions()
-            .join(self.batch_versions, self.match.key)
-            .where(F.col(TABLE_VERSION) > F.col(BATCH_VERSION))
-            .drop(BATCH_VERSION)
-        )
-        judged = lookup(self.batch, ahead, [self.match.key], self.small)
-        goes = F.col(TABLE_VERSION).isNotNull() & self.match.matchable
-        own = columns(self.batch.columns)
-        if stale:
-            return judged.where(goes).select(*own, F.col(TABLE_VERSION).alias("table_version"))
-        return judged.where(~goes).select(own)
-
-
 def _greatest_versions(rows: DataFrame, match: Match, name: str, *within: str) -> DataFrame:
     grouped = rows.where(match.matchable).groupBy(column(match.key), *within)
     return grouped.agg(F.max(match.rank).alias(name))

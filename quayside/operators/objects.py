@@ -1,5 +1,7 @@
 """Audits of landed text objects, before they are loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +32,24 @@ def measure_objects(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
 
 
-def duplicate_objects(lines: DataFrame, feed: str) -> DataFrame:
+def duplicate_objects(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The objects whose lines equal, in order, those of an object with a smaller key.
 
-    ``lines`` has ``object_key``, ``line_no``, ``raw_line`` and the column ``feed``, within whose
+    ``lines`` has ``object_key``, ``line_no`` and ``raw_line``, and any columns ``within`` whose
     values objects are compared. An object's fingerprint is the sum of a 240-bit digest of each
     numbered line. Sums need no order, so no object is ever gathered or even shuffled.
     """
-    fingerprints = storage.materialize(_fingerprints(lines, feed))
+    fingerprints = storage.materialize(_fingerprints(lines, within))
     if not fingerprints.where("NOT gapless").isEmpty():
-        keyed = lines.withColumn("object", F.struct(feed, "object_key"))
+        keyed = lines.withColumn("object", F.struct(*within, "object_key"))
         numbered = in_sequence(keyed, "object", "line_no", "position", "next_line_no")
-        fingerprints = _fingerprints(numbered.withColumn("line_no", F.col("position")), feed)
-    content = [feed, "line_count", "fingerprint"]
+        fingerprints = _fingerprints(numbered.withColumn("line_no", F.col("position")), within)
+    content = [*within, "line_count", "fingerprint"]
     originals = fingerprints.groupBy(content).agg(F.min("object_key").alias("original_key"))
     return (
         lookup(fingerprints, originals, content)
         .where("object_key <> original_key")
-        .select(feed, "object_key", "original_key", "line_count")
+        .select(*within, "object_key", "original_key", "line_count")
     )
 
 
@@ -63,7 +65,7 @@ def undeclared_fields(lines: DataFrame, schema: Schema) -> DataFrame:
     # Reversed, so that of a repeated name the last is found first.
     extra = F.reverse(F.filter(F.map_entries(fields), lambda e: ~e["key"].isin(schema.names)))
     first_of_name = F.filter(
-        "extra", lambda entry, index: F.array_position(F.col("extra.key"), entry["key"]) == index + 1
+        "extra", lambda entry, index: F.array_position("extra.key", entry["key"]) == index + 1
     )
     near = (F.when(F.col("key").rlike(_ignoring_case(name)), name) for name in schema.names)
     return (
@@ -83,14 +85,14 @@ def undeclared_fields(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _fingerprints(lines: DataFrame, feed: str) -> DataFrame:
+def _fingerprints(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     digests = lines.withColumn("digest", F.sha2(F.concat_ws(":", "line_no", "raw_line"), 256))
 
     def summed(word: int) -> Column:
         digits = F.substring("digest", word * _WORD_DIGITS + 1, _WORD_DIGITS)
         return F.sum(F.conv(digits, 16, 10).cast("bigint").cast("decimal(28,0)"))
 
-    return digests.groupBy(feed, "object_key").agg(
+    return digests.groupBy(*within, "object_key").agg(
         F.count("*").alias("line_count"),
         F.concat_ws(" ", *map(summed, range(_DIGEST_WORDS))).alias("fingerprint"),
         F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS gapless"),

@@ -13,7 +13,9 @@ from quayside.plans.schema import Schema
 from quayside.plans.types import INTEGER_BITS
 
 # The types that are tried, in order of preference, and the integers from narrow to wide.
-CANDIDATES = Schema.of(int8="int8", float8="float8", bool="bool", date="date", timestamp="timestamp")
+CANDIDATES = Schema.of(
+    int8="int8", float8="float8", bool="bool", date="date", timestamp="timestamp"
+)
 INTEGERS = Schema.of(int2="int2", int4="int4", int8="int8")
 
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.names import column, columns, hidden
+from quayside.session import broadcast_bytes, shuffle_partitions
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_SETTING = "spark.quayside.hotKeyRows"
@@ -18,10 +20,6 @@ _SAMPLES_PER_HOT_KEY = 50
 _SALT = hidden("salt")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size for ``rows``, capped at the size of what they are read from.
 
@@ -35,8 +33,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+
+
+def size_up(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """``summary``, and whether it may be broadcast.
+
+    Estimates ignore how much filters and aggregates remove. A summary that looks too large is
+    therefore written out and measured, which often spares the other side of a join its shuffle.
+    """
+    if broadcast_bytes(summary.sparkSession) <= 0:
+        return summary, False
+    if fits_broadcast(summary):
+        return summary, True
+    stored = storage.materialize(summary)
+    return stored, fits_broadcast(stored)
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
@@ -73,11 +84,13 @@ def lookup(
     A summary within the broadcast threshold is broadcast, and ``rows`` are not shuffled at all;
     ``small`` passes on such a check if the caller has made it. Otherwise the rows of hot keys,
     null included, are salted by their input partition, and the summary's row for such a key is
-    copied to every salt. Adaptive execution cannot do this alone, because it leaves a join with
-    an aggregate on the same key unsplit.
+    copied to every salt. Adaptive execution alone would not do, as it leaves a join unsplit whose
+    side is bucketed or has just been aggregated.
     """
     keys = list(keys)
-    if fits_broadcast(summary) if small is None else small:
+    if small is None:
+        summary, small = size_up(summary)
+    if small:
         return rows.join(F.broadcast(summary), keys, "left")
 
     common = rows.select(columns(keys)).union(summary.select(columns(keys))).schema

@@ -44,14 +44,13 @@ def changes_between_extracts(
     """
     run_column = column(run)
     dates = sorted(row[0] for row in extracts.select(run_column).distinct().dropna().collect())
-    next_date = F.create_map(*map(F.lit, chain.from_iterable(pairwise(dates))))
+    following = F.create_map(*map(F.lit, chain.from_iterable(pairwise(dates))))
+    own_date = F.when(run_column.isin(dates[1:]), run_column)
+    next_date = following[run_column] if dates[1:] else F.lit(None)
     # Each row is the new side of its own extract's comparison and the old side of the next one's.
     roles = F.array(
-        F.struct(F.when(run_column.isin(dates[1:]), run_column).alias(run), F.lit(True).alias(_IS_NEW)),
-        F.struct(
-            (next_date[run_column] if dates[1:] else F.lit(None)).alias(run),
-            F.lit(False).alias(_IS_NEW),
-        ),
+        F.struct(own_date.alias(run), F.lit(True).alias(_IS_NEW)),
+        F.struct(next_date.alias(run), F.lit(False).alias(_IS_NEW)),
     )
     content = list(dict.fromkeys([*content, version]))
     sides = extracts.select(*columns([key, *content]), F.inline(roles))

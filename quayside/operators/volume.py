@@ -10,19 +10,21 @@ from quayside.names import column
 _SLOT = ["hour_of_day", "weekend"]
 
 
-def hourly_volumes(rows: DataFrame, time: str, identifier: str, first: date, last: date) -> DataFrame:
+def hourly_volumes(
+    rows: DataFrame, time: str, identifier: str, first: date, last: date
+) -> DataFrame:
     """For every hour of the days ``first`` to ``last``, its number of distinct identifiers."""
     start = F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'")
     hours = 24 * ((last - first).days + 1)
-    end = F.timestamp_add("HOUR", F.lit(hours), start)
+    hour = F.call_function("div", column(time) - start, F.expr("INTERVAL 1 HOUR"))
     counted = (
-        rows.where((column(time) >= start) & (column(time) < end))
-        .groupBy(F.timestamp_diff("HOUR", start, column(time)).alias("hour"))
+        rows.where((column(time) >= start) & (hour < hours))
+        .groupBy(hour.alias("hour"))
         .agg(F.count_distinct(column(identifier)).alias("volume"))
     )
-    silent = rows.sparkSession.range(hours, numPartitions=1).selectExpr("id AS hour", "0L AS volume")
+    every_hour = rows.sparkSession.range(0, hours, numPartitions=1).selectExpr("id", "0L")
     return (
-        counted.union(silent)
+        counted.union(every_hour)
         .groupBy(F.timestamp_add("HOUR", F.col("hour"), start).alias("hour_start"))
         .agg(F.sum("volume").alias("volume"))
     )
@@ -32,7 +34,7 @@ def fit_volume_model(volumes: DataFrame) -> DataFrame:
     """The ``expected`` volume per hour of day, on weekends and on other days, from whole days.
 
     The model is an hour factor times a day-kind factor. With whole days its Poisson maximum
-    likelihood has a closed form: the hour's share of all volume, times the kind's mean daily volume.
+    likelihood has a closed form: the hour's share of all volume times the kind's mean per day.
     """
     slots = _with_slot(volumes).groupBy(_SLOT)
     slots = slots.agg(F.sum("volume").alias("volume"), F.count("*").alias("days"))
@@ -46,7 +48,7 @@ def fit_volume_model(volumes: DataFrame) -> DataFrame:
 def score_volumes(
     volumes: DataFrame, model: DataFrame, drift: float = 0.5, deviations: float = 3.0
 ) -> DataFrame:
-    """Flag the hours that are off by more than a ``drift`` share plus some Poisson ``deviations``."""
+    """Flag hours that are off by more than a ``drift`` share plus some Poisson ``deviations``."""
     actual, expected = F.col("volume"), F.coalesce("expected", F.lit(0.0))
     allowed = drift * expected + deviations * F.sqrt(expected)
     # A model has at most 48 rows.

@@ -21,6 +21,11 @@ def choice(value: str, choices: Sequence[str], setting: str) -> str:
     return value.lower()
 
 
+def whole_number(value: int, least: int, setting: str) -> None:
+    if not isinstance(value, int) or value < least:
+        raise DeclarationError(f"{setting} must be a whole number from {least}; got {value!r}")
+
+
 def one_or_many(value, kind: type, setting: str) -> tuple:
     """One value of ``kind``, or a list of them, as a tuple."""
     values = (value,) if isinstance(value, kind) else value
@@ -68,8 +73,8 @@ class Layout:
         object.__setattr__(self, "binning", choice(self.binning, BINNINGS, "binning"))
         if not isinstance(self.bucket_by, str | None):
             raise DeclarationError(f"a table has one distribution key, got {self.bucket_by!r}")
-        if min(self.buckets, self.bin_bits, self.min_files) < 1:
-            raise DeclarationError("buckets, bin_bits and min_files must be at least 1")
+        for setting in ("buckets", "bin_bits", "min_files"):
+            whole_number(getattr(self, setting), 1, setting)
         if self.interleaved and self.bin_bits * len(self.sort_by) > Z_VALUE_BITS:
             raise DeclarationError(f"interleaved keys share {Z_VALUE_BITS} bits; lower bin_bits")
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from quayside.errors import DeclarationError
-from quayside.plans.definition import ForeignKey, Layout, choice, one_or_many
+from quayside.plans.definition import ForeignKey, Layout, choice, one_or_many, whole_number
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import SchemaLike
 from quayside.sources.records import Source
@@ -23,6 +23,8 @@ class ValueRules:
     truncate_strings: cut a string to its column's width instead of rejecting the record.
     declared_limits:  apply the widths and ``NOT NULL`` that the load declares also where the
                       existing table allows more.
+    trim_blanks:      remove trailing spaces from strings.
+    blank_is_null:    read a string that is empty or all spaces as null.
     time_formats:     Spark datetime patterns, ``epoch_seconds``, ``epoch_millis`` or
                       ``epoch_micros``, tried before the built-in timestamp formats.
     date_formats:     the same for dates.
@@ -30,6 +32,8 @@ class ValueRules:
 
     truncate_strings: bool = False
     declared_limits: bool = False
+    trim_blanks: bool = False
+    blank_is_null: bool = False
     time_formats: str | Sequence[str] = ()
     date_formats: str | Sequence[str] = ()
 
@@ -55,7 +59,7 @@ class LoadTask:
         missing extract cannot empty a table.
     newest_only: reduce an upsert's batch to one row per key first.
     tie_breakers: columns that decide between equal versions, in the batch and against the table.
-    reject_unmatchable: quarantine an upsert's records without key or version instead of adding them.
+    reject_unmatchable: quarantine an upsert's records that lack a key or a version.
     hold_orphans: put rows that break a foreign key in the table's holding table instead.
     stamps: further columns, as expressions over the typed values, ``object_key()``, ``place()``
         and ``run_date()``.
@@ -89,15 +93,15 @@ class LoadTask:
     def __post_init__(self):
         object.__setattr__(self, "mode", choice(self.mode, MODES, "mode"))
         object.__setattr__(self, "statistics", choice(self.statistics, STATISTICS, "statistics"))
-        listed = {"foreign_keys": ForeignKey, "tie_breakers": str, "runs": date, "receipts": Receipt}
+        listed = dict(foreign_keys=ForeignKey, tie_breakers=str, runs=date, receipts=Receipt)
         for setting, kind in listed.items():
             object.__setattr__(self, setting, one_or_many(getattr(self, setting), kind, setting))
         if self.mode == "upsert" and not (self.key and self.version):
             raise DeclarationError("an upsert needs both a key and a version column")
         if self.mode != "upsert" and (self.newest_only or self.reject_unmatchable):
             raise DeclarationError("newest_only and reject_unmatchable apply to upserts only")
-        if self.max_rejects is not None and self.max_rejects < 0:
-            raise DeclarationError("max_rejects cannot be negative")
+        if self.max_rejects is not None:
+            whole_number(self.max_rejects, 0, "max_rejects")
 
     def but(self, **changes) -> "LoadTask":
         """This task with some settings changed."""

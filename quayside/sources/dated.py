@@ -31,16 +31,22 @@ class DatedFolders:
     def between(self, spark: SparkSession, schema: Schema, first: date, last: date) -> DataFrame:
         """The rows of the runs ``first`` to ``last``, both included. No other folder is entered."""
         root = storage.literal_path(self.root)
-        folders = [f"{root}/{self.column}={run}" for run in self.runs(spark) if first <= run <= last]
+        runs = (run for run in self.runs(spark) if first <= run <= last)
+        folders = [f"{root}/{self.column}={run}" for run in runs]
         reader = spark.read.format(self.format.kind).schema(schema.to_spark())
         if folders:
             reader = reader.option("basePath", self.root)
         return reader.load(folders).select(columns(schema.names))
 
+    def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
+        return self._files().has_landed(spark, runs or self.runs(spark))
+
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
         runs = runs or self.runs(spark)
-        files = Files(self.root, f"{self.column}={{ds}}/", self.format)
-        records = files.records(spark, schema, runs)
+        records = self._files().records(spark, schema, runs)
         if runs and (dated := schema.find(self.column)):
             return records.withColumn(field_name(schema.fields.index(dated)), F.col(RUN_DATE))
         return records
+
+    def _files(self) -> Files:
+        return Files(self.root, f"{self.column}={{ds}}/", self.format)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import DeclarationError
+from quayside.functions.codegen import in_small_methods
 from quayside.functions.delimited import split_fields, unescape, unquote
 from quayside.plans.schema import Schema
 from quayside.sources.lines import WELL_FORMED, LineFormat
@@ -17,19 +18,23 @@ from quayside.sources.records import field_name
 class Delimited(LineFormat):
     """A line with broken quoting, or with another number of fields than declared, is malformed.
 
-    quote:         the character that may enclose a field, or ``None`` for no quoting.
-    header_lines:  lines to skip at the start of every file.
-    null_marker:   the text of a null, quoted or not.
-    empty_is_null: whether an empty field is null too, rather than an empty string.
-    escaped:       whether fields hold the octal escapes that ``export_table`` writes.
-    line_end:      by default any of LF, CRLF and CR.
+    quote:            the character that may enclose a field, or ``None`` for no quoting.
+    header_lines:     lines to skip at the start of every file.
+    skip_blank_lines: whether a line that is empty or all spaces is no record.
+    null_marker:      the text of a null, quoted or not.
+    empty_is_null:    whether an empty field is null too, rather than an empty string.
+    fill_record:      whether a line may end early, leaving its last columns null.
+    escaped:          whether fields hold the octal escapes that ``export_table`` writes.
+    line_end:         by default any of LF, CRLF and CR.
     """
 
     delimiter: str = ","
     quote: str | None = '"'
     header_lines: int = 0
+    skip_blank_lines: bool = True
     null_marker: str = "\\N"
     empty_is_null: bool = True
+    fill_record: bool = False
     escaped: bool = False
     line_end: str | None = None
 
@@ -43,7 +48,9 @@ class Delimited(LineFormat):
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
         fields = split_fields(F.col("raw_line"), self.delimiter, self.quote)
         texts = {field_name(index): _field_text(self, index) for index in range(len(schema))}
-        well_formed = F.array_size("fields").eqNullSafe(len(schema))
+        fewest = 1 if self.fill_record else len(schema)
+        fits = F.array_size("fields").between(fewest, len(schema))
+        well_formed = in_small_methods(fits.eqNullSafe(True))
         return lines.withColumn("fields", fields).withColumns({**texts, WELL_FORMED: well_formed})
 
 

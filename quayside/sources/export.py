@@ -13,7 +13,9 @@ from quayside.sources.delimited import Delimited
 from quayside.sources.files import Files
 
 # Escapes instead of quotes keep every record on one line, so large files can be read in parallel.
-EXPORT_FORMAT = Delimited("|", quote=None, empty_is_null=False, escaped=True, line_end="\n")
+EXPORT_FORMAT = Delimited(
+    "|", quote=None, skip_blank_lines=False, empty_is_null=False, escaped=True, line_end="\n"
+)
 
 
 def export_table(

@@ -30,6 +30,14 @@ def is_hidden(key: Column) -> Column:
     return key.rlike(r"(?:\A|/)[_.][^/]*\z")
 
 
+def key_under(spark: SparkSession, root: str) -> Column:
+    """In a scan of files, each row's object key: its file's URI after ``root``, decoded."""
+    root = storage.encoded_path(spark, root) + "/"
+    uri = "_metadata.file_path"
+    key = f"substring({uri}, instr({uri}, {sql_text(root)}) + {len(root)})"
+    return F.expr(f"if(contains({uri}, '%'), url_decode(replace({key}, '+', '%2B')), {key})")
+
+
 @dataclass(frozen=True)
 class Files:
     """The objects under ``root`` whose key starts with ``prefix``, at any depth.
@@ -43,15 +51,16 @@ class Files:
     prefix: str
     format: FileFormat
 
-    def exist(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
-        return bool(self._matching_globs(spark, runs))
+    def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
+        paths = self._paths(spark, runs)
+        return bool(paths and spark.read.options(**_VISIBLE_AT_ANY_DEPTH).text(paths).inputFiles())
 
     def scan(
         self, spark: SparkSession, schema: Schema | None = None, runs: Sequence[date] = ()
     ) -> DataFrame:
         """The lines or rows of the objects. Nothing outside the prefix is opened."""
-        reader = spark.read.options(**_VISIBLE_AT_ANY_DEPTH)
-        return self.format.scan(reader, self._matching_globs(spark, runs), self._key(spark), schema)
+        reader, key = spark.read.options(**_VISIBLE_AT_ANY_DEPTH), key_under(spark, self.root)
+        return self.format.scan(reader, self._paths(spark, runs), key, schema)
 
     def stream(
         self, spark: SparkSession, schema: Schema, files_per_batch: int | None = None
@@ -60,7 +69,8 @@ class Files:
         reader = spark.readStream.options(**_VISIBLE_AT_ANY_DEPTH, **_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self.format.scan(reader, self._glob(self.prefix), self._key(spark), schema)
+        glob = storage.literal_path(self._start(self.prefix)) + "*"
+        return self.format.scan(reader, glob, key_under(spark, self.root), schema)
 
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
         records = self.format.records(self.scan(spark, schema, runs), schema)
@@ -78,19 +88,12 @@ class Files:
             raise DeclarationError(f"the prefix {self.prefix!r} gives several runs the same files")
         return prefixes
 
-    def _glob(self, prefix: str) -> str:
-        return storage.literal_path(f"{self.root.rstrip('/')}/{prefix}") + "*"
-
-    def _matching_globs(self, spark: SparkSession, runs: Sequence[date]) -> list[str]:
-        globs = map(self._glob, self._prefixes(runs))
-        return [glob for glob in globs if storage.matches_anything(spark, glob)]
+    def _start(self, prefix: str) -> str:
+        return f"{self.root.rstrip('/')}/{prefix}"
 
-    def _key(self, spark: SparkSession) -> Column:
-        """The part of a scanned file's URI after the root, decoded."""
-        root = storage.encoded_path(spark, self.root) + "/"
-        uri = "_metadata.file_path"
-        key = f"substring({uri}, instr({uri}, {sql_text(root)}) + {len(root)})"
-        return F.expr(f"if(contains({uri}, '%'), url_decode(replace({key}, '+', '%2B')), {key})")
+    def _paths(self, spark: SparkSession, runs: Sequence[date]) -> list[str]:
+        starts = map(self._start, self._prefixes(runs))
+        return [path for start in starts for path in storage.paths_starting_with(spark, start)]
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,11 @@ class Combined:
 
     parts: Sequence[Files]
 
+    def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
+        return any(part.has_landed(spark, runs) for part in self.parts)
+
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
-        present = [part for part in self.parts if part.exist(spark, runs)] or self.parts[:1]
+        present = [part for part in self.parts if part.has_landed(spark, runs)] or self.parts[:1]
         if len({isinstance(part.format, Columnar) for part in present}) > 1:
             raise DeclarationError("one batch cannot mix text files with columnar files")
         return reduce(DataFrame.unionByName, (p.records(spark, schema, runs) for p in present))
@@ -118,6 +124,9 @@ class Frame:
         """Rows whose rejects are traced by ``name`` and their ``row_number`` column."""
         return cls(rows.withColumn(PLACE, make_place(F.lit(name), column(row_number))))
 
+    def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
+        return True
+
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
         if runs:
             raise DeclarationError("only files can be selected by run date")

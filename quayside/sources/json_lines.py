@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions import json_text
+from quayside.functions.codegen import in_small_methods
 from quayside.plans.schema import Schema
-from quayside.plans.types import Field
 from quayside.sources.lines import WELL_FORMED, LineFormat
 from quayside.sources.records import field_name
 
 # What Spark's parser prints for a value that may have been written otherwise: an array or object,
 # a number with a fraction or exponent, or a negative zero.
 _RESPELLED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z)'
-# A number that a double may not hold exactly.
-_LONG_NUMBER = r":\s*-?(?:[\d.]{16}|[\d.]+[eE])"
+# The decimal digits that surely survive a double.
+_DOUBLE_DIGITS = 14
 
 Steps = tuple[str | int, ...]
 
@@ -40,57 +40,61 @@ class JsonLines(LineFormat):
             schema.require(name, "column with a path"): json_text.path_steps(path)
             for name, path in self.paths.items()
         }
+        paths = [declared.get(column, (column.name,)) for column in schema]
         line = F.col("raw_line")
-        by_name = [column.name for column in schema if column not in declared]
-        parsed = lines.withColumns(
-            {
-                "sealed": json_text.parse_sealed(line, by_name),
-                "has_long_number": line.rlike(_LONG_NUMBER),
-            }
-        )
-        parsed, at_path = _follow_paths(parsed, list(declared.values()))
+        top_level = list(dict.fromkeys(steps[0] for steps in paths))
+        parsed = lines.withColumn("sealed", json_text.parse_sealed(line, top_level))
+        parsed, nested = _follow_paths(parsed, [steps for steps in paths if len(steps) > 1])
         fields = {
-            field_name(index): at_path[declared[column]] if column in declared else _named(column)
-            for index, column in enumerate(schema)
+            field_name(index): nested[steps] if steps[1:] else _top_level(*steps, column.data_type)
+            for index, (column, steps) in enumerate(zip(schema, paths, strict=True))
         }
         well_formed = json_text.is_one_object(line, F.col("sealed"))
-        return parsed.withColumns({**fields, WELL_FORMED: well_formed})
+        return parsed.withColumns({**fields, WELL_FORMED: in_small_methods(well_formed)})
+
+
+def _parsed(name: str) -> Column:
+    return F.get("sealed", 0)[name]
 
 
 @lru_cache(maxsize=4096)
-def _named(column: Field) -> Column:
+def _top_level(name: str, data_type: T.DataType) -> Column:
     """A top-level field's text. The line is searched again only where the spelling can matter."""
-    parsed = F.get("sealed", 0)[column.name]
-    match column.data_type:
+    parsed = _parsed(name)
+    match data_type:
         case T.IntegralType() | T.FloatType() | T.DoubleType() | T.DatetimeType():
             return parsed
+        case T.DecimalType(scale=scale) if scale < _DOUBLE_DIGITS:
+            # A double this short, with no digits beyond the scale, is as good as its original.
+            whole_digits = _DOUBLE_DIGITS - scale
+            doubtful = ~parsed.rlike(rf"\A-?\d{{1,{whole_digits}}}(?:\.\d{{0,{scale}}})?\z")
         case T.DecimalType():
-            doubtful = F.col("has_long_number")
+            doubtful = parsed.isNotNull()
         case _:
             doubtful = parsed.rlike(_RESPELLED)
-    return F.when(doubtful, json_text.as_written(F.col("raw_line"), column.name, parsed)).otherwise(
-        parsed
-    )
+    return F.coalesce(F.when(doubtful, json_text.as_written(F.col("raw_line"), name)), parsed)
 
 
 def _follow_paths(lines: DataFrame, paths: list[Steps]) -> tuple[DataFrame, dict[Steps, Column]]:
     """Walk all paths one level at a time, so that a shared prefix is looked up once."""
-    if not paths:
-        return lines, {}
-    found: dict[Steps, str] = {(): "raw_line"}
-    for depth in range(1, max(map(len, paths)) + 1):
-        level = {}
-        for steps in dict.fromkeys(path[:depth] for path in paths if len(path) >= depth):
-            cut = json_text.element if isinstance(steps[-1], int) else json_text.member
-            found[steps] = f"step_{len(found)}"
-            level[found[steps]] = cut(F.col(found[steps[:-1]]), steps[-1])
-        lines = lines.withColumns(level)
+    line, found = F.col("raw_line"), {}
+
+    def step_into(steps: Steps) -> Column:
+        *above, step = steps
+        if not above:
+            return F.when(_parsed(step).isNotNull(), json_text.as_written(line, step))
+        cut = json_text.element if isinstance(step, int) else json_text.member
+        return cut(F.col(found[tuple(above)]), step)
+
+    for depth in range(1, max(map(len, paths), default=0) + 1):
+        level = list(dict.fromkeys(path[:depth] for path in paths if len(path) >= depth))
+        found |= {steps: f"step_{depth}_{index}" for index, steps in enumerate(level)}
+        lines = lines.withColumns({found[steps]: step_into(steps) for steps in level})
 
     def value(steps: Steps) -> Column:
+        not_found = F.col(found[steps[:1]]).isNull() & _parsed(steps[0]).isNotNull()
         spark_path = "$" + "".join(f"[{s}]" if isinstance(s, int) else f"['{s}']" for s in steps)
-        from_parser = F.get_json_object("raw_line", spark_path)
-        as_written = json_text.content(F.col(found[steps]))
-        return F.when(F.col("too_deep"), from_parser).otherwise(as_written)
+        from_parser = F.when(json_text.is_too_deep(line), F.get_json_object(line, spark_path))
+        return F.when(not_found, from_parser).otherwise(json_text.content(F.col(found[steps])))
 
-    lines = lines.withColumn("too_deep", json_text.is_too_deep(F.col("raw_line")))
     return lines, {steps: value(steps) for steps in paths}

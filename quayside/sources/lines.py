@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quayside.functions.strings import is_filled
 from quayside.plans.schema import Schema
 from quayside.sources.records import FAULT, MALFORMED, PLACE, RAW, SKIPPED, field_name, make_place
 
@@ -24,6 +25,7 @@ class LineFormat(ABC):
 
     header_lines: int = 0
     line_end: str | None = None
+    skip_blank_lines: bool = True
 
     @abstractmethod
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
@@ -44,7 +46,7 @@ class LineFormat(ABC):
 
     def marked(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``PLACE`` and ``is_record``, which is false for headers and blanks."""
-        is_record = F.expr("trim(raw_line) <> ''")
+        is_record = is_filled(F.col("raw_line")) if self.skip_blank_lines else F.lit(True)
         if "line_no" in lines.columns:
             place = make_place(F.col("object_key"), F.col("line_no"))
             if self.header_lines:

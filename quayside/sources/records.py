@@ -33,6 +33,9 @@ class Source(Protocol):
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
         """The records of the given runs, or all records, with the fields that ``schema`` names."""
 
+    def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
+        """Whether there is anything to read, without reading it."""
+
 
 def field_name(index: int) -> str:
     return hidden(f"field_{index}")

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import QuaysideError
 
+_FEW_PATHS = 32
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -46,9 +52,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def matches_anything(spark: SparkSession, glob: str) -> bool:
+def paths_starting_with(spark: SparkSession, start: str) -> list[str]:
+    """Paths for a reader that cover the files and folders whose path starts with ``start``.
+
+    Many matches are left as one glob for Spark to expand. A few are spelled out, because Spark
+    logs a stack trace for a lone glob.
+    """
+    glob = literal_path(start) + "*"
     files, pattern = _locate(spark, glob)
-    return bool(files.globStatus(pattern))
+    matches = files.globStatus(pattern) or []
+    if len(matches) > _FEW_PATHS:
+        return [literal_path(start) if start.endswith("/") else glob]
+    return [literal_path(match.getPath().toString()) for match in matches]
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -137,12 +152,23 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     raise QuaysideError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On exit, remove what ``materialize`` wrote inside the block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
-    The result is computed once, survives the loss of any executor, and has a known size.
+    The result is computed once, survives the loss of any executor, and has a known size. Outside
+    a ``scratch_scope`` its files stay, as those of Spark's own checkpoints do.
     """
     spark = rows.sparkSession
-    path = (folder or scratch_folder(spark)).path
-    rows.write.parquet(path)
-    return read_parquet(spark, rows.schema, path)
+    folder = folder or scratch_folder(spark)
+    if cleanup := _scope.get():
+        cleanup.enter_context(folder)
+    rows.write.parquet(folder.path)
+    return read_parquet(spark, rows.schema, folder.path)

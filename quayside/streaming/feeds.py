@@ -14,7 +14,7 @@ from quayside.streaming.runner import StreamSettings, start
 from quayside.warehouse.alter import ensure_table
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
-from quayside.warehouse.writes import Change, LoadFolder, commit
+from quayside.warehouse.writes import Change, LoadFolder, commit, without_rows
 
 DELIVERIES = "deliveries"
 
@@ -60,8 +60,9 @@ def start_delivery_log(
     ensure_table(table, TableDefinition(schema, primary_key=key))
 
     def log(batch: DataFrame, receipt: Receipt) -> None:
+        counted = batch.withColumn(DELIVERIES, F.lit(1))
         with LoadFolder(table) as staged:
-            staged.write(_first_deliveries(batch.withColumn(DELIVERIES, F.lit(1)), key, run), Layout())
+            staged.write(_first_deliveries(counted, key, run), Layout())
             commit(table, lambda base: _merge_deliveries(base, staged, key, run), [receipt])
 
     return start(feed, settings, log)
@@ -71,10 +72,11 @@ def _merge_deliveries(base: TableState, staged: LoadFolder, key: str, run: str)
     if not base.segments:
         return Change(base.definition, staged)
     batch = align(staged.read(), base.definition.schema)
-    known = with_presence(base.rows(), key, batch.select(column(key)), _SENT_AGAIN)
+    judged = with_presence(base.labelled_rows(), key, batch.select(column(key)), _SENT_AGAIN)
     again = F.col(_SENT_AGAIN) | column(key).isNull()
-    merged = _first_deliveries(known.where(again).drop(_SENT_AGAIN).union(batch), key, run)
-    return Change(base.definition, known.where(~again).drop(_SENT_AGAIN).unionByName(merged))
+    earlier = judged.where(again).select(columns(batch.columns))
+    merged = _first_deliveries(earlier.union(batch), key, run)
+    return without_rows(base, base.definition, judged, again, merged)
 
 
 def _first_deliveries(rows: DataFrame, key: str, run: str) -> DataFrame:

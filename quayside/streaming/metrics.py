@@ -42,7 +42,8 @@ def start_folder_metrics(
         commit(table, plan, [receipt])
 
     arriving = files.stream(table.spark, schema, settings.files_per_batch)
-    ensure_table(table, definition_for(None, measure(local_frame(table.spark, [], arriving.schema))))
+    nothing_yet = local_frame(table.spark, [], arriving.schema)
+    ensure_table(table, definition_for(None, measure(nothing_yet)))
     return start(arriving, settings, add)
 
 

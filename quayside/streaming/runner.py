@@ -27,10 +27,7 @@ class StreamSettings:
 
 
 def start(
-    stream: DataFrame,
-    settings: StreamSettings,
-    apply: Callable[[DataFrame, Receipt], object],
-    output_mode: str = "append",
+    stream: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame, Receipt], object]
 ) -> StreamingQuery:
     """Start calling ``apply`` with each micro-batch and its receipt."""
 
@@ -42,7 +39,6 @@ def start(
     pace = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_with_receipt)
-        .outputMode(output_mode)
         .option("checkpointLocation", settings.checkpoint)
         .trigger(**pace)
         .start()

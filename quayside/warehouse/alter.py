@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from quayside import storage
 from quayside.errors import DeclarationError
-from quayside.plans.definition import Layout, TableDefinition
+from quayside.plans.definition import TableDefinition
 from quayside.plans.schema import Schema
 from quayside.warehouse.state import Segment, TableState
 from quayside.warehouse.tables import Table
@@ -69,7 +69,7 @@ def move_rows(source: Table, target: Table) -> None:
         same_reading = moving.definition.layout == base.definition.layout
         for column in moving.definition.schema:
             own = base.definition.schema.require(column.name, f"column of {source.name}")
-            if (own.data_type, own.width) not in [(column.data_type, w) for w in (column.width, None)]:
+            if own.data_type != column.data_type or own.width not in (column.width, None):
                 raise DeclarationError(f"{column.name} is {own.declared}, not {column.declared}")
             same_reading &= column.default in (None, own.default)
         if not same_reading:

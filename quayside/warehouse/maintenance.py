@@ -11,13 +11,12 @@ from quayside import storage
 from quayside.errors import DeclarationError
 from quayside.functions.ordinals import has_ordinal
 from quayside.names import column, columns, hidden, quoted
-from quayside.operators.conform import align
 from quayside.operators.merge import Match, newest_per_key
 from quayside.operators.skew import lookup, with_presence
 from quayside.operators.statistics import exact_statistics
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
-from quayside.warehouse.writes import Change, append_rows, commit, replace_rows
+from quayside.warehouse.writes import Change, append_rows, commit, replace_rows, without_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +80,12 @@ def repair_primary_key(table: Table, newest_by: Sequence[str], archive: Table) -
             raise DeclarationError(f"{table.name} declares no primary key")
         # A row's place in the files tells it from its exact copies.
         place = F.struct("_metadata.file_path", "_metadata.row_index").alias(_ROW)
-        rows = base.stored_rows().select(*own, place)
+        rows = base.labelled_rows().select("*", place)
         winners = storage.materialize(_winners_of_repeated_keys(rows, key, newest_by))
         judged = lookup(rows, winners, [key])
         stays = column(key).isNotNull() & (F.coalesce(_KEPT_ROW, _ROW) == F.col(_ROW))
         append_rows(archive, judged.where(~stays).select(own), [base.receipt("repair")])
-        return Change(definition, judged.where(stays))
+        return without_rows(base, definition, judged, ~stays)
 
     commit(table, plan)
 
@@ -101,13 +100,12 @@ def withdraw_run(table: Table, change_log: DataFrame, match: Match, in_run: Colu
     in_run = in_run.eqNullSafe(True)
 
     def plan(base: TableState | None) -> Change:
-        rows = table.existing(base).rows()
+        rows = table.existing(base).labelled_rows()
         affected = rows.where(in_run).select(column(match.key))
         others = change_log.where(match.matchable & ~in_run)
         candidates = with_presence(others, match.key, affected, _AFFECTED).where(_AFFECTED)
         restored = newest_per_key(candidates, [match.key], [match.version, *match.tie_breakers])
-        restored = align(restored, base.definition.schema)
-        return Change(base.definition, rows.where(~in_run).unionByName(restored))
+        return without_rows(base, base.definition, rows, in_run, restored)
 
     commit(table, plan)
 

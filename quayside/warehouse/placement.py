@@ -16,16 +16,14 @@ from quayside.operators.skew import hot_values, lookup
 from quayside.session import local_frame
 from quayside.warehouse.state import TableState
 
-# Spark names a file after the task that wrote it, and ends the name with the file's bucket.
+# Spark names a file part-<task>-<job>, followed in a bucketed table by _<bucket>.
 _TASK_IN_NAME = r"/part-(\d+)-[^/]*$"
-_BUCKET_IN_NAME = r"_(\d+)\.[^_]*$"
-_SCHEME = r"^[^/]*/+"
 _FILE = hidden("file")
 
 
 def rows_with_bucket(state: TableState) -> DataFrame:
     """The stored columns of a distributed table, and the ``bucket`` of the file each row is in."""
-    bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1).cast("int")
+    bucket = F.expr("int(substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1))")
     return state.stored_rows().select(*_stored_columns(state), bucket.alias("bucket"))
 
 
@@ -38,11 +36,12 @@ def rows_with_place(state: TableState) -> DataFrame:
         return posixpath.dirname(path), int(task[1]) if task else 0, path
 
     paths = sorted(rows.inputFiles(), key=written_order)
-    numbered = [(re.sub(_SCHEME, "", path), number) for number, path in enumerate(paths)]
+    # A scan reports a path without a host with one slash after the scheme, not three.
+    numbered = [(path.replace(":///", ":/", 1), number) for number, path in enumerate(paths)]
     files = local_frame(state.spark, numbered, f"{_FILE} string, file_no int")
     placed = rows.select(
         *_stored_columns(state),
-        F.regexp_replace("_metadata.file_path", _SCHEME, "").alias(_FILE),
+        F.col("_metadata.file_path").alias(_FILE),
         F.col("_metadata.row_index").alias("row_no"),
     )
     return lookup(placed, files, [_FILE]).select(*_stored_columns(state), "file_no", "row_no")
@@ -80,10 +79,11 @@ def skipping_report(state: TableState, probes: Mapping[str, Sequence]) -> DataFr
         rate = F.size(hits) / max(len(probes[name]), 1)
         return F.struct(F.lit(name).alias("filter_column"), rate.alias("hit_rate"))
 
-    per_file = state.stored_rows().groupBy("_metadata.file_path", "_metadata.file_size")
-    per_file = per_file.agg(F.count("*").alias("rows"), F.array(*map(hit_rate, probes)).alias("rates"))
     return (
-        per_file.select("rows", "file_size", F.inline("rates"))
+        state.stored_rows()
+        .groupBy("_metadata.file_path", "_metadata.file_size")
+        .agg(F.count("*").alias("rows"), F.array(*map(hit_rate, probes)).alias("rates"))
+        .select("rows", "file_size", F.inline("rates"))
         .groupBy("filter_column")
         .agg(
             F.expr("count(*) AS files"),

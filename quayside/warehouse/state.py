@@ -18,6 +18,10 @@ from quayside.plans.types import Field
 
 # The hidden partition column that tells a table's folders apart.
 LOAD = hidden("load")
+# The working column for the ``label`` of the segment that a row lies in.
+SEGMENT = hidden("segment")
+# The folder name that Spark gives a null partition value.
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,15 @@ class Segment:
     def name(self) -> str:
         return self.load.partition("+")[0]
 
+    @property
+    def value(self) -> str:
+        """The slice's partition value as text; empty in a table without slices."""
+        return self.slice.partition("=")[2]
+
+    @property
+    def label(self) -> str:
+        return f"{self.load}/{self.value}"
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.slice}" if self.slice else self.folder
@@ -79,6 +92,13 @@ class TableState:
         """The rows with the columns of the definition."""
         return self.stored_rows().selectExpr(*map(quoted, self.definition.schema.names))
 
+    def labelled_rows(self) -> DataFrame:
+        """The same with ``SEGMENT``. A filter on that column skips whole folders."""
+        by = self.definition.layout.partition_by
+        value = f"coalesce(string({quoted(by)}), '{NULL_SLICE}')" if by else "''"
+        label = f"concat({LOAD}, '/', {value}) AS {SEGMENT}"
+        return self.stored_rows().selectExpr(*map(quoted, self.definition.schema.names), label)
+
     def files(self, schema: StructType) -> DataFrame:
         """Some stored columns read straight from the folders, split by size instead of bucket."""
         return storage.read_parquet(self.spark, schema, *sorted(s.path for s in self.segments))

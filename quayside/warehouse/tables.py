@@ -16,6 +16,7 @@ from quayside.plans.receipts import Receipt
 from quayside.warehouse.lock import catalog_lock
 from quayside.warehouse.state import (
     LOAD,
+    NULL_SLICE,
     Segment,
     TableState,
     definition_records,
@@ -33,8 +34,6 @@ ROWS = "rows"
 ASIDE = "aside"
 
 _NAME = re.compile(r"([a-z0-9_]+)\.([a-z0-9_]+)")
-# The folder name that Spark gives a null partition value.
-_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -183,8 +182,8 @@ class Table:
                 self.spark.sql(f"DROP TABLE IF EXISTS {generation}")
 
     def create_namespace(self) -> None:
-        location = sql_text(self.folder.rpartition("/")[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)} LOCATION {location}")
+        name, location = quoted(self._database), sql_text(self.folder.rpartition("/")[0])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
     def _extend(self, base: TableState, state: TableState) -> bool:
         with catalog_lock(self.spark, self.sql_name("__lock")):
@@ -212,53 +211,61 @@ class Table:
         return unchanged
 
     def _create_generation(self, state: TableState) -> None:
-        layout = state.definition.layout
-        columns = [
-            f"{quoted(column.name)} {column.type_sql}"
-            + ("" if column.default is None else f" DEFAULT {column.default_sql}")
-            for column in stored_schema(state.definition)
-        ]
-        partitions = [LOAD, quoted(layout.partition_by)] if layout.partition_by else [LOAD]
-        buckets = ""
-        if layout.bucket_by:
-            order = ", ".join(map(quoted, stored_sort_keys(layout)))
-            sorted_by = f"SORTED BY ({order})" if order else ""
-            buckets = (
-                f"CLUSTERED BY ({quoted(layout.bucket_by)}) {sorted_by} INTO {layout.buckets} BUCKETS"
-            )
-        elsewhere = {s.load: s.folder for s in state.segments if s.folder != self.rows_folder(s.load)}
+        """Every partition has a location of its own, so the table's is an empty folder."""
+        location = f"{self.folder}/_no_files"
+        storage.make_folder(self.spark, location)
+        foreign = (s for s in state.segments if s.folder != self.rows_folder(s.name))
         properties = to_properties(
             definition_records(state.definition)
             | {
-                "folder": elsewhere,
+                "folder": {segment.load: segment.folder for segment in foreign},
                 "receipt": state.receipts,
                 "generation": {"previous": state.previous_generation},
             }
         )
         settings = ", ".join(f"{sql_text(k)} = {sql_text(v)}" for k, v in properties.items())
         self.spark.sql(
-            f"""CREATE TABLE {state.generation} ({", ".join(columns)}, {LOAD} string)
-                USING parquet PARTITIONED BY ({", ".join(partitions)}) {buckets}
-                LOCATION {sql_text(f"{self.folder}/_no_files")} TBLPROPERTIES ({settings})"""
+            f"CREATE TABLE {state.generation} {_columns_and_layout(state.definition)} "
+            f"LOCATION {sql_text(location)} TBLPROPERTIES ({settings})"
         )
 
     def _add_partitions(self, state: TableState, segments: Collection[Segment]) -> None:
         def partition(segment: Segment) -> str:
             values = [f"{LOAD} = {sql_text(segment.load)}"]
             if segment.slice:
-                value = unquote(segment.slice.partition("=")[2])
-                literal = "NULL" if value == _NULL_SLICE else sql_text(value)
-                values.append(f"{quoted(state.definition.layout.partition_by)} = {literal}")
+                value = "NULL" if segment.value == NULL_SLICE else sql_text(segment.value)
+                values.append(f"{quoted(state.definition.layout.partition_by)} = {value}")
             return f"PARTITION ({', '.join(values)}) LOCATION {sql_text(segment.path)}"
 
-        if segments:
-            self.spark.sql(f"ALTER TABLE {state.generation} ADD {' '.join(map(partition, segments))}")
+        if partitions := " ".join(map(partition, segments)):
+            self.spark.sql(f"ALTER TABLE {state.generation} ADD {partitions}")
 
     def _catalog_entry(self, suffix: str):
         catalog = self.spark._jsparkSession.sharedState().externalCatalog()
         return catalog.getTable(self._database, self._short_name + suffix)
 
     def _properties(self, suffix: str) -> dict[str, str]:
-        """Read directly, as ``SHOW TBLPROPERTIES`` blanks values with words like ``url`` in them."""
+        """Read directly, as ``SHOW TBLPROPERTIES`` blanks values that mention a ``url``."""
         entries = self._catalog_entry(suffix).properties().mkString("\n").split("\n")
         return dict(entry.split(" -> ", 1) for entry in entries if entry.startswith("quayside."))
+
+
+def _columns_and_layout(definition: TableDefinition) -> str:
+    """The part of a ``CREATE TABLE`` statement that follows from a table's definition."""
+    layout = definition.layout
+    columns = [
+        f"{quoted(column.name)} {column.type_sql}"
+        + ("" if column.default is None else f" DEFAULT {column.default_sql}")
+        for column in stored_schema(definition)
+    ]
+    partitions = [LOAD, quoted(layout.partition_by)] if layout.partition_by else [LOAD]
+    clauses = [
+        f"({', '.join(columns)}, {LOAD} string) USING parquet",
+        f"PARTITIONED BY ({', '.join(partitions)})",
+    ]
+    if layout.bucket_by:
+        clauses.append(f"CLUSTERED BY ({quoted(layout.bucket_by)})")
+        if layout.sort_by:
+            clauses.append(f"SORTED BY ({', '.join(map(quoted, stored_sort_keys(layout)))})")
+        clauses.append(f"INTO {layout.buckets} BUCKETS")
+    return " ".join(clauses)

@@ -11,10 +11,11 @@ from quayside import storage
 from quayside.errors import ConflictError
 from quayside.operators.conform import align
 from quayside.operators.layout import arrange, stored_sort_keys
+from quayside.operators.skew import fits_broadcast
 from quayside.plans.definition import Layout, TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
-from quayside.warehouse.state import Segment, TableState
+from quayside.warehouse.state import SEGMENT, Segment, TableState
 from quayside.warehouse.tables import ASIDE, PART, ROWS, Table
 
 # How often a change is worked out again because another application published first.
@@ -39,8 +40,7 @@ class LoadFolder(storage.OwnFolder):
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
         if layout.bucket_by:
-            writer = writer.bucketBy(layout.buckets, layout.bucket_by)
-            self._write_buckets(writer.sortBy(stored_sort_keys(layout)) if layout.sort_by else writer)
+            self._write_buckets(writer, layout)
         else:
             writer.parquet(self.rows_path)
         self.schema, self.layout, self.row_count = rows.schema, layout, written.get["rows"]
@@ -71,14 +71,19 @@ class LoadFolder(storage.OwnFolder):
         if not self.row_count:
             return []
         load = f"{self.name}+{receipts[0]}" if len(receipts) == 1 else self.name
-        slices = storage.subfolders(self.spark, self.rows_path) if self.layout.partition_by else [""]
+        if not self.layout.partition_by:
+            return [Segment(load, self.rows_path)]
+        slices = storage.subfolders(self.spark, self.rows_path)
         return [Segment(load, self.rows_path, in_slice) for in_slice in slices]
 
     def __exit__(self, *error) -> None:
         self.remove(f"{PART}={ASIDE}" if self.kept else "")
 
-    def _write_buckets(self, writer: DataFrameWriter) -> None:
+    def _write_buckets(self, writer: DataFrameWriter, layout: Layout) -> None:
         """Spark writes buckets only through a table, so an external one exists for the while."""
+        writer = writer.bucketBy(layout.buckets, layout.bucket_by)
+        if layout.sort_by:
+            writer = writer.sortBy(stored_sort_keys(layout))
         name = self.table.sql_name(f"__w{self.name}")
         self.table.create_namespace()
         try:
@@ -102,6 +107,30 @@ class Change:
     max_files: int | None = None
 
 
+def without_rows(
+    base: TableState,
+    definition: TableDefinition,
+    judged: DataFrame,
+    goes: Column,
+    added: DataFrame | None = None,
+) -> Change:
+    """The change that removes the rows for which ``goes`` is true, and adds others.
+
+    ``judged`` is ``base.labelled_rows()`` with whatever columns ``goes`` needs. Of a large table,
+    only the segments that lose a row are rewritten, which a scan of those columns finds.
+    """
+    goes = goes.eqNullSafe(True)
+    staying, untouched = judged.where(~goes), []
+    if not fits_broadcast(base.rows()):
+        touched = {label for (label,) in judged.where(goes).select(SEGMENT).distinct().collect()}
+        untouched = [segment for segment in base.segments if segment.label not in touched]
+        staying = staying.where(F.col(SEGMENT).isin(touched))
+    rows = align(staying, definition.schema)
+    if added is not None:
+        rows = rows.union(align(added, definition.schema))
+    return Change(definition, rows, untouched)
+
+
 def commit(
     table: Table,
     plan: Callable[[TableState | None], Change | None],
@@ -113,7 +142,7 @@ def commit(
     ``plan`` is called again with the new state, so no committed row is lost. Returns the new state,
     or ``None`` if there was nothing to do or the table has one of ``receipts`` already.
     """
-    with table.turn:
+    with table.turn, storage.scratch_scope():
         for _ in range(PUBLISH_ATTEMPTS):
             base = table.state()
             if base and any(map(base.has, receipts)):
