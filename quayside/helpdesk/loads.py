@@ -42,9 +42,10 @@ def load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     published at once. Returns the table.
     """
     desk = Workspace(spark, data_dir)
+    table, files = desk.start_and_land("tickets", "ticket_lines", prefix="tickets/")
     task = lenient_task(
-        desk.start_table("tickets").name,
-        desk.land_objects("ticket_lines", "tickets/"),
+        table.name,
+        files,
         schema=desk.land_schema("schemas/tickets.json", TICKET_RECORD),
         mode="upsert",
         key="id",
@@ -60,8 +61,7 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is matched, so repeated lines and second uploads land too. Returns the table.
     """
     desk = Workspace(spark, data_dir)
-    table = desk.start_table("payments")
-    files = desk.land_objects("payment_lines")
+    table, files = desk.start_and_land("payments", "payment_lines")
     return desk.load(lenient_task(table.name, files, PAYMENT_RECORD, rules=PAYMENT_RULES)).read()
 
 
@@ -118,8 +118,8 @@ def load_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed JSON tickets with no declaration, by the table's own columns."""
     desk = Workspace(spark, data_dir)
-    table = desk.start_table("tickets")
-    return desk.load(lenient_task(table.name, desk.land_objects("ticket_lines"))).read()
+    table, files = desk.start_and_land("tickets", "ticket_lines")
+    return desk.load(lenient_task(table.name, files)).read()
 
 
 def load_positional_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,10 @@ def load_scheduled_run(
 ) -> DataFrame:
     """Upsert the ticket files of one ``run``, chosen through a key template, noting their keys."""
     desk = Workspace(spark, data_dir)
+    table, files = desk.start_and_land("tickets", "ticket_lines", prefix="tickets/{ds}")
     task = upsert_task(
-        desk.start_table("tickets").name,
-        desk.land_objects("ticket_lines", "tickets/{ds}"),
+        table.name,
+        files,
         TICKET_RECORD,
         rules=TICKET_RULES,
         stamps={"object_key": object_key()},
@@ -90,9 +91,11 @@ def reload_run_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     The files of other dates are not touched, and running the job again changes nothing.
     """
     desk = Workspace(spark, data_dir)
+    by_date = Layout(partition_by="ds")
+    table, files = desk.start_and_land("payments", "payment_lines", "payments/{ds}", by_date)
     task = lenient_task(
-        desk.start_table("payments", layout=Layout(partition_by="ds")).name,
-        desk.land_objects("payment_lines", "payments/{ds}"),
+        table.name,
+        files,
         PAYMENT_RECORD,
         mode="replace_slices",
         rules=PAYMENT_RULES,
@@ -105,7 +108,7 @@ def reload_run_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_strict_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append payments day by day, all or nothing: one reject fails its run. Returns the run log."""
     desk = Workspace(spark, data_dir)
-    table, files = desk.start_table("payments"), desk.land_objects("payment_lines", "payments/{ds}")
+    table, files = desk.start_and_land("payments", "payment_lines", prefix="payments/{ds}")
     task = LoadTask(table.name, files, PAYMENT_RECORD, rules=PAYMENT_RULES)
     return _run_log(spark, _run_daily(desk, task)).drop("loaded_from")
 

@@ -123,6 +123,13 @@ class Workspace:
         restore_objects(lines if which is None else lines.where(which), files.root)
         return files
 
+    def start_and_land(
+        self, table: str, feed: str, prefix: str = "", layout: Layout = Layout()
+    ) -> tuple[Table, Files]:
+        """``start_table`` and ``land_objects``, side by side."""
+        start = partial(self.start_table, table, layout=layout)
+        return tuple(in_parallel(self.spark, [start, partial(self.land_objects, feed, prefix)]))
+
     def land_all_objects(self) -> None:
         in_parallel(self.spark, [partial(self.land_objects, feed) for feed in FEED_FORMATS])
 

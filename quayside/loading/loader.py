@@ -17,7 +17,7 @@ from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
 from quayside.sources.records import RUN_DATE
 from quayside.warehouse.maintenance import refresh_statistics
-from quayside.warehouse.state import SEGMENT, TableState
+from quayside.warehouse.state import SEGMENT, TableState, stored_schema
 from quayside.warehouse.tables import Warehouse
 from quayside.warehouse.writes import Change, append_rows, commit, without_rows
 
@@ -162,7 +162,9 @@ class Load:
             return Change(definition, batch.rows)
 
         rows = align(batch.rows.read(), definition.schema, *by_run)
-        table = align(base.labelled_rows(), definition.schema, SEGMENT) if base else rows.limit(0)
+        table = rows.limit(0)
+        if has_rows:
+            table = align(base.labelled_rows(), stored_schema(definition), SEGMENT)
         if by_run:
             order = F.array_position(F.lit(runs), F.col(RUN_DATE))
             upsert = UpsertOfRuns(table, rows, binding.match, order)
@@ -171,4 +173,5 @@ class Load:
         added = upsert.added_rows()
         if not has_rows:
             return Change(definition, added)
-        return without_rows(base, definition, upsert.judged_table, upsert.is_superseded, added)
+        judged, goes = upsert.judged_table, upsert.is_superseded
+        return without_rows(base, definition, judged, goes, added, shuffled=not upsert.few_keys)

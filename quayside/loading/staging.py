@@ -15,7 +15,7 @@ from quayside.names import columns
 from quayside.operators.conform import align
 from quayside.operators.keys import flag_orphans, is_orphan
 from quayside.operators.merge import reduce_batch
-from quayside.plans.definition import ForeignKey, Layout
+from quayside.plans.definition import ForeignKey
 from quayside.plans.task import LoadTask
 from quayside.sources.records import FAULT, PLACE, RAW, RUN_DATE, SKIPPED
 from quayside.warehouse.tables import Table
@@ -47,7 +47,7 @@ def stage(
     if FAULT in binding.records.columns:
         _set_rejects_aside(batch, load_id)
     elif task.mode == "upsert" or task.hold_orphans:
-        batch.rows.write(binding.records.select(own), Layout())
+        batch.rows.write(binding.records.select(own))
     else:
         # Nothing is left to decide, so the rows go straight into the table's layout.
         definition = binding.definition
@@ -60,7 +60,7 @@ def stage(
     if task.newest_only:
         accepted, batch.rows = batch.rows.read().select(own), new_folder(table)
         within = [RUN_DATE] if task.runs else []
-        batch.rows.write(reduce_batch(accepted, binding.match, within), Layout())
+        batch.rows.write(reduce_batch(accepted, binding.match, within))
     return batch
 
 
@@ -74,7 +74,7 @@ def _set_rejects_aside(batch: StagedBatch, load_id: str) -> None:
     )
     rejects = F.count_if(F.col(FAULT) != SKIPPED).alias("rejects")
     if batch.rows.write_split(records, at_fault, rejects)["rejects"]:
-        batch.rejects.write(as_rejects(*batch.rows.read_split(), load_id), Layout())
+        batch.rejects.write(as_rejects(*batch.rows.read_split(), load_id))
 
 
 @storage.scratch_scope()
@@ -83,4 +83,4 @@ def _set_orphans_aside(batch: StagedBatch, accepted: DataFrame, keys: Sequence[F
     flagged, orphan = flag_orphans(accepted, keys, parents), is_orphan(keys)
     if batch.rows.write_split(flagged, orphan, F.count_if(orphan).alias("orphans"))["orphans"]:
         orphans, _ = batch.rows.read_split()
-        batch.held.write(orphans.drop(RUN_DATE), Layout())
+        batch.held.write(orphans.drop(RUN_DATE))

@@ -13,18 +13,28 @@ from quayside.plans.definition import ForeignKey, one_or_many
 
 _COPIES = hidden("copies")
 _KNOWN = hidden("known")
+_REPEATED = hidden("repeated")
+
+
+def flag_repeats(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's key is null or occurs in another row too.
+
+    Only the key column is shuffled for this, so that the usual, unique rows need never be.
+    """
+    repeated = rows.groupBy(column(key)).agg(F.count("*").alias(_COPIES)).where(f"{_COPIES} > 1")
+    flagged = with_presence(rows, key, repeated.select(column(key)), flag)
+    return flagged.withColumn(flag, column(flag) | column(key).isNull())
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The values of a primary key that are repeated or null.
 
     ``row_count`` is the number of rows with the value, and ``distinct_rows`` how many of them
-    differ. The key column alone finds the values, so only their rows are shuffled whole.
+    differ.
     """
-    repeated = rows.groupBy(column(key)).agg(F.count("*").alias(_COPIES)).where(f"{_COPIES} > 1")
-    suspects = with_presence(rows, key, repeated.select(column(key)), _KNOWN)
     return (
-        suspects.where(F.col(_KNOWN) | column(key).isNull())
+        flag_repeats(rows, key, _REPEATED)
+        .where(_REPEATED)
         .groupBy(columns(rows.columns))
         .agg(F.count("*").alias(_COPIES))
         .groupBy(column(key))

@@ -23,32 +23,27 @@ _SPREAD = hidden("spread")
 _UNKNOWN_BYTES = 1 << 56
 
 
-def arrange(rows: DataFrame, layout: Layout, max_files: int | None = None) -> DataFrame:
+def arrange(
+    rows: DataFrame,
+    layout: Layout,
+    max_files: int | None = None,
+    carried: DataFrame | None = None,
+) -> DataFrame:
     """``rows`` partitioned and ordered so that writing them gives files in ``layout``.
 
-    Rows without any layout stay where they are, unless ``max_files`` asks for fewer, larger files.
+    ``carried`` are further rows that come straight from files in this layout, and so need no
+    shuffle. Nor do rows without any layout, unless ``max_files`` asks for fewer, larger files.
     """
     if layout.interleaved:
         rows = with_z_value(rows, layout)
+    rows = _distributed(rows, layout, max_files)
+    if carried is not None:
+        rows = rows.union(carried.select(columns(rows.columns)))
     if twins := integer_twins(rows.schema, layout):
         rows = rows.withColumns({twin: to_micros(column(key)) for key, twin in twins.items()})
-    slices = [column(layout.partition_by)] if layout.partition_by else []
-    if layout.bucket_by:
-        # Unlike a repartition, a rebalance lets Spark split a hot bucket over several tasks and
-        # files. The writer then sorts each file.
-        numbered = rows.withColumn(_BUCKET, bucket_number(layout))
-        return numbered.hint("rebalance", *slices, F.col(_BUCKET)).drop(_BUCKET)
-    if layout.sort_by:
-        order = [*slices, *columns(stored_sort_keys(layout))]
-        # The extra, last range key lets the rows of one frequent value span files.
-        return (
-            rows.withColumn(_SPREAD, _spread(rows))
-            .repartitionByRange(_file_count(rows, layout, max_files), *order, _SPREAD)
-            .drop(_SPREAD)
-            .sortWithinPartitions(order)
-        )
-    if slices or max_files:
-        return rows.hint("rebalance", *slices)
+    # Spark's writer sorts the files of a bucket itself.
+    if layout.sort_by and not layout.bucket_by:
+        return rows.sortWithinPartitions(*_slices(layout), *columns(stored_sort_keys(layout)))
     return rows
 
 
@@ -80,6 +75,24 @@ def with_z_value(rows: DataFrame, layout: Layout) -> DataFrame:
     return binned.withColumn(Z_VALUE, interleave(list(bins), layout.bin_bits)).drop(*bins)
 
 
+def _distributed(rows: DataFrame, layout: Layout, max_files: int | None) -> DataFrame:
+    slices = _slices(layout)
+    if layout.bucket_by:
+        # Unlike a repartition, a rebalance lets Spark split a hot bucket over several tasks.
+        numbered = rows.withColumn(_BUCKET, bucket_number(layout))
+        return numbered.hint("rebalance", *slices, F.col(_BUCKET)).drop(_BUCKET)
+    if layout.sort_by:
+        # The extra, last range key lets the rows of one frequent value span files.
+        ranges = [*slices, *columns(stored_sort_keys(layout)), _SPREAD]
+        spread, files = rows.withColumn(_SPREAD, _spread(rows)), _file_count(rows, layout)
+        return spread.repartitionByRange(min(files, max_files or files), *ranges).drop(_SPREAD)
+    return rows.hint("rebalance", *slices) if slices or max_files else rows
+
+
+def _slices(layout: Layout) -> list[Column]:
+    return [column(layout.partition_by)] if layout.partition_by else []
+
+
 def _spread(rows: DataFrame) -> Column:
     """A value that tells rows apart, even copies in different input partitions.
 
@@ -89,7 +102,7 @@ def _spread(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *columns(hashable))
 
 
-def _file_count(rows: DataFrame, layout: Layout, max_files: int | None) -> int:
+def _file_count(rows: DataFrame, layout: Layout) -> int:
     """Enough files for each to be about as large as the split that a later scan gives a task."""
     spark = rows.sparkSession
     size = estimated_bytes(rows)
@@ -97,5 +110,4 @@ def _file_count(rows: DataFrame, layout: Layout, max_files: int | None) -> int:
         needed = shuffle_partitions(spark)
     else:
         needed = math.ceil(size / split_bytes(spark))
-    wanted = max(needed, layout.min_files)
-    return min(wanted, max_files or wanted)
+    return max(needed, layout.min_files)

@@ -57,8 +57,8 @@ class Upsert:
 
     def __init__(self, table: DataFrame, batch: DataFrame, match: Match):
         self.table, self.batch, self.match = table, batch, match
-        batch_versions, self._few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
-        self.judged_table = lookup(table, batch_versions, [match.key], self._few_keys)
+        batch_versions, self.few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
+        self.judged_table = lookup(table, batch_versions, [match.key], self.few_keys)
         self.is_superseded = _is_true(F.col(BATCH_VERSION) >= match.rank)
 
     def result(self) -> DataFrame:
@@ -85,7 +85,7 @@ class Upsert:
         survivors = self.judged_table.where(self.match.rank > F.col(BATCH_VERSION))
         ahead = _greatest_versions(survivors, self.match, TABLE_VERSION)
         # These keys are among the batch's, so if those are few, no second check is needed.
-        return lookup(self.batch, ahead, [self.match.key], self._few_keys or None)
+        return lookup(self.batch, ahead, [self.match.key], self.few_keys or None)
 
     def _is_stale(self) -> Column:
         return F.col(TABLE_VERSION).isNotNull() & self.match.matchable

@@ -29,10 +29,12 @@ def restore_objects(lines: DataFrame, root: str) -> None:
     """Write the objects in ``lines`` (``object_key``, ``line_no``, ``raw_line``) under ``root``.
 
     Spark's writers choose their own file names, so the executors write through Arrow's file
-    systems. Spark sorts the lines, and a task holds one Arrow batch at a time. Each object is
-    written under a hidden name and then renamed, so readers never see half a file and a task that
-    runs twice does no harm. A line that the archive lacks comes back blank, which keeps the
-    numbers of the later ones.
+    systems. A file has one writer, as it had when it first landed. Spark sorts its lines, and the
+    task holds one Arrow batch of them at a time.
+
+    Each object is written under a hidden name and then renamed, so readers never see half a file.
+    Objects that exist are left as they are, so a task that runs twice does no harm. A line that
+    the archive lacks comes back blank, which keeps the numbers of the later ones.
     """
     spark = lines.sparkSession
     storage.make_folder(spark, root)
@@ -44,6 +46,8 @@ def restore_objects(lines: DataFrame, root: str) -> None:
         for key, pieces in groupby(object_pieces(batches), key=itemgetter(0)):
             if {"", ".", ".."} & set(key.split("/")):
                 raise ValueError(f"the object key {key!r} is not a path inside the landing area")
+            if files.get_file_info(f"{base}/{key}").is_file:
+                continue
             folder, _, name = f"{base}/{key}".rpartition("/")
             draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
             files.create_dir(folder)

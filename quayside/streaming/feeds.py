@@ -6,20 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.names import column, columns, hidden
 from quayside.operators.conform import align
-from quayside.operators.skew import with_presence
-from quayside.plans.definition import Layout, TableDefinition
+from quayside.operators.keys import flag_repeats
+from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
 from quayside.streaming.runner import StreamSettings, start
 from quayside.warehouse.alter import ensure_table
-from quayside.warehouse.state import TableState
+from quayside.warehouse.state import SEGMENT, TableState
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, LoadFolder, commit, without_rows
 
 DELIVERIES = "deliveries"
 
 _FIRST = hidden("first")
-_SENT_AGAIN = hidden("sent_again")
+_REPEATED = hidden("repeated")
 
 
 def start_snapshot_refresh(
@@ -53,34 +53,32 @@ def start_delivery_log(
 ) -> StreamingQuery:
     """Keep ``table`` at one row per ``key`` of an at-least-once feed: that of its earliest ``run``.
 
-    ``deliveries`` counts how often the key was sent. Only the table's rows that are sent again are
-    aggregated with a micro-batch; the others are passed through.
+    ``deliveries`` counts how often the key was sent. Only the rows of repeated keys are
+    aggregated; the others are passed through.
     """
     schema = Schema.from_spark(feed.schema).extended_by(Schema.of(**{DELIVERIES: "int8"}))
     ensure_table(table, TableDefinition(schema, primary_key=key))
 
     def log(batch: DataFrame, receipt: Receipt) -> None:
-        counted = batch.withColumn(DELIVERIES, F.lit(1))
         with LoadFolder(table) as staged:
-            staged.write(_first_deliveries(counted, key, run), Layout())
-            commit(table, lambda base: _merge_deliveries(base, staged, key, run), [receipt])
+            staged.write(align(batch.withColumn(DELIVERIES, F.lit(1)), schema))
+            commit(table, lambda base: _merge_deliveries(base, staged.read(), key, run), [receipt])
 
     return start(feed, settings, log)
 
 
-def _merge_deliveries(base: TableState, staged: LoadFolder, key: str, run: str) -> Change:
-    if not base.segments:
-        return Change(base.definition, staged)
-    batch = align(staged.read(), base.definition.schema)
-    judged = with_presence(base.labelled_rows(), key, batch.select(column(key)), _SENT_AGAIN)
-    again = F.col(_SENT_AGAIN) | column(key).isNull()
-    earlier = judged.where(again).select(columns(batch.columns))
-    merged = _first_deliveries(earlier.union(batch), key, run)
-    return without_rows(base, base.definition, judged, again, merged)
+def _merge_deliveries(base: TableState, batch: DataFrame, key: str, run: str) -> Change:
+    both = base.labelled_rows().unionByName(batch, allowMissingColumns=True)
+    flagged, repeated = flag_repeats(both, key, _REPEATED), F.col(_REPEATED)
+    in_batch = F.col(SEGMENT).isNull()
 
-
-def _first_deliveries(rows: DataFrame, key: str, run: str) -> DataFrame:
-    content = F.struct(columns(name for name in rows.columns if name not in (key, DELIVERIES)))
+    content = F.struct(columns(name for name in batch.columns if name not in (key, DELIVERIES)))
     first = F.min_by(content, F.struct(column(run))).alias(_FIRST)
-    per_key = rows.groupBy(column(key)).agg(first, F.sum(DELIVERIES).alias(DELIVERIES))
-    return per_key.select(column(key), f"{_FIRST}.*", DELIVERIES)
+    merged = (
+        flagged.where(repeated)
+        .groupBy(column(key))
+        .agg(first, F.sum(DELIVERIES).alias(DELIVERIES))
+        .select(column(key), f"{_FIRST}.*", DELIVERIES)
+    )
+    added = merged.unionByName(flagged.where(in_batch & ~repeated).select(columns(batch.columns)))
+    return without_rows(base, base.definition, flagged.where(~in_batch), repeated, added)

@@ -20,8 +20,8 @@ def create_table(table: Table, definition: TableDefinition) -> bool:
 def adopt_files(table: Table, folders: Sequence[str], definition: TableDefinition) -> None:
     """Create a table over existing folders of Parquet files with exactly the declared columns.
 
-    The files are not copied, and no later load changes or removes them. Sort keys apply from the
-    next load or compaction on.
+    The files are not copied, and no later load changes or removes them. Sort keys apply to them
+    once the table is compacted.
     """
     if definition.layout.bucket_by or definition.layout.partition_by:
         raise DeclarationError("adopted files lie in no buckets or partitions; load them instead")

@@ -11,8 +11,9 @@ from quayside import storage
 from quayside.errors import DeclarationError
 from quayside.functions.ordinals import has_ordinal
 from quayside.names import column, columns, hidden, quoted
+from quayside.operators.keys import flag_repeats
 from quayside.operators.merge import Match, newest_per_key
-from quayside.operators.skew import lookup, with_presence
+from quayside.operators.skew import fits_broadcast, lookup, with_presence
 from quayside.operators.statistics import exact_statistics
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
@@ -82,10 +83,11 @@ def repair_primary_key(table: Table, newest_by: Sequence[str], archive: Table) -
         place = F.struct("_metadata.file_path", "_metadata.row_index").alias(_ROW)
         rows = base.labelled_rows().select("*", place)
         winners = storage.materialize(_winners_of_repeated_keys(rows, key, newest_by))
-        judged = lookup(rows, winners, [key])
+        few = fits_broadcast(winners)
+        judged = lookup(rows, winners, [key], few)
         stays = column(key).isNotNull() & (F.coalesce(_KEPT_ROW, _ROW) == F.col(_ROW))
         append_rows(archive, judged.where(~stays).select(own), [base.receipt("repair")])
-        return without_rows(base, definition, judged, ~stays)
+        return without_rows(base, definition, judged, ~stays, shuffled=not few)
 
     commit(table, plan)
 
@@ -105,13 +107,12 @@ def withdraw_run(table: Table, change_log: DataFrame, match: Match, in_run: Colu
         others = change_log.where(match.matchable & ~in_run)
         candidates = with_presence(others, match.key, affected, _AFFECTED).where(_AFFECTED)
         restored = newest_per_key(candidates, [match.key], [match.version, *match.tie_breakers])
-        return without_rows(base, base.definition, rows, in_run, restored)
+        return without_rows(base, base.definition, rows, in_run, restored, shuffled=False)
 
     commit(table, plan)
 
 
 def _winners_of_repeated_keys(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
-    repeated = rows.groupBy(column(key)).agg(F.count("*").alias(_ROW)).where(f"{_ROW} > 1")
-    rivals = with_presence(rows, key, repeated.select(column(key)), _AFFECTED).where(_AFFECTED)
+    rivals = flag_repeats(rows, key, _AFFECTED).where(_AFFECTED)
     winners = newest_per_key(rivals, [key], [*newest_by, _ROW])
     return winners.select(column(key), F.col(_ROW).alias(_KEPT_ROW))

@@ -93,11 +93,12 @@ class TableState:
         return self.stored_rows().selectExpr(*map(quoted, self.definition.schema.names))
 
     def labelled_rows(self) -> DataFrame:
-        """The same with ``SEGMENT``. A filter on that column skips whole folders."""
+        """The stored columns and ``SEGMENT``. A filter on that column skips whole folders."""
         by = self.definition.layout.partition_by
         value = f"coalesce(string({quoted(by)}), '{NULL_SLICE}')" if by else "''"
         label = f"concat({LOAD}, '/', {value}) AS {SEGMENT}"
-        return self.stored_rows().selectExpr(*map(quoted, self.definition.schema.names), label)
+        names = stored_schema(self.definition).names
+        return self.stored_rows().selectExpr(*map(quoted, names), label)
 
     def files(self, schema: StructType) -> DataFrame:
         """Some stored columns read straight from the folders, split by size instead of bucket."""

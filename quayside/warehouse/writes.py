@@ -33,10 +33,11 @@ class LoadFolder(storage.OwnFolder):
         self.layout = Layout()
         self.row_count = 0
 
-    def write(self, rows: DataFrame, layout: Layout, max_files: int | None = None) -> None:
-        """Write ``rows`` in ``layout``, counting them on the way."""
+    def write(self, rows: DataFrame, layout: Layout = Layout(), **arrangement) -> None:
+        """Write ``rows`` in ``layout``, counting them on the way. See ``arrange`` for the rest."""
         written = Observation()
-        writer = arrange(rows, layout, max_files).observe(written, F.count("*").alias("rows")).write
+        arranged = arrange(rows, layout, **arrangement)
+        writer = arranged.observe(written, F.count("*").alias("rows")).write
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
         if layout.bucket_by:
@@ -98,6 +99,7 @@ class Change:
 
     ``rows`` may be a folder that is written already. If it lies in the table's layout, it is
     published as it is. With ``replaces_slices``, kept segments give way to new ones of their slice.
+    ``max_files`` and ``carried`` are as for ``arrange``.
     """
 
     definition: TableDefinition
@@ -105,6 +107,7 @@ class Change:
     keep: Collection[Segment] = ()
     replaces_slices: bool = False
     max_files: int | None = None
+    carried: DataFrame | None = None
 
 
 def without_rows(
@@ -113,22 +116,26 @@ def without_rows(
     judged: DataFrame,
     goes: Column,
     added: DataFrame | None = None,
+    shuffled: bool = True,
 ) -> Change:
     """The change that removes the rows for which ``goes`` is true, and adds others.
 
-    ``judged`` is ``base.labelled_rows()`` with whatever columns ``goes`` needs. Of a large table,
-    only the segments that lose a row are rewritten, which a scan of those columns finds.
+    ``judged`` is ``base.labelled_rows()`` with whatever columns ``goes`` needs. A small table is
+    laid out afresh. Of a large one, only the segments that lose a row are rewritten; unless a join
+    has ``shuffled`` their rows, these pass from the old files to the new ones as they lie.
     """
-    goes = goes.eqNullSafe(True)
-    staying, untouched = judged.where(~goes), []
-    if not fits_broadcast(base.rows()):
-        touched = {label for (label,) in judged.where(goes).select(SEGMENT).distinct().collect()}
-        untouched = [segment for segment in base.segments if segment.label not in touched]
-        staying = staying.where(F.col(SEGMENT).isin(touched))
-    rows = align(staying, definition.schema)
-    if added is not None:
-        rows = rows.union(align(added, definition.schema))
-    return Change(definition, rows, untouched)
+    goes, schema = goes.eqNullSafe(True), definition.schema
+    staying = judged.where(~goes)
+    added = align(staying.limit(0) if added is None else added, schema)
+    if fits_broadcast(base.rows()):
+        return Change(definition, align(staying, schema).union(added))
+
+    touched = {label for (label,) in judged.where(goes).select(SEGMENT).distinct().collect()}
+    untouched = [segment for segment in base.segments if segment.label not in touched]
+    staying = staying.where(F.col(SEGMENT).isin(touched))
+    if shuffled:
+        return Change(definition, align(staying, schema).union(added), untouched)
+    return Change(definition, added, untouched, carried=staying)
 
 
 def commit(
@@ -195,8 +202,10 @@ def _apply(
         if isinstance(rows, LoadFolder) and rows.layout == definition.layout:
             folder = rows
         elif rows is not None:
-            rows = rows.read() if isinstance(rows, LoadFolder) else rows
-            folder.write(align(rows, definition.schema), definition.layout, change.max_files)
+            rows = align(rows.read() if isinstance(rows, LoadFolder) else rows, definition.schema)
+            folder.write(
+                rows, definition.layout, max_files=change.max_files, carried=change.carried
+            )
 
         added = folder.segments(receipts)
         replaced = {segment.slice for segment in added} if change.replaces_slices else set()

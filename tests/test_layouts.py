@@ -1,6 +1,6 @@
 """Layouts, checked in the stored files and in the plans that read them."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from quayside import Layout, LoadTask, load
 from quayside.functions.ordinals import deinterleave
 from quayside.operators.layout import Z_VALUE, with_z_value
+from quayside.session import local_frame
 from quayside.warehouse.maintenance import compact
 from quayside.warehouse.placement import rows_between, rows_with_bucket, summarize_children
 from quayside.warehouse.writes import append_rows
 from tests.support import Stop, bag, plan_of, rows_of, settings, stopping
 
+LAYOUTS = [
+    Layout(sort_by="at", partition_by="slice", min_files=2),
+    Layout("key", 4, "at"),
+    Layout("key", 4, "at", partition_by="slice"),
+    Layout("key", 4, ["key", "at"], "interleaved"),
+]
+
 
 def skewed_rows(spark, count: int = 6000):
     """Half the rows are copies of one row."""
@@ -38,15 +46,7 @@ def test_sorted_files_have_separate_ranges_and_even_sizes(spark, warehouse):
     assert len(files) == 8 and max(map(len, files)) < 6000 / 4
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [
-        Layout(sort_by="at", partition_by="slice", min_files=2),
-        Layout("key", 4, "at"),
-        Layout("key", 4, "at", partition_by="slice"),
-        Layout("key", 4, ["key", "at"], "interleaved"),
-    ],
-)
+@pytest.mark.parametrize("layout", LAYOUTS)
 def test_every_file_is_in_order_after_an_upsert_too(spark, warehouse, layout):
     rows = skewed_rows(spark, 600)
     for declared in (layout, Layout()):
@@ -57,6 +57,20 @@ def test_every_file_is_in_order_after_an_upsert_too(spark, warehouse, layout):
         assert bag(spark.table(warehouse.table("d.t").sql_name())) == bag(rows)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_small_upsert_does_not_shuffle_a_large_table(spark, warehouse, layout):
+    """The new row gets a file of its own, which shows that the old ones were carried over."""
+    rows, table = skewed_rows(spark), warehouse.table("d.t")
+    append_rows(table, rows, layout=layout)
+    batch = local_frame(spark, [(7, datetime(2025, 1, 1), True)], rows.schema)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        state = load(warehouse, LoadTask("d.t", batch, None, "upsert", "key", "at")).state
+    assert bag(table.read()) == bag(rows.where("key <> 7").union(batch))
+    files = file_contents(state, Z_VALUE if layout.interleaved else "at")
+    assert all(file == sorted(file) for file in files)
+    assert any(len(file) == 1 for file in files)
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse):
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
         state = append_rows(warehouse.table("d.t"), skewed_rows(spark), layout=Layout("key", 2))
