@@ -25,6 +25,7 @@ from quayside.sources.files import Files, Frame
 from quayside.sources.fixed_width import FixedWidth
 from quayside.sources.json_lines import JsonLines
 from quayside.sources.manifest import Manifest
+from quayside.sources.multiline_csv import MultilineCsv
 from quayside.sources.records import object_key, place, run_date
 from quayside.streaming.loads import load_new_files, start_loading
 from quayside.streaming.runner import StreamSettings
@@ -48,6 +49,7 @@ __all__ = [
     "Manifest",
     "MissingTableError",
     "QuaysideError",
+    "MultilineCsv",
     "Receipt",
     "Schema",
     "StreamSettings",

@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -45,7 +46,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     def report(index: int, result: LoadResult) -> None:
         _, run = loads[index]
         fields = {name: getattr(result, name) for name in _REPORTED}
-        print(json.dumps({"run": run and str(run), **fields}), flush=True)
+        sys.stdout.write(json.dumps({"run": run and str(run), **fields}) + "\n")
+        sys.stdout.flush()
 
     results = run_in_order(Warehouse(spark, options.warehouse), tasks, on_result=report)
     return int(any(result.outcome in (FAILED, REFUSED) for result in results))

@@ -136,7 +136,7 @@ class Workspace:
     def land_by_date(self, name: str) -> DatedFolders:
         """Land a columnar feed with one folder per run."""
         root = self.landing(name).root
-        self.read(name).hint("rebalance", "ds").write.partitionBy("ds").parquet(root)
+        self.read(name).write.partitionBy("ds").parquet(root)
         return DatedFolders(root, "ds")
 
     def land_in_turns(self, name: str, first: Column) -> Iterator[Files]:

@@ -1,7 +1,6 @@
 """The one entry point for all load modes."""
 
 import logging
-from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.errors import BatchError
 from quayside.loading.binding import Binding, bind
+from quayside.loading.quarantine import failures_of
 from quayside.loading.staging import StagedBatch, stage
 from quayside.operators.conform import align
 from quayside.operators.merge import Upsert, UpsertOfRuns
+from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
 from quayside.sources.records import RUN_DATE
@@ -66,9 +67,13 @@ class Load:
         self.task = task
         self.leaves_alone = leaves_alone
         self.table = warehouse.table(task.table)
-        self.load_id = str(task.receipts[0]) if len(task.receipts) == 1 else storage.unique_name()
+        # What a batch sets aside is skipped only if this very batch has set it aside before.
+        self._batch_receipts = task.receipts
+        if len(task.receipts) > 1:
+            self._batch_receipts = [Receipt.covering("batch", map(str, task.receipts))]
+        self.load_id = str(self._batch_receipts[0]) if task.receipts else storage.unique_name()
         self._cleanup = ExitStack()
-        self._bindings: dict[object, Binding] = {}
+        self._bindings: dict[TableDefinition | None, Binding] = {}
         self.batch: StagedBatch | None = None
         self._added_columns: tuple[str, ...] = ()
 
@@ -131,28 +136,24 @@ class Load:
         return Change(definition, batch.rows, base.segments, replaces_slices=mode != "append")
 
     def _accept(self, batch: StagedBatch) -> None:
-        """Publish what the batch sets aside, and fail the load if the batch is not good enough.
+        """Fail the load if the batch is not good enough, and else publish what it sets aside.
 
-        Rejects go first, so that no record is ever in neither place. Those of a failed load are
-        kept for inspection, but without a receipt, so that a corrected batch can follow.
+        That comes before the table's own rows, so that no record is ever in neither place.
         """
         rejects, budget = batch.rejects.row_count, self.task.max_rejects
         if batch.records == 0 and not self.task.allow_empty:
             raise BatchError(f"the batch for {self.table.name} has no records", 0, 0)
         if budget is not None and rejects > budget:
-            self._set_aside("rejects", receipts=())
+            failures = failures_of(self.table)
+            append_rows(failures, batch.rejects)
             message = (
                 f"the batch for {self.table.name} has {rejects} rejects, but only {budget} are "
-                f"allowed; see load {self.load_id} in {batch.rejects.table.name}"
+                f"allowed; see load {self.load_id} in {failures.name}"
             )
             raise BatchError(message, batch.records, rejects)
-        self._set_aside("rejects", self.task.receipts)
-        self._set_aside("held", self.task.receipts)
-
-    def _set_aside(self, part: str, receipts: Sequence[Receipt]) -> None:
-        folder = getattr(self.batch, part)
-        if folder.row_count and not folder.kept and part != self.leaves_alone:
-            append_rows(folder.table, folder, receipts)
+        for part, folder in {"rejects": batch.rejects, "held": batch.held}.items():
+            if folder.row_count and not folder.kept and part != self.leaves_alone:
+                append_rows(folder.table, folder, self._batch_receipts)
 
     def _upsert(self, base: TableState | None, binding: Binding, batch: StagedBatch) -> Change:
         definition, runs = binding.definition, list(self.task.runs)

@@ -1,5 +1,7 @@
 """The quarantine: a table beside each target with the records that could not be loaded."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,21 @@ REJECT_SCHEMA = Schema.of(
 
 
 def quarantine_of(table: Table) -> Table:
+    """The rejects of loads that went ahead without them."""
     return table.companion("rejects")
 
 
+def failures_of(table: Table) -> Table:
+    """The rejects that failed their load. They are not retried, as the whole batch is still due."""
+    return table.companion("failures")
+
+
 def read_rejects(table: Table) -> DataFrame:
     """The rejects of all loads into ``table``, failed ones included."""
-    quarantine = quarantine_of(table)
-    if not quarantine.exists():
+    stored = [part.read() for part in (quarantine_of(table), failures_of(table)) if part.exists()]
+    if not stored:
         return local_frame(table.spark, [], REJECT_SCHEMA.to_spark())
-    return quarantine.read()
+    return reduce(DataFrame.union, stored)
 
 
 def as_rejects(set_aside: DataFrame, every: DataFrame, load_id: str) -> DataFrame:

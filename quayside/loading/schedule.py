@@ -20,7 +20,7 @@ from quayside.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-WORKERS = 8
+WORKERS = 16
 
 
 @dataclass(frozen=True)
@@ -43,20 +43,23 @@ def run_in_order(
     other error is raised once all tasks have had their turn; ``on_result`` hears of each result
     as it comes.
 
-    Reading the sources is most of the work, so up to ``workers`` tasks stage side by side and only
-    publish in order. Their files must therefore have landed before the schedule starts.
+    Up to ``workers`` tasks stage side by side, so their files must have landed before the schedule
+    starts. To publish, a task waits only for earlier ones on its own table or on a related one.
     """
-    turns = [threading.Event() for _ in range(len(tasks) + 1)]
-    turns[0].set()
+    finished = [threading.Event() for _ in tasks]
 
     def run(index: int) -> LoadResult:
+        def wait_for_turn() -> None:
+            for earlier in range(index):
+                if _related(tasks[earlier], tasks[index]):
+                    finished[earlier].wait()
+
         try:
-            result = _run_in_turn(warehouse, tasks[index], turns[index])
+            result = _run_in_turn(warehouse, tasks[index], wait_for_turn)
             on_result(index, result)
             return result
         finally:
-            turns[index].wait()
-            turns[index + 1].set()
+            finished[index].set()
 
     calls = [partial(run, index) for index in range(len(tasks))]
     return in_parallel(warehouse.spark, calls, workers)
@@ -105,8 +108,16 @@ def pending_runs(state: TableState | None, runs: Sequence[date], series: str = "
     return [run for run in runs if not (state and state.has(Receipt.for_run(run, series)))]
 
 
+def _related(*pair: LoadTask | InvalidTask) -> bool:
+    """Whether two tasks share a table, or one loads a table that the other may depend on."""
+    tables = {task.table.lower() for task in pair}
+    valid = [task for task in pair if isinstance(task, LoadTask)]
+    parents = {key.parent.lower() for task in valid for key in task.foreign_keys}
+    return len(tables) == 1 or bool(tables & parents) or any(task.hold_orphans for task in valid)
+
+
 def _run_in_turn(
-    warehouse: Warehouse, task: LoadTask | InvalidTask, turn: threading.Event
+    warehouse: Warehouse, task: LoadTask | InvalidTask, wait_for_turn: Callable[[], None]
 ) -> LoadResult:
     try:
         if isinstance(task, InvalidTask):
@@ -116,10 +127,10 @@ def _run_in_turn(
             if not task.hold_orphans:
                 with suppress(DeclarationError):
                     running.stage()
-            turn.wait()
+            wait_for_turn()
             return running.publish()
     except (DeclarationError, BatchError) as error:
-        turn.wait()
+        wait_for_turn()
         log.info("%s was not loaded: %s", task.table, error)
         state = None
         with suppress(DeclarationError):

@@ -37,6 +37,7 @@ from quayside.sources.files import FileFormat, Files
 from quayside.sources.fixed_width import FixedWidth
 from quayside.sources.json_lines import JsonLines
 from quayside.sources.manifest import Manifest
+from quayside.sources.multiline_csv import MultilineCsv
 from quayside.sources.records import Source
 
 LOAD_TYPES = ("append", "truncate", "rebuild", "upsert")
@@ -45,6 +46,7 @@ FORMATS = {
     "delimited": Delimited,
     "fixed_width": FixedWidth,
     "json": JsonLines,
+    "multiline_csv": MultilineCsv,
     "orc": partial(Columnar, "orc"),
     "parquet": partial(Columnar, "parquet"),
 }

@@ -10,7 +10,7 @@ from quayside.functions.ordinals import interleave
 from quayside.functions.times import to_micros
 from quayside.names import column, columns, hidden
 from quayside.operators.quantiles import with_quantile_bins, with_range_bins
-from quayside.operators.skew import estimated_bytes
+from quayside.operators.skew import estimated_bytes, fits_broadcast
 from quayside.plans.definition import Layout
 from quayside.session import shuffle_partitions, split_bytes
 
@@ -19,6 +19,9 @@ Z_VALUE = hidden("z_value")
 
 _BUCKET = hidden("bucket")
 _SPREAD = hidden("spread")
+_SMALL_BATCH_TASKS = 32
+# Spark samples about a million rows to place range bounds. Beyond this, files grow instead.
+_MOST_RANGES = 50_000
 # Spark reports at least this size for rows whose size it does not know.
 _UNKNOWN_BYTES = 1 << 56
 
@@ -78,15 +81,28 @@ def with_z_value(rows: DataFrame, layout: Layout) -> DataFrame:
 def _distributed(rows: DataFrame, layout: Layout, max_files: int | None) -> DataFrame:
     slices = _slices(layout)
     if layout.bucket_by:
-        # Unlike a repartition, a rebalance lets Spark split a hot bucket over several tasks.
         numbered = rows.withColumn(_BUCKET, bucket_number(layout))
-        return numbered.hint("rebalance", *slices, F.col(_BUCKET)).drop(_BUCKET)
+        return _grouped(numbered, [*slices, F.col(_BUCKET)]).drop(_BUCKET)
     if layout.sort_by:
         # The extra, last range key lets the rows of one frequent value span files.
         ranges = [*slices, *columns(stored_sort_keys(layout)), _SPREAD]
         spread, files = rows.withColumn(_SPREAD, _spread(rows)), _file_count(rows, layout)
         return spread.repartitionByRange(min(files, max_files or files), *ranges).drop(_SPREAD)
-    return rows.hint("rebalance", *slices) if slices or max_files else rows
+    if slices:
+        return _grouped(rows, slices)
+    return rows.hint("rebalance") if max_files else rows
+
+
+def _grouped(rows: DataFrame, groups: list[Column]) -> DataFrame:
+    """Bring together the rows of each group, which get files of their own.
+
+    A rebalance lets Spark split a hot group over several tasks. It would also merge a small batch
+    into a single task that writes every file in turn, so such a batch is simply repartitioned.
+    """
+    if fits_broadcast(rows):
+        tasks = min(shuffle_partitions(rows.sparkSession), _SMALL_BATCH_TASKS)
+        return rows.repartition(tasks, *groups)
+    return rows.hint("rebalance", *groups)
 
 
 def _slices(layout: Layout) -> list[Column]:
@@ -110,4 +126,4 @@ def _file_count(rows: DataFrame, layout: Layout) -> int:
         needed = shuffle_partitions(spark)
     else:
         needed = math.ceil(size / split_bytes(spark))
-    return max(needed, layout.min_files)
+    return max(min(needed, _MOST_RANGES), layout.min_files)

@@ -1,6 +1,8 @@
 """Receipts: the proof, published together with a load's rows, that the load has taken effect."""
 
+import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,6 +27,12 @@ class Receipt:
         """Each date is a series of its own, since runs may complete in any order."""
         return cls(f"{series}-{run}")
 
+    @classmethod
+    def covering(cls, purpose: str, parts: Iterable[str]) -> "Receipt":
+        """One receipt for exactly these ``parts``, in any order."""
+        digest = hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
+        return cls(f"{purpose}-{digest[:32]}")
+
     @classmethod
     def parse(cls, text: str) -> "Receipt":
         name, _, sequence = text.rpartition("@")

@@ -16,9 +16,10 @@ from quayside.plans.schema import Schema
 from quayside.plans.templates import render
 from quayside.sources.columnar import Columnar
 from quayside.sources.lines import LineFormat
+from quayside.sources.multiline_csv import MultilineCsv
 from quayside.sources.records import PLACE, RUN_DATE, make_place
 
-FileFormat = LineFormat | Columnar
+FileFormat = LineFormat | MultilineCsv | Columnar
 
 _VISIBLE_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*"}
 # A file stream by default ignores files a week older than the newest; no file is too late here.
@@ -69,7 +70,7 @@ class Files:
         reader = spark.readStream.options(**_VISIBLE_AT_ANY_DEPTH, **_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        glob = storage.literal_path(self._start(self.prefix)) + "*"
+        glob = storage.prefix_glob(self._start(self.prefix))
         return self.format.scan(reader, glob, key_under(spark, self.root), schema)
 
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:

@@ -52,13 +52,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def prefix_glob(start: str) -> str:
+    """A glob for the paths that start with ``start``. Of a whole folder, hidden names are left out.
+
+    Spark skips hidden folders that it finds, but not those that it is given.
+    """
+    return literal_path(start) + ("[!_.]*" if start.endswith("/") else "*")
+
+
 def paths_starting_with(spark: SparkSession, start: str) -> list[str]:
     """Paths for a reader that cover the files and folders whose path starts with ``start``.
 
     Many matches are left as one glob for Spark to expand. A few are spelled out, because Spark
     logs a stack trace for a lone glob.
     """
-    glob = literal_path(start) + "*"
+    glob = prefix_glob(start)
     files, pattern = _locate(spark, glob)
     matches = files.globStatus(pattern) or []
     if len(matches) > _FEW_PATHS:

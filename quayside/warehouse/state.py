@@ -1,6 +1,5 @@
 """A table as published at one moment, and how that is recorded in the catalog."""
 
-import hashlib
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -80,8 +79,7 @@ class TableState:
 
     def receipt(self, purpose: str) -> Receipt:
         """A receipt for another table, for work that is to be done once with exactly these rows."""
-        paths = "\n".join(sorted(segment.path for segment in self.segments))
-        return Receipt(f"{purpose}-{hashlib.sha256(paths.encode()).hexdigest()[:32]}")
+        return Receipt.covering(purpose, (segment.path for segment in self.segments))
 
     def stored_rows(self) -> DataFrame:
         """The rows with every stored column and Spark's ``_metadata``. Later loads do not show."""

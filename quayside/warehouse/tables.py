@@ -1,4 +1,4 @@
-"""The warehouse and its tables: the only code that talks to the catalog."""
+"""The warehouse and its tables, as views and partitions in Spark's catalog."""
 
 import re
 import threading
@@ -33,6 +33,7 @@ PART = "quayside_part"
 ROWS = "rows"
 ASIDE = "aside"
 
+_NO_FILES = "_no_files"
 _NAME = re.compile(r"([a-z0-9_]+)\.([a-z0-9_]+)")
 
 
@@ -62,22 +63,30 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders that no table uses now: replaced rows, and loads that run or were killed.
 
-        The library leaves them in place, as queries may still be reading them. Expire them once
-        they are older than the longest query and the longest load.
+        The library leaves them in place, as queries may still be reading them. A folder can go
+        once it has stayed on this list for longer than any query or load takes. Tables that the
+        catalog does not know are left out, so that the wrong catalog cannot condemn their data.
         """
-        tables = [
+        tables = (
             self.table(f"{namespace}.{name}")
             for namespace in storage.subfolders(self.spark, self.root)
             for name in storage.subfolders(self.spark, f"{self.root}/{namespace}")
-        ]
-        states = filter(None, (table.state() for table in tables))
-        in_use = {segment.folder for state in states for segment in state.segments}
-        return [
-            f"{table.folder}/{load}"
-            for table in tables
-            for load in storage.subfolders(self.spark, table.folder)
-            if not load.startswith("_") and table.rows_folder(load) not in in_use
-        ]
+            if _NAME.fullmatch(f"{namespace}.{name}")
+        )
+        states = {table: state for table in tables if (state := table.state())}
+        segments = [segment for state in states.values() for segment in state.segments]
+        used = {segment.path for segment in segments}
+        sliced = {segment.folder for segment in segments if segment.slice}
+        unused = []
+        for table in states:
+            for load in storage.subfolders(self.spark, table.folder):
+                rows = table.rows_folder(load)
+                if rows in sliced:
+                    slices = (f"{rows}/{name}" for name in storage.subfolders(self.spark, rows))
+                    unused += [path for path in slices if path not in used]
+                elif rows not in used and load != _NO_FILES:
+                    unused.append(f"{table.folder}/{load}")
+        return unused
 
 
 class Table:
@@ -212,7 +221,7 @@ class Table:
 
     def _create_generation(self, state: TableState) -> None:
         """Every partition has a location of its own, so the table's is an empty folder."""
-        location = f"{self.folder}/_no_files"
+        location = f"{self.folder}/{_NO_FILES}"
         storage.make_folder(self.spark, location)
         foreign = (s for s in state.segments if s.folder != self.rows_folder(s.name))
         properties = to_properties(

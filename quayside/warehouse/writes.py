@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -154,11 +155,16 @@ def commit(
             base = table.state()
             if base and any(map(base.has, receipts)):
                 return None
-            change = plan(base)
-            if change is None:
-                return None
-            if state := _apply(table, base, change, receipts):
-                return state
+            try:
+                change = plan(base)
+                if change is None:
+                    return None
+                if state := _apply(table, base, change, receipts):
+                    return state
+            except AnalysisException:
+                # Faster writers may have retired the generation that the change was to read.
+                if table.state() == base:
+                    raise
     raise ConflictError(f"{table.name} was changed by other writers {PUBLISH_ATTEMPTS} times over")
 
 

@@ -6,6 +6,12 @@ from quayside import Warehouse, session_builder, storage
 from quayside.operators.skew import HOT_KEY_SETTING
 from tests.support import Landing, settings
 
+FOR_MANY_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +20,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("quayside-tests")
         .master("local[*]")
+        .config(map=FOR_MANY_TINY_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))

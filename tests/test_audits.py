@@ -1,4 +1,4 @@
-"""Audits and repairs, on small rows with planted faults."""
+"""Audits and repairs, on small rows whose faults are made up for the tests."""
 
 import random
 from collections import defaultdict

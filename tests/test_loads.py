@@ -1,4 +1,7 @@
-"""Load modes, schema evolution, and what a failed or stopped load leaves behind."""
+"""Load modes, schema evolution, and what a failed or stopped load leaves behind.
+
+The bad lines here are made up for the tests.
+"""
 
 from datetime import date
 
@@ -195,7 +198,9 @@ def test_replacing_slices_leaves_other_dates_untouched(spark, warehouse):
     for _ in range(2):
         after = reload([(second, 4), (second, 4)]).state
     assert bag(after.rows()) == bag([(first, 1), (second, 4), (second, 4), (None, 3)])
-    assert len(before.segments & after.segments) == 2
+    (replaced,) = before.segments - after.segments
+    assert replaced.value == str(second) and replaced.path in warehouse.unused_folders()
+    assert Warehouse(spark, warehouse.root, "another_catalog_").unused_folders() == []
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -7,6 +7,7 @@ from functools import partial, reduce
 import pytest
 
 from quayside import (
+    BatchError,
     ConflictError,
     Delimited,
     ForeignKey,
@@ -32,7 +33,7 @@ from quayside.loading.specs import files_in, task_from_spec
 from quayside.session import in_parallel, local_frame
 from quayside.warehouse import lock, writes
 from quayside.warehouse.maintenance import compact
-from quayside.warehouse.writes import Change, append_rows, commit
+from quayside.warehouse.writes import Change, append_rows, commit, replace_rows
 from tests import model
 from tests.support import Stop, bag, rows_of, stopping
 
@@ -122,6 +123,26 @@ def test_a_stopped_retry_recovers_each_reject_once(monkeypatch, warehouse, landi
     assert rows_of(read_rejects(table).select("object_key", "line_no")) == [("a", 3)]
 
 
+def test_the_rejects_of_a_failed_load_are_not_retried(warehouse, landing):
+    landing.put("a", "too long")
+    with pytest.raises(BatchError):
+        load(warehouse, LoadTask("d.t", landing.files(), Schema.of(a="varchar(2)")))
+    table = warehouse.table("d.t")
+    assert retry_rejects(table, Delimited(), schema=Schema.of(a="text")) == []
+    assert read_rejects(table).count() == 1
+
+
+def test_a_backfill_resumed_with_more_runs_loses_no_reject(monkeypatch, warehouse, landing):
+    for run in RUNS[:2]:
+        landing.put(f"t/{run}/a", "bad")
+    table = warehouse.table("d.t")
+    task = LoadTask("d.t", landing.files("t/{ds}"), PAIRS, max_rejects=None)
+    with stopping(monkeypatch, table, "before"), pytest.raises(Stop):
+        backfill(warehouse, task, RUNS[:1])
+    backfill(warehouse, task, RUNS[:2])
+    assert read_rejects(table).select("object_key").distinct().count() == 2
+
+
 def test_no_row_is_published_before_its_batchs_rejects(monkeypatch, warehouse, landing):
     landing.put("a", "1,1", "bad")
     table = warehouse.table("d.t")
@@ -155,6 +176,19 @@ def test_concurrent_applications_lose_no_rows(warehouse):
     assert bag(warehouse.read("d.t")) == bag(row for n in range(6) for row in [(n, 1), (None, n)])
 
 
+def test_a_writer_that_is_overtaken_twice_starts_over(spark, warehouse):
+    table, rival = warehouse.table("d.t"), other_application(warehouse).table("d.t")
+    first = append_rows(table, pairs(spark, (1, 1)))
+
+    def plan(base):
+        if base == first:
+            for version in (2, 3):
+                replace_rows(rival, pairs(rival.spark, (1, version)))
+        return Change(base.definition, base.rows().union(pairs(spark, (9, 9))))
+
+    assert bag(commit(table, plan).rows()) == bag([(1, 3), (9, 9)])
+
+
 def test_a_writer_that_always_loses_gives_up_cleanly(monkeypatch, spark, warehouse):
     monkeypatch.setattr(writes, "PUBLISH_ATTEMPTS", 2)
     table, rival = warehouse.table("d.t"), other_application(warehouse).table("d.t")

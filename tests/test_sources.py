@@ -16,6 +16,7 @@ from quayside import (
     Files,
     LoadTask,
     Manifest,
+    MultilineCsv,
     Schema,
     load,
     object_key,
@@ -36,13 +37,22 @@ def keys(spark, files: Files) -> set[str]:
 
 def test_a_prefix_is_plain_text_and_reaches_any_depth(spark, landing):
     selected = {"p/day", "p/day.1", "p/day2/x/y", "p/day-late/k=v/z"}
-    for key in selected | {"p/day2/_h", "p/day2/.h", "p/day2/_k=v", "p/Day", "p/other", "q/day"}:
+    hidden = {"p/day2/_h", "p/day2/.h", "p/day2/_k=v", "p/day2/_temporary/0/part"}
+    for key in selected | hidden | {"p/Day", "p/other", "q/day"}:
         landing.put(key, "1")
     assert keys(spark, landing.files("p/day")) == selected
     assert keys(spark, landing.files("p/day2/")) == {"p/day2/x/y"}
     assert keys(spark, landing.files("p/d*")) == keys(spark, landing.files("absent/")) == set()
 
 
+@pytest.mark.parametrize("prefix", ["p/", "p/part"])
+def test_a_prefix_may_match_many_objects(spark, landing, prefix):
+    many = {f"p/part-{number}" for number in range(40)}
+    for key in [*many, "p/_temporary/part", "q"]:
+        landing.put(key, "1")
+    assert keys(spark, landing.files(prefix)) == many
+
+
 def test_keys_and_roots_may_hold_special_characters(spark, tmp_path):
     landing = Landing(tmp_path / "land [a] é+%41")
     odd = {"a b/c+d%20é", "a b/{x,y}[1]*?#"}
@@ -86,6 +96,16 @@ def test_line_ends_byte_order_marks_and_invalid_utf8(warehouse, landing):
     assert rows_of(rejects) == [(2, "malformed", "caf\ufffd")]
 
 
+def test_quoted_line_breaks(warehouse, landing):
+    landing.put("a.gz", "n,a", '1," two', '""lines"", \\"', '2,""', 'x,"bad', 'one"', "3,b,c", "4")
+    files = landing.files("", MultilineCsv(header=True))
+    load(warehouse, LoadTask("d.t", files, Schema.of(n="int4", a="text"), max_rejects=3))
+    assert bag(warehouse.read("d.t")) == bag([(1, ' two\n"lines", \\'), (2, None)])
+    rejects = read_rejects(warehouse.table("d.t")).select("line_no", "reason", "raw_line")
+    faults = [(3, "invalid", 'x,"bad\none"'), (4, "malformed", "3,b,c"), (5, "malformed", "4")]
+    assert sorted(rows_of(rejects)) == faults
+
+
 def test_a_manifest_selects_exactly_its_entries(warehouse, landing):
     paths = [landing.put(f"day/{n}", str(n)) for n in range(3)]
     entries = [{"url": "day/0", "mandatory": True}, {"url": f"file://{paths[2]}"}, {"url": "day/9"}]

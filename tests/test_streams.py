@@ -1,4 +1,7 @@
-"""Streams end with the same table however files arrive and wherever they are stopped."""
+"""Streams end with the same table however files arrive and wherever they are stopped.
+
+The bad lines here are made up for the tests.
+"""
 
 import time
 
@@ -48,6 +51,7 @@ def test_a_stopped_append_repeats_nothing(monkeypatch, warehouse, landing, check
     with stopping(monkeypatch, table, when), pytest.raises(StreamingQueryException):
         load_new_files(warehouse, task, checkpoint)
     landing.put("in/b", "header", "2,1,b")
+    landing.put("in/_temporary/c", "header", "3,1,unfinished")
     load_new_files(warehouse, task, checkpoint)
     assert bag(table.read()) == bag([(1, 1, "a"), (1, 1, "a"), (2, 1, "b")])
     assert rows_of(read_rejects(table).select("object_key", "line_no")) == [("in/a", 4)]
