@@ -1,9 +1,22 @@
-"""Keep wide projections fast."""
+"""Keep wide projections quick to build and quick to run."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def cached_expression(build: Callable) -> Callable:
+    """Remember what ``build`` returns, since a schedule reads the same columns in run after run.
+
+    An expression takes many calls into the JVM, and is valid only for as long as that JVM lives.
+    """
+    cached = lru_cache(maxsize=4096)(lambda gateway, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext._gateway, *arguments))
+
+
 def in_small_methods(value: Column) -> Column:
     """``value`` unchanged, but the projection that holds it is compiled column by column.
 

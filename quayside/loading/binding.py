@@ -37,12 +37,19 @@ class Binding:
     match: Match
     records: DataFrame
 
+    @property
+    def arranged_columns(self) -> Schema:
+        """The batch's columns, and any others that the table's layout goes by."""
+        keys = self.definition.layout.keys
+        return self.definition.schema.select(*dict.fromkeys([*self.columns.names, *keys]))
+
     def reads_like(self, other: "Binding") -> bool:
         """Whether a batch staged under ``other`` is also right for this binding."""
         return self._reading() == other._reading()
 
     def _reading(self) -> tuple:
-        return self.declared.names, self.columns, _unfilled(self.definition.schema, self.columns)
+        unfilled = _unfilled(self.definition.schema, self.columns)
+        return self.declared.names, self.arranged_columns, unfilled
 
 
 def bind(spark: SparkSession, task: LoadTask, state: TableState | None) -> Binding:
@@ -115,7 +122,7 @@ def _typed_records(
     if task.rules.declared_limits:
         stored = Schema(tuple(own.within(theirs) for own, theirs in pairs))
     if task.reject_unmatchable:
-        needed = {stored.require(task.key, "key"), stored.require(task.version, "version column")}
+        needed = {stored.find(task.key), stored.find(task.version)}
         stored = Schema(tuple(replace(c, required=True) if c in needed else c for c in stored))
     return conform(records, stored, task.rules)
 

@@ -43,7 +43,7 @@ def run_in_order(
     other error is raised once all tasks have had their turn; ``on_result`` hears of each result
     as it comes.
 
-    Up to ``workers`` tasks stage side by side, so their files must have landed before the schedule
+    Up to ``workers`` tasks stage at once, so their sources must be complete before the schedule
     starts. To publish, a task waits only for earlier ones on its own table or on a related one.
     """
     finished = [threading.Event() for _ in tasks]

@@ -50,8 +50,8 @@ def stage(
         batch.rows.write(binding.records.select(own))
     else:
         # Nothing is left to decide, so the rows go straight into the table's layout.
-        definition = binding.definition
-        batch.rows.write(align(binding.records, definition.schema), definition.layout)
+        rows = align(binding.records, binding.arranged_columns)
+        batch.rows.write(rows, binding.definition.layout)
     batch.records = batch.rows.row_count + batch.rejects.row_count
 
     if task.hold_orphans:

@@ -1,13 +1,12 @@
 """Fit records to a declared schema, and say what is wrong with those that do not fit."""
 
-from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.codegen import in_small_methods
+from quayside.functions.codegen import cached_expression, in_small_methods
 from quayside.functions.parsing import convert, parse_text, widens
 from quayside.functions.strings import fit_bytes, is_filled
 from quayside.names import hidden, quoted, sql_text
@@ -124,9 +123,8 @@ def _read_fields(
     return records.withColumns(values), readings
 
 
-@lru_cache(maxsize=4096)
+@cached_expression
 def _reading(index: int, field: Field, stored: T.DataType, rules: ValueRules) -> _Reading:
-    """Cached because a schedule reads the same columns in run after run."""
     raw, typed = field_name(index), _value_name(index)
     faults = {}
     if isinstance(stored, T.StringType):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.skew import lookup
+from quayside.operators.skew import fits_broadcast, lookup
 
 # Edges on a cycle double in length with every pass; no real path is this long.
 _MOST_HOPS = 1 << 60
@@ -47,6 +47,7 @@ def _advance(edges: DataFrame, longest: bool) -> DataFrame:
     """One pass. ``news`` marks the nodes that learned something which others may still need."""
     best = F.max if longest else F.min
     ends, leads_on = F.col("target").isNull(), F.col("target").isNotNull()
+    few_nodes = fits_broadcast(edges)
     edges = edges.withColumn("hops", F.least("hops", F.lit(_MOST_HOPS)))
     known = edges.groupBy("node").agg(
         F.max(F.when(ends, F.col("hops"))).alias("to_end"),
@@ -62,8 +63,9 @@ def _advance(edges: DataFrame, longest: bool) -> DataFrame:
             WHEN 1 THEN named_struct('target', beyond, 'hops', hops + to_beyond)
             ELSE named_struct('target', target, 'hops', hops)
         END))""")
+    of_target = known.withColumnRenamed("node", "target")
     moved = (
-        lookup(edges.where(leads_on), known.withColumnRenamed("node", "target"), ["target"])
+        lookup(edges.where(leads_on), of_target, ["target"], few_nodes)
         .select("node", outcomes, F.expr("ways = 0 AS finished"))
         .where("hops IS NOT NULL")
     )

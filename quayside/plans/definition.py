@@ -83,6 +83,11 @@ class Layout:
         """With a single sort key there is nothing to interleave."""
         return self.sort_style == "interleaved" and len(self.sort_by) > 1
 
+    @property
+    def keys(self) -> list[str]:
+        """All columns that decide where a row is stored."""
+        return [key for key in (self.partition_by, self.bucket_by, *self.sort_by) if key]
+
     def bound_to(self, schema: Schema) -> "Layout":
         """This layout with every key checked against ``schema`` and spelled as it is there."""
         sort_keys = list(dict.fromkeys(schema.require(key, "sort key") for key in self.sort_by))

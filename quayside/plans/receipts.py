@@ -11,7 +11,11 @@ from quayside.errors import DeclarationError
 
 @dataclass(frozen=True)
 class Receipt:
-    """Step ``sequence`` of the series ``name``. A table remembers each series' highest step."""
+    """Step ``sequence`` of the series ``name``.
+
+    A table remembers each series' highest step, also through a truncate or a rebuild. To load the
+    same runs again on purpose, use a new name.
+    """
 
     name: str
     sequence: int = 0

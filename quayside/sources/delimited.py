@@ -1,13 +1,12 @@
 """Delimited text: fields belong to the declared columns by position."""
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import DeclarationError
-from quayside.functions.codegen import in_small_methods
+from quayside.functions.codegen import cached_expression, in_small_methods
 from quayside.functions.delimited import split_fields, unescape, unquote
 from quayside.plans.schema import Schema
 from quayside.sources.lines import WELL_FORMED, LineFormat
@@ -46,15 +45,20 @@ class Delimited(LineFormat):
             raise DeclarationError("an escaped format cannot be delimited by part of an escape")
 
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
-        fields = split_fields(F.col("raw_line"), self.delimiter, self.quote)
+        fields, well_formed = _fields_of_line(self, len(schema))
         texts = {field_name(index): _field_text(self, index) for index in range(len(schema))}
-        fewest = 1 if self.fill_record else len(schema)
-        fits = F.array_size("fields").between(fewest, len(schema))
-        well_formed = in_small_methods(fits.eqNullSafe(True))
         return lines.withColumn("fields", fields).withColumns({**texts, WELL_FORMED: well_formed})
 
 
-@lru_cache(maxsize=4096)
+@cached_expression
+def _fields_of_line(dialect: Delimited, count: int) -> tuple[Column, Column]:
+    """A line's ``fields``, and whether there are as many as there should be."""
+    fits = F.array_size("fields").between(1 if dialect.fill_record else count, count)
+    fields = split_fields(F.col("raw_line"), dialect.delimiter, dialect.quote)
+    return fields, in_small_methods(fits.eqNullSafe(True))
+
+
+@cached_expression
 def _field_text(dialect: Delimited, index: int) -> Column:
     field = F.get("fields", index)
     nulls = [dialect.null_marker, ""] if dialect.empty_is_null else [dialect.null_marker]

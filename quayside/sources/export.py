@@ -21,7 +21,10 @@ EXPORT_FORMAT = Delimited(
 def export_table(
     rows: DataFrame, folder: str, schema: Schema | None = None, compression: str = "gzip"
 ) -> None:
-    """Write ``rows`` to a new ``folder``. The schema file comes last and marks it complete."""
+    """Write ``rows`` to a new ``folder``. The schema file comes last and marks it complete.
+
+    Every value survives a reload, except floats that are not finite, which no load accepts as text.
+    """
     schema = schema or Schema.from_spark(rows.schema)
     line = F.concat_ws(EXPORT_FORMAT.delimiter, *map(_field_text, schema))
     rows.select(line).write.text(f"{folder}/data", compression=compression)

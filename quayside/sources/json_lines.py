@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions import json_text
-from quayside.functions.codegen import in_small_methods
+from quayside.functions.codegen import cached_expression, in_small_methods
 from quayside.plans.schema import Schema
 from quayside.sources.lines import WELL_FORMED, LineFormat
 from quayside.sources.records import field_name
@@ -57,7 +56,7 @@ def _parsed(name: str) -> Column:
     return F.get("sealed", 0)[name]
 
 
-@lru_cache(maxsize=4096)
+@cached_expression
 def _top_level(name: str, data_type: T.DataType) -> Column:
     """A top-level field's text. The line is searched again only where the spelling can matter."""
     parsed = _parsed(name)

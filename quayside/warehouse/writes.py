@@ -22,6 +22,9 @@ from quayside.warehouse.tables import ASIDE, PART, ROWS, Table
 # How often a change is worked out again because another application published first.
 PUBLISH_ATTEMPTS = 10
 
+# The catalog says whether a folder is complete, so it needs no _SUCCESS file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class LoadFolder(storage.OwnFolder):
     """A load's own folder beside the table's files. It is removed on exit unless published."""
@@ -38,7 +41,7 @@ class LoadFolder(storage.OwnFolder):
         """Write ``rows`` in ``layout``, counting them on the way. See ``arrange`` for the rest."""
         written = Observation()
         arranged = arrange(rows, layout, **arrangement)
-        writer = arranged.observe(written, F.count("*").alias("rows")).write
+        writer = arranged.observe(written, F.count("*").alias("rows")).write.options(**_NO_MARKER)
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
         if layout.bucket_by:
@@ -55,7 +58,7 @@ class LoadFolder(storage.OwnFolder):
         seen = Observation()
         parts = rows.withColumn(PART, F.when(set_aside, ASIDE).otherwise(ROWS))
         counted = parts.observe(seen, F.count_if(F.col(PART) == ROWS).alias("rows"), *metrics)
-        counted.write.partitionBy(PART).parquet(self.path)
+        counted.write.options(**_NO_MARKER).partitionBy(PART).parquet(self.path)
         self.schema, self.row_count = rows.schema, seen.get["rows"]
         return seen.get
 

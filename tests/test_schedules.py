@@ -27,6 +27,7 @@ from quayside import (
     storage,
 )
 from quayside.cli import main
+from quayside.loading.loader import Load
 from quayside.loading.quarantine import quarantine_of
 from quayside.loading.schedule import InvalidTask, pending_runs, table_rows
 from quayside.loading.specs import files_in, task_from_spec
@@ -72,6 +73,19 @@ def test_tasks_that_stage_together_act_as_if_run_in_order(warehouse, landing):
     assert table_rows(warehouse.spark, results) == [None, 1, 2, 2, 2, 2, 4]
 
 
+def test_a_staged_batch_takes_nothing_from_a_table_that_is_rebuilt_meanwhile(spark, warehouse):
+    def rebuild(extra: str) -> None:
+        schema = PAIRS.extended_by(Schema.of(extra=extra))
+        load(warehouse, LoadTask("d.t", pairs(spark), schema, "rebuild", allow_empty=True))
+
+    rebuild("int4 DEFAULT 1")
+    with Load(warehouse, LoadTask("d.t", pairs(spark, (1, 1)), PAIRS)) as append:
+        append.stage()
+        rebuild("text DEFAULT 'new'")
+        append.publish()
+    assert rows_of(warehouse.read("d.t")) == [(1, 1, "new")]
+
+
 def test_an_unreadable_file_is_an_error_but_later_tasks_run(warehouse, landing):
     (landing.folder / "bad.gz").write_bytes(b"not gzip")
     landing.put("good", "1,1")
