@@ -8,7 +8,7 @@ from quayside.errors import (
     QuaysideError,
 )
 from quayside.loading.holding import read_held
-from quayside.loading.loader import LoadResult, load
+from quayside.loading.loader import LoadResult, check, load
 from quayside.loading.quarantine import read_rejects
 from quayside.loading.retry import release_held, retry_rejects
 from quayside.loading.schedule import backfill, run_in_order
@@ -58,6 +58,7 @@ __all__ = [
     "ValueRules",
     "Warehouse",
     "backfill",
+    "check",
     "daily",
     "load",
     "load_new_files",

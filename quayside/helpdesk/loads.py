@@ -28,8 +28,8 @@ from quayside.helpdesk.declarations import (
 )
 from quayside.helpdesk.workspace import Workspace, lenient_task
 from quayside.operators.objects import duplicate_objects
-from quayside.sources.archive import codec_of
 from quayside.sources.export import export_table, exported_files, exported_schema
+from quayside.sources.parts import codec_of
 from quayside.warehouse.alter import add_columns, create_table, move_rows
 
 log = logging.getLogger(__name__)

@@ -4,6 +4,7 @@ import logging
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -11,12 +12,12 @@ from quayside.errors import BatchError
 from quayside.loading.binding import Binding, bind
 from quayside.loading.quarantine import failures_of
 from quayside.loading.staging import StagedBatch, stage
-from quayside.operators.conform import align
+from quayside.operators.conform import align, fault_reason, faulty_column
 from quayside.operators.merge import Upsert, UpsertOfRuns
 from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
-from quayside.sources.records import RUN_DATE
+from quayside.sources.records import FAULT, RUN_DATE, SKIPPED
 from quayside.warehouse.maintenance import refresh_statistics
 from quayside.warehouse.state import SEGMENT, TableState, stored_schema
 from quayside.warehouse.tables import Warehouse
@@ -57,6 +58,20 @@ def load(warehouse: Warehouse, task: LoadTask) -> LoadResult:
         return running.publish()
 
 
+def check(warehouse: Warehouse, task: LoadTask) -> DataFrame:
+    """Read a task's batch as ``load`` would, but write nothing.
+
+    Returns its ``records`` per ``reason`` and ``column_name``; both are null for accepted ones.
+    """
+    records = bind(warehouse.spark, task, warehouse.table(task.table).state()).records
+    if FAULT not in records.columns:
+        records = records.withColumn(FAULT, F.lit(None).cast("string"))
+    # Counting by condition, unlike a filter, does not make Spark parse each line twice.
+    counted = F.count_if(~F.col(FAULT).eqNullSafe(SKIPPED)).alias("records")
+    faults = fault_reason().alias("reason"), faulty_column().alias("column_name")
+    return records.groupBy(*faults).agg(counted).where("records > 0")
+
+
 class Load:
     """A load in its two phases. Any number of loads can stage at once, even for one table.
 

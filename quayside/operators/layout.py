@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType, TimestampNTZType
 
+from quayside import sizes
 from quayside.functions.ordinals import interleave
 from quayside.functions.times import to_micros
 from quayside.names import column, columns, hidden
 from quayside.operators.quantiles import with_quantile_bins, with_range_bins
-from quayside.operators.skew import estimated_bytes, fits_broadcast
 from quayside.plans.definition import Layout
-from quayside.session import shuffle_partitions, split_bytes
 
 # Interleaved tables store their sort value, because Spark sorts buckets only by stored columns.
 Z_VALUE = hidden("z_value")
@@ -22,8 +21,6 @@ _SPREAD = hidden("spread")
 _SMALL_BATCH_TASKS = 32
 # Spark samples about a million rows to place range bounds. Beyond this, files grow instead.
 _MOST_RANGES = 50_000
-# Spark reports at least this size for rows whose size it does not know.
-_UNKNOWN_BYTES = 1 << 56
 
 
 def arrange(
@@ -99,8 +96,8 @@ def _grouped(rows: DataFrame, groups: list[Column]) -> DataFrame:
     A rebalance lets Spark split a hot group over several tasks. It would also merge a small batch
     into a single task that writes every file in turn, so such a batch is simply repartitioned.
     """
-    if fits_broadcast(rows):
-        tasks = min(shuffle_partitions(rows.sparkSession), _SMALL_BATCH_TASKS)
+    if sizes.fits_broadcast(rows):
+        tasks = min(sizes.shuffle_partitions(rows.sparkSession), _SMALL_BATCH_TASKS)
         return rows.repartition(tasks, *groups)
     return rows.hint("rebalance", *groups)
 
@@ -121,9 +118,9 @@ def _spread(rows: DataFrame) -> Column:
 def _file_count(rows: DataFrame, layout: Layout) -> int:
     """Enough files for each to be about as large as the split that a later scan gives a task."""
     spark = rows.sparkSession
-    size = estimated_bytes(rows)
-    if size >= _UNKNOWN_BYTES:
-        needed = shuffle_partitions(spark)
+    size = sizes.estimated_bytes(rows)
+    if size >= sizes.UNKNOWN_BYTES:
+        needed = sizes.shuffle_partitions(spark)
     else:
-        needed = math.ceil(size / split_bytes(spark))
+        needed = math.ceil(size / sizes.split_bytes(spark))
     return max(min(needed, _MOST_RANGES), layout.min_files)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.skew import fits_broadcast, lookup
+from quayside.operators.skew import lookup
+from quayside.sizes import fits_broadcast
 
 # Edges on a cycle double in length with every pass; no real path is this long.
 _MOST_HOPS = 1 << 60

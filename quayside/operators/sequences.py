@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.names import column, columns, hidden
 from quayside.operators.quantiles import with_quantile_bins
 from quayside.operators.skew import hot_key_test
-from quayside.session import shuffle_partitions
+from quayside.sizes import shuffle_partitions
 
 _SPAN = hidden("span")
 _ROWS = hidden("rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.names import column, columns, hidden
-from quayside.session import broadcast_bytes, shuffle_partitions
+from quayside.sizes import broadcast_bytes, fits_broadcast, shuffle_partitions
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_SETTING = "spark.quayside.hotKeyRows"
@@ -20,22 +20,6 @@ _SAMPLES_PER_HOT_KEY = 50
 _SALT = hidden("salt")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for ``rows``, capped at the size of what they are read from.
-
-    The cap corrects the estimate for joins, and holds as long as no join multiplies rows.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    sizes = [leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())]
-    return min(int(plan.stats().sizeInBytes()), sum(map(int, sizes)))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
-
-
 def size_up(summary: DataFrame) -> tuple[DataFrame, bool]:
     """``summary``, and whether it may be broadcast.
 

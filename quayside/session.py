@@ -28,24 +28,6 @@ def session_builder(app_name: str = "quayside") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SUGGESTED_SETTINGS)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return _parsed_settings(spark).numShufflePartitions()
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold``, in bytes."""
-    return _parsed_settings(spark).autoBroadcastJoinThreshold()
-
-
-def split_bytes(spark: SparkSession) -> int:
-    """``spark.sql.files.maxPartitionBytes``, in bytes."""
-    return _parsed_settings(spark).filesMaxPartitionBytes()
-
-
-def _parsed_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
-
-
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

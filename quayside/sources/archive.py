@@ -1,6 +1,6 @@
 """Line archives: tables that hold stored objects, a row per line, and can be replayed as files."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from posixpath import splitext
@@ -10,40 +10,51 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
+from quayside.sources.parts import CODECS, key_of_part
 
-# Key endings and the compression they name.
-CODECS = {".gz": "gzip", ".bz2": "bzip2", ".zst": "zstd"}
+Batches = Iterator[pa.RecordBatch]
 
 
-def codec_of(key: Column) -> Column:
-    """The compression that an object's key names, or ``none``."""
-    named = (F.when(key.endswith(ending), codec) for ending, codec in CODECS.items())
-    return F.coalesce(*named, F.lit("none"))
-
-
-def restore_objects(lines: DataFrame, root: str) -> None:
+def restore_objects(lines: DataFrame, root: str, lines_per_part: int = 100_000) -> None:
     """Write the objects in ``lines`` (``object_key``, ``line_no``, ``raw_line``) under ``root``.
 
-    Spark's writers choose their own file names, so the executors write through Arrow's file
-    systems. A file has one writer, as it had when it first landed. Spark sorts its lines, and the
-    task holds one Arrow batch of them at a time.
-
-    Each object is written under a hidden name and then renamed, so readers never see half a file.
-    Objects that exist are left as they are, so a task that runs twice does no harm. A line that
-    the archive lacks comes back blank, which keeps the numbers of the later ones.
+    A file has a single writer, so a long object is stored in ``parts`` and no task gets all of it.
+    A line that the archive lacks within a part comes back blank, so that others keep their numbers.
     """
     spark = lines.sparkSession
     storage.make_folder(spark, root)
-    root_uri = storage.uri(spark, root)
-    arrow_codecs = {ending: codec.replace("bzip2", "bz2") for ending, codec in CODECS.items()}
+    part = F.expr(f"greatest(line_no - 1, 0) DIV {lines_per_part}")
+    (
+        lines.select(
+            key_of_part(F.col("object_key"), part).alias("key"),
+            (F.col("line_no") - part * lines_per_part).alias("line_no"),
+            "raw_line",
+        )
+        .repartition("key")
+        .sortWithinPartitions("key", "line_no")
+        .mapInArrow(_file_writer(storage.uri(spark, root)), "key string")
+        .write.format("noop")
+        .mode("append")
+        .save()
+    )
+
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(root_uri)
-        for key, pieces in groupby(object_pieces(batches), key=itemgetter(0)):
+def _file_writer(root: str) -> Callable[[Batches], Batches]:
+    """A task that writes sorted lines to one file per key, which Spark's own writers cannot name.
+
+    A file is written under a hidden name and then renamed, so readers never see half of it. Files
+    that exist are left as they are, so a task that runs twice does no harm. The functions are
+    nested so that executors do not need this package.
+    """
+    codecs = {ending: codec.replace("bzip2", "bz2") for ending, codec in CODECS.items()}
+
+    def write(batches: Batches) -> Batches:
+        files, base = FileSystem.from_uri(root)
+        for key, pieces in groupby(pieces_by_key(batches), key=itemgetter(0)):
             if {"", ".", ".."} & set(key.split("/")):
                 raise ValueError(f"the object key {key!r} is not a path inside the landing area")
             if files.get_file_info(f"{base}/{key}").is_file:
@@ -51,18 +62,19 @@ def restore_objects(lines: DataFrame, root: str) -> None:
             folder, _, name = f"{base}/{key}".rpartition("/")
             draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
             files.create_dir(folder)
-            with files.open_output_stream(draft, arrow_codecs.get(splitext(name)[1])) as stream:
+            with files.open_output_stream(draft, codecs.get(splitext(name)[1])) as stream:
                 last_line = 0
                 for _, piece in pieces:
                     stream.write(text_of(piece, last_line))
                     last_line = piece["line_no"][-1].as_py()
             files.move(draft, f"{folder}/{name}")
-            yield pa.record_batch({"object_key": [key]})
+            yield pa.record_batch({"key": [key]})
 
-    def object_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    def pieces_by_key(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
-            runs = pc.run_end_encode(batch["object_key"])
-            for key, (start, end) in zip(runs.values, pairwise([0, *runs.run_ends.to_pylist()])):
+            runs = pc.run_end_encode(batch["key"])
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            for key, (start, end) in zip(runs.values, bounds, strict=True):
                 yield key.as_py(), batch[start:end]
 
     def text_of(piece: pa.RecordBatch, last_line: int) -> pa.Buffer:
@@ -71,12 +83,4 @@ def restore_objects(lines: DataFrame, root: str) -> None:
         texts = pc.binary_join_element_wise(blanks, piece["raw_line"].cast(pa.string()), "\n", "")
         return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
 
-    (
-        lines.select("object_key", "line_no", "raw_line")
-        .repartition("object_key")
-        .sortWithinPartitions("object_key", "line_no")
-        .mapInArrow(write, "object_key string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    return write

@@ -9,18 +9,22 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quayside import sizes
 from quayside.functions.strings import is_filled
 from quayside.plans.schema import Schema
+from quayside.sources.parts import block_in_object, key_of_object
 from quayside.sources.records import FAULT, MALFORMED, PLACE, RAW, SKIPPED, field_name, make_place
 
 WELL_FORMED = "well_formed"
 
+_LEAST_TASK_BYTES = 512 << 10
+
 
 class LineFormat(ABC):
     """UTF-8 text with one record per line; ``.gz``, ``.bz2`` and ``.zst`` files are decompressed.
 
     A frame of lines has ``object_key`` and ``raw_line``, and either ``line_no`` or, straight from
-    ``scan``, the offset of the file ``block`` in which the line begins.
+    ``scan``, the offset of the ``block`` in which the line begins.
     """
 
     header_lines: int = 0
@@ -39,8 +43,8 @@ class LineFormat(ABC):
         schema: Schema | None,
     ) -> DataFrame:
         return reader.text(paths, lineSep=self.line_end).select(
-            key.alias("object_key"),
-            F.col("_metadata.file_block_start").alias("block"),
+            key_of_object(key).alias("object_key"),
+            block_in_object().alias("block"),
             F.col("value").alias("raw_line"),
         )
 
@@ -52,6 +56,7 @@ class LineFormat(ABC):
             if self.header_lines:
                 is_record &= F.col("line_no") > self.header_lines
         else:
+            lines = _in_worthwhile_tasks(lines)
             place = make_place(F.col("object_key"), F.monotonically_increasing_id(), F.col("block"))
             if self.header_lines:
                 leading = _leads_its_run(F.xxhash64("object_key", "block"), self.header_lines)
@@ -71,6 +76,14 @@ class LineFormat(ABC):
         )
 
 
+def _in_worthwhile_tasks(lines: DataFrame) -> DataFrame:
+    """In a small batch, merge the tasks of tiny files, which would each write tiny files too."""
+    size = sizes.estimated_bytes(lines)
+    if size > sizes.split_bytes(lines.sparkSession):
+        return lines
+    return lines.coalesce(size // _LEAST_TASK_BYTES + 1)
+
+
 def _leads_its_run(value: Column, count: int) -> Column:
     """True for the first ``count`` rows of each run of equal values, in the order of the scan.
 

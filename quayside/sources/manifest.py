@@ -1,6 +1,7 @@
 """Manifests: a batch as an explicit list of objects, where a prefix would select too many."""
 
 import json
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,7 @@ from quayside.errors import DeclarationError
 from quayside.plans.schema import Schema
 from quayside.plans.templates import render
 from quayside.sources.files import FileFormat, key_under
+from quayside.sources.parts import PART_MARK
 from quayside.sources.records import RUN_DATE
 
 
@@ -63,7 +65,16 @@ class Manifest:
             if not path.startswith(f"{root}/"):
                 raise DeclarationError(f"the manifest entry {url!r} lies outside {root}")
             if storage.is_file(spark, path):
-                paths.append(storage.literal_path(path))
+                paths.append(path)
             elif mandatory:
                 raise DeclarationError(f"the mandatory manifest entry {url!r} has not landed")
-        return list(dict.fromkeys(paths))
+        return _with_further_parts(spark, paths)
+
+
+def _with_further_parts(spark: SparkSession, paths: list[str]) -> list[str]:
+    """``paths`` for a reader, with the further parts of objects that have some."""
+    wanted = set(paths)
+    for folder in set(map(posixpath.dirname, paths)):
+        parts = storage.matching_paths(spark, f"{storage.literal_path(folder)}/*{PART_MARK}*")
+        wanted |= {part for part in parts if part.partition(PART_MARK)[0] in wanted}
+    return sorted(map(storage.literal_path, wanted))

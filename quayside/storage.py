@@ -52,6 +52,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    files, pattern = _locate(spark, glob)
+    return [match.getPath().toString() for match in files.globStatus(pattern) or []]
+
+
 def prefix_glob(start: str) -> str:
     """A glob for the paths that start with ``start``. Of a whole folder, hidden names are left out.
 

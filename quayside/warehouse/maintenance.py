@@ -13,8 +13,9 @@ from quayside.functions.ordinals import has_ordinal
 from quayside.names import column, columns, hidden, quoted
 from quayside.operators.keys import flag_repeats
 from quayside.operators.merge import Match, newest_per_key
-from quayside.operators.skew import fits_broadcast, lookup, with_presence
+from quayside.operators.skew import lookup, with_presence
 from quayside.operators.statistics import exact_statistics
+from quayside.sizes import fits_broadcast
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, append_rows, commit, replace_rows, without_rows

@@ -12,10 +12,10 @@ from quayside import storage
 from quayside.errors import ConflictError
 from quayside.operators.conform import align
 from quayside.operators.layout import arrange, stored_sort_keys
-from quayside.operators.skew import fits_broadcast
 from quayside.plans.definition import Layout, TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
+from quayside.sizes import fits_broadcast
 from quayside.warehouse.state import SEGMENT, Segment, TableState
 from quayside.warehouse.tables import ASIDE, PART, ROWS, Table
 

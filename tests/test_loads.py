@@ -21,6 +21,7 @@ from quayside import (
     TableDefinition,
     ValueRules,
     Warehouse,
+    check,
     load,
     read_rejects,
 )
@@ -104,6 +105,14 @@ def test_rejects_within_the_budget_are_reported(warehouse, landing, table, task)
     assert bag(rejects) == bag(faults)
 
 
+def test_a_check_counts_faults_and_writes_nothing(warehouse, landing, table, task):
+    landing.put("new/b", "4,1", "", f"{2**40},1,z")
+    files = stored_files(warehouse)
+    report = [(None, None, 2), ("malformed", None, 1), ("invalid", "id", 1)]
+    assert bag(check(warehouse, task)) == bag(report)
+    assert stored_files(warehouse) == files and table.read().columns == OLD.names
+
+
 def test_a_missing_extract_does_not_empty_a_table(warehouse, landing, table, task):
     task = task.but(source=landing.files("absent/"), mode="truncate")
     with pytest.raises(BatchError, match="no records"):

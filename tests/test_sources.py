@@ -169,6 +169,22 @@ def test_archived_objects_are_restored_byte_for_byte(spark, tmp_path):
     assert contents == {landing.folder / name: text for name in names}
 
 
+@pytest.mark.parametrize("key", ["p/long.csv", "p/long.csv.gz"])
+def test_a_long_object_is_restored_in_parts_and_read_as_one(spark, warehouse, landing, key):
+    lines = [(key, n, "n" if n in (1, 11, 115) else str(n)) for n in range(1, 121)]
+    restore_objects(local_frame(spark, lines, LINES), landing.root, lines_per_part=10)
+    assert len(list(landing.folder.glob("p/*"))) == 12
+
+    with_header = Delimited(header_lines=1)
+    manifest = Manifest(landing.root, "list", with_header)
+    manifest.write(spark, [key])
+    for name, source in {"d.prefix": landing.files(key, with_header), "d.list": manifest}.items():
+        load(warehouse, LoadTask(name, source, NUMBER, max_rejects=2))
+        assert warehouse.read(name).count() == 117
+        rejects = read_rejects(warehouse.table(name)).select("object_key", "line_no")
+        assert bag(rejects) == bag([(key, 11), (key, 115)])
+
+
 def test_an_archive_cannot_write_outside_the_landing_area(spark, landing):
     with pytest.raises(Exception, match="not a path inside"):
         restore_objects(local_frame(spark, [("../out", 1, "")], LINES), landing.root)
