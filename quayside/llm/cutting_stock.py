@@ -10,6 +10,8 @@ import numpy as np
 
 _TOLERANCE = 1e-9
 _PIVOTS_PER_PRICING = 16
+# Column generation tails off. Stopping early costs a little padding, never a piece.
+_MOST_PRICINGS = 200
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,7 @@ class Plan:
     copies: np.ndarray
 
 
-def plan_cuts(demand: np.ndarray, gap: float = 1e-3) -> Plan:
+def plan_cuts(demand: np.ndarray, gap: float = 1e-4) -> Plan:
     """Patterns that hold ``demand[size]`` pieces of each size in few sequences.
 
     The capacity is the last size. The linear program is solved to within ``gap`` of its optimum
@@ -48,11 +50,10 @@ def _relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> list[tuple[np.ndarray, float]]:
     """The revised simplex method over all patterns, which knapsack pricing supplies on demand."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / np.diag(basis))
-    amounts = inverse @ demand
+    basis, amounts = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     lower_bound = sizes @ demand / capacity
-    for _ in range(20 * len(sizes)):
+    for _ in range(_MOST_PRICINGS):
         prices = inverse.sum(axis=0)
         pool = best_patterns(sizes, prices, capacity).astype(float)
         lower_bound = max(lower_bound, amounts.sum() / (pool @ prices).max())
@@ -76,6 +77,21 @@ def _relaxation(
     return list(zip(basis, amounts, strict=True))
 
 
+def _greedy_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A feasible start. Each first-fit pattern is used until a size runs out, so it is triangular."""
+    left, is_open = demand.astype(float), np.ones(len(sizes), bool)
+    basis, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    for row in range(len(sizes)):
+        basis[row] = _first_fit(sizes, is_open * capacity, capacity)
+        used = np.flatnonzero(basis[row])
+        scarcest = used[(left[used] / basis[row, used]).argmin()]
+        amounts[row], is_open[scarcest] = left[scarcest] / basis[row, scarcest], False
+        left = np.maximum(left - amounts[row] * basis[row], 0)
+    return basis, amounts
+
+
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending ``sizes``, the dearest pattern that holds it: a knapsack problem."""
     worth = np.zeros(capacity + 1)
