@@ -9,7 +9,9 @@ import numpy as np
 class IsolationForest:
     """Complete binary trees, one a row, in which node ``n`` has children ``2n`` and ``2n + 1``.
 
-    A branch that ends early splits at infinity from there on, so all walks take the same steps.
+    A feature is split with a chance in proportion to its extent, as in random cut trees (Guha and
+    others, 2016), so a deviation that is rare but tiny does not count as much as a large one. A
+    branch that ends early splits at infinity from there on, so all walks take the same steps.
     """
 
     features: np.ndarray
@@ -27,12 +29,12 @@ class IsolationForest:
         path_lengths = np.zeros((trees, 1 << depth))
 
         def grow(tree: int, node: int, level: int, inside: np.ndarray) -> None:
-            varying = np.flatnonzero((inside != inside[:1]).any(axis=0))
-            if level == depth or not len(varying):
+            if level == depth or (inside == inside[:1]).all():
                 leaf = (node << depth - level) - (1 << depth)
                 path_lengths[tree, leaf] = level + expected_path_length(len(inside))
                 return
-            feature = varying[random.integers(len(varying))]
+            extents = np.cumsum(np.ptp(inside, axis=0))
+            feature = np.searchsorted(extents, random.random() * extents[-1], side="right")
             values = inside[:, feature]
             cut = random.uniform(values.min(), values.max())
             features[tree, node], cuts[tree, node] = feature, cut

@@ -61,9 +61,9 @@ def apply_quality_rules(
     labels: DataFrame,
     label_column: str = "quality",
     *,
-    trees: int = 100,
-    tree_rows: int = 256,
-    max_good_loss: float = 0.02,
+    trees: int = 200,
+    tree_rows: int = 128,
+    max_good_loss: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
     """The ``rule_statistics`` of each row, with its ``anomaly``, the ``threshold`` and ``kept``.
