@@ -1,7 +1,8 @@
 """Toxicity: a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-This is the NB-weighted model of Wang and Manning (2012). A feature is present or not, and an L1
-penalty leaves few weights, so one insult counts in a long text and harmless words do not add up.
+This is the NB-weighted model of Wang and Manning (2012). A feature is the logarithm of a gram's
+count, and the text's length is one more, so the labels decide whether one insult is enough or only
+their density tells. An L1 penalty leaves few weights, so harmless words do not add up in long texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,23 +33,28 @@ GRAM_LENGTHS = (3, 4, 5)
 _OWNER_BITS = np.uint64(16)
 _OWNER_MASK = np.uint64(0xFFFF)
 _FILTER_BITS = 18
+# A count's level is log2(1 + count) in these steps, which lets a byte hold that of any count.
+_LEVEL_STEPS = 8
+_USUAL_BYTES = 1_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``grams`` that matter, and what each adds to the log-odds."""
+    """The sorted hashes of the ``grams`` that matter, and their scaled ``weights``."""
 
     grams: np.ndarray
     weights: np.ndarray
     bias: float
+    length_weight: float = 0.0
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty one gets the base rate."""
+        """The probability that the whole text is toxic. A null one scores as an empty one does."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            owners, features = _features_present(texts, self.grams)
-            odds = self.bias + np.bincount(owners, self.weights[features], len(texts))
-            return pa.array(sigmoid(odds))
+            owners, features, levels = _gram_levels(texts, self.grams)
+            odds = np.bincount(owners, self.weights[features] * levels / _LEVEL_STEPS, len(texts))
+            length = _log_length(pc.binary_length(texts).to_numpy())
+            return pa.array(sigmoid(odds + self.bias + self.length_weight * length))
 
         return map_texts(probabilities, text, "double")
 
@@ -59,14 +65,14 @@ def fit_toxicity(
     label_column: str = "toxic",
     *,
     max_examples: int = 40_000,
-    max_features: int = 2_048,
-    penalty: float = 2.0,
+    max_features: int = 1_024,
+    penalty: float = 0.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_examples`` labelled documents.
 
     Executors count the grams of each class and keep the ``max_features`` that tell them apart
-    best. The driver gets one bit for each example and kept gram, and fits the weights.
+    best. The driver gets one byte for each example and kept gram, and fits the weights.
 
     A null text is empty. Rows without id or label, and ids with contradictory labels, teach
     nothing; a repeated id counts once. Other columns are ignored. If only one class is labelled,
@@ -80,21 +86,19 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.inf if 1 in classes else -np.inf)
     grams, ratios = _telling_grams(examples, max_features)
 
-    def bits(texts: pa.Array) -> pa.Array:
-        present = np.zeros((len(texts), len(grams)), bool)
-        present[_features_present(texts, grams)] = True
-        return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
+    def level_bytes(texts: pa.Array) -> pa.Array:
+        owners, features, levels = _gram_levels(texts, grams)
+        rows = np.zeros((len(texts), len(grams)), np.uint8)
+        rows[owners, features] = levels
+        return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    table = examples.select("doc_id", "label", map_texts(bits, "text", "binary").alias("bits"))
+    levels = map_texts(level_bytes, "text", "binary").alias("levels")
+    table = examples.select("doc_id", "label", F.octet_length("text").alias("bytes"), levels)
     table = table.toArrow().sort_by("doc_id")
-    packed, _ = bytes_of(table["bits"].combine_chunks())
-    holders = [
-        np.flatnonzero(feature).astype(np.int32)
-        for eight in packed.reshape(len(table), -1).T
-        for feature in np.unpackbits(eight[None], axis=0)
-    ][: len(grams)]
-    weights, bias = _fit_weights(holders, ratios, table["label"].to_numpy(), penalty)
-    return ToxicityModel(grams[weights != 0], (weights * ratios)[weights != 0], bias)
+    matrix = bytes_of(table["levels"].combine_chunks())[0].reshape(len(table), len(grams))
+    lengths = _log_length(table["bytes"].to_numpy())
+    weights, intercepts = _fit_weights(matrix, ratios, lengths, table["label"].to_numpy(), penalty)
+    return ToxicityModel(grams[weights != 0], (weights * ratios)[weights != 0], *intercepts)
 
 
 def _telling_grams(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,29 +122,37 @@ def _telling_grams(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndar
 
 
 def _fit_weights(
-    holders: list[np.ndarray], scales: np.ndarray, labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
+    levels: np.ndarray, ratios: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Elastic-net logistic regression by coordinate descent.
 
-    Feature ``j`` has the value ``scales[j]`` in the examples ``holders[j]``, and 0 in all others.
+    Returns the weights of the scaled grams, and the bias together with the weight of the length.
     """
-    weights, odds, bias = np.zeros(len(scales)), np.zeros(len(labels)), 0.0
-    by_strength = np.argsort(-np.abs(scales) * np.sqrt([len(rows) for rows in holders]))
-    for sweep in range(40):
+    holders = [np.flatnonzero(column).astype(np.int32) for column in levels.T]
+    by_strength = np.argsort(-np.abs(ratios) * np.sqrt([len(rows) for rows in holders]))
+    common = np.column_stack([np.ones(len(labels)), lengths])
+    weights, intercepts, odds = np.zeros(len(ratios)), np.zeros(2), np.zeros(len(labels))
+    for sweep in range(60):
         predicted = sigmoid(odds)
-        shift = np.clip((labels - predicted).sum() / (predicted @ (1 - predicted) + 1), -1, 1)
-        bias, odds = bias + shift, odds + shift
+        curvature = common.T * (predicted * (1 - predicted)) @ common + np.eye(2)
+        shift = np.linalg.solve(curvature, common.T @ (labels - predicted) - intercepts)
+        # Newton steps overshoot where the loss is flat, so each is held to about one logit.
+        shift /= max(np.abs(shift).max(), 1)
+        intercepts, odds = intercepts + shift, odds + common @ shift
         for feature in by_strength if sweep % 5 == 0 else np.flatnonzero(weights):
-            rows, scale, old = holders[feature], scales[feature], weights[feature]
-            predicted = sigmoid(odds[rows])
-            curvature = scale**2 * (predicted @ (1 - predicted))
-            pull = curvature * old + scale * (labels[rows] - predicted).sum()
+            rows, ratio, old = holders[feature], ratios[feature], weights[feature]
+            values, predicted = levels[rows, feature] * (ratio / _LEVEL_STEPS), sigmoid(odds[rows])
+            curvature = values**2 @ (predicted * (1 - predicted))
+            pull = curvature * old + values @ (labels[rows] - predicted)
             target = np.sign(pull) * max(abs(pull) - penalty, 0) / (curvature + 1)
-            # Newton steps overshoot where the loss is flat.
-            step = (target - old) / max(abs((target - old) * scale), 1)
+            step = (target - old) / max(abs((target - old) * ratio), 1)
             weights[feature] += step
-            odds[rows] += step * scale
-    return weights, float(bias)
+            odds[rows] += step * values
+    return weights, intercepts
+
+
+def _log_length(text_bytes: np.ndarray) -> np.ndarray:
+    return np.log2(1 + text_bytes / _USUAL_BYTES)
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +168,17 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": grams[firsts], "toxic": toxic, "clean": clean})
 
 
-def _features_present(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the place in ``grams`` of a gram that it has."""
+def _gram_levels(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``grams`` in each text: the text's number, the gram's, and its count's level."""
     to_slot = np.uint64(64 - _FILTER_BITS)
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[grams << _OWNER_BITS >> to_slot] = True
     likely = [keys[maybe.take((keys >> to_slot).view(np.int64))] for keys in _gram_keys(texts)]
-    keys = sorted_distinct(np.concatenate(likely))
+    keys, counts = np.unique(np.concatenate(likely), return_counts=True)
     places = np.searchsorted(grams, keys >> _OWNER_BITS).clip(max=len(grams) - 1)
     found = grams[places] == keys >> _OWNER_BITS
-    return (keys[found] & _OWNER_MASK).view(np.int64), places[found]
+    levels = np.rint(_LEVEL_STEPS * np.log2(1 + counts[found]))
+    return (keys[found] & _OWNER_MASK).view(np.int64), places[found], levels
 
 
 def _gram_keys(texts: pa.Array) -> Iterator[np.ndarray]:
