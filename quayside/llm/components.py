@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.llm.tasks import ship_library
 from quayside.llm.words import mix, salt
+from quayside.shipping import ship_library
 
 _STARS = "node long, root long, priority long"
 

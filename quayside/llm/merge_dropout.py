@@ -22,8 +22,9 @@ from quayside.llm.piece_vocabulary import (
     Vocabulary,
     vocabulary_of,
 )
-from quayside.llm.tasks import chunk_bounds, ship_library, whole_text
+from quayside.llm.tasks import chunk_bounds, whole_text
 from quayside.llm.words import GOLDEN, binary_array, bounds_of, bytes_of, mix
+from quayside.shipping import ship_library
 
 _CHUNK_BYTES = 2 << 20
 _LONGEST_IN_STEP = 24

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.projection_index import KdTree, Points, Search, chi_square_quantile
-from quayside.llm.tasks import ship_library
+from quayside.shipping import ship_library
 
 _QUERIES_AT_ONCE = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})

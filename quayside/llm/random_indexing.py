@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tasks import chunk_bounds, ship_library, whole_text
+from quayside.llm.tasks import chunk_bounds, whole_text
 from quayside.llm.words import Words, owners_of
+from quayside.shipping import ship_library
 
 _NONZEROS = 4
 _WORDS_AT_ONCE = 4_096

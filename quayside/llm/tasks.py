@@ -1,50 +1,19 @@
-"""What the corpus operators share in getting rows and code to Python tasks."""
+"""What the corpus operators share in getting rows to Python tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import storage
+from quayside.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
 _CHUNK_ROWS = 1 << 13
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, which need not have it installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for name, source in _modules(files("quayside"), "quayside"):
-            archive.writestr(name, source)
-    spark = SparkSession.active()
-    path = f"{storage.scratch_folder(spark).path}.zip"
-    storage.write_bytes(spark, path, packed.getvalue())
-    context.addPyFile(storage.uri(spark, path))
-
-
-def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
-
-
 def whole_text(text: Column | str = "text") -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

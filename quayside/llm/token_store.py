@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 from quayside import sizes, storage
 from quayside.errors import QuaysideError
-from quayside.llm.tasks import bounded_sample, chunk_bounds, ship_library, whole_text
+from quayside.llm.tasks import bounded_sample, chunk_bounds, whole_text
 from quayside.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, encoder_of, tokenize
+from quayside.shipping import ship_library
 
 MAGIC = b"QSIDS\x00\x00\x01"
 INDEX_ENTRY = np.dtype(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.llm.labels import labelled_examples
 from quayside.llm.network import sigmoid
-from quayside.llm.tasks import chunk_bounds, map_texts, ship_library, whole_text
+from quayside.llm.tasks import chunk_bounds, map_texts, whole_text
 from quayside.llm.words import (
     GOLDEN,
     Words,
@@ -27,6 +27,7 @@ from quayside.llm.words import (
     owners_of,
     sorted_distinct,
 )
+from quayside.shipping import ship_library
 
 GRAM_LENGTHS = (3, 4, 5)
 # A gram is the high bits of a hash. The low bits hold the number of its text within a chunk.

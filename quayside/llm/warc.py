@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside import storage
-from quayside.llm.tasks import ship_library
+from quayside.shipping import ship_library
 
 _RECORDS = pa.schema(
     {
