@@ -48,17 +48,17 @@ def hash_records(spark: SparkSession, folder: str, split_bytes: int = 128 << 20)
     """
     ship_library(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(storage.literal_path(folder)).select("path", "length")
+    files = listing.load(storage.literal_path(folder))
     last_byte = F.greatest(F.col("length") - 1, F.lit(0))
     starts = F.sequence(F.lit(0).cast("long"), last_byte, F.lit(split_bytes))
-    splits = files.select("path", F.explode(starts).alias("start"))
+    splits = files.select("_metadata.file_path", F.explode(starts).alias("start"))
     tasks = (files.agg(F.sum("length")).first()[0] or 0) // split_bytes
     root_uri = storage.uri(spark, folder)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = FileSystem.from_uri(root_uri)[1].rstrip("/")
         for split in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(split["path"])
+            file_system, path = FileSystem.from_uri(split["file_path"])
             with file_system.open_input_file(path) as file:
                 found = Scanner(file).records(split["start"], split["start"] + split_bytes)
                 rows = ({"file": path[len(root) + 1 :], **record._asdict()} for record in found)
