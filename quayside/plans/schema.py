@@ -1,7 +1,7 @@
 """Declared schemas: ordered columns, given inline or kept as a JSON file beside the data."""
 
-import ast
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +12,8 @@ from quayside import storage
 from quayside.errors import DeclarationError
 from quayside.plans.types import Field
 
+_QUOTED = re.compile(r""" "(?:[^"\\]|\\.)*" | '(?P<single>(?:[^'\\]|\\.)*)' """, re.VERBOSE)
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -39,14 +41,11 @@ class Schema:
 
     @classmethod
     def from_json(cls, text: str) -> "Schema":
-        """From a schema document. Single quotes are accepted, as exporters often print them."""
+        """From strict JSON, except that strings may be in single quotes, as exporters print them."""
         try:
-            entries = json.loads(text)
-        except ValueError:
-            try:
-                entries = ast.literal_eval(text.strip())
-            except (ValueError, SyntaxError, TypeError) as error:
-                raise DeclarationError(f"the schema document is not readable: {error}") from error
+            entries = json.loads(_QUOTED.sub(_in_double_quotes, text), parse_constant=_no_constant)
+        except ValueError as error:
+            raise DeclarationError(f"the schema document is not readable: {error}") from error
         return cls.from_entries(entries)
 
     @classmethod
@@ -112,3 +111,14 @@ def resolve_schema(spark: SparkSession, schema: SchemaLike) -> Schema:
     if not (schema and storage.is_file(spark, schema)):
         raise DeclarationError(f"there is no schema file at {schema!r}")
     return Schema.from_json(storage.read_text(spark, schema))
+
+
+def _in_double_quotes(string: re.Match) -> str:
+    if string["single"] is None:
+        return string[0]
+    requoted = {"\\'": "'", '"': '\\"'}
+    return '"' + re.sub(r'\\.|"', lambda part: requoted.get(part[0], part[0]), string["single"]) + '"'
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")

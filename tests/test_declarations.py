@@ -67,6 +67,7 @@ def test_unknown_types_and_unfit_defaults_are_refused(declared):
 def test_schema_documents_in_either_quotes():
     assert Schema.from_json(SCHEMA.to_json()) == SCHEMA
     assert Schema.from_json("""[{'name': "o'clock", 'type': 'int4'}]""").names == ["o'clock"]
+    assert Schema.from_json(r"""[{'name': 'o\'"\\', 'type': 'int4'}]""").names == ["o'\"\\"]
 
 
 @pytest.mark.parametrize(
@@ -77,6 +78,9 @@ def test_schema_documents_in_either_quotes():
         '[{"name": "a", "ty',
         '{"name": "a", "type": "int4"}',
         '[{"name": "a"}]',
+        '[{"name": "a", "type": "int4"},]',
+        "{'name': 'a', 'type': 'int4'}, {'name': 'b', 'type': 'int4'}",
+        "[{'name': 'a' 'b', 'type': 'int4'}]",
         '[{"name": 1, "type": "int4"}]',
         '[{"name": "a", "type": "int4"}, {"name": "A", "type": "int4"}]',
     ],
