@@ -4,7 +4,8 @@ A graph is a frame of distinct edges ``(node, target, hops)``; a null target sta
 Each pass looks up what every target knows. The node learns the target's distance to the end, and
 if the target has only one way on, the edge jumps over it. Chains thereby halve with every pass
 (pointer jumping), so a chain of a million rows takes about twenty passes. Edges never multiply,
-and no node's neighbours are ever gathered in one place.
+and no node's neighbours are ever gathered in one place. A node that is finished, and that no edge
+points at any more, is set aside, so each pass carries only what is still open.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -31,17 +32,21 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 def _settle(edges: DataFrame, longest: bool) -> DataFrame:
     """Repeat passes until one teaches nothing. Each is written out, to survive lost executors."""
-    folder = None
+    spark, passes = edges.sparkSession, []
     while True:
-        seen, superseded, folder = Observation(), folder, storage.scratch_folder(edges.sparkSession)
+        seen, folder = Observation(), storage.scratch_folder(spark)
         advanced = _advance(edges, longest).observe(
             seen, F.count_if("news").alias("news"), F.count("target").alias("open")
         )
-        edges = storage.materialize(advanced.drop("news"), folder)
-        if superseded:
-            superseded.remove()
+        advanced.drop("news").write.partitionBy("settled").parquet(folder.path)
+        if passes:
+            passes[-1].remove("settled=false")
+        passes.append(folder)
+        schema = advanced.drop("news", "settled").schema
         if not (seen.get["news"] and seen.get["open"]):
-            return edges
+            left = (f"{f.path}/{part}" for f in passes for part in storage.subfolders(spark, f.path))
+            return storage.read_parquet(spark, schema, *left)
+        edges = storage.read_parquet(spark, schema, f"{folder.path}/settled=false")
 
 
 def _advance(edges: DataFrame, longest: bool) -> DataFrame:
@@ -50,7 +55,9 @@ def _advance(edges: DataFrame, longest: bool) -> DataFrame:
     ends, leads_on = F.col("target").isNull(), F.col("target").isNotNull()
     few_nodes = fits_broadcast(edges)
     edges = edges.withColumn("hops", F.least("hops", F.lit(_MOST_HOPS)))
-    known = edges.groupBy("node").agg(
+    asked = edges.where(leads_on).select(F.col("target").alias("node"), F.lit(True).alias("asked"))
+    known = edges.unionByName(asked, allowMissingColumns=True).groupBy("node").agg(
+        F.expr("count(target) + count(asked) = 0 AS settled"),
         F.max(F.when(ends, F.col("hops"))).alias("to_end"),
         F.count("target").alias("ways"),
         F.max("target").alias("beyond"),
@@ -64,7 +71,7 @@ def _advance(edges: DataFrame, longest: bool) -> DataFrame:
             WHEN 1 THEN named_struct('target', beyond, 'hops', hops + to_beyond)
             ELSE named_struct('target', target, 'hops', hops)
         END))""")
-    of_target = known.withColumnRenamed("node", "target")
+    of_target = known.drop("settled").withColumnRenamed("node", "target")
     moved = (
         lookup(edges.where(leads_on), of_target, ["target"], few_nodes)
         .select("node", outcomes, F.expr("ways = 0 AS finished"))
@@ -75,8 +82,10 @@ def _advance(edges: DataFrame, longest: bool) -> DataFrame:
     else:
         moved = moved.where("NOT node <=> target")
         news = ends & ~F.min("hops").eqNullSafe(F.min("before"))
+    reached = known.where("to_end IS NOT NULL")
     return (
-        moved.unionByName(edges.where(ends).withColumn("before", F.col("hops")), True)
+        reached.selectExpr("node", "settled", "to_end AS hops", "to_end AS before")
+        .unionByName(moved.withColumn("settled", F.lit(False)), allowMissingColumns=True)
         .groupBy("node", "target")
-        .agg(news.alias("news"), best("hops").alias("hops"))
+        .agg(news.alias("news"), best("hops").alias("hops"), F.bool_or("settled").alias("settled"))
     )

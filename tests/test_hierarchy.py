@@ -75,3 +75,18 @@ def test_tables_that_refer_to_each_other_are_refused(spark):
     keys = {"a": [ForeignKey("parent", "b", "id")], "b": [ForeignKey("parent", "a", "id")]}
     with pytest.raises(DeclarationError):
         orphan_distances({"a": rows, "b": rows}, keys, "id")
+
+
+def test_passes_over_a_deep_graph_carry_only_what_is_open(monkeypatch, spark):
+    rows = [(key, key - back) for key in range(8) for back in (1, 2)]
+    rows += [(key, 0) for key in range(100, 600)]
+    carried, advance = [], paths._advance
+
+    def counting(edges, longest):
+        carried.append(edges.count())
+        return advance(edges, longest)
+
+    monkeypatch.setattr(paths, "_advance", counting)
+    waves = load_waves(local_frame(spark, rows, "id int, parent int"), "id", "parent")
+    assert bag(waves) == bag(waves_by_search(rows))
+    assert len(carried) > 4 and max(carried[2:]) < 20
