@@ -13,9 +13,10 @@ from quayside.sizes import broadcast_bytes, fits_broadcast, shuffle_partitions
 HOT_KEY_SETTING = "spark.quayside.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
-# Only the hottest keys are salted. The others are joined as usual, and adaptive execution
-# splits their partitions if need be.
-_MOST_HOT_KEYS = 1_000
+# The column of a tally: how many rows each of its own stands for.
+TALLY = hidden("tally")
+
+_HOT_KEYS_PER_TASK = 4
 _SAMPLES_PER_HOT_KEY = 50
 _SALT = hidden("salt")
 
@@ -35,22 +36,24 @@ def size_up(summary: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
-    """The hottest values of an expression, at most a thousand.
+    """Every value of an expression that has enough rows to overload a task.
 
-    A sample of the values decides. It only chooses how work is split, never a result.
+    That takes the rows of ``HOT_KEY_SETTING``, and also a quarter of an even task's share, so there
+    are at most four for each shuffle partition however large the table is. A sample decides, unless
+    ``rows`` has a ``TALLY``. It only chooses how work is split, never a result.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    hottest = (
-        rows.select(value.alias("value"))
-        .sample(fraction, seed=0)
-        .groupBy("value")
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return [row.value for row in hottest]
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    if TALLY in rows.columns:
+        seen = rows.select(value.alias("value"), TALLY)
+    else:
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+        seen = rows.select(value.alias("value"), F.lit(1 / fraction).alias(TALLY))
+        seen = seen.sample(fraction, seed=0)
+    counts = seen.groupBy("value").agg(F.sum(TALLY).alias("rows"))
+    share = F.sum("rows") / (_HOT_KEYS_PER_TASK * shuffle_partitions(spark))
+    least = counts.agg(F.greatest(share, F.lit(hot_rows))).scalar()
+    return [row.value for row in counts.where(F.col("rows") >= least).collect()]
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[Column]) -> Column | None:
@@ -61,7 +64,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[Column]) -> Column | None:
 
 
 def lookup(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], small: bool | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    small: bool | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a ``summary`` that has at most one row per key. Nulls never match.
 
@@ -69,7 +76,8 @@ def lookup(
     ``small`` passes on such a check if the caller has made it. Otherwise the rows of hot keys,
     null included, are salted by their input partition, and the summary's row for such a key is
     copied to every salt. Adaptive execution alone would not do, as it leaves a join unsplit whose
-    side is bucketed or has just been aggregated.
+    side is bucketed or has just been aggregated. A ``tally`` of the keys of ``rows`` spares the
+    scan for hot ones.
     """
     keys = list(keys)
     if small is None:
@@ -78,7 +86,8 @@ def lookup(
         return rows.join(F.broadcast(summary), keys, "left")
 
     common = rows.select(columns(keys)).union(summary.select(columns(keys))).schema
-    is_hot = hot_key_test(rows, [column(key.name).cast(key.dataType) for key in common])
+    as_joined = [column(key.name).cast(key.dataType) for key in common]
+    is_hot = hot_key_test(rows if tally is None else tally, as_joined)
     if is_hot is None:
         return rows.join(summary, keys, "left")
 
