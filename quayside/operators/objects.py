@@ -53,6 +53,24 @@ def duplicate_objects(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
+def first_uploads(lines: DataFrame) -> DataFrame:
+    """The ``object_key`` of each object that is neither a copy nor a leading part of another.
+
+    An upload that broke off ends with a line that the whole one has at the same number. Only up to
+    such lines are fingerprints taken, so no two objects are ever compared with each other.
+    """
+    objects = storage.materialize(_fingerprints(lines, ()))
+    digests = lines.select("object_key", "line_no", F.xxhash64("raw_line").alias("digest"))
+    lengths = objects.select("object_key", F.col("last_line").alias("line_no"))
+    last_lines = digests.join(lengths, ["object_key", "line_no"], "left_semi").drop("object_key")
+    cuts = digests.join(last_lines.distinct(), ["line_no", "digest"], "left_semi")
+    cuts = cuts.join(lengths, ["object_key", "line_no"], "left_anti")
+    leading = lines.join(cuts.select("object_key", F.col("line_no").alias("cut")), "object_key")
+    beginnings = _fingerprints(leading.where("line_no <= cut"), ["cut"])
+    whole = objects.join(beginnings, ["line_count", "fingerprint"], "left_anti")
+    return whole.groupBy("fingerprint").agg(F.min("object_key").alias("object_key")).drop("fingerprint")
+
+
 def undeclared_fields(lines: DataFrame, schema: Schema) -> DataFrame:
     """The top-level JSON fields that a load by ``schema`` drops without notice.
 
@@ -94,6 +112,7 @@ def _fingerprints(lines: DataFrame, within: Sequence[str]) -> DataFrame:
 
     return digests.groupBy(*within, "object_key").agg(
         F.count("*").alias("line_count"),
+        F.max("line_no").alias("last_line"),
         F.concat_ws(" ", *map(summed, range(_DIGEST_WORDS))).alias("fingerprint"),
         F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS gapless"),
     )
