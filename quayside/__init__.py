@@ -16,7 +16,7 @@ from quayside.plans.definition import ForeignKey, Layout, TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
 from quayside.plans.task import LoadTask, ValueRules
-from quayside.plans.templates import daily
+from quayside.plans.templates import daily, every
 from quayside.session import session_builder
 from quayside.sources.columnar import Columnar
 from quayside.sources.dated import DatedFolders
@@ -29,6 +29,7 @@ from quayside.sources.multiline_csv import MultilineCsv
 from quayside.sources.records import object_key, place, run_date
 from quayside.streaming.loads import load_new_files, start_loading
 from quayside.streaming.runner import StreamSettings
+from quayside.warehouse.retention import reclaim
 from quayside.warehouse.tables import Table, Warehouse
 
 __all__ = [
@@ -48,8 +49,8 @@ __all__ = [
     "LoadTask",
     "Manifest",
     "MissingTableError",
-    "QuaysideError",
     "MultilineCsv",
+    "QuaysideError",
     "Receipt",
     "Schema",
     "StreamSettings",
@@ -60,12 +61,14 @@ __all__ = [
     "backfill",
     "check",
     "daily",
+    "every",
     "load",
     "load_new_files",
     "object_key",
     "place",
     "read_held",
     "read_rejects",
+    "reclaim",
     "release_held",
     "retry_rejects",
     "run_date",

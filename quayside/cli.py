@@ -5,7 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ from quayside import storage
 from quayside.loading.loader import FAILED, REFUSED, LoadResult
 from quayside.loading.schedule import run_in_order
 from quayside.loading.specs import files_in, task_from_spec
-from quayside.plans.templates import daily
+from quayside.plans.templates import daily, every
 from quayside.session import session_builder
 from quayside.warehouse.tables import Warehouse
 
@@ -26,6 +26,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if options.through and not (options.date and options.date <= options.through):
         parser.error("--through needs a --date that is not later")
+    if options.every is not None and not (options.date and options.every > 0):
+        parser.error("--every needs a --date and a positive number of minutes")
     logging.basicConfig(level=logging.WARNING)
     spark = spark or session_builder().getOrCreate()
 
@@ -38,8 +40,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if not (isinstance(specs, list) and all(isinstance(spec, dict) for spec in specs)):
         parser.error("a schedule is a JSON list of objects")
 
-    runs = daily(options.date, options.through or options.date) if options.date else [None]
-    loads = [(spec, run) for run in runs for spec in specs]
+    loads = [(spec, run) for run in _runs(options) for spec in specs]
     source_of = files_in(options.landing)
     tasks = [task_from_spec(spec, source_of, options.landing, run) for spec, run in loads]
 
@@ -53,6 +54,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return int(any(result.outcome in (FAILED, REFUSED) for result in results))
 
 
+def _runs(options: argparse.Namespace) -> list[date | None]:
+    if not options.date:
+        return [None]
+    first, last = options.date, options.through or options.date
+    if not options.every:
+        return daily(first, last)
+    interval = timedelta(minutes=options.every)
+    return every(interval, datetime.combine(first, time.min), datetime.combine(last, time.max))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     parser.add_argument("schedule", help="a JSON file with a list of load specs")
@@ -60,4 +71,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder for the tables' files")
     parser.add_argument("--date", type=date.fromisoformat, help="the run date, filled into {ds}")
     parser.add_argument("--through", type=date.fromisoformat, help="also run each day up to this")
+    parser.add_argument("--every", type=int, help="minutes between a day's runs, filled into {ts}")
     return parser

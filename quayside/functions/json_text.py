@@ -2,12 +2,13 @@
 
 Spark's parser decides what is well formed, but on its own it loses data quietly: it ignores
 whatever follows the first object, passes decimals through a double, and reformats nested values.
-``parse_object`` closes the first gap. ``member`` and ``element`` close the others by cutting a
+``parse_sealed`` closes the first gap. ``member`` and ``element`` close the others by cutting a
 value out of text that is already known to be well formed.
 """
 
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,23 +20,16 @@ from quayside.names import hidden
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Regular expressions cannot recurse. Documents nested deeper than this are still read whole, but
-# their values come from Spark's parser in its own spelling.
-VERBATIM_DEPTH = 24
-
 _SEAL = hidden("seal")
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Text up to and including the next bracket or comma that is not inside a string.
+_TOKEN = rf'\G(?:{_STRING}|[^"\[\]{{}},]++)*+[\[\]{{}},]'
+# A value that has no other array or object inside it.
+_FLAT_VALUE = rf'{_STRING}|[^\s,"\[\]{{}}]++|[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_WHITE_SPACE = " \t\r\n"
 _PATH_STEP = re.compile(r"""\.([^.\[\]]+)|\[(\d+)\]|\['([^']*)'\]|\["([^"]*)"\]""")
 
 
-def _container(depth: int) -> str:
-    deeper = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]'
-
-
-_VALUE = rf'(?>{_STRING}|[^\s,"\[\]{{}}]++|{_container(VERBATIM_DEPTH)})'
-
-
 def parse_sealed(line: Column, names: list[str] | None = None) -> Column:
     """Parse ``line`` together with a seal object placed behind it; see ``is_one_object``.
 
@@ -60,38 +54,74 @@ def _seal(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 
 
-def member(document: Column, name: str) -> Column:
-    """The JSON text of the last field called ``name``; empty if ``document`` has none."""
-    wanted = rf'"{"".join(map(_spellings, name))}"\s*+:\s*+({_VALUE})'
-    other = rf"{_STRING}\s*+:\s*+{_VALUE}"
-    return F.regexp_extract(document, rf"\A\s*+\{{(?:\s*+(?:{wanted}|{other})\s*+,?+)*+\}}", 1)
+def member(document: Column, name: str, ignore_case: bool = False) -> Column:
+    """The JSON text of the last field called ``name``; null if ``document`` has none."""
+    spelt = "".join(_spellings(character, ignore_case) for character in name)
+    field = _last_child(document, lambda token, _: token.rlike(rf'\A\s*+"{spelt}"\s*+:'))
+    return F.regexp_replace(field, rf"\A{_STRING}\s*+:\s*+", "")
 
 
 def element(document: Column, index: int) -> Column:
-    """The JSON text of an array's element, counted from 0; empty if ``document`` has none."""
-    return F.regexp_extract(document, rf"\A\[(?:\s*+{_VALUE}\s*+,){{{index}}}+\s*+({_VALUE})", 1)
+    """The JSON text of an array's element, counted from 0; null or empty if there is none."""
+    return F.when(document.startswith("["), _last_child(document, lambda _, n: n == index))
 
 
-def as_written(document: Column, name: str) -> Column:
+def _last_child(document: Column, wanted: Callable[[Column, Column], Column]) -> Column:
+    """The text of the last child that is ``wanted``, going by its first token and its number.
+
+    Counting brackets finds where children begin and end, in linear time and at any depth.
+    """
+
+    def state(*values: Column | int) -> Column:
+        names = "at", "depth", "children", "first", "last"
+        return F.struct(*(F.lit(v).alias(name) for name, v in zip(names, values, strict=True)))
+
+    def cut(tokens: Column) -> Column:
+        def advance(so_far: Column, token: Column) -> Column:
+            at, depth = so_far["at"] + 1, so_far["depth"]
+            opens = token.endswith("[") | token.endswith("{")
+            change = F.when(token.endswith(","), 0).when(opens, 1).otherwise(-1)
+            begins = (depth == 1) & ((at == 2) | F.get(tokens, at - 2).endswith(","))
+            chosen = begins & wanted(token, so_far["children"])
+            goes_on = (so_far["first"] > 0) & (so_far["last"] == at - 1) & ~begins
+            return F.when(chosen, state(at, depth + change, so_far["children"] + 1, at, at)).otherwise(
+                state(
+                    at,
+                    depth + change,
+                    so_far["children"] + begins.cast("int"),
+                    so_far["first"],
+                    so_far["last"] + goes_on.cast("int"),
+                )
+            )
+
+        def text(found: Column) -> Column:
+            own = F.slice(tokens, found["first"], found["last"] - found["first"] + 1)
+            ended = F.regexp_replace(F.array_join(own, ""), r".\z", "")
+            return F.when(found["first"] > 0, F.btrim(ended, F.lit(_WHITE_SPACE)))
+
+        return F.aggregate(tokens, state(0, 0, 0, 0, 0), advance, text)
+
+    # As the element of an array, the tokens are computed once however often they are used.
+    return F.get(F.transform(F.array(F.regexp_extract_all(document, F.lit(_TOKEN), 0)), cut), 0)
+
+
+def as_written(document: Column, name: str, ignore_case: bool = False) -> Column:
     """The text of a field that ``document`` is known to have, if it is a number, array or object.
 
-    Usually the name occurs only once and cannot hide behind an escape. It is then found directly,
-    which is several times faster than stepping through the fields.
+    Usually the name occurs only once, cannot hide behind an escape, and has a flat value. That is
+    then found directly, which is several times faster than stepping through the fields.
     """
     key = json.dumps(name, ensure_ascii=False)
-    key_bytes = F.octet_length(document) - F.octet_length(F.replace(document, F.lit(key)))
+    searched, sought = (F.lower(document), key.lower()) if ignore_case else (document, key)
+    key_bytes = F.octet_length(searched) - F.octet_length(F.replace(searched, F.lit(sought)))
     may_be_escaped = document.contains("\\" if "/" in name else "\\u")
-    only_once = (key_bytes == len(key.encode())) & ~may_be_escaped
-    directly = F.regexp_extract(document, rf"{regex_literal(key)}\s*+:\s*+({_VALUE})", 1)
-    text = F.when(only_once, directly).otherwise(member(document, name))
+    only_once = (key_bytes == len(sought.encode())) & ~may_be_escaped
+    field = rf"(?{'i' * ignore_case}:{regex_literal(key)})\s*+:\s*+({_FLAT_VALUE})"
+    directly = F.when(only_once, F.get(F.regexp_extract_all(document, F.lit(field), 1), 0))
+    text = F.coalesce(directly, member(document, name, ignore_case))
     return F.get(F.regexp_extract_all(text, F.lit(r"(?s)\A[-\d\[{].*"), 0), 0)
 
 
-def is_too_deep(document: Column) -> Column:
-    """Whether well-formed text nests deeper than ``member`` and ``element`` are sure to follow."""
-    return ~document.rlike(rf"\A\s*+{_VALUE}")
-
-
 def content(value: Column) -> Column:
     """A string's content, null for null or nothing, and any other value's own text."""
     unescaped = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
@@ -108,11 +138,12 @@ def path_steps(path: str) -> tuple[str | int, ...]:
     return tuple(int(step[2]) if step[2] else step[step.lastindex] for step in steps)
 
 
-def _spellings(character: str) -> str:
+def _spellings(character: str, ignore_case: bool) -> str:
     """A pattern for every way in which JSON can write one character of a name."""
-    units = character.encode("utf-16-be").hex(" ", 2).split()
-    written = {json.dumps(character, ensure_ascii=False)[1:-1]}
-    if character == "/":
-        written.add("\\/")
-    escaped = "".join(rf"\\u(?i:{unit})" for unit in units)
-    return f"(?:{'|'.join([*map(regex_literal, sorted(written)), escaped])})"
+    patterns = ["\\\\/"] if character == "/" else []
+    folds = ignore_case and character.isascii()
+    for variant in sorted({character, character.swapcase() if folds else character}):
+        units = variant.encode("utf-16-be").hex(" ", 2).split()
+        patterns.append(regex_literal(json.dumps(variant, ensure_ascii=False)[1:-1]))
+        patterns.append("".join(rf"\\u(?i:{unit})" for unit in units))
+    return f"(?:{'|'.join(patterns)})"

@@ -3,6 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The well-formed UTF-8 byte sequences, as the Unicode standard lists them.
+_UTF8_SEQUENCES = (
+    r"[\x00-\x7F]",
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+)
+
 
 def is_filled(text: Column) -> Column:
     """Whether ``text`` holds anything but spaces. Null for null."""
@@ -19,3 +31,11 @@ def fit_bytes(text: Column, width: int) -> Column:
 def regex_literal(text: str) -> str:
     """A Java regular expression for exactly ``text``, also valid inside a character class."""
     return "".join(c if c.isascii() and c.isalnum() else f"\\x{{{ord(c):x}}}" for c in text)
+
+
+def replace_invalid(stored: Column, replacement: str) -> Column:
+    """Bytes as text, with an ASCII ``replacement`` for each that is in no well-formed sequence."""
+    bytewise = F.decode(stored, "ISO-8859-1")
+    up_to_bad_byte = rf"\G((?:{'|'.join(_UTF8_SEQUENCES)})*+)[\x80-\xFF]"
+    mended = F.regexp_replace(bytewise, up_to_bad_byte, "$1" + (replacement and f"\\{replacement}"))
+    return F.encode(mended, "ISO-8859-1").cast("string")

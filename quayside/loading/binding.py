@@ -1,5 +1,6 @@
 """Bind a task to its table as it is now. Every declaration is checked here, before any write."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.errors import PySparkException
@@ -55,7 +56,11 @@ class Binding:
 def bind(spark: SparkSession, task: LoadTask, state: TableState | None) -> Binding:
     _check_time_formats(spark, task.rules)
     declared = declared_schema(spark, task, state)
+    if task.schema is not None and task.allowed_types is not None:
+        _check_types(declared, task.allowed_types)
     existing = state.definition if state and task.mode != "rebuild" else None
+    if existing and task.mode == "truncate":
+        existing = existing.without_bins()
     stored = _as_stored(declared, existing)
     records = _typed_records(spark, task, declared, stored)
 
@@ -99,6 +104,12 @@ def declared_schema(spark: SparkSession, task: LoadTask, state: TableState | Non
     return resolve_schema(spark, paths.pop())
 
 
+def _check_types(declared: Schema, allowed: Sequence[str]) -> None:
+    for column in declared:
+        if column.type_form not in allowed:
+            raise DeclarationError(f"column {column.name!r} may not be declared {column.declared}")
+
+
 def _check_time_formats(spark: SparkSession, rules: ValueRules) -> None:
     for pattern in {*rules.time_formats, *rules.date_formats} - EPOCH_UNITS.keys():
         try:

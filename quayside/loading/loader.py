@@ -17,9 +17,10 @@ from quayside.operators.merge import Upsert, UpsertOfRuns
 from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
+from quayside.plans.templates import run_sql
 from quayside.sources.records import FAULT, RUN_DATE, SKIPPED
 from quayside.warehouse.maintenance import refresh_statistics
-from quayside.warehouse.state import SEGMENT, TableState, stored_schema
+from quayside.warehouse.state import SEGMENT, TableState
 from quayside.warehouse.tables import Warehouse
 from quayside.warehouse.writes import Change, append_rows, commit, without_rows
 
@@ -166,7 +167,8 @@ class Load:
                 f"allowed; see load {self.load_id} in {failures.name}"
             )
             raise BatchError(message, batch.records, rejects)
-        for part, folder in {"rejects": batch.rejects, "held": batch.held}.items():
+        beside = {"rejects": batch.rejects, "held": batch.held, "repairs": batch.repairs}
+        for part, folder in beside.items():
             if folder.row_count and not folder.kept and part != self.leaves_alone:
                 append_rows(folder.table, folder, self._batch_receipts)
 
@@ -178,16 +180,16 @@ class Load:
             return Change(definition, batch.rows)
 
         rows = align(batch.rows.read(), definition.schema, *by_run)
-        table = rows.limit(0)
+        table, parts = rows.limit(0), []
         if has_rows:
-            table = align(base.labelled_rows(), stored_schema(definition), SEGMENT)
+            table, parts = align(base.labelled_rows(), definition.schema, SEGMENT), [SEGMENT]
         if by_run:
-            order = F.array_position(F.lit(runs), F.col(RUN_DATE))
-            upsert = UpsertOfRuns(table, rows, binding.match, order)
+            order = F.expr(f"array_position(array({', '.join(map(run_sql, runs))}), {RUN_DATE})")
+            upsert = UpsertOfRuns(table, rows, binding.match, order, *parts)
         else:
-            upsert = Upsert(table, rows, binding.match)
+            upsert = Upsert(table, rows, binding.match, *parts)
         added = upsert.added_rows()
         if not has_rows:
             return Change(definition, added)
-        judged, goes = upsert.judged_table, upsert.is_superseded
-        return without_rows(base, definition, judged, goes, added, shuffled=not upsert.few_keys)
+        going, staying = upsert.losing_parts(), upsert.kept_rows
+        return without_rows(base, definition, going, staying, added, upsert.shuffles_table)

@@ -1,14 +1,16 @@
-"""The quarantine: a table beside each target with the records that could not be loaded."""
+"""The tables beside each target for records that could not be loaded, or not as they were."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from quayside.names import column
 from quayside.operators.conform import fault_reason, faulty_column
 from quayside.plans.schema import Schema
 from quayside.session import local_frame
-from quayside.sources.records import FAULT, PLACE, RAW, SKIPPED, with_line_numbers
+from quayside.sources.records import FAULT, PLACE, RAW, REPAIRS, SKIPPED, with_line_numbers
 from quayside.warehouse.tables import Table
 
 # A record's place, its first fault, and its text: the original line, or JSON for a typed row.
@@ -37,17 +39,35 @@ def read_rejects(table: Table) -> DataFrame:
     stored = [part.read() for part in (quarantine_of(table), failures_of(table)) if part.exists()]
     if not stored:
         return local_frame(table.spark, [], REJECT_SCHEMA.to_spark())
-    return reduce(DataFrame.union, stored)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
 
 def as_rejects(set_aside: DataFrame, every: DataFrame, load_id: str) -> DataFrame:
-    """Quarantine rows for the staged lines ``set_aside``, given ``every`` staged line."""
+    """Quarantine rows for the staged lines ``set_aside``, given ``every`` staged line.
+
+    A format that reads bytes rather than text also leaves them, exactly, in ``raw_bytes``.
+    """
+    is_binary = isinstance(set_aside.schema[RAW].dataType, BinaryType)
     rejects = set_aside.where(F.col(FAULT) != SKIPPED).select(PLACE, FAULT, RAW)
     return with_line_numbers(rejects, every).select(
         "object_key",
         "line_no",
         fault_reason().alias("reason"),
         faulty_column().alias("column_name"),
-        F.make_valid_utf8(RAW).alias("raw_line"),
+        F.make_valid_utf8(F.col(RAW).cast("string")).alias("raw_line"),
         F.lit(load_id).alias("load_id"),
+        *([F.col(RAW).alias("raw_bytes")] if is_binary else []),
     )
+
+
+def repairs_of(table: Table) -> Table:
+    """The log of the values that were mended so that their records could be loaded."""
+    return table.companion("repairs")
+
+
+def as_repairs(every: DataFrame, key: str | None, load_id: str) -> DataFrame:
+    """Log rows for the mended values among ``every`` staged line, with their records' ``key``."""
+    mended = every.where(F.col(FAULT).isNull() & (F.size(REPAIRS) > 0))
+    record = F.struct(F.lit(load_id).alias("load_id"), *([column(key)] if key else []))
+    placed = with_line_numbers(mended.select(PLACE, REPAIRS, record.alias("record")), every)
+    return placed.select("object_key", "line_no", F.inline(REPAIRS), "record.*")

@@ -79,12 +79,13 @@ def backfill(
     runs: Sequence[date],
     runs_per_load: int | None = None,
     series: str = "run",
+    complete_empty: bool = False,
 ) -> list[LoadResult]:
     """Append or upsert those of ``runs`` that the table has not had yet, in the order given.
 
-    Each run's receipt is published with its rows, so a stopped backfill is simply started again,
-    and a run whose files have not landed stays pending. Feeds that share a table need a ``series``
-    each.
+    Each run's receipt is published with its rows, so a stopped backfill is simply started again.
+    A run without files stays pending, unless ``complete_empty`` says that none will come. Feeds
+    that share a table need a ``series`` each.
 
     Runs are merged in one pass and the table is rewritten once, not once per run. ``runs_per_load``
     bounds the work that a stop can lose; the runs of one load share its reject budget.
@@ -95,8 +96,11 @@ def backfill(
         raise DeclarationError("only files can be selected by run date")
     table, results = warehouse.table(task.table), []
     due = pending_runs(table.state(), runs, series)
-    landed = [run for run in due if task.source.has_landed(warehouse.spark, [run])]
-    while pending := pending_runs(table.state(), landed, series)[:runs_per_load]:
+    if complete_empty:
+        task = task.but(allow_empty=True)
+    else:
+        due = [run for run in due if task.source.has_landed(warehouse.spark, [run])]
+    while pending := pending_runs(table.state(), due, series)[:runs_per_load]:
         receipts = [Receipt.for_run(run, series) for run in pending]
         results.append(load(warehouse, task.but(runs=pending, receipts=receipts)))
     return results

@@ -6,6 +6,7 @@ means their default. Choices and column names ignore case.
 ``file_format``      a ``type`` from ``FORMATS`` and that format's settings. By default, text
                      delimited by ``|`` without quoting.
 ``manifest``         true if ``key_prefix`` is the key of a manifest.
+``skip_folders``     names of folders under the prefix that hold unfinished output.
 ``origin_schema``    the key of a schema file, or the document itself. Without it, the existing
                      table's columns serve.
 ``schema_location``  ``store`` (default) or ``local``, which says which of the two it is.
@@ -15,7 +16,7 @@ means their default. Choices and column names ignore case.
 ``foreign_keys``     one or a list of ``{column_name, reftable, ref_column}``.
 ``distkey``          the distribution key, spread over ``buckets`` buckets.
 ``sortkey``          one or a list of sort keys, in the style ``sort_type``.
-``once_per_run``     a name under which each run date is loaded only once, however often retried.
+``once_per_run``     a name under which each run is loaded only once, however often retried.
 ``copy_options``     the settings of ``ValueRules``, ``max_rejects``, ``allow_empty`` and
                      ``statistics``.
 """
@@ -56,6 +57,7 @@ _OPTIONAL = (
     "spec_id",
     "file_format",
     "manifest",
+    "skip_folders",
     "origin_schema",
     "schema_location",
     "load_type",
@@ -79,6 +81,7 @@ def task_from_spec(
     source_of: Callable[[Mapping], Source],
     schema_root: str,
     run: date | None = None,
+    allowed_types: Sequence[str] | None = None,
 ) -> LoadTask | InvalidTask:
     """The task that ``spec`` declares, or what is wrong with it.
 
@@ -106,6 +109,7 @@ def task_from_spec(
             ),
             rules=ValueRules(**{name: options[name] for name in _RULES if name in options}),
             runs=run or (),
+            allowed_types=allowed_types,
             receipts=Receipt.for_run(run, series) if run and series else (),
             **{name: options[name] for name in _SETTINGS if name in options},
         )
@@ -117,8 +121,10 @@ def files_in(root: str) -> Callable[[Mapping], Source]:
     """Finds a spec's files in the landing area ``root``, by its own ``file_format``."""
 
     def source_of(spec: Mapping) -> Source:
-        selection = Manifest if spec.get("manifest") else Files
-        return selection(root, spec["key_prefix"], _file_format(spec.get("file_format")))
+        chosen = root, spec["key_prefix"], _file_format(spec.get("file_format"))
+        if spec.get("manifest"):
+            return Manifest(*chosen)
+        return Files(*chosen, skip_folders=spec.get("skip_folders", ()))
 
     return source_of
 

@@ -10,26 +10,27 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.loading.binding import Binding
 from quayside.loading.holding import holding_table_of
-from quayside.loading.quarantine import as_rejects, quarantine_of
+from quayside.loading.quarantine import as_rejects, as_repairs, quarantine_of, repairs_of
 from quayside.names import columns
 from quayside.operators.conform import align
 from quayside.operators.keys import flag_orphans, is_orphan
 from quayside.operators.merge import reduce_batch
 from quayside.plans.definition import ForeignKey
 from quayside.plans.task import LoadTask
-from quayside.sources.records import FAULT, PLACE, RAW, RUN_DATE, SKIPPED
+from quayside.sources.records import FAULT, PLACE, RAW, REPAIRS, RUN_DATE, SKIPPED
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import LoadFolder
 
 
 @dataclass
 class StagedBatch:
-    """A batch's folders, none of them published yet: for the table, its quarantine and its hold."""
+    """A batch's folders, none of them published yet: for the table and for its companions."""
 
     binding: Binding
     rows: LoadFolder
     rejects: LoadFolder
     held: LoadFolder
+    repairs: LoadFolder
     records: int = 0
 
 
@@ -41,7 +42,7 @@ def stage(
     def new_folder(owner: Table) -> LoadFolder:
         return cleanup.enter_context(LoadFolder(owner))
 
-    owners = table, quarantine_of(table), holding_table_of(table)
+    owners = table, quarantine_of(table), holding_table_of(table), repairs_of(table)
     batch = StagedBatch(binding, *map(new_folder, owners))
     own = columns([*binding.columns.names, *({RUN_DATE} & set(binding.records.columns))])
     if FAULT in binding.records.columns:
@@ -66,15 +67,23 @@ def stage(
 
 def _set_rejects_aside(batch: StagedBatch, load_id: str) -> None:
     """Parse, check, count and split the records in a single pass over the source."""
-    at_fault = F.col(FAULT).isNotNull()
-    # The places of good lines are kept only where the line numbers of bad ones depend on them.
-    counts_lines = F.col(f"{PLACE}.block").isNotNull()
-    records = batch.binding.records.withColumns(
-        {RAW: F.when(at_fault, F.col(RAW)), PLACE: F.when(at_fault | counts_lines, F.col(PLACE))}
+    at_fault, records = F.col(FAULT).isNotNull(), batch.binding.records
+    mended = F.size(REPAIRS) > 0 if REPAIRS in records.columns else F.lit(False)
+    # The places of good lines are kept only where the line numbers of others depend on them.
+    is_placed = at_fault | mended | F.col(f"{PLACE}.block").isNotNull()
+    counts = batch.rows.write_split(
+        records.withColumns(
+            {RAW: F.when(at_fault, F.col(RAW)), PLACE: F.when(is_placed, F.col(PLACE))}
+        ),
+        at_fault,
+        F.count_if(F.col(FAULT) != SKIPPED).alias("rejects"),
+        F.count_if(mended).alias("mended"),
     )
-    rejects = F.count_if(F.col(FAULT) != SKIPPED).alias("rejects")
-    if batch.rows.write_split(records, at_fault, rejects)["rejects"]:
+    if counts["rejects"]:
         batch.rejects.write(as_rejects(*batch.rows.read_split(), load_id))
+    if counts["mended"]:
+        _, every = batch.rows.read_split()
+        batch.repairs.write(as_repairs(every, batch.binding.match.key, load_id))
 
 
 @storage.scratch_scope()

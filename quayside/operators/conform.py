@@ -14,9 +14,8 @@ from quayside.plans.schema import Schema
 from quayside.plans.task import ValueRules
 from quayside.plans.types import Field
 from quayside.session import local_frame
-from quayside.sources.records import FAULT, PLACE, RAW, RUN_DATE, field_name
+from quayside.sources.records import FAULT, INVALID, PLACE, RAW, REPAIRS, RUN_DATE, field_name
 
-INVALID = "invalid"
 TOO_LONG = "too_long"
 MISSING = "missing"
 
@@ -43,7 +42,7 @@ def conform(records: DataFrame, schema: Schema, rules: ValueRules = ValueRules()
     ]
     return typed.selectExpr(
         *(f"{_value_name(index)} AS {quoted(name)}" for index, name in enumerate(schema.names)),
-        *(name for name in (PLACE, RAW, RUN_DATE) if name in records.columns),
+        *(name for name in (PLACE, RAW, RUN_DATE, REPAIRS) if name in records.columns),
         *([f"CASE {' '.join(cases)} END AS {FAULT}"] if cases else []),
     )
 

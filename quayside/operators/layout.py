@@ -1,6 +1,7 @@
 """Distribute and order rows as a table's layout asks, with one shuffle and no overloaded task."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from quayside import sizes
 from quayside.functions.ordinals import interleave
 from quayside.functions.times import to_micros
 from quayside.names import column, columns, hidden
-from quayside.operators.quantiles import with_quantile_bins, with_range_bins
+from quayside.operators import quantiles
 from quayside.plans.definition import Layout
 
 # Interleaved tables store their sort value, because Spark sorts buckets only by stored columns.
@@ -29,7 +30,7 @@ def arrange(
     max_files: int | None = None,
     carried: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows`` partitioned and ordered so that writing them gives files in ``layout``.
+    """``rows`` partitioned so that each task, sorted by its ``stored_sort_keys``, fits ``layout``.
 
     ``carried`` are further rows that come straight from files in this layout, and so need no
     shuffle. Nor do rows without any layout, unless ``max_files`` asks for fewer, larger files.
@@ -41,9 +42,6 @@ def arrange(
         rows = rows.union(carried.select(columns(rows.columns)))
     if twins := integer_twins(rows.schema, layout):
         rows = rows.withColumns({twin: to_micros(column(key)) for key, twin in twins.items()})
-    # Spark's writer sorts the files of a bucket itself.
-    if layout.sort_by and not layout.bucket_by:
-        return rows.sortWithinPartitions(*_slices(layout), *columns(stored_sort_keys(layout)))
     return rows
 
 
@@ -67,11 +65,22 @@ def bucket_number(layout: Layout) -> Column:
     return F.pmod(F.hash(column(layout.bucket_by)), F.lit(layout.buckets))
 
 
+def with_bins(rows: DataFrame, layout: Layout) -> Layout:
+    """``layout``, with bins measured on ``rows`` if it interleaves keys and has none yet."""
+    if layout.bins or not layout.interleaved:
+        return layout
+    if layout.binning == "range":
+        return replace(layout, bins=quantiles.extremes(rows, layout.sort_by))
+    cuts = quantiles.quantile_cuts(rows, layout.sort_by, 1 << layout.bin_bits)
+    return replace(layout, bins=[cut.ordinals for cut in cuts])
+
+
 def with_z_value(rows: DataFrame, layout: Layout) -> DataFrame:
     """Add ``Z_VALUE``, the position on a curve along which all sort keys change about equally."""
     bins = {hidden(f"bin_{index}"): key for index, key in enumerate(layout.sort_by)}
-    with_bins = with_quantile_bins if layout.binning == "quantile" else with_range_bins
-    binned = with_bins(rows, bins, layout.bin_bits)
+    by_rank = layout.binning == "quantile"
+    number = quantiles.with_quantile_bins if by_rank else quantiles.with_range_bins
+    binned = number(rows, bins, layout.bin_bits, with_bins(rows, layout).bins)
     return binned.withColumn(Z_VALUE, interleave(list(bins), layout.bin_bits)).drop(*bins)
 
 

@@ -12,15 +12,18 @@ billion rows on each side costs no more than a billion keys would.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.names import column, columns, hidden
-from quayside.operators.skew import lookup, size_up
+from quayside.operators.skew import TALLY, lookup, size_up
 
 BATCH_VERSION = hidden("batch_version")
 TABLE_VERSION = hidden("table_version")
+_OLDEST_VERSION = hidden("oldest_version")
 _RUN = hidden("run")
 _RUN_VERSION = hidden("run_version")
 _LANDS = hidden("lands")
@@ -52,24 +55,36 @@ class Match:
 class Upsert:
     """What an upsert of ``batch`` does to each row of ``table`` and of the batch.
 
-    If the batch's keys fit a broadcast, the table is not shuffled at all.
+    One pass over the table's keys and versions settles which batch rows land and which of its
+    ``parts`` lose rows. Its other columns are then read once. If the keys that lose rows fit a
+    broadcast, those columns are not shuffled at all.
     """
 
-    def __init__(self, table: DataFrame, batch: DataFrame, match: Match):
-        self.table, self.batch, self.match = table, batch, match
-        batch_versions, self.few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
-        self.judged_table = lookup(table, batch_versions, [match.key], self.few_keys)
-        self.is_superseded = _is_true(F.col(BATCH_VERSION) >= match.rank)
+    def __init__(self, table: DataFrame, batch: DataFrame, match: Match, *parts: str):
+        self.table, self.batch, self.match, self._parts = table, batch, match, parts
+        self._batch_versions, self._few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
+
+    @property
+    def shuffles_table(self) -> bool:
+        _, are_few = self._superseding
+        return not are_few
 
     def result(self) -> DataFrame:
         """The table afterwards. Columns that one side lacks are null in its rows."""
-        kept = self.judged_table.where(~self.is_superseded).select(columns(self.table.columns))
-        return kept.unionByName(self.added_rows(), allowMissingColumns=True)
+        return self.kept_rows(self.table).unionByName(self.added_rows(), allowMissingColumns=True)
+
+    def losing_parts(self) -> DataFrame:
+        """The ``parts`` in which some row is superseded, with repeats."""
+        return self._losing().select(*self._parts)
+
+    def kept_rows(self, among: DataFrame) -> DataFrame:
+        """Those of some table rows that stay."""
+        return self._judged(among).where(~self._is_superseded()).select(columns(among.columns))
 
     def superseded_rows(self) -> DataFrame:
         """The table rows that go, with the key's greatest ``batch_version``."""
         own, version = columns(self.table.columns), F.col(BATCH_VERSION).alias("batch_version")
-        return self.judged_table.where(self.is_superseded).select(*own, version)
+        return self._judged(self.table).where(self._is_superseded()).select(*own, version)
 
     def added_rows(self) -> DataFrame:
         """The batch rows that land."""
@@ -80,12 +95,44 @@ class Upsert:
         own, version = columns(self.batch.columns), F.col(TABLE_VERSION).alias("table_version")
         return self._judged_batch().where(self._is_stale()).select(*own, version)
 
+    @cached_property
+    def _survey(self) -> DataFrame:
+        """Per key and part of the table: its rows, its extreme versions and the batch's version.
+
+        With few batch keys, it has only those. It is stored if more than one step will need it.
+        """
+        key, rank = self.match.key, self.match.rank
+        ends = F.min(rank).alias(_OLDEST_VERSION), F.max(rank).alias(TABLE_VERSION)
+        if self._few_keys:
+            shared = self.table.join(F.broadcast(self._batch_versions), [key])
+            survey = shared.groupBy(column(key), BATCH_VERSION, *self._parts).agg(*ends)
+            return storage.materialize(survey) if self._parts else survey
+        tally = self.table.groupBy(column(key), *self._parts).agg(*ends, F.count("*").alias(TALLY))
+        return storage.materialize(tally.join(self._batch_versions, [key], "left"))
+
+    @cached_property
+    def _superseding(self) -> tuple[DataFrame, bool]:
+        """The batch's versions, at least of all keys that lose rows, and whether they are few."""
+        if self._few_keys:
+            return self._batch_versions, True
+        return size_up(self._losing().select(column(self.match.key), BATCH_VERSION).distinct())
+
+    def _losing(self) -> DataFrame:
+        return self._survey.where(F.col(BATCH_VERSION) >= F.col(_OLDEST_VERSION))
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        versions, are_few = self._superseding
+        return lookup(rows, versions, [self.match.key], are_few, None if are_few else self._survey)
+
+    def _is_superseded(self) -> Column:
+        return _is_true(F.col(BATCH_VERSION) >= self.match.rank)
+
     def _judged_batch(self) -> DataFrame:
         """A table row survives to outrank the batch only if it is strictly ahead of the batch."""
-        survivors = self.judged_table.where(self.match.rank > F.col(BATCH_VERSION))
-        ahead = _greatest_versions(survivors, self.match, TABLE_VERSION)
+        ahead = self._survey.where(F.col(TABLE_VERSION) > F.col(BATCH_VERSION))
+        ahead = ahead.groupBy(column(self.match.key)).agg(F.max(TABLE_VERSION).alias(TABLE_VERSION))
         # These keys are among the batch's, so if those are few, no second check is needed.
-        return lookup(self.batch, ahead, [self.match.key], self.few_keys or None)
+        return lookup(self.batch, ahead, [self.match.key], self._few_keys or None)
 
     def _is_stale(self) -> Column:
         return F.col(TABLE_VERSION).isNotNull() & self.match.matchable
@@ -101,8 +148,10 @@ class UpsertOfRuns(Upsert):
     They then stay if their own version exceeds that of every later run.
     """
 
-    def __init__(self, table: DataFrame, batch: DataFrame, match: Match, order: Column):
-        super().__init__(table, batch, match)
+    def __init__(
+        self, table: DataFrame, batch: DataFrame, match: Match, order: Column, *parts: str
+    ):
+        super().__init__(table, batch, match, *parts)
         self._runs = batch.withColumn(_RUN, order)
 
     def added_rows(self) -> DataFrame:
@@ -114,8 +163,8 @@ class UpsertOfRuns(Upsert):
     def _verdicts(self) -> DataFrame:
         """One row per key and run. The table joins in as a null run, which comes first."""
         key = column(self.match.key)
-        matched = self.judged_table.where(F.col(BATCH_VERSION).isNotNull())
-        of_table = _greatest_versions(matched, self.match, _RUN_VERSION)
+        matched = self._survey.where(F.col(BATCH_VERSION).isNotNull())
+        of_table = matched.groupBy(key).agg(F.max(TABLE_VERSION).alias(_RUN_VERSION))
         of_runs = _greatest_versions(self._runs, self.match, _RUN_VERSION, _RUN)
 
         def greatest_before(run_order: Column) -> Column:

@@ -48,22 +48,21 @@ def range_boundaries(rows: DataFrame, name: str, ranges: int) -> DataFrame:
 
 
 def with_quantile_bins(
-    rows: DataFrame, bins: Mapping[str, str], bits: int, measured: DataFrame | None = None
+    rows: DataFrame, bins: Mapping[str, str], bits: int, cuts: Sequence[Sequence]
 ) -> DataFrame:
     """Add bin numbers below ``2 ** bits`` that hold about equally many rows. Null is in bin 0.
 
-    ``bins`` maps each new column to the column it bins. The quantiles are those of ``measured``,
-    by default of ``rows``. Each row finds its bin by binary search, one bit per step.
+    ``bins`` maps each new column to the column it bins, and ``cuts`` has each one's ordinals from
+    ``quantile_cuts``. Each row finds its bin by binary search, one bit per step.
     """
     names = list(bins.values())
-    cuts = quantile_cuts(rows if measured is None else measured, names, 1 << bits)
     ordinals = [hidden(f"ordinal_{index}") for index in range(len(bins))]
     rows = rows.withColumns(
         {ordinal: _ordinal(rows, name) for ordinal, name in zip(ordinals, names, strict=True)}
         | dict.fromkeys(bins, F.lit(0))
     )
     edges = [
-        F.split(F.lit(",".join(map(repr, cut.ordinals))), ",").try_cast(
+        F.split(F.lit(",".join(map(repr, cut))), ",").try_cast(
             f"array<{ordinal_type(_type_of(rows, name))}>"
         )
         for cut, name in zip(cuts, names, strict=True)
@@ -78,25 +77,36 @@ def with_quantile_bins(
     return rows.drop(*ordinals)
 
 
-def with_range_bins(rows: DataFrame, bins: Mapping[str, str], bits: int) -> DataFrame:
-    """Add bin numbers from 0 at a column's least value to ``2 ** bits - 1`` at its greatest.
+def extremes(rows: DataFrame, names: Sequence[str]) -> list[tuple]:
+    """Per column, its least and greatest finite ordinal."""
 
-    Integers, decimals and times are binned in exact arithmetic. Null is in bin 0.
+    def ends(name: str) -> Column:
+        value = _ordinal(rows, name)
+        if ordinal_type(_type_of(rows, name)) == "double":
+            value = F.when(F.abs(value) < float("inf"), value)
+        return F.struct(F.min(value), F.max(value))
+
+    return list(map(tuple, rows.select(*map(ends, names)).first()))
+
+
+def with_range_bins(
+    rows: DataFrame, bins: Mapping[str, str], bits: int, ranges: Sequence[Sequence]
+) -> DataFrame:
+    """Add bin numbers from 0 to ``2 ** bits - 1`` across each column's range, as from ``extremes``.
+
+    Integers, decimals and times are binned in exact arithmetic. Values beyond the range are in its
+    outer bins, and null is in bin 0.
     """
     top = (1 << bits) - 1
     rows = rows.withColumns({target: _ordinal(rows, name) for target, name in bins.items()})
     exact = [ordinal_type(_type_of(rows, name)) == "bigint" for name in bins.values()]
-    finite = [
-        name if is_exact else f"if(abs({name}) < double('inf'), {name}, NULL)"
-        for name, is_exact in zip(map(quoted, bins), exact, strict=True)
-    ]
-    extremes = rows.selectExpr(*(f"struct(min({value}), max({value}))" for value in finite)).first()
 
     def bin_number(name: str, is_exact: bool, low, high) -> Column:
         if low == high:
             return F.lit(0).cast("bigint")
         if is_exact:
-            scaled = f"(CAST({name} AS decimal(19)) - {low}BD) * {top}BD DIV {high - low}BD"
+            within = f"least(greatest({name}, {low}BD), {high}BD)"
+            scaled = f"(CAST({within} AS decimal(19)) - {low}BD) * {top}BD DIV {high - low}BD"
         else:
             share = f"({name} / 2 - {low / 2!r}D) / {high / 2 - low / 2!r}D"
             scaled = f"floor(least(greatest({share}, 0), 1) * {top})"
@@ -105,7 +115,7 @@ def with_range_bins(rows: DataFrame, bins: Mapping[str, str], bits: int) -> Data
     return rows.withColumns(
         {
             target: bin_number(quoted(target), is_exact, *ends)
-            for target, is_exact, ends in zip(bins, exact, extremes, strict=True)
+            for target, is_exact, ends in zip(bins, exact, ranges, strict=True)
         }
     )
 

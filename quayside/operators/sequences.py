@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.names import column, columns, hidden
-from quayside.operators.quantiles import with_quantile_bins
+from quayside.operators.quantiles import quantile_cuts, with_quantile_bins
 from quayside.operators.skew import hot_key_test
 from quayside.sizes import shuffle_partitions
 
@@ -40,7 +40,8 @@ def in_sequence(
         return rows.withColumns({number: position.cast("bigint"), following: after})
 
     bits = min(shuffle_partitions(rows.sparkSession).bit_length() + 1, _MOST_SPAN_BITS)
-    spanned = with_quantile_bins(rows, {_SPAN: order}, bits, measured.where(is_hot))
+    (cuts,) = quantile_cuts(measured.where(is_hot), [order], 1 << bits)
+    spanned = with_quantile_bins(rows, {_SPAN: order}, bits, [cuts.ordinals])
     spanned = spanned.withColumn(_SPAN, F.when(is_hot, F.col(_SPAN)).otherwise(0))
 
     along_key = Window.partitionBy(key_column).orderBy(_SPAN)

@@ -1,7 +1,7 @@
 """A table's definition: its columns, its declared keys and how its rows are laid out in files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -56,6 +56,8 @@ class Layout:
                   keys. ``range`` bins are equally wide. There are ``2 ** bin_bits`` per key.
     partition_by: a column with few values, such as a run date, that gets one folder per value.
     min_files:    the least number of files for a sorted load; more are written as data grows.
+    bins:         where the bins of each interleaved key lie. They are measured on a table's first
+                  rows, and again only when it is compacted or all its rows are replaced.
     """
 
     bucket_by: str | None = None
@@ -66,11 +68,13 @@ class Layout:
     bin_bits: int = 7
     partition_by: str | None = None
     min_files: int = 1
+    bins: Sequence[Sequence] = field(default=(), repr=False)
 
     def __post_init__(self):
         object.__setattr__(self, "sort_by", one_or_many(self.sort_by, str, "sort_by"))
         object.__setattr__(self, "sort_style", choice(self.sort_style, SORT_STYLES, "sort_style"))
         object.__setattr__(self, "binning", choice(self.binning, BINNINGS, "binning"))
+        object.__setattr__(self, "bins", tuple(map(tuple, self.bins)))
         if not isinstance(self.bucket_by, str | None):
             raise DeclarationError(f"a table has one distribution key, got {self.bucket_by!r}")
         for setting in ("buckets", "bin_bits", "min_files"):
@@ -132,6 +136,10 @@ class TableDefinition:
         """Schemas only grow: nothing is dropped or retyped, and keys and layout stay."""
         return replace(self, schema=self.schema.extended_by(schema))
 
+    def without_bins(self) -> "TableDefinition":
+        """For a change that writes all rows anew, and so may bin interleaved keys anew."""
+        return replace(self, layout=replace(self.layout, bins=()))
+
 
 def _spelled(schema: Schema, name: str | None, role: str) -> str | None:
     return None if name is None else schema.require(name, role).name

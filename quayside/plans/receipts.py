@@ -28,8 +28,8 @@ class Receipt:
 
     @classmethod
     def for_run(cls, run: date, series: str = "run") -> "Receipt":
-        """Each date is a series of its own, since runs may complete in any order."""
-        return cls(f"{series}-{run}")
+        """Each run is a series of its own, since runs may complete in any order."""
+        return cls(f"{series}-{run.isoformat().lower().replace(':', '.')}")
 
     @classmethod
     def covering(cls, purpose: str, parts: Iterable[str]) -> "Receipt":
@@ -37,10 +37,5 @@ class Receipt:
         digest = hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
         return cls(f"{purpose}-{digest[:32]}")
 
-    @classmethod
-    def parse(cls, text: str) -> "Receipt":
-        name, _, sequence = text.rpartition("@")
-        return cls(name, int(sequence))
-
     def __str__(self) -> str:
         return f"{self.name}@{self.sequence}"

@@ -49,6 +49,7 @@ class LoadTask:
     schema: a ``Schema``, a list of names and types, a ``StructType`` or a schema file's path.
         Without one, the existing table's columns serve. Declared columns that the table lacks are
         added. For the others the table's type wins, except in a rebuild.
+    allowed_types: the only forms that the schema may declare, such as ``int8`` or ``varchar(n)``.
     mode: ``append`` adds the rows. ``truncate`` replaces all rows. ``rebuild`` replaces the
         columns, keys and layout too. ``upsert`` merges by ``key`` and ``version``.
         ``replace_slices`` replaces the partitions for which the batch has rows.
@@ -63,8 +64,8 @@ class LoadTask:
     hold_orphans: put rows that break a foreign key in the table's holding table instead.
     stamps: further columns, as expressions over the typed values, ``object_key()``, ``place()``
         and ``run_date()``.
-    runs: the run dates to fill into the source's and the schema's templates. An upsert applies
-        several runs as if one after another, in this order.
+    runs: the dates or times to fill into the source's and the schema's templates. An upsert
+        applies several runs as if one after another, in this order.
     receipts: make the load take effect at most once, however often it is run.
     statistics: ``estimated`` refreshes the statistics that Spark plans with; ``exact`` stores a
         profile of every column in the table's statistics table.
@@ -89,6 +90,7 @@ class LoadTask:
     runs: date | Sequence[date] = ()
     receipts: Receipt | Sequence[Receipt] = ()
     statistics: str = "off"
+    allowed_types: Sequence[str] | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "mode", choice(self.mode, MODES, "mode"))

@@ -1,18 +1,34 @@
-"""Run dates, and the templates through which a run chooses its own files."""
+"""Scheduled runs, and the templates through which a run chooses its own files.
 
-from datetime import date, timedelta
+A run is a date, or for a finer schedule a ``datetime`` in UTC and without a zone.
+"""
+
+from datetime import date, datetime, timedelta
 
 from quayside.errors import DeclarationError
 
 
 def daily(first: date, last: date) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
-    return [first + timedelta(days) for days in range((last - first).days + 1)]
+    return every(timedelta(days=1), first, last)
+
+
+def every(interval: timedelta, first: date, last: date) -> list[date]:
+    """``first``, and each run ``interval`` after the one before, up to and including ``last``."""
+    if first + interval <= first:
+        raise DeclarationError(f"an interval of {interval} does not lead on from {first}")
+    return [first + step * interval for step in range((last - first) // interval + 1)]
 
 
 def render(template: str, run: date) -> str:
-    """Fill a run's date into ``{ds}``, or with a format of its own into ``{ds:%Y/%m/%d}``."""
+    """Fill in a run: its date for ``{ds}``, or by a format as in ``{ds:%Y/%m/%d}`` or ``{ts:%H}``."""
     try:
-        return template.format(ds=run)
+        return template.format(ds=run.date() if isinstance(run, datetime) else run, ts=run)
     except (LookupError, ValueError, AttributeError) as error:
-        raise DeclarationError(f"the template {template!r} may only name {{ds}}") from error
+        message = f"the template {template!r} may only name {{ds}} and {{ts}}"
+        raise DeclarationError(message) from error
+
+
+def run_sql(run: date) -> str:
+    """A run as a SQL literal, which no time zone shifts."""
+    return f"{'TIMESTAMP_NTZ' if isinstance(run, datetime) else 'DATE'} '{run}'"

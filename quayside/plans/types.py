@@ -76,6 +76,12 @@ class Field:
         width = min(filter(None, widths), default=None)
         return replace(self, width=width, required=self.required or other.required)
 
+    @property
+    def type_form(self) -> str:
+        """The type as declared, without its numbers or ``NOT NULL``, such as ``numeric(p,s)``."""
+        plain = " ".join(self.declared.lower().split()).removesuffix(" not null")
+        return re.sub(r"\(\d+, ?\d+\)", "(p,s)", re.sub(r"\(\d+\)", "(n)", plain))
+
     @property
     def type_sql(self) -> str:
         return _ddl(self.data_type)

@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(int(plan.stats().sizeInBytes()), sum(map(int, sizes)))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 

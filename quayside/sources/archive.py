@@ -14,47 +14,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.sources.parts import CODECS, key_of_part
+from quayside.sources.parts import CODECS, PART_MARK
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def restore_objects(lines: DataFrame, root: str, lines_per_part: int = 100_000) -> None:
-    """Write the objects in ``lines`` (``object_key``, ``line_no``, ``raw_line``) under ``root``.
+    """Write the objects in ``lines`` under ``root``.
 
-    A file has a single writer, so a long object is stored in ``parts`` and no task gets all of it.
-    A line that the archive lacks within a part comes back blank, so that others keep their numbers.
+    A line has ``object_key``, ``line_no``, and either the text ``raw_line`` or, with its line end,
+    ``raw_bytes``. A file has a single writer, so a long object is stored in ``parts`` and no task
+    gets all of it. A new part also begins where the archive lacks lines, so none is made up.
     """
-    spark = lines.sparkSession
+    spark, is_text = lines.sparkSession, "raw_line" in lines.columns
     storage.make_folder(spark, root)
+    stored = F.concat("raw_line", F.lit("\n")).cast("binary") if is_text else F.col("raw_bytes")
     part = F.expr(f"greatest(line_no - 1, 0) DIV {lines_per_part}")
     (
-        lines.select(
-            key_of_part(F.col("object_key"), part).alias("key"),
-            (F.col("line_no") - part * lines_per_part).alias("line_no"),
-            "raw_line",
-        )
-        .repartition("key")
-        .sortWithinPartitions("key", "line_no")
-        .mapInArrow(_file_writer(storage.uri(spark, root)), "key string")
+        lines.select("object_key", part.alias("part"), "line_no", stored.alias("stored"))
+        .repartition("object_key", "part")
+        .sortWithinPartitions("object_key", "line_no")
+        .mapInArrow(_file_writer(storage.uri(spark, root), is_text), "key string")
         .write.format("noop")
         .mode("append")
         .save()
     )
 
 
-def _file_writer(root: str) -> Callable[[Batches], Batches]:
-    """A task that writes sorted lines to one file per key, which Spark's own writers cannot name.
+def _file_writer(root: str, is_text: bool) -> Callable[[Batches], Batches]:
+    """A task that writes sorted lines to one file per part, which Spark's own writers cannot name.
 
     A file is written under a hidden name and then renamed, so readers never see half of it. Files
     that exist are left as they are, so a task that runs twice does no harm. The functions are
     nested so that executors do not need this package.
     """
     codecs = {ending: codec.replace("bzip2", "bz2") for ending, codec in CODECS.items()}
+    order_mark = "\ufeff".encode()
 
     def write(batches: Batches) -> Batches:
         files, base = FileSystem.from_uri(root)
-        for key, pieces in groupby(pieces_by_key(batches), key=itemgetter(0)):
+        for key, pieces in groupby(pieces_by_file(batches), key=itemgetter(0)):
             if {"", ".", ".."} & set(key.split("/")):
                 raise ValueError(f"the object key {key!r} is not a path inside the landing area")
             if files.get_file_info(f"{base}/{key}").is_file:
@@ -63,24 +62,30 @@ def _file_writer(root: str) -> Callable[[Batches], Batches]:
             draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
             files.create_dir(folder)
             with files.open_output_stream(draft, codecs.get(splitext(name)[1])) as stream:
-                last_line = 0
-                for _, piece in pieces:
-                    stream.write(text_of(piece, last_line))
-                    last_line = piece["line_no"][-1].as_py()
+                for number, (_, piece) in enumerate(pieces):
+                    # Readers drop a file's first byte order mark, which must not be the line's own.
+                    if is_text and number == 0 and piece[0].as_py().startswith(order_mark):
+                        stream.write(order_mark)
+                    whole = pa.ListArray.from_arrays([0, len(piece)], piece.cast(pa.binary()))
+                    stream.write(pc.binary_join(whole, b"")[0].as_buffer())
             files.move(draft, f"{folder}/{name}")
             yield pa.record_batch({"key": [key]})
 
-    def pieces_by_key(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+    def pieces_by_file(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
+        expected = file_key = None
         for batch in batches:
-            runs = pc.run_end_encode(batch["key"])
-            bounds = pairwise([0, *runs.run_ends.to_pylist()])
-            for key, (start, end) in zip(runs.values, bounds, strict=True):
-                yield key.as_py(), batch[start:end]
+            keys = batch["object_key"].dictionary_encode().indices.to_numpy()
+            parts, numbers = batch["part"].to_numpy(), batch["line_no"].to_numpy()
+            breaks = np.flatnonzero(np.diff(keys) | np.diff(parts) | np.diff(numbers) - 1) + 1
+            for start, end in pairwise([0, *breaks, len(batch)]):
+                key = batch["object_key"][start].as_py()
+                if (key, parts[start], numbers[start]) != expected:
+                    file_key = key_of_part(key, numbers[start] - 1)
+                expected = key, parts[start], numbers[end - 1] + 1
+                yield file_key, batch["stored"][start:end]
 
-    def text_of(piece: pa.RecordBatch, last_line: int) -> pa.Buffer:
-        gaps = np.diff(piece["line_no"].to_numpy(), prepend=last_line).clip(min=1) - 1
-        blanks = pc.binary_repeat("\n", pa.array(gaps))
-        texts = pc.binary_join_element_wise(blanks, piece["raw_line"].cast(pa.string()), "\n", "")
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    def key_of_part(key: str, lines_before: int) -> str:
+        ending = next((ending for ending in codecs if key.endswith(ending)), "")
+        return f"{key}{PART_MARK}{lines_before}{ending}" if lines_before else key
 
     return write

@@ -6,13 +6,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from quayside.functions.parsing import as_json
 from quayside.names import quoted
 from quayside.plans.definition import choice
 from quayside.plans.schema import Schema
+from quayside.plans.types import MAX_PRECISION, Field
 from quayside.sources.records import PLACE, RAW, field_name, make_place
 
 # Spark's error conditions for a batch without files and for files whose types differ.
@@ -28,16 +29,15 @@ class Columnar:
     def __post_init__(self):
         object.__setattr__(self, "kind", choice(self.kind, ("parquet", "orc"), "a columnar format"))
 
-    def scan(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        paths: str | list[str],
-        key: Column,
-        schema: Schema,
+    def open(
+        self, reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: Schema
     ) -> DataFrame:
         reader = reader.format(self.kind)
-        stored = _stored_schema(reader, paths) if isinstance(reader, DataFrameReader) else None
-        rows = reader.schema(stored or schema.to_spark()).load(paths)
+        if isinstance(reader, DataStreamReader):
+            return reader.schema(schema.to_spark()).load(paths)
+        return reader.schema(_stored_schema(reader, paths) or widest(schema).to_spark()).load(paths)
+
+    def scan(self, rows: DataFrame, key: Column) -> DataFrame:
         row_number = F.col("_metadata.row_index") + 1 if self.kind == "parquet" else F.lit(None)
         return rows.withColumn(PLACE, make_place(key, row_number))
 
@@ -53,11 +53,27 @@ class Columnar:
         return rows.select(*fields, place.alias(PLACE), raw.alias(RAW))
 
 
-def _stored_schema(reader: DataFrameReader, paths: str | list[str]) -> StructType | None:
-    """The types the files agree on, so that a value too wide for its column is only a reject.
+def widest(schema: Schema) -> Schema:
+    """``schema`` with each number in the widest type of its kind, which Spark's readers widen to.
 
-    Files that disagree are read as the declared types, which Spark's readers widen to.
+    Files of any mix of widths can be read so, and a value too wide for its column is only a reject.
     """
+
+    def widened(column: Field) -> Field:
+        match column.data_type:
+            case T.IntegralType():
+                return Field.parse(column.name, "int8")
+            case T.FloatType():
+                return Field.parse(column.name, "float8")
+            case T.DecimalType(scale=scale):
+                return Field.parse(column.name, f"numeric({MAX_PRECISION},{scale})")
+        return column
+
+    return Schema(tuple(map(widened, schema)))
+
+
+def _stored_schema(reader: DataFrameReader, paths: str | list[str]) -> T.StructType | None:
+    """The types that the files agree on, if they do."""
     if not paths:
         return None
     try:

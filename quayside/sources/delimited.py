@@ -9,7 +9,7 @@ from quayside.errors import DeclarationError
 from quayside.functions.codegen import cached_expression, in_small_methods
 from quayside.functions.delimited import split_fields, unescape, unquote
 from quayside.plans.schema import Schema
-from quayside.sources.lines import WELL_FORMED, LineFormat
+from quayside.sources.lines import UTF8, WELL_FORMED, LineFormat
 from quayside.sources.records import field_name
 
 
@@ -20,11 +20,14 @@ class Delimited(LineFormat):
     quote:            the character that may enclose a field, or ``None`` for no quoting.
     header_lines:     lines to skip at the start of every file.
     skip_blank_lines: whether a line that is empty or all spaces is no record.
-    null_marker:      the text of a null, quoted or not.
+    null_marker:      the text of a null.
     empty_is_null:    whether an empty field is null too, rather than an empty string.
+    quoted_nulls:     whether those two are null also when they are in quotes.
     fill_record:      whether a line may end early, leaving its last columns null.
     escaped:          whether fields hold the octal escapes that ``export_table`` writes.
     line_end:         by default any of LF, CRLF and CR.
+    compression:      ``gzip``, ``bzip2`` or ``zstd``, for keys whose ending does not say.
+    encoding:         that of all files.
     """
 
     delimiter: str = ","
@@ -36,6 +39,9 @@ class Delimited(LineFormat):
     fill_record: bool = False
     escaped: bool = False
     line_end: str | None = None
+    quoted_nulls: bool = True
+    compression: str | None = None
+    encoding: str = UTF8
 
     def __post_init__(self):
         marks = [self.delimiter] if self.quote is None else [self.delimiter, self.quote]
@@ -64,7 +70,8 @@ def _field_text(dialect: Delimited, index: int) -> Column:
     nulls = [dialect.null_marker, ""] if dialect.empty_is_null else [dialect.null_marker]
     text = field
     if dialect.quote is not None:
-        nulls += [f"{dialect.quote}{null}{dialect.quote}" for null in nulls]
+        if dialect.quoted_nulls:
+            nulls += [f"{dialect.quote}{null}{dialect.quote}" for null in nulls]
         text = unquote(text, dialect.quote)
     if dialect.escaped:
         text = unescape(text, dialect.delimiter)

@@ -1,9 +1,10 @@
-"""Export rows as delimited files with a schema file, so that a load can read them back exactly."""
+"""Export rows as delimited files, so that a load can read them back exactly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside import storage
 from quayside.functions.delimited import escape
 from quayside.functions.parsing import convert
 from quayside.names import column
@@ -11,11 +12,14 @@ from quayside.plans.schema import Schema
 from quayside.plans.types import Field
 from quayside.sources.delimited import Delimited
 from quayside.sources.files import Files
+from quayside.sources.multiline_csv import MultilineCsv
 
 # Escapes instead of quotes keep every record on one line, so large files can be read in parallel.
 EXPORT_FORMAT = Delimited(
     "|", quote=None, skip_blank_lines=False, empty_is_null=False, escaped=True, line_end="\n"
 )
+# Spark numbers the rows of each task from a multiple of this.
+_IDS_PER_TASK = 1 << 33
 
 
 def export_table(
@@ -41,10 +45,39 @@ def exported_schema(folder: str) -> str:
     return f"{folder}/schema.json"
 
 
-def _field_text(field: Field) -> Column:
-    value = column(field.name)
+def export_csv(rows: DataFrame, folder: str, compression: str | None = "gzip") -> MultilineCsv:
+    """Write ``rows`` into ``folder`` as standard CSV for other programs, and return its format.
+
+    Each task writes one file, with a header and under a key without an ending. Records end in
+    CRLF. Every string is in quotes, so only null is an empty field and line breaks stay as they are.
+    """
+    schema = Schema.from_spark(rows.schema)
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def written(field: Field) -> Column:
+        is_bare = isinstance(field.data_type, T.NumericType | T.BooleanType | T.DatetimeType)
+        return F.coalesce(_as_text(field) if is_bare else quoted(_as_text(field)), F.lit(""))
+
+    header = F.concat_ws(",", *(quoted(F.lit(name)) for name in schema.names))
+    opening = F.when(F.monotonically_increasing_id() % _IDS_PER_TASK == 0, header)
+    records = rows.select(F.concat_ws("\r\n", opening, F.concat_ws(",", *map(written, schema))))
+    with storage.OwnFolder(rows.sparkSession, f"{folder}.drafts") as draft:
+        writer = records.write.option("maxRecordsPerFile", 0)
+        writer.text(draft.path, compression=compression, lineSep="\r\n")
+        parts = storage.matching_paths(rows.sparkSession, f"{storage.literal_path(draft.path)}/part-*")
+        for number, path in enumerate(parts):
+            draft.hand_over(path.rpartition("/")[2], f"{folder}/{draft.name}-{number:05}")
+    return MultilineCsv(header=True, null_marker="", quoted_nulls=False, compression=compression)
+
+
+def _as_text(field: Field) -> Column:
     if isinstance(field.data_type, T.BinaryType):
-        text = F.concat(F.lit("\\x"), F.hex(value))
-    else:
-        text = convert(value, field.data_type, T.StringType())
-    return F.coalesce(escape(text, EXPORT_FORMAT.delimiter), F.lit(EXPORT_FORMAT.null_marker))
+        return F.concat(F.lit("\\x"), F.hex(column(field.name)))
+    return convert(column(field.name), field.data_type, T.StringType())
+
+
+def _field_text(field: Field) -> Column:
+    escaped = escape(_as_text(field), EXPORT_FORMAT.delimiter)
+    return F.coalesce(escaped, F.lit(EXPORT_FORMAT.null_marker))

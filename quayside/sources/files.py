@@ -6,82 +6,94 @@ from datetime import date
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quayside import storage
 from quayside.errors import DeclarationError
 from quayside.names import column, sql_text
+from quayside.plans.definition import one_or_many
 from quayside.plans.schema import Schema
-from quayside.plans.templates import render
+from quayside.plans.templates import render, run_sql
+from quayside.sources import selection
 from quayside.sources.columnar import Columnar
 from quayside.sources.lines import LineFormat
-from quayside.sources.multiline_csv import MultilineCsv
 from quayside.sources.records import PLACE, RUN_DATE, make_place
 
-FileFormat = LineFormat | MultilineCsv | Columnar
+FileFormat = LineFormat | Columnar
 
-_VISIBLE_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*"}
 # A file stream by default ignores files a week older than the newest; no file is too late here.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def is_hidden(key: Column) -> Column:
-    """Whether a key names an unfinished or bookkeeping object, which no load reads."""
-    return key.rlike(r"(?:\A|/)[_.][^/]*\z")
-
-
-def key_under(spark: SparkSession, root: str) -> Column:
-    """In a scan of files, each row's object key: its file's URI after ``root``, decoded."""
-    root = storage.encoded_path(spark, root) + "/"
-    uri = "_metadata.file_path"
-    key = f"substring({uri}, instr({uri}, {sql_text(root)}) + {len(root)})"
-    return F.expr(f"if(contains({uri}, '%'), url_decode(replace({key}, '+', '%2B')), {key})")
-
-
 @dataclass(frozen=True)
 class Files:
     """The objects under ``root`` whose key starts with ``prefix``, at any depth.
 
-    The prefix is plain, case-sensitive text and need not end at a folder. In a load for run dates
-    it is a template, such as ``tickets/{ds}``. Files and folders whose names start with ``_`` or
-    ``.`` are left out, as writers keep unfinished output under such names.
+    The prefix is plain, case-sensitive text and need not end at a folder. In a load for runs it is
+    a template, such as ``tickets/{ds}``. An object whose own name starts with ``_`` or ``.`` is
+    unfinished and left out. No folder is, unless it is named in ``skip_folders``: name
+    ``_temporary`` there if a Hadoop committer writes straight into the landing area.
     """
 
     root: str
     prefix: str
     format: FileFormat
+    skip_folders: str | Sequence[str] = ()
+
+    def __post_init__(self):
+        object.__setattr__(self, "skip_folders", one_or_many(self.skip_folders, str, "skip_folders"))
 
     def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
-        paths = self._paths(spark, runs)
-        return bool(paths and spark.read.options(**_VISIBLE_AT_ANY_DEPTH).text(paths).inputFiles())
+        root = storage.absolute(spark, self.root)
+        return any(
+            not set(path.removeprefix(root).split("/")[:-1]).intersection(self.skip_folders)
+            for prefix in self._prefixes(runs)
+            for path in selection.visible_files(spark, self._start(prefix))
+        )
 
     def scan(
         self, spark: SparkSession, schema: Schema | None = None, runs: Sequence[date] = ()
     ) -> DataFrame:
         """The lines or rows of the objects. Nothing outside the prefix is opened."""
-        reader, key = spark.read.options(**_VISIBLE_AT_ANY_DEPTH), key_under(spark, self.root)
-        return self.format.scan(reader, self._paths(spark, runs), key, schema)
+        starts = map(self._start, self._prefixes(runs))
+        paths = [path for start in starts for path in selection.reader_paths(spark, start)]
+        # Spark logs a stack trace for a lone glob, and reads a file once however often it matches.
+        return self._read(spark, spark.read, paths * 2 if len(paths) == 1 else paths, schema)
 
     def stream(
         self, spark: SparkSession, schema: Schema, files_per_batch: int | None = None
     ) -> DataFrame:
         """The same as ``scan``, as a stream of the objects as they land."""
-        reader = spark.readStream.options(**_VISIBLE_AT_ANY_DEPTH, **_ANY_AGE)
+        reader = spark.readStream.options(**_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        glob = storage.prefix_glob(self._start(self.prefix))
-        return self.format.scan(reader, glob, key_under(spark, self.root), schema)
+        glob = selection.stream_glob(spark, self._start(self.prefix))
+        return self._read(spark, reader, glob, schema)
 
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
         records = self.format.records(self.scan(spark, schema, runs), schema)
         if not runs:
             return records
-        cases = " ".join(
-            f"WHEN startswith({PLACE}.object_key, {sql_text(prefix)}) THEN DATE '{run}'"
-            for run, prefix in zip(runs, self._prefixes(runs), strict=True)
-        )
-        return records.withColumn(RUN_DATE, F.expr(f"CASE {cases} END"))
+        prefixes = self._prefixes(runs)
+        pairs = (f"{sql_text(p)}, {run_sql(run)}" for p, run in zip(prefixes, runs, strict=True))
+        by_prefix, lengths = f"map({', '.join(pairs)})", set(map(len, prefixes))
+        found = (F.expr(f"{by_prefix}[left({PLACE}.object_key, {length})]") for length in lengths)
+        return records.withColumn(RUN_DATE, F.coalesce(*found))
+
+    def _read(
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        paths: str | list[str],
+        schema: Schema | None,
+    ) -> DataFrame:
+        key = selection.key_under(spark, self.root)
+        rows = self.format.open(reader.options(**selection.VISIBLE_AT_ANY_DEPTH), paths, schema)
+        for name in self.skip_folders:
+            rows = rows.where(~F.concat(F.lit("/"), key).contains(f"/{name}/"))
+        return self.format.scan(rows, key)
 
     def _prefixes(self, runs: Sequence[date]) -> list[str]:
         prefixes = [render(self.prefix, run) for run in runs] or [self.prefix]
@@ -92,10 +104,6 @@ class Files:
     def _start(self, prefix: str) -> str:
         return f"{self.root.rstrip('/')}/{prefix}"
 
-    def _paths(self, spark: SparkSession, runs: Sequence[date]) -> list[str]:
-        starts = map(self._start, self._prefixes(runs))
-        return [path for start in starts for path in storage.paths_starting_with(spark, start)]
-
 
 @dataclass(frozen=True)
 class Combined:

@@ -1,39 +1,114 @@
 """Fixed-width text: each field takes a set number of bytes."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quayside.errors import DeclarationError
+from quayside.functions.codegen import in_small_methods
+from quayside.functions.strings import replace_invalid
+from quayside.names import sql_text
 from quayside.plans.schema import Schema
-from quayside.sources.lines import WELL_FORMED, LineFormat
-from quayside.sources.records import field_name
+from quayside.sources.byte_reader import ByteReader
+from quayside.sources.lines import UTF8, WELL_FORMED, LineFormat, encoding_name
+from quayside.sources.records import (
+    FAULT,
+    INVALID,
+    MALFORMED,
+    PLACE,
+    RAW,
+    REPAIRS,
+    SKIPPED,
+    field_name,
+)
+
+_LATIN1 = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
 class FixedWidth(LineFormat):
-    """``widths`` are in bytes, one per declared column.
+    """``widths`` are in bytes, one per declared column. Fields are cut first, and then decoded.
+
+    A line ends with LF or CRLF, and one of another length is malformed. Trailing spaces are
+    padding, and a blank field is null. A field that is not well-formed in its encoding is invalid.
 
-    Trailing spaces are padding, and a blank field is null. A line of another length, or with a
-    character that straddles two fields, is malformed.
+    encoding:        UTF-8 or ISO-8859-1.
+    encodings:       another one for the objects under some key prefixes; the longest counts.
+    replace_invalid: an ASCII character to put, in text columns, for each byte that would make the
+                     field invalid. The load logs every such value in the table's ``repairs``.
     """
 
     widths: Sequence[int]
     header_lines: int = 0
-    line_end: str | None = None
+    encoding: str = UTF8
+    encodings: Mapping[str, str] = field(default_factory=dict)
+    replace_invalid: str | None = None
+    compression: str | None = None
+
+    def __post_init__(self):
+        declared = set(map(encoding_name, [self.encoding, *self.encodings.values()]))
+        if not declared <= {UTF8, encoding_name(_LATIN1)}:
+            raise DeclarationError(f"fixed-width text is UTF-8 or {_LATIN1}, got {declared}")
+        if self.replace_invalid is not None and len(self.replace_invalid.encode()) != 1:
+            raise DeclarationError("a replacement is one ASCII character, so that widths hold")
+
+    def byte_reader(self) -> ByteReader:
+        return replace(super().byte_reader() or ByteReader(), encoding=None)
+
+    def scan(self, files: DataFrame, key: Column) -> DataFrame:
+        return self.byte_reader().scan(files, key, self._is_utf8(key))
 
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
         if len(self.widths) != len(schema) or min(self.widths) < 1:
             raise DeclarationError(f"{len(schema)} positive widths are needed, got {self.widths}")
-        starts = accumulate(self.widths[:-1], initial=1)
-        fields = [
-            f"try_validate_utf8(string(substring(binary(raw_line), {start}, {width})))"
-            for start, width in zip(starts, self.widths, strict=True)
-        ]
-        checks = [f"octet_length(raw_line) = {sum(self.widths)}"]
-        checks += [f"{field} IS NOT NULL" for field in fields]
-        texts = {field_name(i): F.expr(f"nullif(rtrim({f}), '')") for i, f in enumerate(fields)}
-        return lines.withColumns({**texts, WELL_FORMED: F.expr(" AND ".join(checks))})
+        starts, is_utf8 = accumulate(self.widths, initial=1), self._is_utf8(F.col("object_key"))
+        fields, repairs = {}, []
+        for index, (column, start, width) in enumerate(zip(schema, starts, self.widths)):
+            stored = F.substring(F.col("raw_line").cast("binary"), start, width)
+            text = F.when(is_utf8, stored.cast("string")).otherwise(F.decode(stored, _LATIN1))
+            if self.replace_invalid and isinstance(column.data_type, StringType):
+                is_broken = ~F.is_valid_utf8(text)
+                repairs.append(F.when(is_broken, self._repair(column.name, stored)))
+                text = F.when(is_broken, replace_invalid(stored, self.replace_invalid)).otherwise(text)
+            fields[field_name(index)] = F.nullif(F.rtrim(text), F.lit(""))
+        if repairs:
+            fields[REPAIRS] = F.array_compact(F.array(*repairs))
+        fits = F.octet_length("raw_line") == sum(self.widths)
+        return lines.withColumns({**fields, WELL_FORMED: in_small_methods(fits)})
+
+    def records(self, lines: DataFrame, schema: Schema) -> DataFrame:
+        if "raw_bytes" in lines.columns:
+            lines = lines.withColumn("raw_line", F.col("raw_bytes").cast("string"))
+        split = self.split(self.marked(lines), schema)
+        fields = [field_name(index) for index in range(len(schema))]
+        undecodable = (
+            f"WHEN NOT is_valid_utf8({text}) THEN {sql_text(f'{INVALID}:{name}')}"
+            for text, name in zip(fields, schema.names, strict=True)
+        )
+        return split.selectExpr(
+            *(f"try_validate_utf8({text}) AS {text}" for text in fields),
+            *({REPAIRS} & set(split.columns)),
+            PLACE,
+            f"binary(raw_line) AS {RAW}",
+            f"""CASE WHEN NOT is_record THEN '{SKIPPED}' WHEN NOT {WELL_FORMED} THEN '{MALFORMED}'
+                     {" ".join(undecodable)}
+                END AS {FAULT}""",
+        )
+
+    def _is_utf8(self, key: Column) -> Column:
+        declared = sorted({"": self.encoding, **self.encodings}.items(), reverse=True)
+        cases = (F.when(key.startswith(prefix), encoding_name(e) == UTF8) for prefix, e in declared)
+        return F.coalesce(*cases)
+
+    def _repair(self, name: str, stored: Column) -> Column:
+        replaced = F.length(stored) - F.octet_length(replace_invalid(stored, ""))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.rtrim(replace_invalid(stored, self.replace_invalid)).alias("loaded_value"),
+            replaced.alias("replaced_bytes"),
+            F.hex(stored).alias("original_hex"),
+        )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import types as T
 from quayside.functions import json_text
 from quayside.functions.codegen import cached_expression, in_small_methods
 from quayside.plans.schema import Schema
-from quayside.sources.lines import WELL_FORMED, LineFormat
+from quayside.plans.types import Field
+from quayside.sources.lines import UTF8, WELL_FORMED, LineFormat
 from quayside.sources.records import field_name
 
 # What Spark's parser prints for a value that may have been written otherwise: an array or object,
@@ -24,15 +26,19 @@ Steps = tuple[str | int, ...]
 
 @dataclass(frozen=True)
 class JsonLines(LineFormat):
-    """Names are case-sensitive, the last of a repeated name counts, and absent fields are null.
+    """The last of a repeated name counts, and absent fields are null.
 
     ``paths`` maps columns to paths such as ``meta.agent.id`` or ``tags[0]``. A path that meets
     anything but the object or array it expects gives null. Other columns are matched by name.
-    ``line_end`` is by default any of LF, CRLF and CR.
+    With ``ignore_case``, top-level names match whatever the case of their ASCII letters. The other
+    settings are as for ``Delimited``.
     """
 
     paths: Mapping[str, str] = field(default_factory=dict)
     line_end: str | None = None
+    ignore_case: bool = False
+    compression: str | None = None
+    encoding: str = UTF8
 
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
         declared = {
@@ -40,24 +46,45 @@ class JsonLines(LineFormat):
             for name, path in self.paths.items()
         }
         paths = [declared.get(column, (column.name,)) for column in schema]
-        line = F.col("raw_line")
-        top_level = list(dict.fromkeys(steps[0] for steps in paths))
-        parsed = lines.withColumn("sealed", json_text.parse_sealed(line, top_level))
-        parsed, nested = _follow_paths(parsed, [steps for steps in paths if len(steps) > 1])
-        fields = {
-            field_name(index): nested[steps] if steps[1:] else _top_level(*steps, column.data_type)
-            for index, (column, steps) in enumerate(zip(schema, paths, strict=True))
-        }
-        well_formed = json_text.is_one_object(line, F.col("sealed"))
+        parsed = self._parse(lines, list(dict.fromkeys(steps[0] for steps in paths)))
+        parsed, nested = _follow_paths(parsed, [s for s in paths if len(s) > 1], self.ignore_case)
+
+        def text(column: Field, steps: Steps) -> Column:
+            if steps in nested:
+                return nested[steps]
+            return _top_level(*steps, column.data_type, self.ignore_case)
+
+        fields = {field_name(index): text(column, paths[index]) for index, column in enumerate(schema)}
+        well_formed = json_text.is_one_object(F.col("raw_line"), F.col("sealed"))
         return parsed.withColumns({**fields, WELL_FORMED: in_small_methods(well_formed)})
 
+    def _parse(self, lines: DataFrame, names: list[str]) -> DataFrame:
+        """Add the ``sealed`` line, and in ``parsed`` the parser's text for each of ``names``."""
+        line, found = F.col("raw_line"), F.get("sealed", 0)
+        sealed = json_text.parse_sealed(line, None if self.ignore_case else names)
+        if not self.ignore_case:
+            return lines.withColumn("sealed", sealed).withColumn("parsed", found)
+
+        def folded(name: Column) -> Column:
+            return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+        def last_called(name: str) -> Column:
+            from_end = F.array_position("names", folded(F.lit(name))).cast("int")
+            return F.get(F.map_values(found), F.size("names") - from_end).alias(name)
+
+        return (
+            lines.withColumn("sealed", sealed)
+            .withColumn("names", F.reverse(F.transform(F.map_keys(found), folded)))
+            .withColumn("parsed", F.struct(*map(last_called, names)))
+        )
+
 
 def _parsed(name: str) -> Column:
-    return F.get("sealed", 0)[name]
+    return F.col("parsed")[name]
 
 
 @cached_expression
-def _top_level(name: str, data_type: T.DataType) -> Column:
+def _top_level(name: str, data_type: T.DataType, ignore_case: bool) -> Column:
     """A top-level field's text. The line is searched again only where the spelling can matter."""
     parsed = _parsed(name)
     match data_type:
@@ -71,17 +98,20 @@ def _top_level(name: str, data_type: T.DataType) -> Column:
             doubtful = parsed.isNotNull()
         case _:
             doubtful = parsed.rlike(_RESPELLED)
-    return F.coalesce(F.when(doubtful, json_text.as_written(F.col("raw_line"), name)), parsed)
+    as_written = json_text.as_written(F.col("raw_line"), name, ignore_case)
+    return F.coalesce(F.when(doubtful, as_written), parsed)
 
 
-def _follow_paths(lines: DataFrame, paths: list[Steps]) -> tuple[DataFrame, dict[Steps, Column]]:
+def _follow_paths(
+    lines: DataFrame, paths: list[Steps], ignore_case: bool
+) -> tuple[DataFrame, dict[Steps, Column]]:
     """Walk all paths one level at a time, so that a shared prefix is looked up once."""
     line, found = F.col("raw_line"), {}
 
     def step_into(steps: Steps) -> Column:
         *above, step = steps
         if not above:
-            return F.when(_parsed(step).isNotNull(), json_text.as_written(line, step))
+            return F.when(_parsed(step).isNotNull(), json_text.as_written(line, step, ignore_case))
         cut = json_text.element if isinstance(step, int) else json_text.member
         return cut(F.col(found[tuple(above)]), step)
 
@@ -89,11 +119,4 @@ def _follow_paths(lines: DataFrame, paths: list[Steps]) -> tuple[DataFrame, dict
         level = list(dict.fromkeys(path[:depth] for path in paths if len(path) >= depth))
         found |= {steps: f"step_{depth}_{index}" for index, steps in enumerate(level)}
         lines = lines.withColumns({found[steps]: step_into(steps) for steps in level})
-
-    def value(steps: Steps) -> Column:
-        not_found = F.col(found[steps[:1]]).isNull() & _parsed(steps[0]).isNotNull()
-        spark_path = "$" + "".join(f"[{s}]" if isinstance(s, int) else f"['{s}']" for s in steps)
-        from_parser = F.when(json_text.is_too_deep(line), F.get_json_object(line, spark_path))
-        return F.when(not_found, from_parser).otherwise(json_text.content(F.col(found[steps])))
-
-    return lines, {steps: value(steps) for steps in paths}
+    return lines, {steps: json_text.content(F.col(found[steps])) for steps in paths}

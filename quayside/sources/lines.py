@@ -1,5 +1,6 @@
 """What all formats with one record per line share: scanning, headers and blank lines."""
 
+import codecs
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
@@ -10,60 +11,92 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside import sizes
+from quayside.errors import DeclarationError
 from quayside.functions.strings import is_filled
+from quayside.plans.definition import choice
 from quayside.plans.schema import Schema
-from quayside.sources.parts import block_in_object, key_of_object
+from quayside.sources.byte_reader import ByteReader, list_files
+from quayside.sources.parts import CODECS, key_of_object, lines_before_file
 from quayside.sources.records import FAULT, MALFORMED, PLACE, RAW, SKIPPED, field_name, make_place
 
 WELL_FORMED = "well_formed"
+UTF8 = "utf-8"
 
 _LEAST_TASK_BYTES = 512 << 10
 
 
+def encoding_name(encoding: str) -> str:
+    """The one spelling of an encoding's name."""
+    try:
+        return codecs.lookup(encoding).name
+    except (LookupError, TypeError) as error:
+        raise DeclarationError(f"{encoding!r} is not an encoding") from error
+
+
 class LineFormat(ABC):
-    """UTF-8 text with one record per line; ``.gz``, ``.bz2`` and ``.zst`` files are decompressed.
+    """Text with one record per line, by default in UTF-8 and compressed as each key's ending says.
 
     A frame of lines has ``object_key`` and ``raw_line``, and either ``line_no`` or, straight from
-    ``scan``, the offset of the ``block`` in which the line begins.
+    ``scan``, the ``part`` and the offset of the ``block`` in which the line begins.
     """
 
     header_lines: int = 0
     line_end: str | None = None
     skip_blank_lines: bool = True
+    compression: str | None = None
+    encoding: str = UTF8
 
     @abstractmethod
     def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
         """Add the text of each declared field, and whether the line is ``WELL_FORMED``."""
 
-    def scan(
+    def byte_reader(self) -> ByteReader | None:
+        """What reads the files, if Spark's own text reader will not do."""
+        encoding = encoding_name(self.encoding)
+        if encoding == UTF8 and not self.compression:
+            return None
+        codec = self.compression and choice(self.compression, list(CODECS.values()), "compression")
+        return ByteReader(codec, None if encoding == UTF8 else encoding)
+
+    def open(
         self,
         reader: DataFrameReader | DataStreamReader,
         paths: str | list[str],
-        key: Column,
         schema: Schema | None,
     ) -> DataFrame:
-        return reader.text(paths, lineSep=self.line_end).select(
+        """The files as Spark lists them, with its ``_metadata``."""
+        if not self.byte_reader():
+            return reader.text(paths, lineSep=self.line_end)
+        if self.line_end:
+            raise DeclarationError("with a declared compression or encoding, lines end in LF or CRLF")
+        return list_files(reader, paths)
+
+    def scan(self, files: DataFrame, key: Column) -> DataFrame:
+        """The lines of what ``open`` returned, given each file's ``key``."""
+        if reader := self.byte_reader():
+            return reader.scan(files, key, is_utf8=F.lit(True))
+        return files.select(
             key_of_object(key).alias("object_key"),
-            block_in_object().alias("block"),
+            lines_before_file().alias("part"),
+            F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("raw_line"),
         )
 
     def marked(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``PLACE`` and ``is_record``, which is false for headers and blanks."""
+        key, part, block = map(F.col, ("object_key", "part", "block"))
         is_record = is_filled(F.col("raw_line")) if self.skip_blank_lines else F.lit(True)
         if "line_no" in lines.columns:
-            place = make_place(F.col("object_key"), F.col("line_no"))
+            place = make_place(key, F.col("line_no"))
             if self.header_lines:
                 is_record &= F.col("line_no") > self.header_lines
         else:
-            lines = _in_worthwhile_tasks(lines)
-            place = make_place(F.col("object_key"), F.monotonically_increasing_id(), F.col("block"))
+            lines = lines if self.byte_reader() else _in_worthwhile_tasks(lines)
+            place = make_place(key, F.monotonically_increasing_id(), part, block)
             if self.header_lines:
-                leading = _leads_its_run(F.xxhash64("object_key", "block"), self.header_lines)
-                is_record &= ~(leading & (F.col("block") == 0))
-        return lines.select(
-            "object_key", "raw_line", place.alias(PLACE), is_record.alias("is_record")
-        )
+                leading = _leads_its_run(F.xxhash64(key, part, block), self.header_lines)
+                is_record &= ~(leading & (part == 0) & (block == 0))
+        return lines.select(key, "raw_line", place.alias(PLACE), is_record.alias("is_record"))
 
     def records(self, lines: DataFrame, schema: Schema) -> DataFrame:
         return self.split(self.marked(lines), schema).selectExpr(

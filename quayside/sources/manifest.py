@@ -1,10 +1,9 @@
 """Manifests: a batch as an explicit list of objects, where a prefix would select too many."""
 
-import json
-import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,69 +11,83 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.errors import DeclarationError
 from quayside.plans.schema import Schema
-from quayside.plans.templates import render
-from quayside.sources.files import FileFormat, key_under
-from quayside.sources.parts import PART_MARK
+from quayside.plans.templates import render, run_sql
+from quayside.sources import selection
+from quayside.sources.byte_reader import list_files
+from quayside.sources.files import FileFormat
+from quayside.sources.parts import key_of_object
 from quayside.sources.records import RUN_DATE
 
+_ENTRY = "url string, mandatory boolean"
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """The objects listed in the manifest at ``key``, a template in a load for one run date.
+    """The objects listed in the manifest at ``key``, a template in a load for one run.
 
-    A manifest reads ``{"entries": [{"url": "...", "mandatory": true}]}``. Each ``url`` is a key or
-    a full URI under ``root``. An absent object is skipped, unless its entry is ``mandatory``.
+    A manifest is a file that reads ``{"entries": [{"url": "...", "mandatory": true}]}``, or a
+    folder that Spark has written, with one such entry on each line. Each ``url`` is a key or a full
+    URI under ``root``. An absent object is skipped, unless its entry is ``mandatory``.
     """
 
     root: str
     key: str
     format: FileFormat
 
-    def write(self, spark: SparkSession, keys: Iterable[str]) -> None:
-        """Create the manifest, with each of ``keys`` as mandatory."""
-        entries = [{"url": key, "mandatory": True} for key in sorted(keys)]
-        storage.write_text(spark, f"{self.root}/{self.key}", json.dumps({"entries": entries}))
+    def write(self, keys: DataFrame) -> None:
+        """Create the manifest from the single column of ``keys``, each of them mandatory."""
+        entries = keys.toDF("url").withColumn("mandatory", F.lit(True))
+        entries.write.json(f"{self.root}/{self.key}")
 
     def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
-        return storage.is_file(spark, f"{self.root}/{self._key_for(runs)}")
+        path = self._path(runs)
+        return storage.is_file(spark, path) or storage.is_file(spark, f"{path}/_SUCCESS")
 
     def records(self, spark: SparkSession, schema: Schema, runs: Sequence[date] = ()) -> DataFrame:
-        paths = self._paths(spark, self._key_for(runs))
-        scanned = self.format.scan(spark.read, paths, key_under(spark, self.root), schema)
+        if not self.has_landed(spark, runs):
+            raise DeclarationError(f"there is no manifest at {self._path(runs)!r}")
+        files = self.format.open(spark.read, self._landed_paths(spark, self._path(runs)), schema)
+        scanned = self.format.scan(files, selection.key_under(spark, self.root))
         records = self.format.records(scanned, schema)
-        return records.withColumn(RUN_DATE, F.lit(runs[0])) if runs else records
+        return records.withColumn(RUN_DATE, F.expr(run_sql(runs[0]))) if runs else records
 
-    def _key_for(self, runs: Sequence[date]) -> str:
+    def _path(self, runs: Sequence[date]) -> str:
         if len(runs) > 1:
             raise DeclarationError("runs with manifests of their own have to be loaded one by one")
-        return render(self.key, runs[0]) if runs else self.key
-
-    def _paths(self, spark: SparkSession, key: str) -> list[str]:
-        root = storage.absolute(spark, self.root)
-        if not storage.is_file(spark, f"{root}/{key}"):
-            raise DeclarationError(f"there is no manifest at {key!r}")
-        try:
-            entries = json.loads(storage.read_text(spark, f"{root}/{key}"))["entries"]
-            listed = [(entry["url"], entry.get("mandatory", False)) for entry in entries]
-        except (ValueError, LookupError, TypeError) as error:
-            raise DeclarationError(f"the manifest {key!r} is not readable: {error!r}") from error
+        return f"{self.root}/{render(self.key, runs[0]) if runs else self.key}"
 
-        paths = []
-        for url, mandatory in listed:
-            path = storage.absolute(spark, url if ":/" in url else f"{root}/{url}")
-            if not path.startswith(f"{root}/"):
-                raise DeclarationError(f"the manifest entry {url!r} lies outside {root}")
-            if storage.is_file(spark, path):
-                paths.append(path)
-            elif mandatory:
-                raise DeclarationError(f"the mandatory manifest entry {url!r} has not landed")
-        return _with_further_parts(spark, paths)
+    def _entries(self, spark: SparkSession, path: str) -> DataFrame:
+        """Each entry's ``url``, ``mandatory`` and ``key``, which is null if it names no object."""
+        literal = storage.literal_path(path)
+        if storage.is_file(spark, path):
+            document = spark.read.json(literal, f"entries array<struct<{_ENTRY}>>", multiLine=True)
+            entries = document.selectExpr("inline(coalesce(entries, array(NULL)))")
+        else:
+            entries = spark.read.json(literal, _ENTRY)
+        root = storage.absolute(spark, self.root) + "/"
+        url = F.regexp_replace("url", r"\A(\w+):///", "$1:/")
+        key = F.when(url.startswith(root), F.substr(url, F.lit(len(root) + 1)))
+        key = key.when(~url.contains(":/"), url)
+        return entries.withColumn("key", F.when(~key.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)"), key))
 
+    @storage.scratch_scope()
+    def _landed_paths(self, spark: SparkSession, path: str) -> list[str]:
+        """Join the entries with a listing. Only the paths for Spark's reader reach the driver."""
+        entries = self._entries(spark, path)
+        faulty = F.when(F.col("key").isNull(), F.coalesce("url", F.lit("")))
+        bad, *ends = entries.agg(F.min(faulty), F.min("key"), F.max("key")).first()
+        if bad is not None:
+            raise DeclarationError(f"{path} is unreadable, or {bad!r} is no object in {self.root}")
+        if None in ends:
+            return []
 
-def _with_further_parts(spark: SparkSession, paths: list[str]) -> list[str]:
-    """``paths`` for a reader, with the further parts of objects that have some."""
-    wanted = set(paths)
-    for folder in set(map(posixpath.dirname, paths)):
-        parts = storage.matching_paths(spark, f"{storage.literal_path(folder)}/*{PART_MARK}*")
-        wanted |= {part for part in parts if part.partition(PART_MARK)[0] in wanted}
-    return sorted(map(storage.literal_path, wanted))
+        nearby = selection.reader_paths(spark, f"{self.root}/{commonprefix(ends)}")
+        listing = list_files(spark.read.options(**selection.VISIBLE_AT_ANY_DEPTH), nearby * 2)
+        key = key_of_object(selection.key_under(spark, self.root)).alias("key")
+        found = storage.materialize(entries.join(listing.select(key, "path"), "key", "left"))
+        # Spark lists no empty files, so an entry without a match may have landed all the same.
+        for entry in found.where("mandatory AND path IS NULL").toLocalIterator():
+            if not storage.is_file(spark, f"{self.root}/{entry.key}"):
+                raise DeclarationError(f"the mandatory manifest entry {entry.url!r} has not landed")
+        paths = found.where("path IS NOT NULL").select("path").distinct().toArrow()["path"]
+        return list(map(storage.literal_path, paths.to_pylist()))

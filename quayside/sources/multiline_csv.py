@@ -1,67 +1,52 @@
-"""CSV whose quoted fields may hold line breaks."""
+"""Standard CSV, whose quoted fields may hold line breaks."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
+from quayside.errors import DeclarationError
 from quayside.plans.schema import Schema
-from quayside.sources.records import FAULT, MALFORMED, PLACE, RAW, field_name, make_place
+from quayside.sources.byte_reader import ByteReader
+from quayside.sources.delimited import Delimited
+from quayside.sources.lines import UTF8, LineFormat
 
 
 @dataclass(frozen=True)
-class MultilineCsv:
-    """Read by Spark's CSV reader. An empty field or ``null_marker`` is null.
+class MultilineCsv(LineFormat):
+    """Fields are split as by ``Delimited``, whose settings these are. Line breaks in them survive.
 
-    Prefer ``Delimited`` where records stay on one line. Here each file is read by a single task,
-    a broken quote can swallow the lines after it, and rejects are numbered by record, not by line.
+    Prefer ``Delimited`` where records stay on one line. Only a file's start shows what lies inside
+    quotes, so here each file is streamed through a single task, and a field that never closes its
+    quote takes the lines up to the next one with it. A reject has the number of its first line.
     """
 
     delimiter: str = ","
     quote: str = '"'
     header: bool = False
     null_marker: str = "\\N"
-    encoding: str = "UTF-8"
-
-    def scan(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        paths: str | list[str],
-        key: Column,
-        schema: Schema,
-    ) -> DataFrame:
-        texts = ", ".join(f"{name} string" for name in [*_field_names(schema), RAW])
-        rows = reader.schema(texts).csv(
-            paths,
-            header=self.header,
-            encoding=self.encoding,
-            multiLine=True,
-            columnNameOfCorruptRecord=RAW,
-            **self._dialect(),
-        )
-        return rows.withColumn("object_key", key)
-
-    def records(self, rows: DataFrame, schema: Schema) -> DataFrame:
-        names = _field_names(schema)
-        place = make_place(F.col("object_key"), F.monotonically_increasing_id(), F.lit(0))
-        return rows.select(
-            *(F.nullif(name, F.lit("")).alias(name) for name in names),
-            place.alias(PLACE),
-            F.when(F.col(RAW).isNotNull(), MALFORMED).alias(FAULT),
-            F.coalesce(RAW, F.to_csv(F.struct(names), self._dialect())).alias(RAW),
-        )
-
-    def _dialect(self) -> dict[str, str]:
-        return {
-            "sep": self.delimiter,
-            "quote": self.quote,
-            "escape": self.quote,
-            "nullValue": self.null_marker,
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
-
-
-def _field_names(schema: Schema) -> list[str]:
-    return [field_name(index) for index in range(len(schema))]
+    encoding: str = UTF8
+    quoted_nulls: bool = True
+    compression: str | None = None
+
+    def __post_init__(self):
+        if not (self._fields().quote and (self.delimiter + self.quote).isascii()):
+            raise DeclarationError("the delimiter and the quote are ASCII characters")
+
+    @property
+    def header_lines(self) -> int:
+        return int(self.header)
+
+    def byte_reader(self) -> ByteReader:
+        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
+        enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
+        field = f"(?>(?:{enclosed}|(?!{quote}))[^{delimiter}\n]*+)"
+        record = f"{field}(?:{delimiter}{field})*+"
+        return replace(super().byte_reader() or ByteReader(), record=record.encode())
+
+    def split(self, lines: DataFrame, schema: Schema) -> DataFrame:
+        return self._fields().split(lines, schema)
+
+    def _fields(self) -> Delimited:
+        nulls = {"null_marker": self.null_marker, "quoted_nulls": self.quoted_nulls}
+        return Delimited(self.delimiter, self.quote, **nulls)

@@ -1,7 +1,7 @@
 """Objects stored in parts, so that a very long one can be written and decompressed in parallel.
 
-The first part has the object's own key. Each further part adds a mark, its number and the key's
-compression ending. To readers the parts are one object, with one header and one count of lines.
+The first part has the object's own key. Each further part adds a mark, the number of lines before
+it and the key's compression ending. So each part knows its line numbers, also when read alone.
 """
 
 from pyspark.sql import Column
@@ -12,9 +12,6 @@ PART_MARK = ".quayside-part-"
 # Key endings and the compression they name.
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".zst": "zstd"}
 
-# The bits of a block's offset that count within one part.
-_PART_BITS = 36
-
 
 def codec_of(key: Column) -> Column:
     """The compression that an object's key names, or ``none``."""
@@ -22,20 +19,13 @@ def codec_of(key: Column) -> Column:
     return F.coalesce(*named, F.lit("none"))
 
 
-def key_of_part(key: Column, part: Column) -> Column:
-    """The key under which an object's ``part``, counted from 0, is stored."""
-    endings = (F.when(key.endswith(ending), ending) for ending in CODECS)
-    return F.when(part == 0, key).otherwise(F.concat_ws("", key, F.lit(PART_MARK), part, *endings))
-
-
 def key_of_object(stored_key: Column) -> Column:
-    """The inverse of ``key_of_part``."""
+    """The key of the object that a file is a part of."""
     return F.substring_index(stored_key, PART_MARK, 1)
 
 
-def block_in_object() -> Column:
-    """In a scan of files, an offset that orders a row's block among all blocks of its object."""
+def lines_before_file() -> Column:
+    """In a scan of files, how many lines of its object come before a row's file."""
     name = "_metadata.file_name"
     number = f"bigint(substring_index(substring_index({name}, '{PART_MARK}', -1), '.', 1))"
-    part = f"if(contains({name}, '{PART_MARK}'), {number}, 0)"
-    return F.expr(f"shiftleft({part}, {_PART_BITS}) + _metadata.file_block_start")
+    return F.expr(f"if(contains({name}, '{PART_MARK}'), {number}, 0)")

@@ -4,10 +4,11 @@ A records frame has one column per declared column, named by ``field_name`` and
 and these working columns:
 
 ``PLACE``     where the record lies; see ``make_place``.
-``RAW``       its original text, for the quarantine.
+``RAW``       its original text or bytes, for the quarantine.
 ``FAULT``     null, ``MALFORMED``, or ``SKIPPED`` for a header or blank line. Sources whose records
               are always well formed leave it out.
-``RUN_DATE``  the run that the record belongs to, in loads for particular run dates.
+``RUN_DATE``  the run that the record belongs to, in loads for particular runs.
+``REPAIRS``   the values that the format had to mend, if it was asked to mend any.
 """
 
 from collections.abc import Sequence
@@ -24,9 +25,13 @@ PLACE = hidden("place")
 RAW = hidden("raw")
 FAULT = hidden("fault")
 RUN_DATE = hidden("run_date")
+REPAIRS = hidden("repairs")
 
 SKIPPED = "skipped"
 MALFORMED = "malformed"
+INVALID = "invalid"
+
+_BLOCK = ["object_key", "part", "block"]
 
 
 class Source(Protocol):
@@ -41,14 +46,18 @@ def field_name(index: int) -> str:
     return hidden(f"field_{index}")
 
 
-def make_place(key: Column, position: Column, block: Column | None = None) -> Column:
+def make_place(
+    key: Column, position: Column, part: Column | None = None, block: Column | None = None
+) -> Column:
     """A record's place, which sorts as the records are stored: by object, then by line.
 
     Without ``block``, ``position`` is the line number. A task that reads one block of a large
-    file cannot know line numbers, so it gives the block's offset and a count from any start.
+    file cannot know line numbers, so it gives the lines before the file as ``part``, the block's
+    offset, and a count from any start.
     """
     return F.struct(
         key.cast("string").alias("object_key"),
+        F.lit(part).cast("bigint").alias("part"),
         F.lit(block).cast("bigint").alias("block"),
         position.cast("bigint").alias("position"),
     )
@@ -65,7 +74,7 @@ def object_key() -> Column:
 
 
 def run_date() -> Column:
-    """For a task's stamps: the date of the run that delivered a record."""
+    """For a task's stamps: the date or time of the run that delivered a record."""
     return F.col(RUN_DATE)
 
 
@@ -77,15 +86,15 @@ def with_line_numbers(some: DataFrame, every: DataFrame) -> DataFrame:
     blocks = (
         every.select(f"{PLACE}.*")
         .where("block IS NOT NULL")
-        .groupBy("object_key", "block")
+        .groupBy(*_BLOCK)
         .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
     )
-    so_far = Window.partitionBy("object_key").orderBy("block")
-    shift = F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1
-    shifts = blocks.select("object_key", "block", shift.alias("shift"))
+    so_far = Window.partitionBy("object_key", "part").orderBy("block")
+    shift = F.col("part") + F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1
+    shifts = blocks.select(*_BLOCK, shift.alias("shift"))
     return (
         some.select("*", f"{PLACE}.*")
-        .join(shifts, ["object_key", "block"], "left")
+        .join(shifts, _BLOCK, "left")
         .withColumn("line_no", F.expr("position + coalesce(shift, 0)"))
-        .drop("block", "position", "shift")
+        .drop("part", "block", "position", "shift")
     )

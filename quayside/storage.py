@@ -8,12 +8,12 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.errors import QuaysideError
+from quayside.errors import DeclarationError, QuaysideError
 
-_FEW_PATHS = 32
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,30 +53,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def matching_paths(spark: SparkSession, glob: str) -> list[str]:
-    files, pattern = _locate(spark, glob)
-    return [match.getPath().toString() for match in files.globStatus(pattern) or []]
+    return [match.getPath().toString() for match in _matches(spark, glob)]
 
 
-def prefix_glob(start: str) -> str:
-    """A glob for the paths that start with ``start``. Of a whole folder, hidden names are left out.
+def matches_anything(spark: SparkSession, glob: str) -> bool:
+    return bool(_matches(spark, glob))
 
-    Spark skips hidden folders that it finds, but not those that it is given.
-    """
-    return literal_path(start) + ("[!_.]*" if start.endswith("/") else "*")
 
+def matching_files(spark: SparkSession, glob: str) -> Iterator[str]:
+    """The matches that are files, fetched from the JVM only as far as they are asked for."""
+    return (match.getPath().toString() for match in _matches(spark, glob) if match.isFile())
 
-def paths_starting_with(spark: SparkSession, start: str) -> list[str]:
-    """Paths for a reader that cover the files and folders whose path starts with ``start``.
 
-    Many matches are left as one glob for Spark to expand. A few are spelled out, because Spark
-    logs a stack trace for a lone glob.
-    """
-    glob = prefix_glob(start)
+def _matches(spark: SparkSession, glob: str):
     files, pattern = _locate(spark, glob)
-    matches = files.globStatus(pattern) or []
-    if len(matches) > _FEW_PATHS:
-        return [literal_path(start) if start.endswith("/") else glob]
-    return [literal_path(match.getPath().toString()) for match in matches]
+    try:
+        return files.globStatus(pattern) or []
+    except IllegalArgumentException as error:
+        if "URISyntaxException" not in str(error):
+            raise
+        name = str(error).rpartition(": ")[2].strip()
+        raise DeclarationError(f"rename {name!r} at {glob}: Hadoop allows no colon in it") from error
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -88,6 +85,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)
@@ -142,6 +150,15 @@ class OwnFolder:
         files, location = _locate(self.spark, f"{self.path}/{subfolder}")
         files.delete(location, True)
 
+    def hand_over(self, entry: str, target: str) -> bool:
+        """Rename a file or folder in this one to ``target``, which is then no longer removed.
+
+        If ``target`` is a folder already, file systems either refuse or put the entry inside it.
+        """
+        files, location = _locate(self.spark, target)
+        files.mkdirs(location.getParent())
+        return files.rename(_locate(self.spark, f"{self.path}/{entry}")[1], location)
+
     def __enter__(self) -> "OwnFolder":
         return self
 
@@ -177,14 +194,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     The result is computed once, survives the loss of any executor, and has a known size. Outside
     a ``scratch_scope`` its files stay, as those of Spark's own checkpoints do.
     """
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark)
+    folder = scratch_folder(spark)
     if cleanup := _scope.get():
         cleanup.enter_context(folder)
     rows.write.parquet(folder.path)

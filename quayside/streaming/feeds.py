@@ -1,25 +1,27 @@
 """Streams for feeds that are neither plain appends nor upserts: full extracts and redeliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside import storage
 from quayside.names import column, columns, hidden
 from quayside.operators.conform import align
-from quayside.operators.keys import flag_repeats
+from quayside.operators.skew import lookup, size_up
 from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
 from quayside.streaming.runner import StreamSettings, start
-from quayside.warehouse.alter import ensure_table
-from quayside.warehouse.state import SEGMENT, TableState
+from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, LoadFolder, commit, without_rows
 
 DELIVERIES = "deliveries"
 
 _FIRST = hidden("first")
-_REPEATED = hidden("repeated")
+_SENT_AGAIN = hidden("sent_again")
 
 
 def start_snapshot_refresh(
@@ -30,22 +32,21 @@ def start_snapshot_refresh(
     A newer extract replaces all rows at once, so readers never see a mix. Further pieces of the
     current extract are added, and an older extract that arrives late is ignored.
     """
-    ensure_table(table, TableDefinition(Schema.from_spark(extracts.schema)))
+    definition = TableDefinition(Schema.from_spark(extracts.schema))
 
     def refresh(batch: DataFrame, receipt: Receipt) -> None:
         (newest,) = batch.agg(F.max(column(run))).first()
 
-        def plan(base: TableState) -> Change | None:
+        def plan(base: TableState) -> Change:
             current = base.rows().select(column(run)).first() if base.segments else None
-            if current and newest < current[0]:
-                return None
+            if newest is None or (current and newest < current[0]):
+                return Change(base.definition, keep=base.segments)
             keep = base.segments if current and newest == current[0] else ()
             return Change(base.definition, batch.where(column(run) == newest), keep)
 
-        if newest is not None:
-            commit(table, plan, [receipt])
+        commit(table, plan, [receipt])
 
-    return start(extracts, settings, refresh)
+    return start(extracts, table, definition, settings, refresh)
 
 
 def start_delivery_log(
@@ -53,32 +54,35 @@ def start_delivery_log(
 ) -> StreamingQuery:
     """Keep ``table`` at one row per ``key`` of an at-least-once feed: that of its earliest ``run``.
 
-    ``deliveries`` counts how often the key was sent. Only the rows of repeated keys are
-    aggregated; the others are passed through.
+    ``deliveries`` counts how often the key was sent. A micro-batch looks up only its own keys in
+    the table, and rewrites only the folders that hold one. Rows without a key are all kept.
     """
     schema = Schema.from_spark(feed.schema).extended_by(Schema.of(**{DELIVERIES: "int8"}))
-    ensure_table(table, TableDefinition(schema, primary_key=key))
 
     def log(batch: DataFrame, receipt: Receipt) -> None:
         with LoadFolder(table) as staged:
             staged.write(align(batch.withColumn(DELIVERIES, F.lit(1)), schema))
             commit(table, lambda base: _merge_deliveries(base, staged.read(), key, run), [receipt])
 
-    return start(feed, settings, log)
+    return start(feed, table, TableDefinition(schema, primary_key=key), settings, log)
 
 
 def _merge_deliveries(base: TableState, batch: DataFrame, key: str, run: str) -> Change:
-    both = base.labelled_rows().unionByName(batch, allowMissingColumns=True)
-    flagged, repeated = flag_repeats(both, key, _REPEATED), F.col(_REPEATED)
-    in_batch = F.col(SEGMENT).isNull()
+    keyed, keyless = batch.where(column(key).isNotNull()), batch.where(column(key).isNull())
+    sent, few = size_up(keyed.select(column(key), F.lit(True).alias(_SENT_AGAIN)).distinct())
+
+    def sent_again(rows: DataFrame, wanted: bool) -> DataFrame:
+        return lookup(rows, sent, [key], few).where(F.col(_SENT_AGAIN).isNotNull() == wanted)
 
+    earlier = storage.materialize(sent_again(base.labelled_rows(), True))
     content = F.struct(columns(name for name in batch.columns if name not in (key, DELIVERIES)))
     first = F.min_by(content, F.struct(column(run))).alias(_FIRST)
-    merged = (
-        flagged.where(repeated)
+    added = (
+        keyed.union(earlier.select(columns(batch.columns)))
         .groupBy(column(key))
         .agg(first, F.sum(DELIVERIES).alias(DELIVERIES))
         .select(column(key), f"{_FIRST}.*", DELIVERIES)
+        .unionByName(keyless)
     )
-    added = merged.unionByName(flagged.where(in_batch & ~repeated).select(columns(batch.columns)))
-    return without_rows(base, base.definition, flagged.where(~in_batch), repeated, added)
+    staying = partial(sent_again, wanted=False)
+    return without_rows(base, base.definition, earlier, staying, added, shuffled=not few)

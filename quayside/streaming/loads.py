@@ -11,9 +11,9 @@ from quayside.loading.loader import LoadResult, load
 from quayside.plans.receipts import Receipt
 from quayside.plans.task import LoadTask
 from quayside.session import local_frame
+from quayside.sources.columnar import widest
 from quayside.sources.files import Files, Frame
 from quayside.streaming.runner import StreamSettings, start
-from quayside.warehouse.alter import ensure_table
 from quayside.warehouse.tables import Warehouse
 
 
@@ -39,14 +39,14 @@ def start_loading(
     table = warehouse.table(task.table)
     state = table.state()
     task = task.but(schema=declared_schema(spark, task, state))
-    arriving = files.stream(spark, task.schema, settings.files_per_batch)
+    arriving = files.stream(spark, widest(task.schema), settings.files_per_batch)
     nothing_yet = Frame(local_frame(spark, [], arriving.schema), files.format)
-    ensure_table(table, bind(spark, task.but(source=nothing_yet), state).definition)
+    definition = bind(spark, task.but(source=nothing_yet), state).definition
 
     def load_batch(batch: DataFrame, receipt: Receipt) -> None:
         on_load(load(warehouse, task.but(source=Frame(batch, files.format), receipts=receipt)))
 
-    return start(arriving, settings, load_batch)
+    return start(arriving, table, definition, settings, load_batch)
 
 
 def load_new_files(

@@ -14,7 +14,6 @@ from quayside.session import local_frame
 from quayside.sources.files import Files
 from quayside.sources.records import FAULT, MALFORMED, SKIPPED, object_key
 from quayside.streaming.runner import StreamSettings, start
-from quayside.warehouse.alter import ensure_table
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, commit, definition_for
@@ -43,8 +42,7 @@ def start_folder_metrics(
 
     arriving = files.stream(table.spark, schema, settings.files_per_batch)
     nothing_yet = local_frame(table.spark, [], arriving.schema)
-    ensure_table(table, definition_for(None, measure(nothing_yet)))
-    return start(arriving, settings, add)
+    return start(arriving, table, definition_for(None, measure(nothing_yet)), settings, add)
 
 
 def folder_metrics(records: DataFrame, match: Match) -> DataFrame:

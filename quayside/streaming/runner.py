@@ -3,12 +3,18 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
+from quayside.errors import DeclarationError
+from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
+from quayside.warehouse.alter import ensure_table
+from quayside.warehouse.retention import reclaim
+from quayside.warehouse.tables import Table
 
 
 @dataclass(frozen=True)
@@ -19,23 +25,44 @@ class StreamSettings:
     every:           an interval such as ``1 minute``. Without one, the stream takes in what has
                      landed and stops, which suits a scheduler.
     files_per_batch: bounds a micro-batch; by default it takes all new files.
+    retention:       if given, files that the stream wrote and replaced are freed after this long.
     """
 
     checkpoint: str
     every: str | None = None
     files_per_batch: int | None = None
+    retention: timedelta | None = None
 
 
 def start(
-    stream: DataFrame, settings: StreamSettings, apply: Callable[[DataFrame, Receipt], object]
+    stream: DataFrame,
+    table: Table,
+    definition: TableDefinition,
+    settings: StreamSettings,
+    apply: Callable[[DataFrame, Receipt], object],
 ) -> StreamingQuery:
-    """Start calling ``apply`` with each micro-batch and its receipt."""
+    """Create or widen ``table``, and start calling ``apply`` with each micro-batch and its receipt.
 
-    def apply_with_receipt(batch: DataFrame, batch_id: int) -> None:
+    A checkpoint whose last finished batch the table has not had is refused before any write, since
+    resuming from it would silently leave out the files of the earlier batches.
+    """
+    spark, checkpoint = table.spark, settings.checkpoint
+
+    def receipt(batch_id: int) -> Receipt:
         # The id belongs to the checkpoint: a stream that starts afresh gets new receipts.
-        metadata = storage.read_text(batch.sparkSession, f"{settings.checkpoint}/metadata")
-        apply(batch, Receipt(f"stream-{json.loads(metadata)['id']}", batch_id))
+        metadata = storage.read_text(spark, f"{checkpoint}/metadata")
+        return Receipt(f"stream-{json.loads(metadata)['id']}", batch_id)
+
+    def apply_with_receipt(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, receipt(batch_id))
+        if settings.retention is not None:
+            reclaim(table, settings.retention)
 
+    commits = storage.matching_paths(spark, f"{storage.literal_path(checkpoint)}/commits/[0-9]*")
+    finished, state = [int(path.rpartition("/")[2]) for path in commits], table.state()
+    if finished and not (state and state.has(receipt(max(finished)))):
+        raise DeclarationError(f"{table.name} lacks the batches that {checkpoint} records as loaded")
+    ensure_table(table, definition)
     pace = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_with_receipt)

@@ -1,11 +1,9 @@
-"""Tables in Spark's catalog that change all at once or not at all.
+"""Tables of Parquet files that change all at once or not at all, and outlast any session.
 
 Plain Parquet tables cannot be updated, and a failed ``INSERT OVERWRITE`` leaves one empty. So a
-load here never touches files in use. It writes a folder of its own and then makes one catalog call:
+load here never touches files in use. It writes folders of its own, and then publishes the table's
+next *edition*: one small file beside the data, which names the columns and the folders.
 
-* To add rows, ``ALTER TABLE ... ADD PARTITION`` registers the folder.
-* For anything else, ``ALTER VIEW`` points the table's name at a new *generation*, an external
-  Parquet table over the folders that remain.
-
-Readers simply select from the table's name.
+Spark's catalog only mirrors that. A table's name is a view of its current *generation*, an
+external table with one partition for each folder, and readers simply select from the name.
 """

@@ -1,7 +1,6 @@
 """Changes to a table that rewrite no rows, however large it is."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from quayside import storage
 from quayside.errors import DeclarationError
@@ -66,7 +65,8 @@ def move_rows(source: Table, target: Table) -> None:
 
     def plan(base: TableState | None) -> Change:
         base = target.existing(base)
-        same_reading = moving.definition.layout == base.definition.layout
+        has_editions = bool(moving.edition and base.edition)
+        same_reading = has_editions and moving.definition.layout == base.definition.layout
         for column in moving.definition.schema:
             own = base.definition.schema.require(column.name, f"column of {source.name}")
             if own.data_type != column.data_type or own.width not in (column.width, None):
@@ -74,8 +74,8 @@ def move_rows(source: Table, target: Table) -> None:
             same_reading &= column.default in (None, own.default)
         if not same_reading:
             return Change(base.definition, moving.rows(), base.segments)
-        moved = [replace(segment, load=segment.name) for segment in moving.segments]
-        return Change(base.definition, keep=[*base.segments, *moved])
+        source.own_folders.clear()
+        return Change(base.definition, keep=base.segments | moving.segments)
 
     commit(target, plan, [moving.receipt("move")])
     source.drop()

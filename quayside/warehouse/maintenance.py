@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from quayside.operators.keys import flag_repeats
 from quayside.operators.merge import Match, newest_per_key
 from quayside.operators.skew import lookup, with_presence
 from quayside.operators.statistics import exact_statistics
-from quayside.sizes import fits_broadcast
-from quayside.warehouse.state import TableState
+from quayside.sizes import file_count, fits_broadcast
+from quayside.warehouse.state import SEGMENT, TableState
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import Change, append_rows, commit, replace_rows, without_rows
 
@@ -36,18 +37,19 @@ def compact(table: Table) -> Compaction:
     """Rewrite a table in its recorded layout, as one load. No row changes.
 
     Each append brings its own files, whose key ranges overlap those of all the others. Compaction
-    merges them and restores the order across files.
+    merges them, restores the order across files, and measures the bins of interleaved keys anew.
     """
     files_before = 0
 
     def plan(base: TableState | None) -> Change | None:
         nonlocal files_before
         rows = table.existing(base).rows()
-        files_before = len(rows.inputFiles())
-        return Change(base.definition, rows, max_files=files_before) if files_before else None
+        files_before = file_count(rows)
+        definition = base.definition.without_bins()
+        return Change(definition, rows, max_files=files_before) if files_before else None
 
     state = commit(table, plan)
-    report = Compaction(files_before, len(state.rows().inputFiles()) if state else 0)
+    report = Compaction(files_before, file_count(state.rows()) if state else 0)
     log.info("compacted %s from %d to %d files", table.name, *report)
     return report
 
@@ -82,13 +84,17 @@ def repair_primary_key(table: Table, newest_by: Sequence[str], archive: Table) -
             raise DeclarationError(f"{table.name} declares no primary key")
         # A row's place in the files tells it from its exact copies.
         place = F.struct("_metadata.file_path", "_metadata.row_index").alias(_ROW)
-        rows = base.labelled_rows().select("*", place)
-        winners = storage.materialize(_winners_of_repeated_keys(rows, key, newest_by))
+        rows = base.labelled_rows()
+        winners = _winners_of_repeated_keys(rows.select("*", place), key, newest_by)
         few = fits_broadcast(winners)
-        judged = lookup(rows, winners, [key], few)
         stays = column(key).isNotNull() & (F.coalesce(_KEPT_ROW, _ROW) == F.col(_ROW))
-        append_rows(archive, judged.where(~stays).select(own), [base.receipt("repair")])
-        return without_rows(base, definition, judged, ~stays, shuffled=not few)
+
+        def chosen(condition: Column, among: DataFrame) -> DataFrame:
+            return lookup(among.select("*", place), winners, [key], few).where(condition)
+
+        going = storage.materialize(chosen(~stays, rows).select(*own, SEGMENT))
+        append_rows(archive, going.select(own), [base.receipt("repair")])
+        return without_rows(base, definition, going, partial(chosen, stays), shuffled=not few)
 
     commit(table, plan)
 
@@ -108,7 +114,8 @@ def withdraw_run(table: Table, change_log: DataFrame, match: Match, in_run: Colu
         others = change_log.where(match.matchable & ~in_run)
         candidates = with_presence(others, match.key, affected, _AFFECTED).where(_AFFECTED)
         restored = newest_per_key(candidates, [match.key], [match.version, *match.tie_breakers])
-        return without_rows(base, base.definition, rows, in_run, restored, shuffled=False)
+        going, staying = rows.where(in_run), lambda among: among.where(~in_run)
+        return without_rows(base, base.definition, going, staying, restored, shuffled=False)
 
     commit(table, plan)
 
@@ -116,4 +123,4 @@ def withdraw_run(table: Table, change_log: DataFrame, match: Match, in_run: Colu
 def _winners_of_repeated_keys(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
     rivals = flag_repeats(rows, key, _AFFECTED).where(_AFFECTED)
     winners = newest_per_key(rivals, [key], [*newest_by, _ROW])
-    return winners.select(column(key), F.col(_ROW).alias(_KEPT_ROW))
+    return storage.materialize(winners.select(column(key), F.col(_ROW).alias(_KEPT_ROW)))

@@ -1,10 +1,8 @@
 """Read tables by their physical layout: where rows lie, what filters skip, co-located joins."""
 
-import posixpath
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import DeclarationError
@@ -13,12 +11,14 @@ from quayside.functions.times import to_micros
 from quayside.names import column, columns, hidden
 from quayside.operators.layout import Z_VALUE, integer_twins
 from quayside.operators.skew import hot_values, lookup
-from quayside.session import local_frame
 from quayside.warehouse.state import TableState
+from quayside.warehouse.writes import PART
 
 # Spark names a file part-<task>-<job>, followed in a bucketed table by _<bucket>.
 _TASK_IN_NAME = r"/part-(\d+)-[^/]*$"
+_BESIDE_TASK = rf"/{PART}=[^/]*|/[^/]*$"
 _FILE = hidden("file")
+_GROUP = hidden("group")
 
 
 def rows_with_bucket(state: TableState) -> DataFrame:
@@ -30,15 +30,11 @@ def rows_with_bucket(state: TableState) -> DataFrame:
 def rows_with_place(state: TableState) -> DataFrame:
     """The stored columns, with ``file_no`` in written order and ``row_no`` within the file."""
     rows = state.stored_rows()
-
-    def written_order(path: str) -> tuple:
-        task = re.search(_TASK_IN_NAME, path)
-        return posixpath.dirname(path), int(task[1]) if task else 0, path
-
-    paths = sorted(rows.inputFiles(), key=written_order)
-    # A scan reports a path without a host with one slash after the scheme, not three.
-    numbered = [(path.replace(":///", ":/", 1), number) for number, path in enumerate(paths)]
-    files = local_frame(state.spark, numbered, f"{_FILE} string, file_no int")
+    load_and_slice = F.regexp_replace(_FILE, _BESIDE_TASK, "")
+    task = F.regexp_extract(_FILE, _TASK_IN_NAME, 1).try_cast("int")
+    number = F.row_number().over(Window.orderBy(load_and_slice, task, _FILE)) - 1
+    paths = rows.select(F.col("_metadata.file_path").alias(_FILE)).distinct()
+    files = paths.withColumn("file_no", number)
     placed = rows.select(
         *_stored_columns(state),
         F.col("_metadata.file_path").alias(_FILE),
@@ -107,19 +103,24 @@ def summarize_children(parent: TableState, child: TableState, *measures: Column)
         raise DeclarationError("both tables need a distribution key and as many buckets")
     parent_key, child_key = (layout.bucket_by for layout in layouts)
 
-    def joined(parents: DataFrame, children: DataFrame, strategy: str) -> DataFrame:
+    def in_place(parents: DataFrame, children: DataFrame) -> DataFrame:
         summary = children.groupBy(column(child_key).alias(parent_key)).agg(*measures)
-        return parents.join(summary.hint(strategy), parent_key, "left")
+        return parents.join(summary.hint("merge"), parent_key, "left")
+
+    def spread_out(parents: DataFrame, children: DataFrame) -> DataFrame:
+        # Buckets are of no use for a wrapped key, so Spark splits this scan by size instead.
+        wrapped = F.struct(column(child_key).alias(parent_key)).alias(_GROUP)
+        summary = children.groupBy(wrapped).agg(*measures).select(f"{_GROUP}.*", "*").drop(_GROUP)
+        return parents.join(F.broadcast(summary), parent_key, "left")
 
     parents, children = parent.rows(), child.rows().where(column(child_key).isNotNull())
     hot = hot_values(children, column(child_key))
     if not hot:
-        return joined(parents, children, "merge")
+        return in_place(parents, children)
     hot_parent = column(parent_key).isin(hot).eqNullSafe(True)
     hot_child = column(child_key).isin(hot)
-    by_size = child.files(child.schema.to_spark())
-    return joined(parents.where(~hot_parent), children.where(~hot_child), "merge").union(
-        joined(parents.where(hot_parent), by_size.where(hot_child), "broadcast")
+    return in_place(parents.where(~hot_parent), children.where(~hot_child)).union(
+        spread_out(parents.where(hot_parent), children.where(hot_child))
     )
 
 

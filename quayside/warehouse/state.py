@@ -1,16 +1,15 @@
-"""A table as published at one moment, and how that is recorded in the catalog."""
+"""A table as published at one moment."""
 
-import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from quayside import storage
 from quayside.names import HIDDEN_PREFIX, hidden, quoted, sql_text
+from quayside.operators.conform import align
 from quayside.operators.layout import Z_VALUE, integer_twins
-from quayside.plans.definition import ForeignKey, Layout, TableDefinition
+from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
 from quayside.plans.types import Field
@@ -25,10 +24,9 @@ NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Segment:
-    """One catalog partition: the folder of a load, or one slice of it such as ``ds=2024-03-01``.
+    """One catalog partition: a folder of a load, or one slice of it such as ``ds=2024-03-01``.
 
-    ``load`` is the folder's unique name, followed by ``+`` and the load's receipt if it has one.
-    The call that publishes the rows thereby publishes the receipt too.
+    ``load`` is the load's unique name, followed by ``+`` and the name of the folder within it.
     """
 
     load: str
@@ -52,21 +50,16 @@ class Segment:
     def path(self) -> str:
         return f"{self.folder}/{self.slice}" if self.slice else self.folder
 
-    @property
-    def receipt(self) -> Receipt | None:
-        _, _, text = self.load.partition("+")
-        return Receipt.parse(text) if text else None
-
 
 @dataclass(frozen=True)
 class TableState:
     """Two states are equal if no load was published between them."""
 
+    edition: int
     generation: str
     segments: frozenset[Segment]
     definition: TableDefinition = field(compare=False)
     receipts: Mapping[str, int] = field(compare=False)
-    previous_generation: str | None = field(compare=False)
     spark: SparkSession = field(compare=False, repr=False)
 
     @property
@@ -94,17 +87,11 @@ class TableState:
         """The stored columns and ``SEGMENT``. A filter on that column skips whole folders."""
         by = self.definition.layout.partition_by
         value = f"coalesce(string({quoted(by)}), '{NULL_SLICE}')" if by else "''"
-        label = f"concat({LOAD}, '/', {value}) AS {SEGMENT}"
-        names = stored_schema(self.definition).names
-        return self.stored_rows().selectExpr(*map(quoted, names), label)
-
-    def files(self, schema: StructType) -> DataFrame:
-        """Some stored columns read straight from the folders, split by size instead of bucket."""
-        return storage.read_parquet(self.spark, schema, *sorted(s.path for s in self.segments))
+        labelled = self.stored_rows().withColumn(SEGMENT, F.expr(f"concat({LOAD}, '/', {value})"))
+        return align(labelled, stored_schema(self.definition), SEGMENT)
 
     def row_count(self) -> int:
-        """Counted from the files' footers."""
-        return self.files(StructType()).count() if self.segments else 0
+        return self.stored_rows().count() if self.segments else 0
 
 
 def visible(schema: Schema) -> Schema:
@@ -118,46 +105,9 @@ def stored_schema(definition: TableDefinition) -> Schema:
     return Schema(schema.fields + tuple(Field.parse(name, "int8") for name in added))
 
 
-def with_receipts(known: Mapping[str, int], more: Iterable[Receipt | None]) -> dict[str, int]:
+def with_receipts(known: Mapping[str, int], more: Iterable[Receipt]) -> dict[str, int]:
     """Each series' highest step."""
     highest = dict(known)
-    for receipt in filter(None, more):
+    for receipt in more:
         highest[receipt.name] = max(receipt.sequence, highest.get(receipt.name, 0))
     return highest
-
-
-def to_properties(groups: Mapping[str, Mapping[str, object]]) -> dict[str, str]:
-    """Flatten records into table properties, one per entry, as metastores limit a value's size."""
-    return {
-        f"quayside.{group}.{key}": json.dumps(value)
-        for group, entries in groups.items()
-        for key, value in entries.items()
-    }
-
-
-def from_properties(properties: Mapping[str, str], group: str) -> dict:
-    """The entries of one group that ``to_properties`` flattened, in the order of their keys."""
-    prefix = f"quayside.{group}."
-    keys = sorted(key for key in properties if key.startswith(prefix))
-    return {key.removeprefix(prefix): json.loads(properties[key]) for key in keys}
-
-
-def definition_records(definition: TableDefinition) -> dict[str, dict[str, object]]:
-    return {
-        "column": {
-            f"{index:05}": {"name": column.name, "type": column.declared}
-            for index, column in enumerate(definition.schema)
-        },
-        "foreign_key": {f"{i:03}": asdict(key) for i, key in enumerate(definition.foreign_keys)},
-        "primary_key": {"column": definition.primary_key},
-        "layout": asdict(definition.layout),
-    }
-
-
-def recorded_definition(properties: Mapping[str, str]) -> TableDefinition:
-    return TableDefinition(
-        Schema.from_entries(list(from_properties(properties, "column").values())),
-        from_properties(properties, "primary_key")["column"],
-        [ForeignKey(**key) for key in from_properties(properties, "foreign_key").values()],
-        Layout(**from_properties(properties, "layout")),
-    )

@@ -1,39 +1,23 @@
-"""The warehouse and its tables, as views and partitions in Spark's catalog."""
+"""The warehouse and its tables, which are found from their names and its folder alone."""
 
 import re
 import threading
-from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import UTC, datetime
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
 from quayside.errors import DeclarationError, MissingTableError
-from quayside.names import quoted, sql_text
-from quayside.operators.layout import stored_sort_keys
+from quayside.names import quoted
 from quayside.plans.definition import TableDefinition
 from quayside.plans.receipts import Receipt
-from quayside.warehouse.lock import catalog_lock
-from quayside.warehouse.state import (
-    LOAD,
-    NULL_SLICE,
-    Segment,
-    TableState,
-    definition_records,
-    from_properties,
-    recorded_definition,
-    stored_schema,
-    to_properties,
-    visible,
-    with_receipts,
-)
+from quayside.warehouse.catalog import NO_FILES, CatalogName, new_generation
+from quayside.warehouse.editions import EDITIONS, Edition, Editions
+from quayside.warehouse.plain import PlainState
+from quayside.warehouse.state import Segment, TableState, with_receipts
 
-# A load's folder is split by this column into the rows for the table and the lines set aside.
-PART = "quayside_part"
-ROWS = "rows"
-ASIDE = "aside"
-
-_NO_FILES = "_no_files"
 _NAME = re.compile(r"([a-z0-9_]+)\.([a-z0-9_]+)")
 
 
@@ -41,13 +25,21 @@ class Warehouse:
     """Tables whose files lie under ``root``.
 
     ``namespace_prefix`` goes before every namespace in the catalog, so that several warehouses,
-    such as one for production and one per trial, can use the same table names.
+    such as one for production and one per trial, can use the same table names. ``clock`` tells the
+    time, with a zone, at which a load counts as published.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace_prefix: str = "",
+        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    ):
         self.spark = spark
         self.root = storage.absolute(spark, root)
         self.namespace_prefix = namespace_prefix.lower()
+        self.clock = clock
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> "Table":
@@ -60,63 +52,71 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that no table uses now: replaced rows, and loads that run or were killed.
-
-        The library leaves them in place, as queries may still be reading them. A folder can go
-        once it has stayed on this list for longer than any query or load takes. Tables that the
-        catalog does not know are left out, so that the wrong catalog cannot condemn their data.
-        """
+    def open_all(self) -> dict["Table", TableState]:
+        """Every stored table with its state. A new session can then select from their names."""
         tables = (
             self.table(f"{namespace}.{name}")
             for namespace in storage.subfolders(self.spark, self.root)
             for name in storage.subfolders(self.spark, f"{self.root}/{namespace}")
             if _NAME.fullmatch(f"{namespace}.{name}")
         )
-        states = {table: state for table in tables if (state := table.state())}
-        segments = [segment for state in states.values() for segment in state.segments]
-        used = {segment.path for segment in segments}
-        sliced = {segment.folder for segment in segments if segment.slice}
-        unused = []
-        for table in states:
-            for load in storage.subfolders(self.spark, table.folder):
-                rows = table.rows_folder(load)
-                if rows in sliced:
-                    slices = (f"{rows}/{name}" for name in storage.subfolders(self.spark, rows))
-                    unused += [path for path in slices if path not in used]
-                elif rows not in used and load != _NO_FILES:
-                    unused.append(f"{table.folder}/{load}")
-        return unused
+        return {table: state for table in tables if (state := table.state())}
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses now: replaced rows, and loads that run or were killed.
+
+        A folder can go once it has stayed on this list for longer than any query or load takes.
+        The folders of tables that other programs made are left out.
+        """
+        states = {table: state for table, state in self.open_all().items() if state.edition}
+        used = {segment.path for state in states.values() for segment in state.segments}
+        above_used = {above for path in used for above in (dirname(path), dirname(dirname(path)))}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in storage.subfolders(self.spark, folder):
+                if (path := f"{folder}/{name}") in above_used:
+                    yield from unused_in(path)
+                elif path not in used and name not in (EDITIONS, NO_FILES):
+                    yield path
+
+        return [path for table in states for path in unused_in(table.folder)]
 
 
 class Table:
-    """One table's name in the catalog and its folder. ``quayside.warehouse.writes`` changes it."""
+    """One table's folder and its name in the catalog. ``quayside.warehouse.writes`` changes it.
+
+    ``own_folders`` are those that this very object has published, by name: the ones that
+    ``reclaim`` may remove. That has dealt with the editions up to ``reclaimed_edition``.
+    """
 
     def __init__(self, warehouse: Warehouse, namespace: str, name: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = f"{namespace}.{name}"
         self.folder = f"{warehouse.root}/{namespace}/{name}"
+        self.editions = Editions(self.spark, self.folder)
+        database = warehouse.namespace_prefix + namespace
+        self.catalog = CatalogName(self.spark, database, name, self.folder)
         self.turn = threading.RLock()
-        self._database = warehouse.namespace_prefix + namespace
-        self._short_name = name
+        self.own_folders: dict[str, storage.OwnFolder] = {}
+        self.reclaimed_edition = 0
+        self._looking = threading.RLock()
+        self._edition = 0
+        self._state: TableState | None = None
 
     def sql_name(self, suffix: str = "") -> str:
         """The name to select from in SQL, or with a ``suffix`` that of a helper beside it."""
-        return f"{quoted(self._database)}.{quoted(self._short_name + suffix)}"
+        return self.catalog.sql(suffix)
 
     def companion(self, purpose: str) -> "Table":
         """A table that belongs to this one, such as its ``rejects``."""
         return self.warehouse.table(f"{self.name}_{purpose}")
 
-    def rows_folder(self, load: str) -> str:
-        return f"{self.folder}/{load.partition('+')[0]}/{PART}={ROWS}"
-
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name())
+        return self.state() is not None
 
     def read(self) -> DataFrame:
-        """The rows as published now."""
+        """The rows as published now. They stay readable, whatever is loaded, until reclaimed."""
         state = self.require_state()
         return state.stored_rows().selectExpr(*map(quoted, state.schema.names))
 
@@ -130,29 +130,14 @@ class Table:
         return state
 
     def state(self) -> TableState | None:
-        """What is published now; ``None`` if the table does not exist."""
-        if not self.exists():
-            return None
-        view_text = self._catalog_entry("").viewText()
-        suffix = view_text.isDefined() and re.search(r"(__g[0-9a-f]+)` WHERE ", view_text.get())
-        if not suffix:
-            raise DeclarationError(f"{self.name} exists, but was not created by a load")
-        generation = self.sql_name(suffix[1])
-        properties = self._properties(suffix[1])
-        elsewhere = from_properties(properties, "folder")
-        segments = set()
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {generation}").collect():
-            load, _, in_slice = partition.removeprefix(f"{LOAD}=").partition("/")
-            load = unquote(load)
-            segments.add(Segment(load, elsewhere.get(load) or self.rows_folder(load), in_slice))
-        return TableState(
-            generation,
-            frozenset(segments),
-            recorded_definition(properties),
-            with_receipts(from_properties(properties, "receipt"), (s.receipt for s in segments)),
-            from_properties(properties, "generation")["previous"],
-            self.spark,
-        )
+        """What is published now, with the catalog brought up to it; ``None`` without a table."""
+        with self._looking:
+            entry = None if self._edition else self.catalog.entry()
+            while (latest := self.editions.latest(self._edition)) > self._edition:
+                self._take_up(self.editions.read(latest))
+            if entry is not None and not self._edition:
+                return PlainState.of(self.catalog, entry)
+            return self._state
 
     def publish(
         self,
@@ -166,115 +151,44 @@ class Table:
         Returns the new state, or ``None`` if another writer came first and nothing was changed.
         """
         segments = frozenset(segments)
-        all_receipts = with_receipts(base.receipts if base else {}, receipts)
-        only_adds = (
-            base is not None
-            and definition == base.definition
-            and segments >= base.segments
-            and set(receipts) <= {segment.receipt for segment in segments}
-        )
-        if only_adds:
-            generation, previous = base.generation, base.previous_generation
-        else:
-            generation = self.sql_name(f"__g{storage.unique_name()}")
-            previous = base.generation if base else None
-        state = TableState(generation, segments, definition, all_receipts, previous, self.spark)
-        published = self._extend(base, state) if only_adds else self._switch(base, state)
-        return state if published else None
+        with self._looking:
+            if self.state() != base:
+                return None
+            if isinstance(base, PlainState):
+                base.switch_to(definition, segments, f"{self.folder}/{NO_FILES}")
+                return self.state()
+            only_adds = base and definition == base.definition and segments >= base.segments
+            edition = Edition(
+                self._edition + 1,
+                self.warehouse.clock(),
+                self.catalog.generation if only_adds else new_generation(),
+                definition,
+                segments,
+                with_receipts(base.receipts if base else {}, receipts),
+            )
+            if not self.editions.add(edition):
+                return None
+            published = self._take_up(edition)
+            # A later edition may have reached a shared catalog before this one did.
+            self.state()
+            return published
 
     def drop(self) -> None:
-        """Remove the table from the catalog. Its files stay."""
-        state = self.state()
-        if state:
-            self.spark.sql(f"DROP VIEW {self.sql_name()}")
-            for generation in filter(None, (state.generation, state.previous_generation)):
-                self.spark.sql(f"DROP TABLE IF EXISTS {generation}")
-
-    def create_namespace(self) -> None:
-        name, location = quoted(self._database), sql_text(self.folder.rpartition("/")[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
-
-    def _extend(self, base: TableState, state: TableState) -> bool:
-        with catalog_lock(self.spark, self.sql_name("__lock")):
-            unchanged = self.state() == base
-            if unchanged:
-                self._add_partitions(state, state.segments - base.segments)
-        return unchanged
-
-    def _switch(self, base: TableState | None, state: TableState) -> bool:
-        if base is None:
-            self.create_namespace()
-        self._create_generation(state)
-        self._add_partitions(state, state.segments)
-        names = ", ".join(map(quoted, visible(state.definition.schema).names))
-        # With a condition on a partition column, Spark sizes the table by its files.
-        query = f"SELECT {names} FROM {state.generation} WHERE {LOAD} IS NOT NULL"
-        with catalog_lock(self.spark, self.sql_name("__lock")):
-            unchanged = self.state() == base
-            if unchanged:
-                self.spark.sql(f"{'ALTER' if base else 'CREATE'} VIEW {self.sql_name()} AS {query}")
-        # The generation just replaced stays in the catalog for queries that have resolved it.
-        obsolete = (base and base.previous_generation) if unchanged else state.generation
-        if obsolete:
-            self.spark.sql(f"DROP TABLE IF EXISTS {obsolete}")
-        return unchanged
-
-    def _create_generation(self, state: TableState) -> None:
-        """Every partition has a location of its own, so the table's is an empty folder."""
-        location = f"{self.folder}/{_NO_FILES}"
-        storage.make_folder(self.spark, location)
-        foreign = (s for s in state.segments if s.folder != self.rows_folder(s.name))
-        properties = to_properties(
-            definition_records(state.definition)
-            | {
-                "folder": {segment.load: segment.folder for segment in foreign},
-                "receipt": state.receipts,
-                "generation": {"previous": state.previous_generation},
-            }
-        )
-        settings = ", ".join(f"{sql_text(k)} = {sql_text(v)}" for k, v in properties.items())
-        self.spark.sql(
-            f"CREATE TABLE {state.generation} {_columns_and_layout(state.definition)} "
-            f"LOCATION {sql_text(location)} TBLPROPERTIES ({settings})"
+        """End a table that loads have made. Its files stay."""
+        with self._looking:
+            while (state := self.state()) and state.edition:
+                now = self.warehouse.clock()
+                self.editions.add(Edition(state.edition + 1, now, "", None, frozenset(), {}))
+
+    def _take_up(self, edition: Edition) -> TableState | None:
+        self.catalog.show(edition)
+        self._edition = edition.number
+        self._state = edition.definition and TableState(
+            edition.number,
+            self.sql_name(edition.generation),
+            edition.segments,
+            edition.definition,
+            edition.receipts,
+            self.spark,
         )
-
-    def _add_partitions(self, state: TableState, segments: Collection[Segment]) -> None:
-        def partition(segment: Segment) -> str:
-            values = [f"{LOAD} = {sql_text(segment.load)}"]
-            if segment.slice:
-                value = "NULL" if segment.value == NULL_SLICE else sql_text(segment.value)
-                values.append(f"{quoted(state.definition.layout.partition_by)} = {value}")
-            return f"PARTITION ({', '.join(values)}) LOCATION {sql_text(segment.path)}"
-
-        if partitions := " ".join(map(partition, segments)):
-            self.spark.sql(f"ALTER TABLE {state.generation} ADD {partitions}")
-
-    def _catalog_entry(self, suffix: str):
-        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
-        return catalog.getTable(self._database, self._short_name + suffix)
-
-    def _properties(self, suffix: str) -> dict[str, str]:
-        """Read directly, as ``SHOW TBLPROPERTIES`` blanks values that mention a ``url``."""
-        entries = self._catalog_entry(suffix).properties().mkString("\n").split("\n")
-        return dict(entry.split(" -> ", 1) for entry in entries if entry.startswith("quayside."))
-
-
-def _columns_and_layout(definition: TableDefinition) -> str:
-    """The part of a ``CREATE TABLE`` statement that follows from a table's definition."""
-    layout = definition.layout
-    columns = [
-        f"{quoted(column.name)} {column.type_sql}"
-        + ("" if column.default is None else f" DEFAULT {column.default_sql}")
-        for column in stored_schema(definition)
-    ]
-    partitions = [LOAD, quoted(layout.partition_by)] if layout.partition_by else [LOAD]
-    clauses = [
-        f"({', '.join(columns)}, {LOAD} string) USING parquet",
-        f"PARTITIONED BY ({', '.join(partitions)})",
-    ]
-    if layout.bucket_by:
-        clauses.append(f"CLUSTERED BY ({quoted(layout.bucket_by)})")
-        if layout.sort_by:
-            clauses.append(f"SORTED BY ({', '.join(map(quoted, stored_sort_keys(layout)))})")
-        clauses.append(f"INTO {layout.buckets} BUCKETS")
-    return " ".join(clauses)
+        return self._state

@@ -1,53 +1,69 @@
 """Write rows to a folder of their own, and publish the folder."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import storage
-from quayside.errors import ConflictError
+from quayside.errors import ConflictError, DeclarationError
+from quayside.names import column, columns
 from quayside.operators.conform import align
-from quayside.operators.layout import arrange, stored_sort_keys
+from quayside.operators.layout import arrange, stored_sort_keys, with_bins
 from quayside.plans.definition import Layout, TableDefinition
 from quayside.plans.receipts import Receipt
 from quayside.plans.schema import Schema
-from quayside.sizes import fits_broadcast
-from quayside.warehouse.state import SEGMENT, Segment, TableState
-from quayside.warehouse.tables import ASIDE, PART, ROWS, Table
+from quayside.warehouse.plain import PlainState
+from quayside.warehouse.state import NULL_SLICE, SEGMENT, Segment, TableState, stored_schema
+from quayside.warehouse.tables import Table
 
 # How often a change is worked out again because another application published first.
 PUBLISH_ATTEMPTS = 10
 
-# The catalog says whether a folder is complete, so it needs no _SUCCESS file.
+# The session setting for how many write tasks share a folder, and its default. A folder is what an
+# upsert rewrites, so this bounds the cost of changing one row, whatever the size of the table.
+FOLDER_TASKS_SETTING = "spark.quayside.tasksPerFolder"
+FOLDER_TASKS = 8
+_MOST_FOLDERS = 10_000
+
+# A load's folder is split by this column into folders of rows, and one of the lines set aside.
+PART = "quayside_part"
+ASIDE = "aside"
+
+# The table's edition says whether a folder is complete, so it needs no _SUCCESS file.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class LoadFolder(storage.OwnFolder):
-    """A load's own folder beside the table's files. It is removed on exit unless published."""
+    """A load's own folder beside the table's files. It is removed on exit unless published.
 
-    def __init__(self, table: Table):
+    An ``undivided`` one has a single folder for each partition, however many tasks write it.
+    """
+
+    def __init__(self, table: Table, undivided: bool = False):
         super().__init__(table.spark, table.folder)
         self.table = table
-        self.rows_path = table.rows_folder(self.name)
         self.schema = StructType()
         self.layout = Layout()
         self.row_count = 0
+        self._most_folders = 1 if undivided else _MOST_FOLDERS
 
     def write(self, rows: DataFrame, layout: Layout = Layout(), **arrangement) -> None:
         """Write ``rows`` in ``layout``, counting them on the way. See ``arrange`` for the rest."""
-        written = Observation()
-        arranged = arrange(rows, layout, **arrangement)
-        writer = arranged.observe(written, F.count("*").alias("rows")).write.options(**_NO_MARKER)
-        if layout.partition_by:
-            writer = writer.partitionBy(layout.partition_by)
+        layout, written = with_bins(rows, layout), Observation()
+        folders = [PART, layout.partition_by] if layout.partition_by else [PART]
+        arranged = arrange(rows, layout, **arrangement).withColumn(PART, self._folder_of_task())
+        arranged = arranged.observe(written, F.count("*").alias("rows"))
+        # Spark's writer sorts the files of a bucket itself.
+        if layout.sort_by and not layout.bucket_by:
+            arranged = arranged.sortWithinPartitions(columns(folders + stored_sort_keys(layout)))
+        writer = arranged.write.options(**_NO_MARKER).partitionBy(folders)
         if layout.bucket_by:
             self._write_buckets(writer, layout)
         else:
-            writer.parquet(self.rows_path)
+            writer.parquet(self.path)
         self.schema, self.layout, self.row_count = rows.schema, layout, written.get["rows"]
 
     def write_split(self, rows: DataFrame, set_aside: Column, *metrics: Column) -> dict:
@@ -56,43 +72,54 @@ class LoadFolder(storage.OwnFolder):
         Returns the values of the aggregate ``metrics`` over all rows.
         """
         seen = Observation()
-        parts = rows.withColumn(PART, F.when(set_aside, ASIDE).otherwise(ROWS))
-        counted = parts.observe(seen, F.count_if(F.col(PART) == ROWS).alias("rows"), *metrics)
+        parts = rows.withColumn(PART, F.when(set_aside, ASIDE).otherwise(self._folder_of_task()))
+        counted = parts.observe(seen, F.count_if(F.col(PART) != ASIDE).alias("rows"), *metrics)
         counted.write.options(**_NO_MARKER).partitionBy(PART).parquet(self.path)
         self.schema, self.row_count = rows.schema, seen.get["rows"]
         return seen.get
 
     def read(self) -> DataFrame:
         """The rows for the table."""
-        paths = [self.rows_path] if self.row_count else []
-        return storage.read_parquet(self.spark, self.schema, *paths)
+        if not self.row_count:
+            return storage.read_parquet(self.spark, self.schema)
+        every = storage.read_parquet(self.spark, self.schema, self.path)
+        return every.where(F.col(PART) != ASIDE).drop(PART)
 
     def read_split(self) -> tuple[DataFrame, DataFrame]:
         """After ``write_split``: the rows set aside, and all rows."""
         every = storage.read_parquet(self.spark, self.schema, self.path)
         return every.where(F.col(PART) == ASIDE).drop(PART), every.drop(PART)
 
-    def segments(self, receipts: Sequence[Receipt]) -> list[Segment]:
-        if not self.row_count:
-            return []
-        load = f"{self.name}+{receipts[0]}" if len(receipts) == 1 else self.name
-        if not self.layout.partition_by:
-            return [Segment(load, self.rows_path)]
-        slices = storage.subfolders(self.spark, self.rows_path)
-        return [Segment(load, self.rows_path, in_slice) for in_slice in slices]
+    def segments(self) -> list[Segment]:
+        parts = storage.subfolders(self.spark, self.path) if self.row_count else []
+        segments = []
+        for part in {name.removeprefix(f"{PART}=") for name in parts} - {ASIDE}:
+            folder = f"{self.path}/{PART}={part}"
+            slices = storage.subfolders(self.spark, folder) if self.layout.partition_by else [""]
+            segments += [Segment(f"{self.name}+{part}", folder, in_slice) for in_slice in slices]
+        return segments
+
+    def lies_in(self, layout: Layout) -> bool:
+        """Whether the rows can join a table of ``layout``, which may have no bins yet, as they are."""
+        return layout in (self.layout, replace(self.layout, bins=()))
 
     def __exit__(self, *error) -> None:
         self.remove(f"{PART}={ASIDE}" if self.kept else "")
 
+    def _folder_of_task(self) -> Column:
+        tasks = int(self.spark.conf.get(FOLDER_TASKS_SETTING, str(FOLDER_TASKS)))
+        number = f"spark_partition_id() DIV {tasks} % {self._most_folders}"
+        return F.expr(f"concat('rows', lpad({number}, 4, '0'))")
+
     def _write_buckets(self, writer: DataFrameWriter, layout: Layout) -> None:
         """Spark writes buckets only through a table, so an external one exists for the while."""
         writer = writer.bucketBy(layout.buckets, layout.bucket_by)
         if layout.sort_by:
             writer = writer.sortBy(stored_sort_keys(layout))
         name = self.table.sql_name(f"__w{self.name}")
-        self.table.create_namespace()
+        self.table.catalog.create_namespace()
         try:
-            writer.saveAsTable(name, format="parquet", path=self.rows_path)
+            writer.saveAsTable(name, format="parquet", path=self.path)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -117,29 +144,25 @@ class Change:
 def without_rows(
     base: TableState,
     definition: TableDefinition,
-    judged: DataFrame,
-    goes: Column,
+    going: DataFrame,
+    staying: Callable[[DataFrame], DataFrame],
     added: DataFrame | None = None,
     shuffled: bool = True,
 ) -> Change:
-    """The change that removes the rows for which ``goes`` is true, and adds others.
+    """The change that rewrites the segments that lose a row, and adds other rows.
 
-    ``judged`` is ``base.labelled_rows()`` with whatever columns ``goes`` needs. A small table is
-    laid out afresh. Of a large one, only the segments that lose a row are rewritten; unless a join
-    has ``shuffled`` their rows, these pass from the old files to the new ones as they lie.
+    ``going`` has the ``SEGMENT`` of every row that goes. ``staying`` is given the labelled rows of
+    those segments and returns the ones that stay. Unless a join in it has ``shuffled`` them, they
+    pass from the old files to the new ones as they lie.
     """
-    goes, schema = goes.eqNullSafe(True), definition.schema
-    staying = judged.where(~goes)
-    added = align(staying.limit(0) if added is None else added, schema)
-    if fits_broadcast(base.rows()):
-        return Change(definition, align(staying, schema).union(added))
-
-    touched = {label for (label,) in judged.where(goes).select(SEGMENT).distinct().collect()}
+    touched = {label for (label,) in going.select(SEGMENT).distinct().collect()}
     untouched = [segment for segment in base.segments if segment.label not in touched]
-    staying = staying.where(F.col(SEGMENT).isin(touched))
+    rewritten = base.labelled_rows().where(F.col(SEGMENT).isin(touched))
+    kept = staying(align(rewritten, stored_schema(definition), SEGMENT))
+    added = align(kept.limit(0) if added is None else added, definition.schema)
     if shuffled:
-        return Change(definition, align(staying, schema).union(added), untouched)
-    return Change(definition, added, untouched, carried=staying)
+        return Change(definition, align(kept, definition.schema).union(added), untouched)
+    return Change(definition, added, untouched, carried=kept)
 
 
 def commit(
@@ -158,16 +181,12 @@ def commit(
             base = table.state()
             if base and any(map(base.has, receipts)):
                 return None
-            try:
-                change = plan(base)
-                if change is None:
-                    return None
-                if state := _apply(table, base, change, receipts):
-                    return state
-            except AnalysisException:
-                # Faster writers may have retired the generation that the change was to read.
-                if table.state() == base:
-                    raise
+            if receipts and isinstance(base, PlainState):
+                raise DeclarationError(f"{table.name} was made by other means and keeps no receipts")
+            if (change := plan(base)) is None:
+                return None
+            if state := _apply(table, base, change, receipts):
+                return state
     raise ConflictError(f"{table.name} was changed by other writers {PUBLISH_ATTEMPTS} times over")
 
 
@@ -192,7 +211,11 @@ def replace_rows(
     layout: Layout = Layout(),
 ) -> TableState | None:
     """Like ``append_rows``, but the table's old rows go."""
-    return commit(table, lambda base: Change(definition_for(base, rows, layout), rows), receipts)
+
+    def plan(base: TableState | None) -> Change:
+        return Change(definition_for(base, rows, layout).without_bins(), rows)
+
+    return commit(table, plan, receipts)
 
 
 def definition_for(
@@ -206,21 +229,47 @@ def definition_for(
 def _apply(
     table: Table, base: TableState | None, change: Change, receipts: Sequence[Receipt]
 ) -> TableState | None:
+    is_plain = isinstance(base, PlainState)
+    if is_plain:
+        change = _in_whole_partitions(base, change)
     definition, rows = change.definition, change.rows
-    with LoadFolder(table) as folder:
-        if isinstance(rows, LoadFolder) and rows.layout == definition.layout:
+    with LoadFolder(table, undivided=is_plain) as folder:
+        if isinstance(rows, LoadFolder) and rows.lies_in(definition.layout):
             folder = rows
         elif rows is not None:
-            rows = align(rows.read() if isinstance(rows, LoadFolder) else rows, definition.schema)
-            folder.write(
-                rows, definition.layout, max_files=change.max_files, carried=change.carried
-            )
+            arrangement = {"max_files": change.max_files, "carried": change.carried}
+            folder.write(_new_rows(change), definition.layout, **arrangement)
 
-        added = folder.segments(receipts)
+        added = folder.segments()
+        if added:
+            definition = replace(definition, layout=folder.layout)
         replaced = {segment.slice for segment in added} if change.replaces_slices else set()
         kept = [segment for segment in change.keep if segment.slice not in replaced]
-        # A catalog call that fails may still have taken effect, so its folder has to stay.
+        # Publishing that fails may still have taken effect, so its folder has to stay.
         folder.kept = bool(added)
         state = table.publish(base, definition, [*kept, *added], receipts)
         folder.kept = bool(added and state)
+        if folder.kept:
+            table.own_folders[folder.name] = folder
         return state
+
+
+def _new_rows(change: Change) -> DataFrame:
+    rows = change.rows.read() if isinstance(change.rows, LoadFolder) else change.rows
+    return align(rows, change.definition.schema)
+
+
+def _in_whole_partitions(base: PlainState, change: Change) -> Change:
+    """A plain partition is one folder, so the rows that it keeps are written with those it gains."""
+    schema, by = change.definition.schema, base.definition.layout.partition_by
+    if change.definition != base.definition.extended_by(schema) or set(change.keep) - base.segments:
+        raise DeclarationError(f"{base.generation} was made by other means, so it can only be loaded")
+    if change.rows is None:
+        return change
+    rows = _new_rows(change)
+    if change.keep and not change.replaces_slices:
+        value = F.coalesce(column(by).cast("string"), F.lit(NULL_SLICE)) if by else F.lit("")
+        gaining = {text for (text,) in rows.select(value).distinct().collect()}
+        labels = [segment.label for segment in change.keep if segment.value in gaining]
+        rows = rows.union(align(base.labelled_rows().where(F.col(SEGMENT).isin(labels)), schema))
+    return replace(change, rows=rows, replaces_slices=True)

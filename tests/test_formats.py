@@ -101,6 +101,31 @@ def test_deep_and_long_json_is_read_whole(spark):
     assert read(spark, lines, JsonLines({"b": "m.k"})) == wanted
 
 
+def test_depth_changes_no_value(spark):
+    schema = Schema.of(tags="text", charge="numeric(12,2)", k="text")
+    lines, wanted = [], []
+    for depth in (1, 2, 23, 24, 25, 30, 400):
+        tags = "[" * depth + "1.50" + "]" * depth
+        other = '{"charge":' * depth + "9" + "}" * depth
+        twice = f'{{"k":1,"z":{other},"k":2.50}}'
+        lines.append(f'{{"tags":[0],"x":{other},"charge":0.00499999999999999999,"m":{twice},"tags":{tags}}}')
+        wanted.append((tags, Decimal("0.00"), "2.50"))
+    assert read(spark, lines, JsonLines({"k": "m.k"}), schema) == wanted
+
+
+def test_json_names_may_match_in_any_ascii_case(spark):
+    cases = {
+        '{"A":"x","k":1}': ("x", "1"),
+        '{"a":1,"A":{ "A" : 1.50 },"K":2,"k":null}': ('{ "A" : 1.50 }', None),
+        '{"a":[0],"\\u0041":1.50,"\u212a":3}': ("1.50", None),
+        '{"K":[ 1 ]}': (None, "[ 1 ]"),
+        "{}": (None, None),
+        '{"A":1}{"A":2}': "malformed",
+    }
+    schema = Schema.of(a="text", k="text")
+    assert read(spark, cases, JsonLines(ignore_case=True), schema) == list(cases.values())
+
+
 @pytest.mark.parametrize("path", ["", "a..b", "a[x]", "$[0]"])
 def test_a_bad_path_is_refused(spark, path):
     with pytest.raises(DeclarationError):
@@ -133,4 +158,4 @@ def test_delimited_settings(spark):
 def test_fixed_width_counts_bytes(spark):
     lines = ["ab  7", "é 12", "    1", "ab 7", "abé1"]
     rows = read(spark, lines, FixedWidth([3, 2]), Schema.of(a="text", b="int4"))
-    assert rows == [("ab", 7), ("é", 12), (None, 1), "malformed", "malformed"]
+    assert rows == [("ab", 7), ("é", 12), (None, 1), "malformed", "invalid"]

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import Layout, LoadTask, load
+from quayside import Layout, LoadTask, Schema, load
 from quayside.functions.ordinals import deinterleave
 from quayside.operators.layout import Z_VALUE, with_z_value
 from quayside.session import local_frame
+from quayside.warehouse.alter import add_columns
 from quayside.warehouse.maintenance import compact
 from quayside.warehouse.placement import rows_between, rows_with_bucket, summarize_children
 from quayside.warehouse.writes import append_rows
@@ -102,6 +103,32 @@ def test_tables_distributed_alike_join_in_place(spark, warehouse, hot_rows):
     assert bag(joined) == bag(parents.join(summary, "id", "left"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_sees_defaults_and_partition_values_like_any_other(spark, warehouse):
+    parent = append_rows(warehouse.table("d.parent"), spark.range(2), layout=Layout("id", 4))
+    child = warehouse.table("d.child")
+    append_rows(child, skewed_rows(spark), layout=Layout("key", 4, partition_by="slice"))
+    add_columns(child, Schema.of(fee="int4 DEFAULT 5"))
+    joined = summarize_children(parent, child.state(), F.avg("fee"), F.max("slice"))
+    assert "Bucketed: false" in plan_of(joined)
+    assert bag(joined) == bag([(0, 5, True), (1, 5, True)])
+
+
+@pytest.mark.usefixtures("at_any_size")
+@pytest.mark.parametrize("binning", ["quantile", "range"])
+def test_equal_keys_keep_equal_z_values_until_compaction(spark, warehouse, binning):
+    grid = spark.range(400).selectExpr("id", "id div 20 AS x", "id % 20 AS y")
+    layout = Layout(sort_by=["x", "y"], sort_style="interleaved", binning=binning, bin_bits=4)
+    table = warehouse.table("d.t")
+    first = append_rows(table, grid, layout=layout)
+    batch = local_frame(spark, [(0, 8, 8), *((n, n, -n) for n in range(500, 900))], grid.schema)
+    state = load(warehouse, LoadTask("d.t", batch, None, "upsert", "id", "x")).state
+    assert list(bag(state.stored_rows().where("x = 8 AND y = 8").select(Z_VALUE)).values()) == [2]
+    assert state.stored_rows().where(f"{Z_VALUE} NOT BETWEEN 0 AND 255").isEmpty()
+    compact(table)
+    assert first.definition == state.definition != table.state().definition
+
+
 def test_interleaving_lets_both_keys_skip_files(spark, warehouse):
     grid = spark.range(128 * 128).selectExpr("id div 128 AS x", "id % 128 AS y")
 

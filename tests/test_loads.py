@@ -3,6 +3,7 @@
 The bad lines here are made up for the tests.
 """
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -129,6 +130,7 @@ def test_a_missing_extract_does_not_empty_a_table(warehouse, landing, table, tas
         {"schema": "/no/such/schema.json"},
         {"table": "no_namespace"},
         {"key": "absent"},
+        {"allowed_types": ["int4", "int8", "text"]},
         {"version": "absent"},
         {"layout": Layout(sort_by="absent")},
         {"mode": "replace_slices"},
@@ -208,8 +210,9 @@ def test_replacing_slices_leaves_other_dates_untouched(spark, warehouse):
         after = reload([(second, 4), (second, 4)]).state
     assert bag(after.rows()) == bag([(first, 1), (second, 4), (second, 4), (None, 3)])
     (replaced,) = before.segments - after.segments
-    assert replaced.value == str(second) and replaced.path in warehouse.unused_folders()
-    assert Warehouse(spark, warehouse.root, "another_catalog_").unused_folders() == []
+    unused = warehouse.unused_folders()
+    assert replaced.value == str(second) and replaced.path in unused
+    assert Warehouse(spark, warehouse.root, "another_catalog_").unused_folders() == unused
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -227,6 +230,19 @@ def test_an_upsert_rewrites_only_the_folders_that_lose_a_row(spark, warehouse):
     assert upsert((6, 1, 1)).segments > second.segments
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_a_one_row_upsert_rewrites_one_folder_of_an_unpartitioned_table(spark, warehouse):
+    rows = spark.range(0, 4_000, 1, 32).selectExpr("id", "1L AS version")
+    change = local_frame(spark, [(2_500, 2)], rows.schema)
+    before, after = (
+        load(warehouse, LoadTask("d.t", batch, rows.schema, "upsert", "id", "version")).state
+        for batch in (rows, change)
+    )
+    assert (len(before.segments), len(before.segments - after.segments)) == (4, 1)
+    assert replace(after, segments=after.segments - before.segments).row_count() == 1_000
+    assert bag(after.rows()) == bag(rows.where("id <> 2500").union(change))
+
+
 def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, landing, task):
     folder = landing.folder / "existing"
     local_frame(spark, OLD_ROWS, OLD.to_spark()).write.parquet(str(folder))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import merge
-from quayside.operators.skew import lookup
+from quayside.operators.skew import hot_values, lookup
 from quayside.session import local_frame
 from tests import model
 from tests.support import bag, plan_of, rows_of, settings
@@ -82,6 +82,20 @@ def test_a_preview_predicts_each_upsert(spark):
         assert row.stale_rows == len(run) - (len(after) - kept)
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_an_upsert_reads_the_table_twice_at_most(spark):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    table, batch = (local_frame(spark, random_rows(seed, 300), COLUMNS) for seed in (1, 2))
+    upsert = merge.Upsert(table.coalesce(1).mapInArrow(counted, COLUMNS), batch, MATCH, "tag")
+    assert upsert.losing_parts().count() and upsert.result().count()
+    assert scans.value == 2
+
+
 def test_reducing_keeps_the_newest_row_and_all_without_a_key(spark):
     rows = [(1, 2, "a"), (1, 2, "b"), (1, 2, None), (1, None, "z"), (2, None, "c")]
     rows += [(None, 1, "n")] * 2
@@ -108,3 +122,11 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
     assert len(joined) == 9000
     assert all(found == (key and key + 1) for key, found, _ in joined)
     assert max(bag((task,) for *_, task in joined).values()) < 9000 * 0.35
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("tasks", "hot"), [("2000", 1_001), ("8", 0)])
+def test_every_key_that_would_overload_a_task_is_hot(spark, tasks, hot):
+    """Each of 1,001 equal keys is two tasks' work on a large cluster, and little on a small one."""
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert len(hot_values(spark.range(0, 30_030, 1, 2), F.col("id") % 1_001)) == hot

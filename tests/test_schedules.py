@@ -1,7 +1,7 @@
 """Series of loads, retries and concurrent writers. Corrupt content is made up for the tests."""
 
 import json
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 import pytest
@@ -17,6 +17,7 @@ from quayside import (
     Warehouse,
     backfill,
     daily,
+    every,
     load,
     read_held,
     read_rejects,
@@ -32,7 +33,7 @@ from quayside.loading.quarantine import quarantine_of
 from quayside.loading.schedule import InvalidTask, pending_runs, table_rows
 from quayside.loading.specs import files_in, task_from_spec
 from quayside.session import in_parallel, local_frame
-from quayside.warehouse import lock, writes
+from quayside.warehouse import writes
 from quayside.warehouse.maintenance import compact
 from quayside.warehouse.writes import Change, append_rows, commit, replace_rows
 from tests import model
@@ -120,6 +121,19 @@ def test_a_backfill_does_not_complete_a_run_that_has_not_landed(warehouse, landi
     assert bag(warehouse.read("d.t")) == bag([(1, 1), (2, 2)])
 
 
+def test_the_hours_of_a_day_are_separate_runs_in_any_time_zone(warehouse, landing):
+    hours = every(timedelta(hours=1), datetime(2024, 3, 10, 0), datetime(2024, 3, 10, 3, 30))
+    for hour in (0, 2, 3):
+        landing.put(f"t/2024-03-10/0{hour}/a", "1,1", f"{10 + hour},1")
+    files = landing.files("t/{ds}/{ts:%H}/")
+    task = LoadTask("d.t", files, PAIRS, "upsert", "id", "version", stamps={"at": run_date()})
+    backfill(warehouse, task, hours[:2], complete_empty=True)
+    assert pending_runs(warehouse.table("d.t").state(), hours) == hours[2:]
+    backfill(warehouse, task, hours)
+    expected = [(1, 1, hours[3]), *((10 + hour, 1, hours[hour]) for hour in (0, 2, 3))]
+    assert bag(warehouse.read("d.t")) == bag(expected)
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_stopped_retry_recovers_each_reject_once(monkeypatch, warehouse, landing, when):
     landing.put("a", "1,ok", "2,too long", "x,bad")
@@ -218,12 +232,19 @@ def test_a_writer_that_always_loses_gives_up_cleanly(monkeypatch, spark, warehou
     assert warehouse.unused_folders() == []
 
 
-def test_the_lock_of_a_dead_application_is_broken(monkeypatch, spark, warehouse):
-    monkeypatch.setattr(lock, "LEASE_SECONDS", 0.3)
-    table = warehouse.table("d.t")
-    table.create_namespace()
-    spark.sql(f"CREATE VIEW {table.sql_name('__lock')} COMMENT 'dead' AS SELECT 1 AS held")
-    assert append_rows(table, pairs(spark, (1, 1))).row_count() == 1
+def test_a_writer_that_stalls_just_before_publishing_loses_no_row(monkeypatch, spark, warehouse):
+    table, rival = warehouse.table("d.t"), other_application(warehouse).table("d.t")
+    append_rows(table, pairs(spark, (1, 1)))
+    hand_over = storage.OwnFolder.hand_over
+
+    def stalling(*arguments) -> bool:
+        monkeypatch.undo()
+        append_rows(rival, pairs(rival.spark, (2, 2)))
+        return hand_over(*arguments)
+
+    monkeypatch.setattr(storage.OwnFolder, "hand_over", stalling)
+    append_rows(table, pairs(spark, (3, 3)))
+    assert bag(rival.read()) == bag(spark.table(table.sql_name())) == bag([(1, 1), (2, 2), (3, 3)])
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 """Selecting, reading, restoring and exporting files. Corrupt content is made up for the tests."""
 
+import gzip
 import json
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -14,17 +16,22 @@ from quayside import (
     DeclarationError,
     Delimited,
     Files,
+    FixedWidth,
     LoadTask,
     Manifest,
     MultilineCsv,
     Schema,
     load,
+    load_new_files,
     object_key,
     read_rejects,
+    retry_rejects,
 )
+from quayside.loading.quarantine import repairs_of
+from quayside.operators.objects import first_uploads, measure_objects
 from quayside.session import local_frame
 from quayside.sources.archive import restore_objects
-from quayside.sources.export import export_table, exported_files, exported_schema
+from quayside.sources.export import export_csv, export_table, exported_files, exported_schema
 from tests.support import Landing, bag, rows_of, settings
 
 NUMBER = Schema.of(n="int4")
@@ -36,21 +43,31 @@ def keys(spark, files: Files) -> set[str]:
 
 
 def test_a_prefix_is_plain_text_and_reaches_any_depth(spark, landing):
-    selected = {"p/day", "p/day.1", "p/day2/x/y", "p/day-late/k=v/z"}
-    hidden = {"p/day2/_h", "p/day2/.h", "p/day2/_k=v", "p/day2/_temporary/0/part"}
+    below = {"p/day2/x/y", "p/day2/_late/.again/z", "p/day2/_temporary/0/part"}
+    selected = {"p/day", "p/day.1", "p/day-late/k=v/z", *below}
+    hidden = {"p/day2/_h", "p/day2/.h", "p/day2/_k=v", "p/day2/_late/_h"}
     for key in selected | hidden | {"p/Day", "p/other", "q/day"}:
         landing.put(key, "1")
-    assert keys(spark, landing.files("p/day")) == selected
-    assert keys(spark, landing.files("p/day2/")) == {"p/day2/x/y"}
+    assert bag(landing.files("p/day").scan(spark).select("object_key")) == bag(zip(selected))
+    assert keys(spark, landing.files("p/day2/")) == below
     assert keys(spark, landing.files("p/d*")) == keys(spark, landing.files("absent/")) == set()
 
 
-@pytest.mark.parametrize("prefix", ["p/", "p/part"])
-def test_a_prefix_may_match_many_objects(spark, landing, prefix):
-    many = {f"p/part-{number}" for number in range(40)}
-    for key in [*many, "p/_temporary/part", "q"]:
+@pytest.mark.parametrize(("prefix", "count"), [("p/", 2), ("p/", 40), ("p/part", 40)])
+def test_the_same_objects_are_selected_among_few_or_many(spark, landing, prefix, count):
+    selected = {*(f"p/part-{number}" for number in range(count)), "p/part/_try=1/x"}
+    for key in [*selected, "p/_temporary/part", "p/part/_temporary/x", "q"]:
         landing.put(key, "1")
-    assert keys(spark, landing.files(prefix)) == many
+    committed = replace(landing.files(prefix), skip_folders="_temporary")
+    assert keys(spark, committed) == selected
+    assert committed.has_landed(spark) and landing.files("p/_").has_landed(spark)
+    assert not replace(committed, prefix="p/_").has_landed(spark)
+
+
+def test_a_key_with_a_colon_is_refused_by_name(spark, landing):
+    landing.put("t/2024-03-01T10:00:00.json", "1")
+    with pytest.raises(DeclarationError, match="2024-03-01T10:00:00.json"):
+        landing.files("t/").scan(spark)
 
 
 def test_keys_and_roots_may_hold_special_characters(spark, tmp_path):
@@ -102,10 +119,56 @@ def test_quoted_line_breaks(warehouse, landing):
     load(warehouse, LoadTask("d.t", files, Schema.of(n="int4", a="text"), max_rejects=3))
     assert bag(warehouse.read("d.t")) == bag([(1, ' two\n"lines", \\'), (2, None)])
     rejects = read_rejects(warehouse.table("d.t")).select("line_no", "reason", "raw_line")
-    faults = [(3, "invalid", 'x,"bad\none"'), (4, "malformed", "3,b,c"), (5, "malformed", "4")]
+    faults = [(5, "invalid", 'x,"bad\none"'), (7, "malformed", "3,b,c"), (8, "malformed", "4")]
     assert sorted(rows_of(rejects)) == faults
 
 
+def test_a_declared_compression_and_encoding(warehouse, landing):
+    (landing.folder / "no_ending").write_bytes(gzip.compress("name\r\né€\nlast".encode("utf-16")))
+    files = landing.files("", Delimited(header_lines=1, compression="GZIP", encoding="UTF-16"))
+    load(warehouse, LoadTask("d.t", files, Schema.of(a="text")))
+    assert bag(warehouse.read("d.t")) == bag([("é€",), ("last",)])
+
+
+@pytest.mark.parametrize("split_bytes", ["2", "7", "128m"])
+def test_fixed_width_lines_are_the_stored_bytes_in_any_split(spark, landing, split_bytes):
+    for key in ("latin1", "utf8"):
+        (landing.folder / key).write_bytes(b"\xef\xbb\xbfa\r\n\nb\rc\n\xef\xbb\xbf\xff\r\r\nlast\r")
+    files = landing.files("", FixedWidth([1], encodings={"lat": "ISO-8859-1"}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = bag(files.scan(spark).selectExpr("object_key", "binary(raw_line)"))
+    others = [b"", b"b\rc", b"\xef\xbb\xbf\xff\r", b"last\r"]
+    firsts = {"latin1": b"\xef\xbb\xbfa", "utf8": b"a"}
+    assert lines == bag((key, line) for key, first in firsts.items() for line in [first, *others])
+
+
+def test_undecodable_records_keep_their_bytes_and_can_be_repaired(warehouse, landing):
+    fields = [b"\xef\xbf\xbd ", b"\xc0\xafa ", b"\xed\xa0\x80$", b"\xf4\x90\x80\x80", b"\xc3\xa9\xe2\x82"]
+    lines = [b"%d" % number + field for number, field in enumerate(fields, 1)] + [b"\xff\xff   "]
+    landing.put("a", *lines)
+    table, layout = warehouse.table("d.t"), FixedWidth([1, 4])
+    load(warehouse, LoadTask("d.t", landing.files("", layout), Schema.of(n="int4", a="text"), max_rejects=5))
+    assert bag(read_rejects(table).select("raw_bytes")) == bag(zip(lines[1:]))
+
+    retry_rejects(table, replace(layout, replace_invalid="$"))
+    values = ["\ufffd", "$$a", "$$$$", "$$$$", "é$$"]
+    assert bag(table.read()) == bag(enumerate(values, 1))
+    logged = zip(range(2, 6), values[1:], [2, 3, 4, 2], (f.hex().upper() for f in fields[1:]))
+    assert bag(repairs_of(table).read().drop("object_key", "column_name", "load_id")) == bag(logged)
+    assert rows_of(read_rejects(table).select("line_no", "reason", "column_name")) == [(6, "invalid", "n")]
+
+
+def test_standard_csv_loads_back_exactly(spark, warehouse, landing):
+    texts = [None, "", " ", "\\N", '"', '""\n,"', "\\", "a\rb", "a\nb", "a\r\n\r\nb\r", "é\n" * 2_000_000]
+    rows = local_frame(spark, [(text, None) for text in texts] + [("x", 1)], "s string, n int")
+    files = landing.files("out/", export_csv(rows.repartition(3), f"{landing.root}/out"))
+    stored = list((landing.folder / "out").glob("[!.]*"))
+    assert len(stored) == 3 and not any(path.suffix for path in stored)
+    assert all(gzip.decompress(path.read_bytes()).startswith(b'"s","n"\r\n') for path in stored)
+    load(warehouse, LoadTask("d.t", files, rows.schema))
+    assert bag(warehouse.read("d.t")) == bag(rows)
+
+
 def test_a_manifest_selects_exactly_its_entries(warehouse, landing):
     paths = [landing.put(f"day/{n}", str(n)) for n in range(3)]
     entries = [{"url": "day/0", "mandatory": True}, {"url": f"file://{paths[2]}"}, {"url": "day/9"}]
@@ -133,6 +196,19 @@ def test_columnar_files_of_one_batch_may_differ(spark, warehouse, landing, kind)
     assert bag(warehouse.read("d.t")) == bag([(None, 1, "x"), ("y", 2, None)])
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_may_be_wider_than_their_column(spark, warehouse, landing, tmp_path, streamed):
+    local_frame(spark, [(1,)], "n int").write.parquet(f"{landing.root}/1")
+    local_frame(spark, [(2,), (2**40,)], "n bigint").write.parquet(f"{landing.root}/2")
+    task = LoadTask("d.t", landing.files("", Columnar()), NUMBER, max_rejects=1)
+    if streamed:
+        load_new_files(warehouse, task, str(tmp_path / "checkpoint"))
+    else:
+        load(warehouse, task)
+    assert bag(warehouse.read("d.t")) == bag([(1,), (2,)])
+    assert read_rejects(warehouse.table("d.t")).count() == 1
+
+
 def test_a_columnar_value_that_is_too_wide_is_a_reject(spark, warehouse, landing):
     local_frame(spark, [(1,), (2**40,)], "n bigint").coalesce(1).write.parquet(f"{landing.root}/a")
     load(warehouse, LoadTask("d.t", landing.files("a", Columnar()), NUMBER, max_rejects=1))
@@ -159,11 +235,11 @@ def test_a_date_range_enters_only_its_own_folders(spark, landing):
 def test_archived_objects_are_restored_byte_for_byte(spark, tmp_path):
     landing = Landing(tmp_path / "land é%20")
     names = ["x/plain", "x/y z/a.gz", "b.bz2", "c.zst", "_hidden"]
-    lines = [(name, n, f" é{n}\r") for name in names for n in range(40, 0, -1) if n != 3]
+    lines = [(name, n, f" é{n}\r") for name in names for n in range(40, 0, -1)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         for _ in range(2):
             restore_objects(local_frame(spark, lines, LINES), landing.root)
-    text = "".join("\n" if n == 3 else f" é{n}\r\n" for n in range(1, 41))
+    text = "".join(f" é{n}\r\n" for n in range(1, 41))
     stored = [path for path in landing.folder.rglob("*") if path.is_file()]
     contents = {path: pa.input_stream(str(path)).read().decode() for path in stored}
     assert contents == {landing.folder / name: text for name in names}
@@ -177,7 +253,7 @@ def test_a_long_object_is_restored_in_parts_and_read_as_one(spark, warehouse, la
 
     with_header = Delimited(header_lines=1)
     manifest = Manifest(landing.root, "list", with_header)
-    manifest.write(spark, [key])
+    manifest.write(local_frame(spark, [(key,)], "key string"))
     for name, source in {"d.prefix": landing.files(key, with_header), "d.list": manifest}.items():
         load(warehouse, LoadTask(name, source, NUMBER, max_rejects=2))
         assert warehouse.read(name).count() == 117
@@ -185,6 +261,31 @@ def test_a_long_object_is_restored_in_parts_and_read_as_one(spark, warehouse, la
         assert bag(rejects) == bag([(key, 11), (key, 115)])
 
 
+def test_files_and_their_archive_agree_on_gaps_and_byte_order_marks(spark, warehouse, landing):
+    lines = [("a", 1, "\ufeff1"), ("a", 5, "x"), ("a", 6, "6"), ("b", 3, "\ufeff3")]
+    archive = local_frame(spark, lines, LINES)
+    restore_objects(archive, landing.root)
+    measured = [measure_objects(side, Delimited()) for side in (archive, landing.files().scan(spark))]
+    assert bag(measured[0]) == bag(measured[1]) == bag([("a", 3, 3, 9), ("b", 1, 1, 5)])
+    load(warehouse, LoadTask("d.t", landing.files(), NUMBER, max_rejects=3))
+    rejects = read_rejects(warehouse.table("d.t")).select("object_key", "line_no", "raw_line")
+    assert bag(rejects) == bag(lines[:2] + lines[3:])
+
+
+def test_parts_keep_their_line_numbers_in_separate_micro_batches(spark, warehouse, landing, tmp_path):
+    lines = [("a", n, "bad" if n == 15 else "1") for n in range(1, 21)]
+    restore_objects(local_frame(spark, lines, LINES), landing.root, lines_per_part=10)
+    task = LoadTask("d.t", landing.files(), NUMBER)
+    assert len(load_new_files(warehouse, task, str(tmp_path / "checkpoint"), files_per_batch=1)) == 2
+    assert rows_of(read_rejects(warehouse.table("d.t")).select("line_no")) == [(15,)]
+
+
+def test_second_uploads_are_found_also_when_they_broke_off(spark):
+    contents = {"a": "hxyz", "b": "hxyz", "c": "hxy", "d": "hQy", "e": "h", "f": "hQ", "g": "hxyQ"}
+    lines = [(key, n, line) for key, text in contents.items() for n, line in enumerate(text, 1)]
+    assert bag(first_uploads(local_frame(spark, lines, LINES))) == bag("adg")
+
+
 def test_an_archive_cannot_write_outside_the_landing_area(spark, landing):
     with pytest.raises(Exception, match="not a path inside"):
         restore_objects(local_frame(spark, [("../out", 1, "")], LINES), landing.root)

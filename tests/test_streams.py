@@ -12,6 +12,7 @@ from quayside import (
     Columnar,
     DeclarationError,
     Delimited,
+    Files,
     LoadTask,
     Schema,
     StreamSettings,
@@ -45,12 +46,12 @@ def deliver(spark, landing, *rows):
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_stopped_append_repeats_nothing(monkeypatch, warehouse, landing, checkpoint, when):
     table = warehouse.table("d.t")
-    task = LoadTask("d.t", landing.files("in/", Delimited(header_lines=1)), SCHEMA)
+    task = LoadTask("d.t", Files(landing.root, "in/", Delimited(header_lines=1), "_temporary"), SCHEMA)
     assert load_new_files(warehouse, task, checkpoint) == [] and table.read().isEmpty()
     landing.put("in/a", "header", "1,1,a", "1,1,a", "bad")
     with stopping(monkeypatch, table, when), pytest.raises(StreamingQueryException):
         load_new_files(warehouse, task, checkpoint)
-    landing.put("in/b", "header", "2,1,b")
+    landing.put("in/day/_late/b", "header", "2,1,b")
     landing.put("in/_temporary/c", "header", "3,1,unfinished")
     load_new_files(warehouse, task, checkpoint)
     assert bag(table.read()) == bag([(1, 1, "a"), (1, 1, "a"), (2, 1, "b")])
