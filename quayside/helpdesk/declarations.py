@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from quayside import Delimited, ForeignKey, JsonLines, Schema, ValueRules, daily
+from quayside import Delimited, FixedWidth, ForeignKey, JsonLines, Schema, ValueRules, daily
 from quayside.operators.merge import Match
 
 RUNS = daily(date(2024, 3, 1), date(2024, 3, 14))
@@ -130,6 +130,38 @@ USAGE_V2_RECORD = Schema.of(
     used_at="timestamp",
 )
 
+# Phone calls arrive as fixed-width text, and are archived as the bytes of each stored line.
+BYTE_ARCHIVE = Schema.of(object_key="text", line_no="int8", raw_bytes="bytea")
+CALL_RECORD = Schema.of(
+    call_id="int8 NOT NULL",
+    account_id="int8",
+    ticket_id="int8",
+    agent="text",
+    started_at="timestamp",
+    seconds="int4",
+    cost="numeric(8,4)",
+    answered="bool",
+    remark="text",
+)
+CALL_FORMAT = FixedWidth(
+    widths=(12, 10, 12, 20, 19, 6, 10, 1, 40), encodings={"calls/latin1/": "ISO-8859-1"}
+)
+ARCHIVE_FORMATS = FEED_FORMATS | {"call_lines": CALL_FORMAT}
+
+# The types that the desk's exporters may name in their schema files.
+EXPORTED_TYPES = (
+    "text",
+    "varchar(n)",
+    "int2",
+    "int4",
+    "int8",
+    "numeric(p,s)",
+    "float8",
+    "bool",
+    "date",
+    "timestamp",
+)
+
 INPUT_TABLES = {
     "tickets": TICKETS,
     "payments": PAYMENTS,
@@ -140,6 +172,7 @@ INPUT_TABLES = {
     "contact_extracts": CONTACT_EXTRACTS,
     "schema_docs": Schema.of(schema_key="text", doc_text="text"),
     **dict.fromkeys(FEED_FORMATS, LINE_ARCHIVE),
+    "call_lines": BYTE_ARCHIVE,
 }
 
 TRUNCATING = ValueRules(truncate_strings=True)

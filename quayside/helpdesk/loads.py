@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import (
     BatchError,
+    Files,
     Layout,
     LoadTask,
     Manifest,
@@ -19,16 +21,20 @@ from quayside.helpdesk.declarations import (
     ACCOUNTS,
     PAYMENT_RECORD,
     PAYMENT_RULES,
+    PAYMENTS,
+    RUNS,
     SNAPSHOTS,
     TICKET_RECORD,
     TICKET_RULES,
+    TICKETS,
     TO_ACCOUNT,
     USAGE_V1_RECORD,
     USAGE_V2_RECORD,
 )
-from quayside.helpdesk.workspace import Workspace, lenient_task
-from quayside.operators.objects import duplicate_objects
-from quayside.sources.export import export_table, exported_files, exported_schema
+from quayside.helpdesk.workspace import Workspace, lenient_task, upsert_task
+from quayside.names import sql_text
+from quayside.operators.objects import first_uploads
+from quayside.sources.export import export_csv, export_table, exported_files, exported_schema
 from quayside.sources.parts import codec_of
 from quayside.warehouse.alter import add_columns, create_table, move_rows
 
@@ -82,13 +88,14 @@ def load_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the only mode that drops or retypes a column. Returns the table.
     """
     desk = Workspace(spark, data_dir)
+    buckets = desk.pieces_for("account_snapshots", least=16)
     task = lenient_task(
         desk.start_table("accounts").name,
         desk.newest_extract(),
         SNAPSHOTS.without("ds"),
         mode="rebuild",
         key="id",
-        layout=Layout(bucket_by="id", buckets=16, sort_by="updated_at"),
+        layout=Layout(bucket_by="id", buckets=buckets, sort_by="updated_at"),
     )
     return desk.load(task).read()
 
@@ -99,12 +106,13 @@ def load_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     By default no reject is tolerated: one fails the load and leaves the table empty.
     """
     desk = Workspace(spark, data_dir)
+    buckets = desk.pieces_for("usage_lines", least=16)
     task = LoadTask(
         "Metering.Usage_Log",
         desk.land_objects("usage_lines", "usage/v1/"),
         USAGE_V1_RECORD,
         foreign_keys=TO_ACCOUNT,
-        layout=Layout(bucket_by="account_id", buckets=16, sort_by="used_at"),
+        layout=Layout(bucket_by="account_id", buckets=buckets, sort_by="used_at"),
     )
     table = desk.warehouse.table(task.table)
     create_table(table, TableDefinition(task.schema, task.key, task.foreign_keys, task.layout))
@@ -152,21 +160,57 @@ def load_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payments by a manifest that leaves out files uploaded twice; returns the rows.
 
-    A prefix would select the second uploads too, and count their payments again.
+    A prefix would select the second uploads too, whole or broken off, and count their payments again.
     """
     desk = Workspace(spark, data_dir)
     files = desk.land_objects("payment_lines")
-    lines = desk.visible_lines("payment_lines")
-    copies = duplicate_objects(lines).select("object_key")
-    originals = lines.select("object_key").distinct().subtract(copies)
-    manifest = Manifest(files.root, "manifests/payments.json", files.format)
-    manifest.write(spark, (row.object_key for row in originals.collect()))
+    manifest = Manifest(files.root, "manifests/payments", files.format)
+    manifest.write(first_uploads(desk.visible_lines("payment_lines")))
     task = lenient_task(
         "desk.payment_log", manifest, PAYMENT_RECORD, stamps={"object_key": object_key()}
     )
     return desk.load(task).read()
 
 
+def load_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tickets from standard CSV, gzipped under keys that do not say so, losing nothing.
+
+    Subjects hold line breaks, so each row notes the ``line_span`` of its record. Returns the table.
+    """
+    desk = Workspace(spark, data_dir)
+    root = desk.landing("tickets").root
+    tickets = desk.read("tickets").repartition(desk.pieces_for("tickets", least=4))
+    files = Files(root, "", export_csv(tickets, root, compression="gzip"))
+    line_feeds = F.regexp_count(F.concat_ws("", "status", "subject", "legacy_ref"), F.lit("\n"))
+    stamps = {"line_span": line_feeds + 1}
+    return desk.load(LoadTask("copy.tickets", files, TICKETS, allow_empty=True, stamps=stamps)).read()
+
+
+def load_existing_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the payment files into a partitioned, bucketed table that the billing program made.
+
+    The table stays a plain one, with its layout and its unchanged partitions. Returns it as that
+    program reads it, by name and without this library.
+    """
+    desk = Workspace(spark, data_dir)
+    database = f"{desk.warehouse.namespace_prefix}billing"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(f'{desk.folder}/billing')}")
+    buckets = desk.pieces_for("payments", least=4)
+    stored = desk.read("payments").hint("rebalance", "ds").write.partitionBy("ds")
+    stored.bucketBy(buckets, "account_id").saveAsTable(f"{database}.payments", format="parquet")
+
+    task = upsert_task(
+        "billing.payments",
+        desk.land_objects("payment_lines"),
+        PAYMENT_RECORD,
+        version="paid_at",
+        rules=PAYMENT_RULES,
+        stamps={"ds": F.lit(RUNS[-1])},
+    )
+    desk.load(task)
+    return spark.table(f"{database}.payments").select(PAYMENTS.extended_by(PAYMENT_RECORD).names)
+
+
 def schema_evolve_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the payment table with a new declaration, without rewriting a row.
 

@@ -1,7 +1,6 @@
 """The tables that the jobs in ``loads`` leave, in DuckDB's SQL."""
 
 from quayside.helpdesk.declarations import PAYMENT_RECORD, TICKETS, USAGE_V1_RECORD, USAGE_V2_RECORD
-from quayside.helpdesk.history_sql import DUPLICATE_OBJECTS
 from quayside.helpdesk.records_sql import (
     ACCEPTED_PAYMENTS,
     ACCEPTED_TICKETS,
@@ -9,6 +8,7 @@ from quayside.helpdesk.records_sql import (
     PAYMENT_RECORDS,
     USAGE_V1_RECORDS,
     USAGE_V2_RECORDS,
+    VISIBLE,
     accepted,
     json_records,
     names,
@@ -43,8 +43,22 @@ USAGE_WITH_CODEC = f"""
     FROM {USAGE_V2_RECORDS} WHERE reason IS NULL"""
 
 PAYMENTS_OF_FIRST_UPLOADS = f"""
+    WITH objects AS (
+        SELECT object_key, list(raw_line ORDER BY line_no) AS content
+        FROM payment_lines WHERE {VISIBLE} GROUP BY object_key),
+    second_uploads AS (
+        SELECT a.object_key FROM objects a JOIN objects b ON a.content = b.content[:len(a.content)]
+        WHERE len(a.content) < len(b.content) OR a.object_key > b.object_key)
     FROM {accepted(PAYMENT_RECORDS, f"{names(PAYMENT_RECORD)}, object_key")}
-    ANTI JOIN (FROM ({DUPLICATE_OBJECTS}) WHERE feed = 'payment_lines') USING (object_key)"""
+    ANTI JOIN second_uploads USING (object_key)"""
+
+PAYMENTS_AFTER_DATED_UPSERT = upserted(
+    "payments", f"(SELECT *, DATE '2024-03-14' AS ds FROM {ACCEPTED_PAYMENTS})", version="paid_at"
+)
+
+TICKETS_WITH_LINE_SPAN = """
+    SELECT *, len(string_split(concat(status, subject, legacy_ref), chr(10)))::int AS line_span
+    FROM tickets"""
 
 PAYMENTS_WITH_DEFAULTS = """
     SELECT *, 'legacy' AS origin, false AS settled, NULL::decimal(8,2) AS fee FROM payments"""

@@ -162,11 +162,17 @@ def upserted(table: str, *batches: str, key: str = "id", version: str = "updated
     return f"WITH {', '.join(steps)} FROM table_{len(batches)}"
 
 
+def _last_in_any_case(_: int, field: Field) -> str:
+    last_key = f"[k FOR k IN json_keys(doc) IF lower(k) = '{field.name}'][-1]"
+    return f"json_extract_string(doc, '/' || {last_key})"
+
+
 def _delimited_text(index: int, _: Field) -> str:
     return rf"nullif(nullif(fields[{index + 1}], ''), '\N')"
 
 
 TICKET_RECORDS = json_records(TICKET_RECORD)
+TICKET_RECORDS_IN_ANY_CASE = judged(JSON_DOCUMENTS, TICKET_RECORD, _last_in_any_case, True)
 PAYMENT_RECORDS = payment_records(PAYMENT_RECORD)
 USAGE_V1_RECORDS = usage_records(USAGE_V1_RECORD, "usage/v1/")
 USAGE_V2_RECORDS = usage_records(USAGE_V2_RECORD, "usage/v2/")

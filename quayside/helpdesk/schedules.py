@@ -1,18 +1,26 @@
 """Scheduled runs: one date, backfills, daily series, resumed loads and a declared schedule."""
 
+import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import (
+    Files,
     Layout,
     LoadResult,
     LoadTask,
+    Receipt,
+    Schema,
     TableDefinition,
     backfill,
+    every,
+    load,
     load_new_files,
     object_key,
     read_rejects,
@@ -21,6 +29,7 @@ from quayside import (
 )
 from quayside.helpdesk.declarations import (
     CHANGES,
+    EXPORTED_TYPES,
     FEED_FORMATS,
     PAYMENT_RECORD,
     PAYMENT_RULES,
@@ -39,13 +48,17 @@ from quayside.helpdesk.workspace import (
     upsert_task,
 )
 from quayside.loading.loader import LOADED
-from quayside.loading.schedule import table_rows
+from quayside.loading.schedule import pending_runs, table_rows
 from quayside.loading.specs import task_from_spec
 from quayside.operators.statistics import null_counts
+from quayside.plans.templates import render
 from quayside.session import local_frame
+from quayside.sources.archive import restore_objects
 from quayside.sources.files import Combined
 from quayside.warehouse.alter import add_columns, create_table
 
+log = logging.getLogger(__name__)
+
 
 def load_scheduled_run(
     spark: SparkSession, data_dir: str, run: date = date(2024, 3, 5)
@@ -77,6 +90,67 @@ def load_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.warehouse.read(task.table)
 
 
+def load_hourly_runs(
+    spark: SparkSession, data_dir: str, stop_after: datetime = datetime(2024, 3, 7, 11)
+) -> DataFrame:
+    """Append the change log hour by hour, stopping in the middle of a day and then catching up.
+
+    Returns per scheduled hour the ``attempt`` that completed it, its rows and the running total.
+    """
+    desk = Workspace(spark, data_dir)
+    files = desk.land_by_hour("ticket_changes", "changes", "updated_at")
+    first, last = desk.read("ticket_changes").agg(F.min("ds"), F.max("ds")).first()
+    ends = first and (datetime.combine(first, time.min), datetime.combine(last, time.max))
+    hours = every(timedelta(hours=1), *ends) if ends else []
+    table = desk.warehouse.table("desk.change_log")
+    create_table(table, TableDefinition(CHANGES.extended_by(Schema.of(run_hour="timestamp"))))
+    task = LoadTask(table.name, files, CHANGES, stamps={"run_hour": run_date()})
+
+    completed_by = {}
+    for attempt, given in enumerate([[hour for hour in hours if hour <= stop_after], hours], 1):
+        backfill(desk.warehouse, task, given, complete_empty=True)
+        complete = set(hours).difference(pending_runs(table.state(), hours))
+        completed_by = dict.fromkeys(complete, attempt) | completed_by
+
+    runs = ((hour, render(files.prefix, hour), completed_by[hour]) for hour in hours)
+    schedule = local_frame(spark, runs, "run_hour timestamp_ntz, key_prefix string, attempt int")
+    rows = F.zeroifnull("count")
+    return schedule.join(table.read().groupBy("run_hour").count(), "run_hour", "left").select(
+        *schedule.columns,
+        F.when(rows > 0, LOADED).otherwise("empty").alias("outcome"),
+        rows.alias("loaded_rows"),
+        F.sum(rows).over(Window.orderBy("run_hour")).alias("table_rows"),
+    )
+
+
+def load_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert two weeks of tickets in runs that share nothing but storage, and retry the second.
+
+    Each run starts without the memory or catalog entries of the others, and finds the table and
+    its completed runs in the warehouse's folder. Returns the table as one more fresh start sees it.
+    """
+    desk = Workspace(spark, data_dir)
+    name, lines = desk.start_table("tickets").name, desk.read("ticket_lines")
+    root, first_week = desk.landing("ticket_lines").root, landed_in_first_week("tickets")
+    for run, week in enumerate([first_week, ~first_week], 1):
+        restore_objects(lines.where(week), f"{root}/{run}")
+
+    in_any_case = replace(FEED_FORMATS["ticket_lines"], ignore_case=True)
+    for run in (1, 2, 2):
+        desk.restart()
+        task = upsert_task(
+            name,
+            Files(f"{root}/{run}", "", in_any_case),
+            TICKET_RECORD,
+            rules=TICKET_RULES,
+            stamps={"run_no": F.lit(run)},
+            receipts=Receipt("weekly", run),
+        )
+        log.info("run %d: %s", run, load(desk.warehouse, task).outcome)
+    desk.restart()
+    return desk.warehouse.read(name)
+
+
 def upsert_out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change log's runs newest first. An older run never replaces a newer version."""
     desk = Workspace(spark, data_dir)
@@ -143,6 +217,7 @@ def load_schema_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
         desk.land_objects("ticket_lines", "tickets/{ds}"),
         schema=desk.land_schema_documents() + "/schemas/tickets/{ds}.json",
         rules=TRUNCATING,
+        allowed_types=EXPORTED_TYPES,
     )
     results = _run_daily(desk, task)
     added_on = {name: run for run, r in zip(RUNS, results, strict=True) for name in r.added_columns}
@@ -210,15 +285,16 @@ def load_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     specs = spark.read.parquet(input_path(data_dir, "load_specs")).collect()
     specs.sort(key=lambda spec: spec.spec_id)
-    tasks = [task_from_spec(spec.asDict(recursive=True), files_of, schema_root) for spec in specs]
+    task_of = partial(task_from_spec, allowed_types=EXPORTED_TYPES)
+    tasks = [task_of(spec.asDict(recursive=True), files_of, schema_root) for spec in specs]
     results = run_in_order(desk.warehouse, tasks)
-    log = [
+    outcomes = [
         (spec.spec_id, result.outcome, result.rejected_rows, rows, _column_list(result))
         for spec, result, rows in zip(specs, results, table_rows(spark, results), strict=True)
     ]
     return local_frame(
         spark,
-        log,
+        outcomes,
         """spec_id bigint, outcome string, rejected_rows bigint, table_rows bigint,
            table_columns string""",
     )
@@ -239,13 +315,13 @@ def _run_log(spark: SparkSession, results: Sequence[LoadResult]) -> DataFrame:
     loaded = (run if r.outcome == LOADED else None for run, r in zip(RUNS, results, strict=True))
     last_loaded = accumulate(loaded, lambda earlier, run: run or earlier)
     counts = table_rows(spark, results)
-    log = [
+    outcomes = [
         (run, result.outcome, result.records, result.rejected_rows, rows, last)
         for run, result, rows, last in zip(RUNS, results, counts, last_loaded, strict=True)
     ]
     return local_frame(
         spark,
-        log,
+        outcomes,
         """ds date, outcome string, records bigint, rejected_rows bigint, table_rows bigint,
            loaded_from date""",
     )

@@ -1,9 +1,17 @@
 """The results of the jobs in ``schedules``, in DuckDB's SQL."""
 
 from quayside.helpdesk.declarations import PAYMENT_RECORD, RUNS, TICKET_RECORD
-from quayside.helpdesk.records_sql import PAYMENT_RECORDS, TICKET_RECORDS, accepted, names, upserted
+from quayside.helpdesk.records_sql import (
+    PAYMENT_RECORDS,
+    TICKET_RECORDS,
+    TICKET_RECORDS_IN_ANY_CASE,
+    accepted,
+    names,
+    upserted,
+)
 
 _RUNS = "(SELECT DATE '2024-03-01' + day::int AS ds FROM range(14) AS days(day))"
+_WEEKS = [f"object_key {side} 'tickets/2024-03-08'" for side in ("<", ">=")]
 _BATCHES = [
     f"(SELECT * EXCLUDE (change_id, ds), ds FROM ticket_changes WHERE ds = '{run}')" for run in RUNS
 ]
@@ -53,3 +61,23 @@ OBJECTS_BY_ATTEMPT = f"""
     SELECT object_key, if(object_key < 'tickets/2024-03-08', 1, 2) AS attempt,
            count(*) - count(reason) AS table_rows, count(reason) AS rejected_rows
     FROM {TICKET_RECORDS} GROUP BY object_key"""
+
+HOURLY_RUN_LOG = """
+    WITH hours AS (
+        SELECT unnest(range(min(ds), max(ds) + 1, INTERVAL 1 HOUR)) AS run_hour FROM ticket_changes),
+    landed AS (
+        SELECT ds + to_hours(coalesce(hour(updated_at), 0)) AS run_hour, count(*) AS changes
+        FROM ticket_changes GROUP BY ALL)
+    SELECT run_hour, strftime(run_hour, 'changes/%Y-%m-%d/%H/') AS key_prefix,
+           if(run_hour <= '2024-03-07 11:00', 1, 2) AS attempt,
+           if(changes IS NULL, 'empty', 'loaded') AS outcome, coalesce(changes, 0) AS loaded_rows,
+           sum(coalesce(changes, 0)) OVER (ORDER BY run_hour)::bigint AS table_rows
+    FROM hours LEFT JOIN landed USING (run_hour)"""
+
+TICKETS_AFTER_WEEKLY_RUNS = upserted(
+    "tickets",
+    *(
+        accepted(TICKET_RECORDS_IN_ANY_CASE, f"{names(TICKET_RECORD)}, {run} AS run_no", week)
+        for run, week in enumerate(_WEEKS, 1)
+    ),
+)

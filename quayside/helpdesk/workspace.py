@@ -18,9 +18,11 @@ from quayside import (
     TableDefinition,
     Warehouse,
     load,
+    sizes,
     storage,
 )
 from quayside.helpdesk.declarations import (
+    ARCHIVE_FORMATS,
     FEED_FORMATS,
     FOREIGN_KEYS,
     INPUT_TABLES,
@@ -29,7 +31,7 @@ from quayside.helpdesk.declarations import (
 )
 from quayside.session import in_parallel
 from quayside.sources.archive import restore_objects
-from quayside.sources.files import is_hidden
+from quayside.sources.selection import is_hidden
 from quayside.warehouse.alter import adopt_files
 from quayside.warehouse.writes import Change, append_rows, commit
 
@@ -70,6 +72,15 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def pieces_for(self, name: str, least: int) -> int:
+        """How many buckets or files an input needs for each to be one task's work: a power of two."""
+        splits = sizes.estimated_bytes(self.read(name)) // sizes.split_bytes(self.spark)
+        return max(1 << splits.bit_length(), least)
+
+    def restart(self) -> None:
+        """Go on as a newly started application would: with the files, and no memory or catalog."""
+        self.warehouse = Warehouse(self.spark, self.warehouse.root, f"job_{storage.unique_name()}_")
+
     def start_table(
         self, name: str, schema: Schema | None = None, layout: Layout = Layout()
     ) -> Table:
@@ -115,7 +126,8 @@ class Workspace:
 
     def landing(self, name: str, prefix: str = "") -> Files:
         """The files of a feed in the landing area, whether or not any have landed yet."""
-        return Files(f"{self.folder}/landing/{name}", prefix, FEED_FORMATS.get(name, Columnar()))
+        file_format = ARCHIVE_FORMATS.get(name, Columnar())
+        return Files(f"{self.folder}/landing/{name}", prefix, file_format)
 
     def land_objects(self, name: str, prefix: str = "", which: Column | None = None) -> Files:
         """Restore a text feed's archived objects as files, and return those under ``prefix``."""
@@ -139,6 +151,18 @@ class Workspace:
         self.read(name).write.partitionBy("ds").parquet(root)
         return DatedFolders(root, "ds")
 
+    def land_by_hour(self, name: str, folder: str, time: str) -> Files:
+        """Land a columnar feed by run date, and within that by the hour of day of a ``time``."""
+        files = self.landing(name, folder + "/{ds}/{ts:%H}/")
+        hour = F.format_string("%s %02d", F.col("ds").cast("string"), F.zeroifnull(F.hour(time)))
+        rows = self.read(name).withColumn("hour", hour).hint("rebalance", "hour")
+        with storage.OwnFolder(self.spark, self.folder) as draft:
+            rows.write.partitionBy("hour").parquet(draft.path)
+            for written in storage.subfolders(self.spark, draft.path):
+                key = written.removeprefix("hour=").replace(" ", "/")
+                draft.hand_over(written, f"{files.root}/{folder}/{key}")
+        return files
+
     def land_in_turns(self, name: str, first: Column) -> Iterator[Files]:
         """Land a feed in two deliveries, ``first`` and then the rest, pausing after each."""
         files = self.landing(name)
