@@ -12,12 +12,11 @@ from posixpath import splitext
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quayside import sizes
+from quayside import sizes, storage
 from quayside.shipping import ship_library
 from quayside.sources.parts import CODECS, codec_of, key_of_object, lines_before_file
 
@@ -84,7 +83,7 @@ class ByteReader:
 
     def _records(self, uri: str, start: int, length: int, opens_object: bool) -> Iterator[list]:
         """Lists of the records, with their ends, that begin within ``length`` bytes of ``start``."""
-        files, path = FileSystem.from_uri(uri)
+        files, path = storage.in_task(uri)
         codec = self.compression or CODECS.get(splitext(path)[1])
         # The byte before a range tells whether a line begins right at its start.
         offset, in_earlier_line = max(start - 1, 0), start > 0

@@ -1,13 +1,16 @@
 """Small file operations on any file system the session can reach, and scratch space."""
 
 import re
+import string
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +43,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI, for a Python task, which has no session to ask."""
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def encoded_path(spark: SparkSession, path: str) -> str:
     """The host and path of ``path`` as they appear in the file URIs that Spark reports."""
     files, location = _locate(spark, path)

@@ -124,7 +124,7 @@ def test_quoted_line_breaks(warehouse, landing):
 
 
 def test_a_declared_compression_and_encoding(warehouse, landing):
-    (landing.folder / "no_ending").write_bytes(gzip.compress("name\r\né€\nlast".encode("utf-16")))
+    (landing.folder / "no ending é%").write_bytes(gzip.compress("name\r\né€\nlast".encode("utf-16")))
     files = landing.files("", Delimited(header_lines=1, compression="GZIP", encoding="UTF-16"))
     load(warehouse, LoadTask("d.t", files, Schema.of(a="text")))
     assert bag(warehouse.read("d.t")) == bag([("é€",), ("last",)])
