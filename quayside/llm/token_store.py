@@ -24,7 +24,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,7 +154,7 @@ class _Writer:
     shard_bytes: int
 
     def write(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(self.store_uri)
+        files, root = storage.in_task(self.store_uri)
         task, frames, number = TaskContext.get().partitionId(), self._frames(batches), 0
         while first := next(frames, None):
             name = f"shards/{task:06}-{number:04}-{uuid.uuid4().hex}.ids"
@@ -200,7 +199,7 @@ class _Shard:
     """An open shard file, checked against its store's dictionary."""
 
     def __init__(self, store_uri: str, name: str):
-        files, root = FileSystem.from_uri(store_uri)
+        files, root = storage.in_task(store_uri)
         with files.open_input_file(f"{root}/dictionary.zdict") as stream:
             dictionary = stream.read()
         self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))

@@ -9,7 +9,6 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -56,9 +55,9 @@ def hash_records(spark: SparkSession, folder: str, split_bytes: int = 128 << 20)
     root_uri = storage.uri(spark, folder)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = FileSystem.from_uri(root_uri)[1].rstrip("/")
+        root = storage.in_task(root_uri)[1].rstrip("/")
         for split in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(split["file_path"])
+            file_system, path = storage.in_task(split["file_path"])
             with file_system.open_input_file(path) as file:
                 found = Scanner(file).records(split["start"], split["start"] + split_bytes)
                 rows = ({"file": path[len(root) + 1 :], **record._asdict()} for record in found)
