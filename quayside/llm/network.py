@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+_STEPS = 3_000
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.005
 _WEIGHT_DECAY = 1e-3
@@ -28,11 +29,11 @@ class Network:
 
     @classmethod
     def fit(
-        cls, inputs: np.ndarray, labels: np.ndarray, hidden: int, seed: int, steps: int = 3_000
+        cls, inputs: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden: int, seed: int
     ) -> "Network":
-        """Minimise the cross-entropy with Adam."""
+        """Minimise the cross-entropy with Adam. Each input is scaled to a spread of ``emphasis``."""
         random = np.random.default_rng(seed)
-        centre, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-3)
+        centre, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-3) / emphasis
         scaled, width = (inputs - centre) / spread, inputs.shape[1]
         parameters = [
             random.normal(0, width**-0.5, (width, hidden)),
@@ -41,10 +42,10 @@ class Network:
             np.zeros(1),
         ]
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        for step in range(1, steps + 1):
+        for step in range(1, _STEPS + 1):
             rows = random.integers(len(labels), size=_BATCH_ROWS)
             gradients = _gradients(scaled[rows], labels[rows], *parameters)
-            rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)

@@ -80,5 +80,7 @@ def fit_quality(
     kept_back = np.zeros(len(classes), bool)
     for label in (0, 1):
         kept_back[np.flatnonzero(classes == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-    network = Network.fit(inputs[~kept_back], classes[~kept_back], hidden, seed)
+    # The mean vector as a whole weighs as much as each summary, or its noise would drown them.
+    emphasis = np.where(np.arange(inputs.shape[1]) < dimensions, dimensions**-0.5, 1)
+    network = Network.fit(inputs[~kept_back], classes[~kept_back], emphasis, hidden, seed)
     return QualityModel(vectors, network.calibrated(inputs[kept_back], classes[kept_back]))
