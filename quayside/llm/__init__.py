@@ -1,4 +1,4 @@
-"""Operators that turn a loaded text corpus into training data. Nothing else here depends on them."""
+"""Operators that turn a loaded text corpus into training data. The loader does not need them."""
 
 from quayside.llm.fixity import MerkleForest, audit_replicas
 from quayside.llm.merge_dropout import decode_pieces, encode_pieces

@@ -49,7 +49,8 @@ def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
 
     spread = links.repartition(tasks, "left", "right")
     stars = storage.materialize(spread.mapInArrow(partial(_unite, salt(depth)), _STARS))
-    chosen = storage.materialize(stars.groupBy("node").agg(F.min_by("root", "priority").alias("via")))
+    best_root = F.min_by("root", "priority").alias("via")
+    chosen = storage.materialize(stars.groupBy("node").agg(best_root))
     bridges = stars.join(chosen, "node").where("root != via").select("root", "via").distinct()
     upper = _components(bridges, links_per_task, depth + 1).toDF("via", "top")
     labelled = storage.materialize(

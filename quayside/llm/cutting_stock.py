@@ -80,7 +80,7 @@ def _relaxation(
 def _greedy_basis(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A feasible start. Each first-fit pattern is used until a size runs out, so it is triangular."""
+    """A feasible, triangular start: each first-fit pattern is used until a size runs out."""
     left, is_open = demand.astype(float), np.ones(len(sizes), bool)
     basis, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
     for row in range(len(sizes)):
@@ -93,7 +93,7 @@ def _greedy_basis(
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending ``sizes``, the dearest pattern that holds it: a knapsack problem."""
+    """For each of the ascending ``sizes``, the dearest pattern that holds it, by knapsack."""
     worth = np.zeros(capacity + 1)
     filling = np.zeros((capacity + 1, len(sizes)), np.int64)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")

@@ -52,7 +52,7 @@ class IsolationForest:
         trees, leaves = self.cuts.shape
         values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
         total = np.zeros(len(points))
-        for features, cuts, lengths in zip(self.features, self.cuts, self.path_lengths, strict=True):
+        for features, cuts, lengths in zip(self.features, self.cuts, self.path_lengths):
             nodes = np.ones(len(points), np.intp)
             for _ in range(leaves.bit_length() - 1):
                 nodes = 2 * nodes + (values[row_starts + features[nodes]] > cuts[nodes])

@@ -80,7 +80,7 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
+    """Each document's secrets as ``kind:start:end``. Pattern matches are counted and hashed."""
     spans = SecretScanner(vocabulary_path(BYTE_RANKS)).spans()
     found = read_table(spark, folder, "documents").select("doc_id", spans.alias("found"))
 

@@ -21,7 +21,8 @@ NEAR_DUPLICATE_GROUPS = f"""
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS MATERIALIZED (
-        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other
+        FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * n_shared >= 75 * (a.n_shingles + b.n_shingles - n_shared)),
     reached(doc_id, node) AS (
         SELECT doc_id, doc_id FROM documents

@@ -135,7 +135,8 @@ def _merge_in_step(
     previous, following = places - width, places + width
     agenda = np.full(len(symbols), NO_MERGE)
     lefts, rights = slice(width, -2 * width), slice(2 * width, -width)
-    agenda[lefts] = vocabulary.entries(symbols[lefts], symbols[rights]) | places[lefts] << PLACE_SHIFT
+    agenda[lefts] = vocabulary.entries(symbols[lefts], symbols[rights])
+    agenda |= places << PLACE_SHIFT
     while True:
         best = agenda[lefts].reshape(-1, width).min(axis=0)
         best = best[best != NO_MERGE]

@@ -94,7 +94,7 @@ class NearDuplicates:
         return F.coalesce(F.ceil(F.sum(F.when(chosen, weight)) / self.block_shingles), F.lit(1))
 
     def _around_pivots(self, members: DataFrame) -> DataFrame:
-        """Tiles that each hold a pivot and one block of the documents that share buckets with it."""
+        """Tiles that each hold a pivot and a block of the documents in its buckets."""
         others = members.where("doc_id != pivot").select("pivot", "doc_id", "n_shingles").distinct()
         others = materialize(others)
         sizes = materialize(others.groupBy("pivot").agg(self._blocks_for(F.lit(True)).alias("n")))
@@ -210,7 +210,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     stray = F.col("component_id") != F.col("largest")
     return (
         members.join(materialize(buckets.where("parts > 1")), "bucket")
-        .select(F.col("name").alias("bucket"), *members.drop("bucket").columns, stray.alias("stray"))
+        .withColumns({"bucket": F.col("name"), "stray": stray})
+        .select(*members.columns, "stray")
         .distinct()
     )
 

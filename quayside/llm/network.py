@@ -31,7 +31,7 @@ class Network:
     def fit(
         cls, inputs: np.ndarray, labels: np.ndarray, emphasis: np.ndarray, hidden: int, seed: int
     ) -> "Network":
-        """Minimise the cross-entropy with Adam. Each input is scaled to a spread of ``emphasis``."""
+        """Minimise the cross-entropy with Adam, on inputs scaled to a spread of ``emphasis``."""
         random = np.random.default_rng(seed)
         centre, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-3) / emphasis
         scaled, width = (inputs - centre) / spread, inputs.shape[1]
@@ -46,7 +46,7 @@ class Network:
             rows = random.integers(len(labels), size=_BATCH_ROWS)
             gradients = _gradients(scaled[rows], labels[rows], *parameters)
             rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
+            for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)

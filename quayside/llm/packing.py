@@ -102,7 +102,8 @@ def _slot_ranges(pieces: DataFrame, plan: Plan) -> DataFrame:
     end_ranks = np.cumsum(taken, axis=0)
     first_sequences = np.cumsum(plan.copies) - plan.copies
     at = pattern, size = np.nonzero(plan.patterns)
-    values = size, (end_ranks - taken)[at], end_ranks[at], plan.patterns[at], first_sequences[pattern]
+    ranks = (end_ranks - taken)[at], end_ranks[at]
+    values = size, *ranks, plan.patterns[at], first_sequences[pattern]
     names = _SIZE, _FIRST_RANK, _END_RANK, _SLOTS, _FIRST_SEQUENCE
     schema = ", ".join(f"{name} long" for name in names)
     return local_frame(pieces.sparkSession, np.column_stack(values).tolist(), schema)

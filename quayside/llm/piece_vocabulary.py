@@ -48,7 +48,8 @@ class Vocabulary:
         self._index_merges()
         self._index_neighbours({pair for text in pieces for pair in zip(text, text[1:])})
 
-        spellings = dict.fromkeys(ids, b"") | {piece: text.encode() for text, piece in pieces.items()}
+        spellings = dict.fromkeys(ids, b"")
+        spellings |= {piece: text.encode() for text, piece in pieces.items()}
         spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids)}
         self.spellings = pa.array(spellings.values(), pa.large_binary())
 

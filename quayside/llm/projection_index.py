@@ -59,7 +59,7 @@ class KdTree:
         self.highs = np.array([points[rows].max(axis=0) for rows in self.leaves])
 
     def nearest_leaves(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the leaves in best-first order and the squared distances of their boxes."""
+        """For each query, the leaves in best-first order and their boxes' squared distances."""
         outside = queries[:, None] - np.clip(queries[:, None], self.lows, self.highs)
         distances = np.einsum("qlm,qlm->ql", outside, outside)
         order = np.argsort(distances, axis=1, kind="stable")
@@ -118,6 +118,7 @@ class Search:
         dots = np.empty(len(query_rows))
         step = max(_VALUES_AT_ONCE // indexed.vectors.shape[1], 1)
         for at in (slice(start, start + step) for start in range(0, len(dots), step)):
-            pair = queries.vectors.take(query_rows[at], 0), indexed.vectors.take(indexed_rows[at], 0)
-            dots[at] = np.einsum("ij,ij->i", *pair)
+            ours = queries.vectors.take(query_rows[at], axis=0)
+            theirs = indexed.vectors.take(indexed_rows[at], axis=0)
+            dots[at] = np.einsum("ij,ij->i", ours, theirs)
         return dots / (queries.norms[query_rows] * indexed.norms[indexed_rows])

@@ -88,7 +88,8 @@ def apply_quality_rules(
     scored = storage.materialize(
         statistics.withColumn("anomaly", F.arrow_udf(anomaly, "double")(*_rates()))
     )
-    labelled = scored.where(~F.col("base_failed")).join(usable_labels(labels, label_column), "doc_id")
+    known = usable_labels(labels, label_column)
+    labelled = scored.where(~F.col("base_failed")).join(known, "doc_id")
     threshold = _calibrate(labelled, max_good_loss)
     kept = ~F.col("base_failed") & (F.col("anomaly") < threshold)
     return scored.select(
@@ -134,7 +135,7 @@ def _count(texts: pa.Array) -> pa.Array:
 
 
 def _coded_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """For each part that is not blank, a code that equal parts share, and the number of its text."""
+    """For each part that is not blank, a code that equal parts share, and its text's number."""
     coded = lists.flatten().dictionary_encode()
     filled = pc.binary_length(pc.ascii_ltrim_whitespace(coded.dictionary)).to_numpy() > 0
     codes = coded.indices.to_numpy()

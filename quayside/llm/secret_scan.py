@@ -91,7 +91,7 @@ class SecretScanner:
 
         def redact(text: str) -> str | None:
             parts, done = [], 0
-            for start, end in sorted((secret.value_start, secret.end) for secret in self.find(text)):
+            for start, end in sorted((found.value_start, found.end) for found in self.find(text)):
                 if start >= done:
                     parts += [text[done:start], mask]
                 done = max(done, end)

@@ -35,7 +35,7 @@ def signatures(sets: list[np.ndarray], size: int, seed: int) -> np.ndarray:
     """A row of ``size`` values for each set. Two rows agree in a share near the sets' similarity.
 
     Each element shuffles the slots, and offers the slot at rank ``j`` the value ``j`` plus a random
-    fraction; a slot keeps the least offer. An element thus wins few slots, which lowers the variance
+    fraction; a slot keeps the least offer. An element thus wins few slots, which puts the variance
     below that of independent hashes. All shuffles advance one rank at a time, and a set stops once
     its slots are full, since no later offer could win.
     """

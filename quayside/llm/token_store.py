@@ -181,7 +181,7 @@ class _Writer:
                 for doc_id, ids in zip(doc_ids, encoded.to_pylist(), strict=True):
                     yield doc_id, len(ids) // ID_TYPE.itemsize, compressor.compress(ids)
 
-    def _write_shard(self, stream: pa.NativeFile, first: tuple, rest: Iterator[tuple]) -> np.ndarray:
+    def _write_shard(self, stream: pa.NativeFile, first: tuple, rest: Iterator) -> np.ndarray:
         entries, offset, document = [], 0, first
         while document:
             doc_id, n_tokens, frame = document

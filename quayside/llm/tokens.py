@@ -22,7 +22,7 @@ _PROBE = "It's 12 o'Clock,  isn't it... \n\n\tÉté, (x).y 漢字 end. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``. Executors must have it too."""
+    """The file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``. Executors need it too."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 

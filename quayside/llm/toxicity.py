@@ -2,7 +2,7 @@
 
 This is the NB-weighted model of Wang and Manning (2012). A feature is the logarithm of a gram's
 count, and the text's length is one more, so the labels decide whether one insult is enough or only
-their density tells. An L1 penalty leaves few weights, so harmless words do not add up in long texts.
+their density tells. An L1 penalty leaves few weights, so harmless words never add up.
 """
 
 from collections.abc import Iterable, Iterator
@@ -84,7 +84,8 @@ def fit_toxicity(
     examples = storage.materialize(examples.withColumn("text", whole_text()))
     classes = [row.label for row in examples.select("label").distinct().collect()]
     if len(classes) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.inf if 1 in classes else -np.inf)
+        certainty = np.inf if 1 in classes else -np.inf
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), certainty)
     grams, ratios = _telling_grams(examples, max_features)
 
     def level_bytes(texts: pa.Array) -> pa.Array:

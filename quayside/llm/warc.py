@@ -91,7 +91,7 @@ class Scanner:
         self._window, self._window_start = b"", 0
 
     def records(self, start: int, stop: int) -> Iterator[Record]:
-        """The records that begin from ``start`` up to ``stop``, and any debris that follows them."""
+        """The records that begin from ``start`` up to ``stop``, and any debris after them."""
         offset = self._next_record(start) if start else 0
         while offset < self._size:
             frame = self._frame(offset)

@@ -83,7 +83,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, split_marks: bool = False) -> "Words":
-        """The runs between ASCII white space. ``split_marks`` also parts punctuation from letters."""
+        """The runs between ASCII white space. ``split_marks`` parts punctuation from letters."""
         blank, empty = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
         data, text_bounds = bytes_of(pc.binary_join_element_wise(texts, empty, blank))
         kinds = BYTE_KINDS.take(data) if split_marks else ~is_space(data)

@@ -75,6 +75,7 @@ def test_calibration_finds_the_temperature_that_made_the_labels():
     chance = np.random.default_rng(0)
     inputs = chance.normal(0, 4, (20_000, 1))
     both_signs = np.array([1.0, -1.0])
-    identity = Network(np.zeros(1), np.ones(1), both_signs[None], np.zeros(2), both_signs, np.zeros(1))
+    layers = both_signs[None], np.zeros(2), both_signs, np.zeros(1)
+    identity = Network(np.zeros(1), np.ones(1), *layers)
     labels = (chance.random(20_000) < sigmoid(inputs[:, 0] / 3)).astype(int)
     assert identity.calibrated(inputs, labels).temperature == pytest.approx(3, rel=0.1)

@@ -2,8 +2,8 @@
 
 import base64
 import gzip
-import hashlib
 import random
+from hashlib import sha1, sha256
 from itertools import accumulate
 
 import pytest
@@ -14,9 +14,10 @@ from tests.support import bag
 
 def record(number: int, size: int = 300) -> bytes:
     block = random.Random(number).randbytes(size) + b"\r\n\r\nWARC/1.1\r\n" * (size > 0)
-    digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
+    digest = base64.b32encode(sha1(block).digest()).decode()
     fields = f"WARC-Record-ID: <{number}>\r\nWARC-Block-Digest: sha1:{digest}\r\n"
-    return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 PLAIN = [record(number) for number in range(40)]
@@ -47,11 +48,11 @@ def replica(tmp_path):
 @pytest.mark.parametrize("split_bytes", [100_003, 1 << 27])
 def test_records_and_debris_cover_every_byte_once(spark, replica, split_bytes):
     long = record(99, 5 << 20)
-    parts = [b"debris", record(1, 0), long, PLAIN[2], PLAIN[2], b"\0" * 250_000, gzip.compress(long)]
-    parts += [*GZIPPED, GZIPPED[0][:50]]
+    parts = [b"debris", record(1, 0), long, PLAIN[2], PLAIN[2], b"\0" * 250_000]
+    parts += [gzip.compress(long), *GZIPPED, GZIPPED[0][:50]]
     found = hash_records(spark, replica("a b", {"sub é/x%20.warc": parts, "none": []}), split_bytes)
     assert bag(found.select("file", "offset", "length", "intact", "digest")) == bag(
-        ("sub é/x%20.warc", offset, len(part), number not in (0, 5, 47), hashlib.sha256(part).digest())
+        ("sub é/x%20.warc", offset, len(part), number not in (0, 5, 47), sha256(part).digest())
         for number, (part, offset) in enumerate(zip(parts, accumulate(map(len, parts), initial=0)))
     )
 

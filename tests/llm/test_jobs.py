@@ -61,7 +61,8 @@ def test_the_rules_agree_with_the_labels(spark, query):
 
 
 def test_stored_and_packed_ids_are_the_tokenizers(spark, query, ids_of):
-    encoded = {n: ids_of(text) for n, text in query("SELECT doc_id, text FROM documents ORDER BY 1")}
+    texts = query("SELECT doc_id, text FROM documents ORDER BY doc_id")
+    encoded = {doc_id: ids_of(text) for doc_id, text in texts}
     starts = np.cumsum([0, *map(len, encoded.values())]).tolist()
     stored = ((n, at, len(ids), checksum(ids)) for (n, ids), at in zip(encoded.items(), starts))
     assert bag(jobs.store_tokens(spark, FOLDER)) == bag(stored)
@@ -93,7 +94,7 @@ def test_each_stage_of_the_pipeline_does_its_own_part(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path))))
 
-    ids = [{n for (n,) in rows_of(docs.select("doc_id").where("doc_id < 1000"))} for docs in results]
+    ids = [set(docs.where("doc_id < 1000").toArrow()["doc_id"].to_pylist()) for docs in results]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
     assert dropped == [set(range(0, 500, 5)), set(range(1, 500, 5)), {600}, set(), set()]
     assert all(docs.dtypes == given.dtypes for docs in results[:-1])

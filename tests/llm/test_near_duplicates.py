@@ -80,7 +80,8 @@ def test_a_much_quoted_passage_and_a_large_group_cost_linear_work(monkeypatch, s
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, ""), (None, "a b"), (6, "y"), (6, "x")]
+    rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, ""), (None, "a b")]
+    rows += [(6, "y"), (6, "x")]
     docs = documents(spark, rows)
     kept = NearDuplicates().deduplicated(docs)
     assert kept.columns == docs.columns
@@ -123,6 +124,6 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
 
 def test_intersections_are_exact_across_column_blocks():
     chance = np.random.default_rng(0)
-    sets = [np.unique(chance.integers(30_000, size=size, dtype=np.uint64)) for size in range(0, 900, 3)]
+    sets = [np.unique(chance.integers(30_000, size=size)) for size in range(0, 900, 3)]
     sizes = intersection_sizes(sets)
     assert all(sizes[a, -1] == len(np.intersect1d(sets[a], sets[-1])) for a in range(299))

@@ -43,7 +43,8 @@ def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e200, 1e200]), (2, [2e200, 0.0]), (3, [5.0])]
     frame = embeddings(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     half = pytest.approx(0.5**0.5)
-    assert sorted(rows_of(nearest_neighbours(frame, frame, 5))) == [(1, 1, 2, half), (2, 1, 1, half)]
+    found = sorted(rows_of(nearest_neighbours(frame, frame, 5)))
+    assert found == [(1, 1, 2, half), (2, 1, 1, half)]
     assert nearest_neighbours(embeddings(spark, []), frame, 5).isEmpty()
     assert nearest_neighbours(frame, embeddings(spark, []), 5).isEmpty()
 
@@ -59,7 +60,8 @@ def test_the_stopping_test_spares_most_rows_of_clustered_data(monkeypatch):
 
     monkeypatch.setattr(Search, "_cosines", counting)
     rows = np.arange(0, 4_000, 40)
-    done = Search(points, points, rows, 5, chi_square_quantile(0.95, 12)).run(KdTree(points.projected))
+    search = Search(points, points, rows, 5, chi_square_quantile(0.95, 12))
+    done = search.run(KdTree(points.projected))
     assert (done.found // 20 == rows[:, None] // 20).all()
     assert sum(verified) < 0.05 * len(rows) * 4_000
 

@@ -27,7 +27,8 @@ def test_sequences_hold_exactly_the_ids_of_all_documents(spark, word_vocabulary,
         for number, ids, lengths in rows_of(assemble_sequences(packed, 256, pad_id=9))
     }
     assert sorted(sequences) == list(range(len(sequences)))
-    assert all(ids[sum(lengths) :] == [9] * (256 - sum(lengths)) for ids, lengths in sequences.values())
+    for ids, lengths in sequences.values():
+        assert ids[sum(lengths) :] == [9] * (256 - sum(lengths))
     read_back = (
         (doc_id, start, total, *sequences[number][0][offset : offset + length])
         for doc_id, start, length, total, number, offset in rows_of(packed.drop("ids"))
@@ -43,7 +44,8 @@ def test_little_padding_is_left_and_partitioning_does_not_matter(spark):
     lengths = np.random.default_rng(0).lognormal(6.5, 0.9, 6_000).astype(int) % 4_096 + 1
     lengths[::3] = 700
     pieces = local_frame(spark, [(n, 0, size) for n, size in enumerate(lengths.tolist())], PIECES)
-    first, second = (pack_pieces(pieces.repartition(n).selectExpr("*", "7 AS offset"), 4_096) for n in (1, 5))
+    pieces = pieces.selectExpr("*", "7 AS offset")
+    first, second = (pack_pieces(pieces.repartition(n), 4_096) for n in (1, 5))
     assert bag(first) == bag(second)
     contents = defaultdict(list)
     for number, offset, length in sorted(rows_of(first.select("sequence_id", "offset", "length"))):

@@ -17,7 +17,7 @@ def plain_statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -38,7 +38,7 @@ def test_statistics_are_those_of_plain_python(spark):
 
 def test_junk_goes_and_prose_stays_also_where_unlabelled(spark):
     chance = random.Random(2)
-    rows = [(n, (junk if n % 8 == 0 else prose)(chance, chance.randint(60, 400))) for n in range(800)]
+    rows = [(n, (prose if n % 8 else junk)(chance, chance.randint(60, 400))) for n in range(800)]
     labels = [(n, int(n % 8 != 0), 0) for n in range(400)] + [(None, 1, 0), (500, None, 0)]
     result = apply_quality_rules(documents(spark, rows + ODD_ROWS), labels_of(spark, labels))
     verdicts = rows_of(result.select("doc_id", "kept", "base_failed"))

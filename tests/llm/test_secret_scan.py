@@ -15,7 +15,7 @@ from tests.support import bag, rows_of
 
 RANDOM_KEY = "q7Zk2XvB9wLr4TnY8sHd3JfM6gPc"
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -28,7 +28,8 @@ def scanner():
 
 def test_pattern_matches_are_those_of_plain_regular_expressions(spark, scanner):
     chance = random.Random(7)
-    parts = ["Token", "api_key", "paſſword", "toKen", *"=: \"'\n😀Zx", "AKIA", "A1B2C3D4", "0a1b2c3d"]
+    parts = ["Token", "api_key", "paſſword", "to\N{KELVIN SIGN}en", *"=: \"'\n😀Zx"]
+    parts += ["AKIA", "A1B2C3D4", "0a1b2c3d"]
     rows = [(n, "".join(chance.choices(parts, k=120))) for n in range(2_000)]
     rows += [*ODD_ROWS, (-1, f"{LONG_TEXT} password: hunter22")]
     spans = documents(spark, rows).select("doc_id", scanner.spans().alias("spans"))

@@ -44,7 +44,7 @@ def test_every_document_reads_back_in_the_order_of_ids(write, ids_of):
 def test_the_dictionary_makes_short_documents_smaller(write, tmp_path, ids_of):
     write(SHORT_ROWS)
     stored = sum(path.stat().st_size for path in tmp_path.rglob("*.ids"))
-    alone = (zstandard.compress(np.array(ids_of(text), ID_TYPE).tobytes()) for _, text in SHORT_ROWS)
+    alone = (zstandard.compress(np.array(ids_of(text), ID_TYPE)) for _, text in SHORT_ROWS)
     assert stored - len(SHORT_ROWS) * INDEX_ENTRY.itemsize < 0.8 * sum(map(len, alone))
 
 
