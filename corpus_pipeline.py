@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text and count its ``n_chars`` anew. Every row stays, null or not."""
+    """Mask the secrets in each text and count its ``n_chars`` anew. Every row stays."""
     masked = docs.withColumn("text", SecretScanner(vocabulary_path(BYTE_RANKS)).redacted())
     if "n_chars" not in docs.columns:
         return masked
