@@ -84,15 +84,9 @@ def _last_child(document: Column, wanted: Callable[[Column, Column], Column]) ->
             begins = (depth == 1) & ((at == 2) | F.get(tokens, at - 2).endswith(","))
             chosen = begins & wanted(token, so_far["children"])
             goes_on = (so_far["first"] > 0) & (so_far["last"] == at - 1) & ~begins
-            return F.when(chosen, state(at, depth + change, so_far["children"] + 1, at, at)).otherwise(
-                state(
-                    at,
-                    depth + change,
-                    so_far["children"] + begins.cast("int"),
-                    so_far["first"],
-                    so_far["last"] + goes_on.cast("int"),
-                )
-            )
+            first = F.when(chosen, at).otherwise(so_far["first"])
+            last = F.when(chosen | goes_on, at).otherwise(so_far["last"])
+            return state(at, depth + change, so_far["children"] + begins.cast("int"), first, last)
 
         def text(found: Column) -> Column:
             own = F.slice(tokens, found["first"], found["last"] - found["first"] + 1)

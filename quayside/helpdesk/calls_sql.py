@@ -44,7 +44,8 @@ def _text(_: int, field: Field) -> str:
     return f"nullif(rtrim(array_to_string(if(latin1, {bytewise}, {mended}), ''), ' '), '')"
 
 
-_RECORDS = judged(_LINES, CALL_RECORD, _text, False, "object_key, line_no, latin1, digits, malformed")
+_CARRIED = "object_key, line_no, latin1, digits, malformed"
+_RECORDS = judged(_LINES, CALL_RECORD, _text, truncate=False, carried=_CARRIED)
 
 DECODABLE_CALLS = f"""
     SELECT {names(CALL_RECORD)}, object_key FROM {_RECORDS}

@@ -160,7 +160,7 @@ def load_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payments by a manifest that leaves out files uploaded twice; returns the rows.
 
-    A prefix would select the second uploads too, whole or broken off, and count their payments again.
+    A prefix would also select the second uploads, whole or broken off, and count payments twice.
     """
     desk = Workspace(spark, data_dir)
     files = desk.land_objects("payment_lines")
@@ -183,7 +183,8 @@ def load_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Files(root, "", export_csv(tickets, root, compression="gzip"))
     line_feeds = F.regexp_count(F.concat_ws("", "status", "subject", "legacy_ref"), F.lit("\n"))
     stamps = {"line_span": line_feeds + 1}
-    return desk.load(LoadTask("copy.tickets", files, TICKETS, allow_empty=True, stamps=stamps)).read()
+    task = LoadTask("copy.tickets", files, TICKETS, allow_empty=True, stamps=stamps)
+    return desk.load(task).read()
 
 
 def load_existing_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ OBJECTS_BY_ATTEMPT = f"""
 
 HOURLY_RUN_LOG = """
     WITH hours AS (
-        SELECT unnest(range(min(ds), max(ds) + 1, INTERVAL 1 HOUR)) AS run_hour FROM ticket_changes),
+        SELECT unnest(range(min(ds), max(ds) + 1, INTERVAL 1 HOUR)) AS run_hour
+        FROM ticket_changes),
     landed AS (
         SELECT ds + to_hours(coalesce(hour(updated_at), 0)) AS run_hour, count(*) AS changes
         FROM ticket_changes GROUP BY ALL)

@@ -29,7 +29,8 @@ def reclaim_replaced_files(
     days, folders = list(loaded_rows), {}
     for day in days:
         desk.warehouse.clock = lambda day=day: _start_of(day)
-        desk.load(lenient_task(table.name, extracts.where(F.col("ds") == day), SNAPSHOTS, "truncate"))
+        extract = extracts.where(F.col("ds") == day)
+        desk.load(lenient_task(table.name, extract, SNAPSHOTS, "truncate"))
         folders[day] = {segment.path for segment in table.require_state().segments}
 
     report, freed = [], set()

@@ -73,7 +73,7 @@ class Workspace:
         return read_input(self.spark, self.data_dir, name)
 
     def pieces_for(self, name: str, least: int) -> int:
-        """How many buckets or files an input needs for each to be one task's work: a power of two."""
+        """How many buckets or files give each one task's share of an input: a power of two."""
         splits = sizes.estimated_bytes(self.read(name)) // sizes.split_bytes(self.spark)
         return max(1 << splits.bit_length(), least)
 

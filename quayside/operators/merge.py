@@ -62,7 +62,8 @@ class Upsert:
 
     def __init__(self, table: DataFrame, batch: DataFrame, match: Match, *parts: str):
         self.table, self.batch, self.match, self._parts = table, batch, match, parts
-        self._batch_versions, self._few_keys = size_up(_greatest_versions(batch, match, BATCH_VERSION))
+        batch_versions = _greatest_versions(batch, match, BATCH_VERSION)
+        self._batch_versions, self._few_keys = size_up(batch_versions)
 
     @property
     def shuffles_table(self) -> bool:

@@ -68,7 +68,8 @@ def first_uploads(lines: DataFrame) -> DataFrame:
     leading = lines.join(cuts.select("object_key", F.col("line_no").alias("cut")), "object_key")
     beginnings = _fingerprints(leading.where("line_no <= cut"), ["cut"])
     whole = objects.join(beginnings, ["line_count", "fingerprint"], "left_anti")
-    return whole.groupBy("fingerprint").agg(F.min("object_key").alias("object_key")).drop("fingerprint")
+    firsts = whole.groupBy("fingerprint").agg(F.min("object_key").alias("object_key"))
+    return firsts.select("object_key")
 
 
 def undeclared_fields(lines: DataFrame, schema: Schema) -> DataFrame:

@@ -44,9 +44,10 @@ def _settle(edges: DataFrame, longest: bool) -> DataFrame:
         passes.append(folder)
         schema = advanced.drop("news", "settled").schema
         if not (seen.get["news"] and seen.get["open"]):
-            left = (f"{f.path}/{part}" for f in passes for part in storage.subfolders(spark, f.path))
-            return storage.read_parquet(spark, schema, *left)
+            break
         edges = storage.read_parquet(spark, schema, f"{folder.path}/settled=false")
+    left = (f"{own.path}/{part}" for own in passes for part in storage.subfolders(spark, own.path))
+    return storage.read_parquet(spark, schema, *left)
 
 
 def _advance(edges: DataFrame, longest: bool) -> DataFrame:

@@ -41,7 +41,7 @@ class Schema:
 
     @classmethod
     def from_json(cls, text: str) -> "Schema":
-        """From strict JSON, except that strings may be in single quotes, as exporters print them."""
+        """From strict JSON, but for strings in single quotes, which exporters often print."""
         try:
             entries = json.loads(_QUOTED.sub(_in_double_quotes, text), parse_constant=_no_constant)
         except ValueError as error:
@@ -117,7 +117,8 @@ def _in_double_quotes(string: re.Match) -> str:
     if string["single"] is None:
         return string[0]
     requoted = {"\\'": "'", '"': '\\"'}
-    return '"' + re.sub(r'\\.|"', lambda part: requoted.get(part[0], part[0]), string["single"]) + '"'
+    content = re.sub(r'\\.|"', lambda part: requoted.get(part[0], part[0]), string["single"])
+    return f'"{content}"'
 
 
 def _no_constant(name: str) -> None:

@@ -21,7 +21,7 @@ def every(interval: timedelta, first: date, last: date) -> list[date]:
 
 
 def render(template: str, run: date) -> str:
-    """Fill in a run: its date for ``{ds}``, or by a format as in ``{ds:%Y/%m/%d}`` or ``{ts:%H}``."""
+    """Fill in a run: its date as ``{ds}`` or ``{ds:%Y/%m/%d}``, its time as in ``{ts:%H}``."""
     try:
         return template.format(ds=run.date() if isinstance(run, datetime) else run, ts=run)
     except (LookupError, ValueError, AttributeError) as error:

@@ -82,7 +82,7 @@ class ByteReader:
                 yield pa.record_batch({"object_key": keys, **place, "raw_line": _unended(stored)})
 
     def _records(self, uri: str, start: int, length: int, opens_object: bool) -> Iterator[list]:
-        """Lists of the records, with their ends, that begin within ``length`` bytes of ``start``."""
+        """Lists of the records, with their ends, that begin in the range of bytes."""
         files, path = storage.in_task(uri)
         codec = self.compression or CODECS.get(splitext(path)[1])
         # The byte before a range tells whether a line begins right at its start.

@@ -49,7 +49,7 @@ def export_csv(rows: DataFrame, folder: str, compression: str | None = "gzip") -
     """Write ``rows`` into ``folder`` as standard CSV for other programs, and return its format.
 
     Each task writes one file, with a header and under a key without an ending. Records end in
-    CRLF. Every string is in quotes, so only null is an empty field and line breaks stay as they are.
+    CRLF. Every string is in quotes, so only null is an empty field and line breaks are kept.
     """
     schema = Schema.from_spark(rows.schema)
 
@@ -66,7 +66,8 @@ def export_csv(rows: DataFrame, folder: str, compression: str | None = "gzip") -
     with storage.OwnFolder(rows.sparkSession, f"{folder}.drafts") as draft:
         writer = records.write.option("maxRecordsPerFile", 0)
         writer.text(draft.path, compression=compression, lineSep="\r\n")
-        parts = storage.matching_paths(rows.sparkSession, f"{storage.literal_path(draft.path)}/part-*")
+        glob = f"{storage.literal_path(draft.path)}/part-*"
+        parts = storage.matching_paths(rows.sparkSession, glob)
         for number, path in enumerate(parts):
             draft.hand_over(path.rpartition("/")[2], f"{folder}/{draft.name}-{number:05}")
     return MultilineCsv(header=True, null_marker="", quoted_nulls=False, compression=compression)

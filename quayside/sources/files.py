@@ -43,7 +43,8 @@ class Files:
     skip_folders: str | Sequence[str] = ()
 
     def __post_init__(self):
-        object.__setattr__(self, "skip_folders", one_or_many(self.skip_folders, str, "skip_folders"))
+        names = one_or_many(self.skip_folders, str, "skip_folders")
+        object.__setattr__(self, "skip_folders", names)
 
     def has_landed(self, spark: SparkSession, runs: Sequence[date] = ()) -> bool:
         root = storage.absolute(spark, self.root)

@@ -73,7 +73,8 @@ class FixedWidth(LineFormat):
             if self.replace_invalid and isinstance(column.data_type, StringType):
                 is_broken = ~F.is_valid_utf8(text)
                 repairs.append(F.when(is_broken, self._repair(column.name, stored)))
-                text = F.when(is_broken, replace_invalid(stored, self.replace_invalid)).otherwise(text)
+                mended = replace_invalid(stored, self.replace_invalid)
+                text = F.when(is_broken, mended).otherwise(text)
             fields[field_name(index)] = F.nullif(F.rtrim(text), F.lit(""))
         if repairs:
             fields[REPAIRS] = F.array_compact(F.array(*repairs))

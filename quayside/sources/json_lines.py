@@ -54,7 +54,7 @@ class JsonLines(LineFormat):
                 return nested[steps]
             return _top_level(*steps, column.data_type, self.ignore_case)
 
-        fields = {field_name(index): text(column, paths[index]) for index, column in enumerate(schema)}
+        fields = {field_name(index): value for index, value in enumerate(map(text, schema, paths))}
         well_formed = json_text.is_one_object(F.col("raw_line"), F.col("sealed"))
         return parsed.withColumns({**fields, WELL_FORMED: in_small_methods(well_formed)})
 

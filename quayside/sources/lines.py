@@ -68,7 +68,7 @@ class LineFormat(ABC):
         if not self.byte_reader():
             return reader.text(paths, lineSep=self.line_end)
         if self.line_end:
-            raise DeclarationError("with a declared compression or encoding, lines end in LF or CRLF")
+            raise DeclarationError("line_end does not go with a declared compression or encoding")
         return list_files(reader, paths)
 
     def scan(self, files: DataFrame, key: Column) -> DataFrame:

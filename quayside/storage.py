@@ -81,7 +81,7 @@ def _matches(spark: SparkSession, glob: str):
         if "URISyntaxException" not in str(error):
             raise
         name = str(error).rpartition(": ")[2].strip()
-        raise DeclarationError(f"rename {name!r} at {glob}: Hadoop allows no colon in it") from error
+        raise DeclarationError(f"Hadoop allows no colon in {name!r}, found at {glob}") from error
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -61,7 +61,7 @@ def start(
     commits = storage.matching_paths(spark, f"{storage.literal_path(checkpoint)}/commits/[0-9]*")
     finished, state = [int(path.rpartition("/")[2]) for path in commits], table.state()
     if finished and not (state and state.has(receipt(max(finished)))):
-        raise DeclarationError(f"{table.name} lacks the batches that {checkpoint} records as loaded")
+        raise DeclarationError(f"{table.name} lacks the batches that {checkpoint} has finished")
     ensure_table(table, definition)
     pace = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     return (

@@ -36,7 +36,7 @@ class Editions:
     folder: str
 
     def latest(self, known: int = 0) -> int:
-        """The last number, found by doubling steps from one that is ``known``: nothing is listed."""
+        """The last number, found by doubling steps from a ``known`` one. Nothing is listed."""
         step = 1
         while step:
             if storage.exists(self.spark, f"{self._place(known + step)}/{_FILE}"):
@@ -78,7 +78,8 @@ class Editions:
                 ),
                 "receipts": edition.receipts,
             }
-            storage.write_text(self.spark, f"{draft.path}/{draft.name}/{_FILE}", json.dumps(document))
+            file = f"{draft.path}/{draft.name}/{_FILE}"
+            storage.write_text(self.spark, file, json.dumps(document))
             draft.hand_over(draft.name, self._place(edition.number))
         return self._document(edition.number)["writer"] == draft.name
 

@@ -100,7 +100,7 @@ class LoadFolder(storage.OwnFolder):
         return segments
 
     def lies_in(self, layout: Layout) -> bool:
-        """Whether the rows can join a table of ``layout``, which may have no bins yet, as they are."""
+        """Whether the rows, as they lie, fit a table of ``layout``. It may have no bins yet."""
         return layout in (self.layout, replace(self.layout, bins=()))
 
     def __exit__(self, *error) -> None:
@@ -182,7 +182,7 @@ def commit(
             if base and any(map(base.has, receipts)):
                 return None
             if receipts and isinstance(base, PlainState):
-                raise DeclarationError(f"{table.name} was made by other means and keeps no receipts")
+                raise DeclarationError(f"{table.name} was made by other means and has no receipts")
             if (change := plan(base)) is None:
                 return None
             if state := _apply(table, base, change, receipts):
@@ -260,10 +260,10 @@ def _new_rows(change: Change) -> DataFrame:
 
 
 def _in_whole_partitions(base: PlainState, change: Change) -> Change:
-    """A plain partition is one folder, so the rows that it keeps are written with those it gains."""
+    """A plain partition is one folder, so the rows it keeps are written with those it gains."""
     schema, by = change.definition.schema, base.definition.layout.partition_by
     if change.definition != base.definition.extended_by(schema) or set(change.keep) - base.segments:
-        raise DeclarationError(f"{base.generation} was made by other means, so it can only be loaded")
+        raise DeclarationError(f"{base.generation} was made by other means and keeps its layout")
     if change.rows is None:
         return change
     rows = _new_rows(change)

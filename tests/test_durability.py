@@ -45,7 +45,8 @@ def restarted(warehouse: Warehouse) -> Warehouse:
 
 def test_a_fresh_start_finds_rows_definition_and_receipts(spark, warehouse):
     layout = Layout("id", 2, ["id", "version"], "interleaved")
-    task = LoadTask("d.t", pairs(spark, (1, 1), (2, 5)), PAIRS, layout=layout, receipts=Receipt("a"))
+    rows = pairs(spark, (1, 1), (2, 5))
+    task = LoadTask("d.t", rows, PAIRS, layout=layout, receipts=Receipt("a"))
     first = load(warehouse, task).state
     later = restarted(warehouse)
     ((table, state),) = later.open_all().items()
@@ -56,14 +57,15 @@ def test_a_fresh_start_finds_rows_definition_and_receipts(spark, warehouse):
     assert not restarted(warehouse).table("d.t").exists()
 
 
-def test_a_restarted_stream_keeps_all_rows_or_refuses_before_any_write(warehouse, landing, tmp_path):
+def test_a_restarted_stream_keeps_all_rows_or_writes_nothing(warehouse, landing, tmp_path):
     task, checkpoint = LoadTask("d.t", landing.files(), PAIRS), str(tmp_path / "checkpoint")
     for number in (1, 2):
         landing.put(str(number), f"{number},1")
         load_new_files(restarted(warehouse), task, checkpoint)
     assert bag(warehouse.read("d.t")) == bag([(1, 1), (2, 1)])
     with pytest.raises(DeclarationError, match="lacks the batches"):
-        load_new_files(Warehouse(warehouse.spark, str(tmp_path / "other"), "other_"), task, checkpoint)
+        elsewhere = Warehouse(warehouse.spark, str(tmp_path / "other"), "other_")
+        load_new_files(elsewhere, task, checkpoint)
     assert not (tmp_path / "other").exists()
 
 
@@ -77,7 +79,8 @@ def test_the_command_line_remembers_a_run_in_another_process(spark, landing, tmp
     command += ["--warehouse", str(tmp_path / "tables"), "--date", "2024-03-01", "--every", "720"]
     assert main(command, spark) == 0
     package_parent = Path(quayside.__file__).parents[1]
-    output = subprocess.check_output([sys.executable, "-m", "quayside", *command], cwd=package_parent)
+    again = [sys.executable, "-m", "quayside", *command]
+    output = subprocess.check_output(again, cwd=package_parent)
     assert [json.loads(line)["outcome"] for line in output.splitlines()] == ["already_loaded"] * 2
 
 
@@ -101,7 +104,8 @@ def test_only_what_was_replaced_long_enough_ago_is_freed(spark, warehouse):
 
 
 def test_a_folder_that_is_still_used_or_that_another_run_made_stays(spark, warehouse):
-    earlier = append_rows(warehouse.table("d.t"), pairs(spark, (1, 1)), layout=Layout(partition_by="id"))
+    by_id = Layout(partition_by="id")
+    earlier = append_rows(warehouse.table("d.t"), pairs(spark, (1, 1)), layout=by_id)
     later = restarted(warehouse)
     for rows in ([(1, 2), (2, 2)], [(2, 3)]):
         load(later, LoadTask("d.t", pairs(later.spark, *rows), PAIRS, "replace_slices"))

@@ -108,7 +108,8 @@ def test_depth_changes_no_value(spark):
         tags = "[" * depth + "1.50" + "]" * depth
         other = '{"charge":' * depth + "9" + "}" * depth
         twice = f'{{"k":1,"z":{other},"k":2.50}}'
-        lines.append(f'{{"tags":[0],"x":{other},"charge":0.00499999999999999999,"m":{twice},"tags":{tags}}}')
+        charge = "0.00499999999999999999"
+        lines.append(f'{{"tags":[0],"x":{other},"charge":{charge},"m":{twice},"tags":{tags}}}')
         wanted.append((tags, Decimal("0.00"), "2.50"))
     assert read(spark, lines, JsonLines({"k": "m.k"}), schema) == wanted
 

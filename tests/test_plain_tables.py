@@ -55,7 +55,7 @@ def test_a_table_without_partitions_is_switched_as_a_whole(spark, warehouse, cre
     assert bag(spark.table(name).drop("note")) == bag(AFTER["upsert"])
 
 
-def test_a_load_that_fails_between_partitions_is_rolled_back(monkeypatch, spark, warehouse, create, task):
+def test_a_load_that_fails_midway_is_rolled_back(monkeypatch, spark, warehouse, create, task):
     name, point, calls = create("region"), PlainState._point, []
 
     def failing(*arguments) -> None:

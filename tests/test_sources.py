@@ -124,7 +124,8 @@ def test_quoted_line_breaks(warehouse, landing):
 
 
 def test_a_declared_compression_and_encoding(warehouse, landing):
-    (landing.folder / "no ending é%").write_bytes(gzip.compress("name\r\né€\nlast".encode("utf-16")))
+    stored = gzip.compress("name\r\né€\nlast".encode("utf-16"))
+    (landing.folder / "no ending é%").write_bytes(stored)
     files = landing.files("", Delimited(header_lines=1, compression="GZIP", encoding="UTF-16"))
     load(warehouse, LoadTask("d.t", files, Schema.of(a="text")))
     assert bag(warehouse.read("d.t")) == bag([("é€",), ("last",)])
@@ -143,11 +144,12 @@ def test_fixed_width_lines_are_the_stored_bytes_in_any_split(spark, landing, spl
 
 
 def test_undecodable_records_keep_their_bytes_and_can_be_repaired(warehouse, landing):
-    fields = [b"\xef\xbf\xbd ", b"\xc0\xafa ", b"\xed\xa0\x80$", b"\xf4\x90\x80\x80", b"\xc3\xa9\xe2\x82"]
+    fields = list(map(bytes.fromhex, ["EFBFBD20", "C0AF6120", "EDA08024", "F4908080", "C3A9E282"]))
     lines = [b"%d" % number + field for number, field in enumerate(fields, 1)] + [b"\xff\xff   "]
     landing.put("a", *lines)
     table, layout = warehouse.table("d.t"), FixedWidth([1, 4])
-    load(warehouse, LoadTask("d.t", landing.files("", layout), Schema.of(n="int4", a="text"), max_rejects=5))
+    schema = Schema.of(n="int4", a="text")
+    load(warehouse, LoadTask("d.t", landing.files("", layout), schema, max_rejects=5))
     assert bag(read_rejects(table).select("raw_bytes")) == bag(zip(lines[1:]))
 
     retry_rejects(table, replace(layout, replace_invalid="$"))
@@ -155,11 +157,13 @@ def test_undecodable_records_keep_their_bytes_and_can_be_repaired(warehouse, lan
     assert bag(table.read()) == bag(enumerate(values, 1))
     logged = zip(range(2, 6), values[1:], [2, 3, 4, 2], (f.hex().upper() for f in fields[1:]))
     assert bag(repairs_of(table).read().drop("object_key", "column_name", "load_id")) == bag(logged)
-    assert rows_of(read_rejects(table).select("line_no", "reason", "column_name")) == [(6, "invalid", "n")]
+    rejects = read_rejects(table).select("line_no", "reason", "column_name")
+    assert rows_of(rejects) == [(6, "invalid", "n")]
 
 
 def test_standard_csv_loads_back_exactly(spark, warehouse, landing):
-    texts = [None, "", " ", "\\N", '"', '""\n,"', "\\", "a\rb", "a\nb", "a\r\n\r\nb\r", "é\n" * 2_000_000]
+    texts = [None, "", " ", "\\N", '"', '""\n,"', "\\", "a\rb", "a\nb", "a\r\n\r\nb\r"]
+    texts.append("é\n" * 2_000_000)
     rows = local_frame(spark, [(text, None) for text in texts] + [("x", 1)], "s string, n int")
     files = landing.files("out/", export_csv(rows.repartition(3), f"{landing.root}/out"))
     stored = list((landing.folder / "out").glob("[!.]*"))
@@ -265,18 +269,19 @@ def test_files_and_their_archive_agree_on_gaps_and_byte_order_marks(spark, wareh
     lines = [("a", 1, "\ufeff1"), ("a", 5, "x"), ("a", 6, "6"), ("b", 3, "\ufeff3")]
     archive = local_frame(spark, lines, LINES)
     restore_objects(archive, landing.root)
-    measured = [measure_objects(side, Delimited()) for side in (archive, landing.files().scan(spark))]
+    sides = archive, landing.files().scan(spark)
+    measured = [measure_objects(side, Delimited()) for side in sides]
     assert bag(measured[0]) == bag(measured[1]) == bag([("a", 3, 3, 9), ("b", 1, 1, 5)])
     load(warehouse, LoadTask("d.t", landing.files(), NUMBER, max_rejects=3))
     rejects = read_rejects(warehouse.table("d.t")).select("object_key", "line_no", "raw_line")
     assert bag(rejects) == bag(lines[:2] + lines[3:])
 
 
-def test_parts_keep_their_line_numbers_in_separate_micro_batches(spark, warehouse, landing, tmp_path):
+def test_parts_keep_their_line_numbers_when_streamed_apart(spark, warehouse, landing, tmp_path):
     lines = [("a", n, "bad" if n == 15 else "1") for n in range(1, 21)]
     restore_objects(local_frame(spark, lines, LINES), landing.root, lines_per_part=10)
     task = LoadTask("d.t", landing.files(), NUMBER)
-    assert len(load_new_files(warehouse, task, str(tmp_path / "checkpoint"), files_per_batch=1)) == 2
+    assert len(load_new_files(warehouse, task, str(tmp_path / "progress"), files_per_batch=1)) == 2
     assert rows_of(read_rejects(warehouse.table("d.t")).select("line_no")) == [(15,)]
 
 

@@ -46,7 +46,8 @@ def deliver(spark, landing, *rows):
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_stopped_append_repeats_nothing(monkeypatch, warehouse, landing, checkpoint, when):
     table = warehouse.table("d.t")
-    task = LoadTask("d.t", Files(landing.root, "in/", Delimited(header_lines=1), "_temporary"), SCHEMA)
+    files = Files(landing.root, "in/", Delimited(header_lines=1), skip_folders="_temporary")
+    task = LoadTask("d.t", files, SCHEMA)
     assert load_new_files(warehouse, task, checkpoint) == [] and table.read().isEmpty()
     landing.put("in/a", "header", "1,1,a", "1,1,a", "bad")
     with stopping(monkeypatch, table, when), pytest.raises(StreamingQueryException):
