@@ -14,6 +14,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 from tests.support import bag, rows_of
 
 RANDOM_KEY = "q7Zk2XvB9wLr4TnY8sHd3JfM6gPc"
+NAMES = "password|passwd|secret|token|api_?key"
 PATTERNS = {
     "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
