@@ -4,7 +4,7 @@ import re
 import string
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -208,9 +208,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is computed once, survives the loss of any executor, and has a known size. Outside
     a ``scratch_scope`` its files stay, as those of Spark's own checkpoints do.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove what it materialized on the way."""
     folder = scratch_folder(spark)
     if cleanup := _scope.get():
         cleanup.enter_context(folder)
-    rows.write.parquet(folder.path)
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(folder.path)
     return read_parquet(spark, rows.schema, folder.path)
