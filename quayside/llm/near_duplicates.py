@@ -18,7 +18,7 @@ from quayside.llm.components import connected_components, union_find
 from quayside.llm.superminhash import band_keys, intersection_sizes, shingle_sets, signatures
 from quayside.llm.tasks import map_texts, whole_text
 from quayside.names import hidden
-from quayside.storage import materialize
+from quayside.storage import materialize, materialize_result
 
 _TILE = ["bucket", "row", "column"]
 
@@ -31,8 +31,9 @@ class NearDuplicates:
     in ten million. A task verifies two blocks at a time, each of about ``block_documents``
     documents or ``block_shingles`` shingles, whichever is less.
 
-    Texts are read whole. One that is null or has no words is linked with nothing. Rows that share
-    an id are one document, which has the links of all of them. No rows give no rows.
+    Texts are read whole, and shingles compared by their 64-bit hashes. A text that is null or has
+    no words is linked with nothing. Rows that share an id are one document, which has the links of
+    all of them. No rows give no rows.
     """
 
     shingle_words: int = 5
@@ -49,6 +50,20 @@ class NearDuplicates:
         There is one row for each id. Rows without id are left out, and other columns ignored.
         """
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+        return materialize_result(docs.sparkSession, lambda: self._groups(docs))
+
+    def deduplicated(self, docs: DataFrame) -> DataFrame:
+        """One whole row for each group: of its least id, the one with the least text.
+
+        Rows without id all stay.
+        """
+        place = hidden("place")
+        kept = self.groups(docs).where("kept").select("doc_id")
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+        firsts = docs.join(kept, "doc_id", "left_semi").withColumn(place, number)
+        return docs.where("doc_id IS NULL").unionByName(firsts.where(F.col(place) == 1).drop(place))
+
+    def _groups(self, docs: DataFrame) -> DataFrame:
         sketch = map_texts(self._sketch, "text", "n_shingles long, digest binary, keys array<long>")
         sketches = materialize(docs.select("doc_id", sketch.alias("of")).select("doc_id", "of.*"))
         copies, members = _candidates(sketches.where("n_shingles > 0"))
@@ -67,17 +82,6 @@ class NearDuplicates:
         is_least = F.col("doc_id") == F.col("component_id")
         return _with_components(sizes, components).withColumn("kept", is_least)
 
-    def deduplicated(self, docs: DataFrame) -> DataFrame:
-        """One whole row for each group: of its least id, the one with the least text.
-
-        Rows without id all stay.
-        """
-        place = hidden("place")
-        kept = self.groups(docs).where("kept").select("doc_id")
-        number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-        firsts = docs.join(kept, "doc_id", "left_semi").withColumn(place, number)
-        return docs.where("doc_id IS NULL").unionByName(firsts.where(F.col(place) == 1).drop(place))
-
     def _sketch(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
         keys = band_keys(signatures(sets, self.bands * self.band_rows, self.seed), self.bands)
