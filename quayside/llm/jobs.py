@@ -59,17 +59,16 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the training sequences, and its checksum."""
+    pieces = document_pieces(read_table(spark, folder, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return pack_pieces(listed, SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with the checksum of its ids in place of the ids."""
-    pieces = cut_pieces(tokenize(docs, vocabulary_path(WORD_VOCABULARY), END_ID), SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(
-        pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS
-    )
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The ids of ``docs``, cut where a document is longer than a training sequence."""
+    return cut_pieces(tokenize(docs, vocabulary_path(WORD_VOCABULARY), END_ID), SEQUENCE_TOKENS)
 
 
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:

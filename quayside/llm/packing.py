@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.llm.cutting_stock import Plan, plan_cuts
 from quayside.llm.tokens import ID_TYPE
-from quayside.names import columns, hidden
+from quayside.names import hidden
 from quayside.session import local_frame
 
-_SIZE, _BLOCK, _RANK, _BEFORE = map(hidden, ("size", "block", "rank", "before"))
+_ROW, _SIZE, _BLOCK, _RANK, _BEFORE = map(hidden, ("row", "size", "block", "rank", "before"))
 _FIRST_RANK, _END_RANK = hidden("first_rank"), hidden("end_rank")
 _SLOTS, _FIRST_SEQUENCE = hidden("slots"), hidden("first_sequence")
 _LEAST_BLOCKS = 256
@@ -46,12 +46,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, sizes: int = 512) -> DataFrame
     of their id, so the result does not depend on partitioning and neighbours are unrelated.
 
     Every row is placed once, also a repeated one or one without id, and no pieces give no rows.
-    Other columns are carried along, but for the two that are replaced. A length that is null or
-    not from 1 to ``capacity`` raises ``ValueError``.
+    Other columns, such as ``ids``, join their places at the very end, and two of those names are
+    replaced. A length that is null or not from 1 to ``capacity`` raises ``ValueError``.
     """
     sizes = min(sizes, capacity)
     pieces = storage.materialize(pieces.drop("sequence_id", "offset"))
-    sized = pieces.withColumn(_SIZE, F.expr(f"(length * {sizes} + {capacity - 1}) DIV {capacity}"))
+    # A row's place in the stored files tells it from its copies, also when a task is run again.
+    keyed = pieces.withColumn(_ROW, F.struct("_metadata.file_name", "_metadata.row_index"))
+    steps = F.expr(f"(length * {sizes} + {capacity - 1}) DIV {capacity}")
+    sized = keyed.select(_ROW, "doc_id", "start", "length", steps.alias(_SIZE))
     demand = np.zeros(sizes + 1, np.int64)
     valid_size = F.when(F.col("length").between(1, capacity), F.col(_SIZE))
     for size, count in sized.groupBy(valid_size).count().collect():
@@ -64,13 +67,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, sizes: int = 512) -> DataFrame
     in_range = (F.col(_RANK) >= F.col(_FIRST_RANK)) & (F.col(_RANK) < F.col(_END_RANK))
     sequence = F.col(_FIRST_SEQUENCE) + F.expr(f"({_RANK} - {_FIRST_RANK}) DIV {_SLOTS}")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc(_SIZE), _RANK)
-    return (
+    places = (
         ranked.join(F.broadcast(slots), _SIZE)
         .where(in_range)
         .withColumn("sequence_id", sequence)
         .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
-        .select(*columns(pieces.columns), "sequence_id", "offset")
     )
+    return keyed.join(places.select(_ROW, "sequence_id", "offset"), _ROW).drop(_ROW)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -90,7 +93,7 @@ def _ranked(sized: DataFrame, blocks: int) -> DataFrame:
     earlier_blocks = Window.partitionBy(_SIZE).orderBy(_BLOCK)
     before = F.sum("count").over(earlier_blocks) - F.col("count")
     offsets = spread.groupBy(_SIZE, _BLOCK).count().select(_SIZE, _BLOCK, before.alias(_BEFORE))
-    in_block = Window.partitionBy(_SIZE, _BLOCK).orderBy("doc_id", "start", "length")
+    in_block = Window.partitionBy(_SIZE, _BLOCK).orderBy("doc_id", "start", "length", _ROW)
     return spread.join(offsets, [_SIZE, _BLOCK]).withColumn(
         _RANK, F.col(_BEFORE) + F.row_number().over(in_block) - 1
     )
