@@ -5,12 +5,27 @@ Each stage takes a session, the documents that its predecessor kept, and the fol
 documents give no rows. Texts are always read whole, and a null one counts as empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.llm import NearDuplicates, SecretScanner, fit_quality, fit_toxicity, vocabulary_path
-from quayside.llm.jobs import BYTE_RANKS, DECISION_SCORE, packing_layout, read_table
+from quayside.llm import (
+    NearDuplicates,
+    SecretScanner,
+    fit_quality,
+    fit_toxicity,
+    pack_pieces,
+    vocabulary_path,
+)
+from quayside.llm.jobs import (
+    BYTE_RANKS,
+    DECISION_SCORE,
+    SEQUENCE_TOKENS,
+    document_pieces,
+    read_table,
+)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +55,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a training sequence."""
-    return packing_layout(docs)
+    """One row for each piece of each document, with its ids and its place in a sequence."""
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -57,9 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        output = storage.scratch_folder(spark).path
-        with storage.scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(output)
-        docs = storage.read_parquet(spark, result.schema, output)
+        docs = storage.materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
