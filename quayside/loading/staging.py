@@ -17,7 +17,7 @@ from quayside.operators.keys import flag_orphans, is_orphan
 from quayside.operators.merge import reduce_batch
 from quayside.plans.definition import ForeignKey
 from quayside.plans.task import LoadTask
-from quayside.sources.records import FAULT, PLACE, RAW, REPAIRS, RUN_DATE, SKIPPED
+from quayside.sources.records import FAULT, PLACE, RAW, REPAIRS, RUN_DATE, SKIPPED, object_key
 from quayside.warehouse.tables import Table
 from quayside.warehouse.writes import LoadFolder
 
@@ -71,19 +71,26 @@ def _set_rejects_aside(batch: StagedBatch, load_id: str) -> None:
     mended = F.size(REPAIRS) > 0 if REPAIRS in records.columns else F.lit(False)
     # The places of good lines are kept only where the line numbers of others depend on them.
     is_placed = at_fault | mended | F.col(f"{PLACE}.block").isNotNull()
-    counts = batch.rows.write_split(
+    traced = F.when((F.col(FAULT) != SKIPPED) | mended, object_key())
+    seen = batch.rows.write_split(
         records.withColumns(
             {RAW: F.when(at_fault, F.col(RAW)), PLACE: F.when(is_placed, F.col(PLACE))}
         ),
         at_fault,
         F.count_if(F.col(FAULT) != SKIPPED).alias("rejects"),
         F.count_if(mended).alias("mended"),
+        F.min(traced).alias("first"),
+        F.max(traced).alias("last"),
     )
-    if counts["rejects"]:
-        batch.rejects.write(as_rejects(*batch.rows.read_split(), load_id))
-    if counts["mended"]:
-        _, every = batch.rows.read_split()
-        batch.repairs.write(as_repairs(every, batch.binding.match.key, load_id))
+    if not (seen["rejects"] or seen["mended"]):
+        return
+    set_aside, every = batch.rows.read_split()
+    # Parquet's statistics then skip the objects whose lines need no numbers.
+    nearby = every.where(object_key().between(seen["first"], seen["last"]))
+    if seen["rejects"]:
+        batch.rejects.write(as_rejects(set_aside, nearby, load_id))
+    if seen["mended"]:
+        batch.repairs.write(as_repairs(nearby, batch.binding.match.key, load_id))
 
 
 @storage.scratch_scope()
