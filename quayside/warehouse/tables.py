@@ -18,6 +18,8 @@ from quayside.warehouse.editions import EDITIONS, Edition, Editions
 from quayside.warehouse.plain import PlainState
 from quayside.warehouse.state import Segment, TableState, with_receipts
 
+# Spark adds more partitions than this in several steps, between which readers would see a part.
+_PARTITIONS_ADDED_AT_ONCE = 100
 _NAME = re.compile(r"([a-z0-9_]+)\.([a-z0-9_]+)")
 
 
@@ -158,10 +160,11 @@ class Table:
                 base.switch_to(definition, segments, f"{self.folder}/{NO_FILES}")
                 return self.state()
             only_adds = base and definition == base.definition and segments >= base.segments
+            extends = only_adds and len(segments - base.segments) <= _PARTITIONS_ADDED_AT_ONCE
             edition = Edition(
                 self._edition + 1,
                 self.warehouse.clock(),
-                self.catalog.generation if only_adds else new_generation(),
+                self.catalog.generation if extends else new_generation(),
                 definition,
                 segments,
                 with_receipts(base.receipts if base else {}, receipts),
