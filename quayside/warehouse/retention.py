@@ -31,17 +31,19 @@ def reclaim(table: Table, retention: timedelta, now: datetime | None = None) ->
     cutoff = (now or table.warehouse.clock()) - retention
     with table.turn:
         numbers = range(table.reclaimed_edition + 1, table.require_state().edition + 1)
-        editions = [table.editions.read(number) for number in numbers]
-        overtaken = takewhile(lambda pair: pair[1].published_at < cutoff, pairwise(editions))
-        expired = [edition for edition, _ in overtaken]
-        retained = editions[len(expired) :]
-        users = [*retained, *table.warehouse.open_all().values()]
+        successions = pairwise(map(table.editions.read, numbers))
+        overtaken = list(takewhile(lambda pair: pair[1].published_at < cutoff, successions))
+        report = Reclaimed([], [])
+        if not overtaken:
+            return report
+
+        # What has left a table never returns to it, so the oldest retained edition speaks for all.
+        expired, (_, retained) = [edition for edition, _ in overtaken], overtaken[-1]
+        users = [retained, *table.warehouse.open_all().values()]
         needed = {segment for user in users for segment in user.segments}
         needed_loads = {segment.name for segment in needed}
-
-        for generation in {e.generation for e in expired} - {"", *(e.generation for e in retained)}:
+        for generation in {edition.generation for edition in expired} - {"", retained.generation}:
             table.catalog.retire(generation)
-        report = Reclaimed([], [])
         for segment in {segment for edition in expired for segment in edition.segments} - needed:
             if own := table.own_folders.get(segment.name):
                 own.remove(segment.path.removeprefix(own.path) if own.name in needed_loads else "")
