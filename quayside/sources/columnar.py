@@ -35,7 +35,8 @@ class Columnar:
         reader = reader.format(self.kind)
         if isinstance(reader, DataStreamReader):
             return reader.schema(schema.to_spark()).load(paths)
-        return reader.schema(_stored_schema(reader, paths) or widest(schema).to_spark()).load(paths)
+        stored = _stored_schema(reader, paths) or widest(schema).to_spark()
+        return reader.schema(stored).load(paths, ignoreCorruptFiles=False)
 
     def scan(self, rows: DataFrame, key: Column) -> DataFrame:
         row_number = F.col("_metadata.row_index") + 1 if self.kind == "parquet" else F.lit(None)
@@ -73,11 +74,14 @@ def widest(schema: Schema) -> Schema:
 
 
 def _stored_schema(reader: DataFrameReader, paths: str | list[str]) -> T.StructType | None:
-    """The types that the files agree on, if they do."""
+    """The types that the files agree on, if they do.
+
+    An unreadable file has no say. It may lie in a skipped folder, and otherwise fails the scan.
+    """
     if not paths:
         return None
     try:
-        return reader.load(paths, mergeSchema=True).schema
+        return reader.load(paths, mergeSchema=True, ignoreCorruptFiles=True).schema
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _NO_COMMON_SCHEMA):
             return None

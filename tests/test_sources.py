@@ -213,6 +213,16 @@ def test_files_may_be_wider_than_their_column(spark, warehouse, landing, tmp_pat
     assert read_rejects(warehouse.table("d.t")).count() == 1
 
 
+def test_an_unfinished_columnar_file_fails_a_load_unless_it_is_skipped(spark, warehouse, landing):
+    local_frame(spark, [(1,)], "n int").write.parquet(f"{landing.root}/a")
+    landing.put("a/_temporary/0/part-1.parquet", "half a file")
+    files = landing.files("a/", Columnar())
+    with pytest.raises(Exception, match="part-1.parquet"):
+        load(warehouse, LoadTask("d.t", files, NUMBER))
+    load(warehouse, LoadTask("d.t", replace(files, skip_folders="_temporary"), NUMBER))
+    assert rows_of(warehouse.read("d.t")) == [(1,)]
+
+
 def test_a_columnar_value_that_is_too_wide_is_a_reject(spark, warehouse, landing):
     local_frame(spark, [(1,), (2**40,)], "n bigint").coalesce(1).write.parquet(f"{landing.root}/a")
     load(warehouse, LoadTask("d.t", landing.files("a", Columnar()), NUMBER, max_rejects=1))
