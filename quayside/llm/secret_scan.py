@@ -29,6 +29,8 @@ _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 _SHORTEST_VALUE = 6
+# The tokenizer takes time in the square of a word's length, so a long run is counted in pieces.
+_CHARACTERS_PER_CALL = 512
 
 # Strings that compress badly but are public by design.
 _KNOWN_SHAPES = re.compile(
@@ -122,8 +124,9 @@ class SecretScanner:
         rest = _KNOWN_PART.sub("", run)
         if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest):
             return False
-        tokens = _encoding(self.ranks_path).encode_ordinary(rest)
-        return len(rest) <= self.max_chars_per_token * len(tokens)
+        encode, step = _encoding(self.ranks_path).encode_ordinary, _CHARACTERS_PER_CALL
+        tokens = sum(len(encode(rest[at : at + step])) for at in range(0, len(rest), step))
+        return len(rest) <= self.max_chars_per_token * tokens
 
     def _for_suspects(self, texts: pa.Array, function: Callable[[str], object]) -> list:
         """``function`` of the texts in which one quick pass finds any shape, and None elsewhere."""

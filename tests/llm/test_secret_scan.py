@@ -60,6 +60,7 @@ def test_random_strings_are_exposed_by_their_tokens(scanner):
         "usr/lib/x86_64-linux-gnu/qt5/qml",
         "2024-03-01T10-00-00_000123",
         "4709559030084884123456",
+        pytest.param("there" * 400_000, id="endless word"),
         "123e4567-e89b-12d3-a456-426614174000",
         "order/123e4567-e89b-12d3-a456-426614174000/items",
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
