@@ -1,15 +1,28 @@
-"""Approximate nearest neighbours by cosine, with one projection index for each shard of rows."""
+"""Approximate nearest neighbours by cosine, through a kd-tree of projections that spans tasks.
+
+A query first searches the region that it lies in. What it finds there gives it a stopping radius,
+and it then visits only the other regions within that. Clustered data is thus searched in a small
+part of the table, while data without structure makes every query visit nearly all of it.
+"""
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.projection_index import KdTree, Points, Search, chi_square_quantile
+from quayside.llm.kd_tree import KdTree, Regions
+from quayside.llm.projection_index import Points, Search, chi_square_quantile, stopping_radii
+from quayside.llm.tasks import bounded_sample
 from quayside.shipping import ship_library
+from quayside.storage import materialize
 
+_MOST_REGION_LEVELS = 12
+_SAMPLES_PER_REGION = 64
 _QUERIES_AT_ONCE = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -31,74 +44,139 @@ def nearest_neighbours(
     the exact cosine in double precision, and ties go to the smaller id. Each true neighbour is
     found with a probability of at least ``confidence``.
 
-    Rows are dealt by id into shards of about ``shard_rows``, and queries into blocks of about
-    ``block_rows``, so copies of one vector overload no task. A task searches one shard for one
-    block, and only the ``k`` best of each query leave it.
+    There are at most 4,096 regions, placed by a sample of 64 rows for each. A region's rows are
+    dealt by id into shards of about ``shard_rows``, and its visitors into blocks of about
+    ``block_rows``; a task searches one shard for one block. Of equal vectors only the ``k + 1``
+    with the least ids can be anyone's neighbours, so they stand for all.
 
     Rows without id, and vectors that are null, empty or zero or hold a null or non-finite value,
     take no part. Vectors of different lengths are never neighbours. Of rows that share an id, the
     least vector counts. An empty side gives no rows, and other columns are ignored.
     """
     ship_library(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
     reach = chi_square_quantile(confidence, projections)
-
-    def search(cell: pa.Table) -> pa.Table:
-        sides = [cell.filter(cell["is_query"].to_numpy() == is_query) for is_query in (False, True)]
-        if not all(map(len, sides)):
-            return _FOUND.empty_table()
-        return _search(*(_points(side, projections, seed) for side in sides), k, reach)
-
-    cells = vectors.select(
-        "*", F.lit(False).alias("is_query"), _own("shard", shards), _every("block", blocks)
-    ).unionByName(
-        queries.select(
-            "*", F.lit(True).alias("is_query"), _own("block", blocks), _every("shard", shards)
-        )
+    index = _Index(k, projections, reach, shard_rows, block_rows, seed)
+    among_copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    vectors = _usable(vectors).withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
+    vectors, queries = materialize(vectors.drop("copy")), materialize(_usable(queries))
+
+    regions = index.regions_for(vectors)
+    vectors = vectors.withColumn("region", index.home(regions))
+    at_home = queries.withColumns({"floor": F.lit(-math.inf), "region": index.home(regions)})
+    nearby = materialize(index.best(index.search(vectors, at_home)))
+    if not regions.depth:
+        return nearby
+    floors = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    visitors = (
+        queries.join(floors, "vec_id", "left")
+        .select("vec_id", "embedding", F.coalesce("score", F.lit(-math.inf)).alias("floor"))
+        .withColumn("region", F.explode(index.others_in_reach(regions)))
     )
-    found = (
-        cells.withColumn("dimensions", F.size("embedding"))
-        .groupBy("shard", "block", "dimensions")
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return index.best(nearby.drop("rank").union(index.search(vectors, visitors)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    return rows.select(F.col("vec_id").cast("long"), "embedding").where(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    not_zero = F.exists("embedding", lambda value: value != 0)
+    return (
+        rows.where(F.col("vec_id").isNotNull() & finite & not_zero)
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.min("embedding").alias("embedding"))
     )
 
 
-def _own(name: str, count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(name)
-
-
-def _every(name: str, count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-
-
-def _points(rows: pa.Table, projections: int, seed: int) -> Points:
-    ids = rows["vec_id"].to_numpy()
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    vectors = values.astype(np.float64).reshape(len(ids), -1)
-    if len(np.unique(ids)) < len(ids):
-        least_first = np.lexsort(vectors.T[::-1])
-        ids, vectors = ids[least_first], vectors[least_first]
-    ids, firsts = np.unique(ids, return_index=True)
-    return Points(ids, vectors[firsts], projections, seed)
-
+@dataclass(frozen=True)
+class _Index:
+    k: int
+    projections: int
+    reach: float
+    shard_rows: int
+    block_rows: int
+    seed: int
+
+    def regions_for(self, vectors: DataFrame) -> Regions:
+        def project(embeddings: pa.Array) -> pa.Array:
+            return pa.array(list(self._projected(embeddings)), pa.list_(pa.float64()))
+
+        depth = min((vectors.count() // self.shard_rows).bit_length(), _MOST_REGION_LEVELS)
+        chosen = bounded_sample(vectors.select("vec_id"), _SAMPLES_PER_REGION << depth, self.seed)
+        sample = vectors.join(F.broadcast(chosen), "vec_id")
+        (points,) = sample.select(F.arrow_udf(project, "array<double>")("embedding")).toArrow()
+        return Regions.fit(pc.list_flatten(points).to_numpy().reshape(-1, self.projections), depth)
+
+    def home(self, regions: Regions) -> Column:
+        def region(embeddings: pa.Array) -> pa.Array:
+            return pa.array(regions.home(self._projected(embeddings)))
+
+        return F.arrow_udf(region, "int").asNondeterministic()("embedding")
+
+    def others_in_reach(self, regions: Regions) -> Column:
+        def lists(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for embeddings, floors in batches:
+                for at in _groups_of_queries(len(floors)):
+                    radii = stopping_radii(floors[at].to_numpy(), self.reach)
+                    rows, near = regions.around(self._projected(embeddings[at]), radii)
+                    bounds = np.searchsorted(rows, np.arange(len(radii) + 1))
+                    yield pa.ListArray.from_arrays(bounds.astype(np.int32), near)
+
+        return F.arrow_udf(lists, "array<int>").asNondeterministic()("embedding", "floor")
+
+    def search(self, vectors: DataFrame, visitors: DataFrame) -> DataFrame:
+        """For each visitor, the best rows of each shard of the region that it visits."""
+
+        def pieces(rows: DataFrame, name: str, size: int) -> DataFrame:
+            return rows.groupBy("region").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
+
+        def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+            return rows.join(F.broadcast(sizes), "region").select(
+                *rows.columns,
+                F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+            )
+
+        def search_cell(cell: pa.Table) -> pa.Table:
+            return pa.concat_tables([_FOUND.empty_table(), *self._found_in(cell.sort_by("vec_id"))])
+
+        shards = pieces(vectors, "shard", self.shard_rows)
+        sizes = materialize(shards.join(pieces(visitors, "block", self.block_rows), "region"))
+        return (
+            dealt(vectors, "shard", "block")
+            .unionByName(dealt(visitors, "block", "shard"), allowMissingColumns=True)
+            .withColumn("dimensions", F.size("embedding"))
+            .groupBy("region", "shard", "block", "dimensions")
+            .applyInArrow(search_cell, "query_id long, vec_id long, score double")
+        )
 
-def _search(indexed: Points, queries: Points, k: int, reach: float) -> pa.Table:
-    tree, tables = KdTree(indexed.projected), []
-    everyone = np.arange(len(queries.ids))
-    for rows in np.array_split(everyone, math.ceil(len(everyone) / _QUERIES_AT_ONCE)):
-        done = Search(indexed, queries, rows, k, reach).run(tree)
-        filled = query, _ = np.nonzero(done.scores > -np.inf)
-        found = queries.ids[rows[query]], indexed.ids[done.found[filled]], done.scores[filled]
-        tables.append(pa.table(list(found), schema=_FOUND))
-    return pa.concat_tables(tables)
+    def best(self, found: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def _found_in(self, cell: pa.Table) -> Iterator[pa.Table]:
+        """Search a cell's rows, which have no floor, for its queries."""
+        points = self._points(cell["vec_id"].to_numpy(), cell["embedding"].combine_chunks())
+        is_query = cell["floor"].is_valid().to_numpy()
+        if is_query.all():
+            return
+        indexed, queries = points[~is_query], points[is_query]
+        tree, floors = KdTree(indexed.projected), cell["floor"].drop_null().to_numpy()
+        for at in _groups_of_queries(len(floors)):
+            done = Search(indexed, queries[at], floors[at], self.k, self.reach).run(tree)
+            filled = rows, _ = np.nonzero(done.scores > -np.inf)
+            found = [queries.ids[at][rows], done.found[filled], done.scores[filled]]
+            yield pa.table(found, schema=_FOUND)
+
+    def _projected(self, embeddings: pa.Array) -> np.ndarray:
+        lengths = pc.list_value_length(embeddings).to_numpy()
+        projected = np.zeros((len(lengths), self.projections))
+        for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+            projected[rows] = self._points(rows, embeddings.take(rows)).projected
+        return projected
+
+    def _points(self, ids: np.ndarray, embeddings: pa.Array) -> Points:
+        vectors = embeddings.flatten().to_numpy().reshape(len(ids), -1)
+        return Points.of(ids, vectors, self.projections, self.seed)
+
+
+def _groups_of_queries(count: int) -> Iterator[slice]:
+    return (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, count, _QUERIES_AT_ONCE))

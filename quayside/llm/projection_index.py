@@ -6,10 +6,12 @@ projected neighbour is far enough, a true neighbour is unlikely to lie behind it
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
-_LEAF_ROWS = 64
+from quayside.llm.kd_tree import KdTree
+
 _VALUES_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
 
@@ -30,95 +32,94 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     return high
 
 
+@dataclass(frozen=True)
 class Points:
-    """Vectors in ascending order of their distinct ids, and the projections of their directions."""
+    """Vectors, their lengths, and the projections of their directions."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    norms: np.ndarray
+    projected: np.ndarray
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> "Points":
         # A power of two changes no cosine in its last bit, and keeps squares from overflowing.
         _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-        self.ids = ids
-        self.vectors = np.ldexp(vectors, -exponents)
-        self.norms = np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors))
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        self.projected = self.vectors @ directions / self.norms[:, None]
-
-
-class KdTree:
-    """Splits at the median of the widest axis. Each leaf has its rows and their bounding box."""
-
-    def __init__(self, points: np.ndarray):
-        self.leaves, unsplit = [], [np.arange(len(points))]
-        while unsplit:
-            rows = unsplit.pop()
-            if len(rows) <= _LEAF_ROWS:
-                self.leaves.append(rows)
-            else:
-                axis = np.ptp(points[rows], axis=0).argmax()
-                unsplit += np.array_split(rows[np.argsort(points[rows, axis], kind="stable")], 2)
-        self.lows = np.array([points[rows].min(axis=0) for rows in self.leaves])
-        self.highs = np.array([points[rows].max(axis=0) for rows in self.leaves])
-
-    def nearest_leaves(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the leaves in best-first order and their boxes' squared distances."""
-        outside = queries[:, None] - np.clip(queries[:, None], self.lows, self.highs)
-        distances = np.einsum("qlm,qlm->ql", outside, outside)
-        order = np.argsort(distances, axis=1, kind="stable")
-        return order, np.take_along_axis(distances, order, axis=1)
+        scaled = np.ldexp(vectors.astype(np.float64), -exponents)
+        norms = np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
+        directions = np.random.default_rng(seed).standard_normal((projections, vectors.shape[1]))
+        # Unlike a matrix product, this rounds a row alike in any batch, so it has one home region.
+        return cls(ids, scaled, norms, np.einsum("ij,mj->im", scaled, directions) / norms[:, None])
+
+    def __getitem__(self, rows: np.ndarray | slice) -> "Points":
+        return Points(self.ids[rows], self.vectors[rows], self.norms[rows], self.projected[rows])
+
+
+def stopping_radii(scores: np.ndarray, reach: float) -> np.ndarray:
+    """The squared projected distances beyond which rows of these cosines are unlikely to lie.
+
+    ``reach`` is the chi-square quantile of the wanted confidence.
+    """
+    return reach * (2 - 2 * scores) + _ROUNDING
 
 
 class Search:
     """Walks the tree for some ``queries`` at once, keeping the ``k`` best verified rows of each.
 
-    ``reach`` is the chi-square quantile of the wanted confidence. A query stops when its next
-    leaf lies further than ``reach`` times its k-th true distance, both squared.
+    A query stops when its next leaf lies beyond the stopping radius of its k-th score. That is at
+    least its ``floor``, the k-th score that it has found elsewhere.
     """
 
-    def __init__(self, indexed: Points, queries: Points, rows: np.ndarray, k: int, reach: float):
-        self._indexed, self._queries, self._rows, self._reach = indexed, queries, rows, reach
-        self.scores = np.full((len(rows), k), -np.inf)
-        self.found = np.zeros((len(rows), k), np.intp)
+    def __init__(self, indexed: Points, queries: Points, floors: np.ndarray, k: int, reach: float):
+        self._indexed, self._queries, self._floors, self._reach = indexed, queries, floors, reach
+        self.scores = np.full((len(floors), k), -np.inf)
+        self.found = np.zeros((len(floors), k), np.int64)
+        self.verified_pairs = 0
 
     def run(self, tree: KdTree) -> "Search":
-        order, distances = tree.nearest_leaves(self._queries.projected[self._rows])
+        order, distances = tree.nearest_leaves(self._queries.projected)
         opened = 0
         while opened < len(tree.leaves):
-            steps = slice(opened, 2 * opened + 1)
-            askers, step = np.nonzero(distances[:, steps] <= self._radii()[:, None])
+            steps, radii = slice(opened, 2 * opened + 1), stopping_radii(self._bars(), self._reach)
+            askers, step = np.nonzero(distances[:, steps] <= radii[:, None])
             if not len(askers):
                 break
             leaves = order[:, steps][askers, step]
             for leaf in np.unique(leaves):
-                self._verify(askers[leaves == leaf], tree.leaves[leaf])
+                self._verify(askers[leaves == leaf], self._indexed[tree.leaves[leaf]])
             opened = steps.stop
         return self
 
-    def _radii(self, askers: np.ndarray | slice = slice(None)) -> np.ndarray:
-        return self._reach * (2 - 2 * self.scores[askers, -1]) + _ROUNDING
+    def _bars(self, askers: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.maximum(self.scores[askers, -1], self._floors[askers])
 
-    def _verify(self, askers: np.ndarray, leaf: np.ndarray) -> None:
-        """Take true cosines of the leaf's rows that lie within each asker's projected radius."""
-        rows = self._rows[askers]
-        ours, theirs = self._queries.projected[rows], self._indexed.projected[leaf]
+    def _verify(self, askers: np.ndarray, leaf: Points) -> None:
+        """Take a leaf's true cosines for the askers that have one of its rows in their radius."""
+        ours, theirs = self._queries.projected[askers], leaf.projected
         gaps = (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
-        is_other = self._queries.ids[rows, None] != self._indexed.ids[leaf]
-        asker, candidate = np.nonzero((gaps <= self._radii(askers)[:, None]) & is_other)
-        scores = np.full(gaps.shape, -np.inf)
-        scores[asker, candidate] = self._cosines(rows[asker], leaf[candidate])
+        askers = askers[gaps.min(axis=1) <= stopping_radii(self._bars(askers), self._reach)]
+        self.verified_pairs += len(askers) * len(leaf.ids)
+        scores = _cosines_reaching(self._bars(askers), self._queries[askers], leaf)
 
-        improving = scores.max(axis=1) >= self.scores[askers, -1]
+        improving = (scores > -np.inf).any(axis=1)
         askers = askers[improving]
         scores = np.hstack([self.scores[askers], scores[improving]])
-        found = np.hstack([self.found[askers], np.tile(leaf, (len(askers), 1))])
+        found = np.hstack([self.found[askers], np.tile(leaf.ids, (len(askers), 1))])
         best = np.lexsort((found, -scores))[:, : self.scores.shape[1]]
         self.scores[askers] = np.take_along_axis(scores, best, axis=1)
         self.found[askers] = np.take_along_axis(found, best, axis=1)
 
-    def _cosines(self, query_rows: np.ndarray, indexed_rows: np.ndarray) -> np.ndarray:
-        queries, indexed = self._queries, self._indexed
-        dots = np.empty(len(query_rows))
-        step = max(_VALUES_AT_ONCE // indexed.vectors.shape[1], 1)
-        for at in (slice(start, start + step) for start in range(0, len(dots), step)):
-            ours = queries.vectors.take(query_rows[at], axis=0)
-            theirs = indexed.vectors.take(indexed_rows[at], axis=0)
-            dots[at] = np.einsum("ij,ij->i", ours, theirs)
-        return dots / (queries.norms[query_rows] * indexed.norms[indexed_rows])
+
+def _cosines_reaching(bars: np.ndarray, queries: Points, rows: Points) -> np.ndarray:
+    """Each query's cosines with other rows, or minus infinity where they stay below its bar.
+
+    A matrix product rounds by a pair's place in it, so the few that matter are taken again one by
+    one. Equal vectors then tie exactly.
+    """
+    norms = np.outer(queries.norms, rows.norms)
+    reaching = queries.vectors @ rows.vectors.T / norms >= bars[:, None] - _ROUNDING
+    pairs = np.argwhere(reaching & (queries.ids[:, None] != rows.ids))
+    dots, step = np.full(norms.shape, -np.inf), max(_VALUES_AT_ONCE // rows.vectors.shape[1], 1)
+    for ours, theirs in (pairs[start : start + step].T for start in range(0, len(pairs), step)):
+        dots[ours, theirs] = np.einsum("ij,ij->i", queries.vectors[ours], rows.vectors[theirs])
+    return dots / norms

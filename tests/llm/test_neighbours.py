@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from quayside.llm import nearest_neighbours
-from quayside.llm.projection_index import KdTree, Points, Search, chi_square_quantile
+from quayside.llm.kd_tree import KdTree, Regions
+from quayside.llm.projection_index import Points, Search, chi_square_quantile, stopping_radii
 from quayside.session import local_frame
 from tests.support import rows_of
 
@@ -49,21 +50,27 @@ def test_unusable_vectors_take_no_part(spark):
     assert nearest_neighbours(frame, embeddings(spark, []), 5).isEmpty()
 
 
-def test_the_stopping_test_spares_most_rows_of_clustered_data(monkeypatch):
+def test_the_stopping_test_spares_most_rows_and_regions_of_clustered_data():
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.normal(size=(200, 64)), 20, 0) + chance.normal(0, 0.1, (4_000, 64))
-    points, verified, cosines = Points(np.arange(4_000), vectors, 12, 0), [], Search._cosines
-
-    def counting(search, query_rows, indexed_rows):
-        verified.append(len(query_rows))
-        return cosines(search, query_rows, indexed_rows)
-
-    monkeypatch.setattr(Search, "_cosines", counting)
-    rows = np.arange(0, 4_000, 40)
-    search = Search(points, points, rows, 5, chi_square_quantile(0.95, 12))
-    done = search.run(KdTree(points.projected))
-    assert (done.found // 20 == rows[:, None] // 20).all()
-    assert sum(verified) < 0.05 * len(rows) * 4_000
+    points, reach = Points.of(np.arange(4_000), vectors, 12, 0), chi_square_quantile(0.95, 12)
+    queries = points[::40]
+    done = Search(points, queries, np.full(100, -np.inf), 5, reach).run(KdTree(points.projected))
+    assert (done.found // 20 == queries.ids[:, None] // 20).all()
+    assert done.verified_pairs < 0.05 * 100 * 4_000
+
+    regions = Regions.fit(points.projected, depth=6)
+    homes = regions.home(points.projected)
+    rows, others = regions.around(queries.projected, stopping_radii(done.scores[:, -1], reach))
+    assert len(rows) < 0.2 * 100 * 64
+    for row, found in enumerate(done.found):
+        assert set(homes[found]) <= {homes[queries.ids[row]], *others[rows == row]}
+
+
+def test_regions_fitted_to_equal_points_still_cover_all_space():
+    regions, points = Regions.fit(np.ones((9, 3)), 3), np.random.default_rng(2).normal(size=(50, 3))
+    homes = regions.home(points)
+    assert ((regions.lows[homes] <= points) & (points <= regions.highs[homes])).all()
 
 
 @pytest.mark.parametrize(("freedom", "quantile"), [(1, 3.841), (6, 12.592), (12, 21.026)])
