@@ -32,6 +32,8 @@ def chunk_bounds(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[s
         stop = min(max(fitting, start + 1), start + _CHUNK_ROWS)
         yield slice(start, stop)
         start = stop
+        # Arrow would keep what a chunk has freed, out of the reach of numpy and of the JVM.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -43,8 +45,9 @@ def map_texts(
     """A column that ``function`` computes from chunks of whole texts, one value for each."""
     ship_library(SparkSession.active())
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[at]) for at in chunk_bounds(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[at]) for at in chunk_bounds(texts, chunk_bytes))
 
     # Spark would otherwise run a deterministic function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))

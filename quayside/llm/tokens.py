@@ -2,10 +2,12 @@
 
 import os
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
@@ -14,8 +16,8 @@ from quayside.llm.words import binary_array, bytes_of, is_space
 
 # Ids are serialised as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-ENCODING_CHUNK_BYTES = 8 << 20
-_REMEMBERED_SEGMENTS = 680_000
+ENCODING_CHUNK_BYTES = 4 << 20
+_REMEMBERED_SEGMENTS = 600_000
 _LONGEST_REMEMBERED = 32
 _SEGMENTS_PER_CALL = 2_000
 _PROBE = "It's 12 o'Clock,  isn't it... \n\n\tÉté, (x).y 漢字 end. "
@@ -62,7 +64,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._model = tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        self._known_segments = self._known_ids = pa.array([], pa.large_binary())
         segments, _ = _segments(pa.array([_PROBE]))
         (whole,) = self._through_pipeline([_PROBE.encode()])
         self._may_cut = b"".join(self._through_pipeline(segments.to_pylist())) == whole
@@ -76,34 +78,39 @@ class Encoder:
         else:
             segments, first_segments = texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
         coded = segments.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(False)), pa.large_binary())
-        data, bounds = bytes_of(ids.take(coded.indices))
+        data, bounds = bytes_of(self._look_up(coded.dictionary).take(coded.indices))
         ends = bounds[first_segments] // ID_TYPE.itemsize
         closed = np.insert(data.view(ID_TYPE), ends[1:], end_id)
         return binary_array(closed, (ends + np.arange(len(ends))) * ID_TYPE.itemsize)
 
-    def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        plain, other = [], []
-        for at in [at for at, ids in enumerate(found) if ids is None]:
-            (plain if self._folds_words and segments[at].lstrip().isalpha() else other).append(at)
-        for places, encode in ((plain, self._through_model), (other, self._through_pipeline)):
-            new = segments[places]
-            for at, segment, ids in zip(places, new, encode(new), strict=True):
-                found[at] = ids
-                if len(self._known) < _REMEMBERED_SEGMENTS and len(segment) <= _LONGEST_REMEMBERED:
-                    self._known[segment] = ids
-        return found
-
-    def _through_pipeline(self, segments) -> list[bytes]:
-        serialized = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            texts = [segment.decode() for segment in segments[start : start + _SEGMENTS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            serialized += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return serialized
-
-    def _through_model(self, words) -> list[bytes]:
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments. They are remembered in arrays, which are compact."""
+        places = pc.index_in(self._known_segments, segments)
+        rows = np.full(len(segments), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = segments.filter(rows < 0)
+        rows[rows < 0] = len(self._known_ids) + np.arange(len(new))
+        calls = (new[at : at + _SEGMENTS_PER_CALL] for at in range(0, len(new), _SEGMENTS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._ask, calls)])
+        if len(self._known_ids) < _REMEMBERED_SEGMENTS:
+            seen = pa.concat_arrays([self._known_segments, new])
+            is_short = pc.less_equal(pc.binary_length(seen), _LONGEST_REMEMBERED)
+            self._known_segments, self._known_ids = seen.filter(is_short), ids.filter(is_short)
+        return ids.take(rows)
+
+    def _ask(self, segments: pa.Array) -> pa.Array:
+        values = segments.to_numpy(zero_copy_only=False)
+        plain = np.array([self._folds_words and value.lstrip().isalpha() for value in values])
+        ids = self._through_model(values[plain]) + self._through_pipeline(values[~plain])
+        asked_order = np.argsort(~plain, kind="stable")
+        return pa.array(ids, pa.large_binary()).take(np.argsort(asked_order))
+
+    def _through_pipeline(self, segments: Iterable[bytes]) -> list[bytes]:
+        texts = [segment.decode() for segment in segments]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _through_model(self, words: Iterable[bytes]) -> list[bytes]:
         """Skips normalising and splitting, which at most lower-case a word of ASCII letters."""
         tokenize_word = self._model.tokenize
         tokens = (tokenize_word(word.lstrip().lower().decode()) for word in words)
