@@ -5,6 +5,7 @@ count, and the text's length is one more, so the labels decide whether one insul
 their density tells. An L1 penalty leaves few weights, so harmless words never add up.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,15 +19,7 @@ from quayside import storage
 from quayside.llm.labels import labelled_examples
 from quayside.llm.network import sigmoid
 from quayside.llm.tasks import chunk_bounds, map_texts, whole_text
-from quayside.llm.words import (
-    GOLDEN,
-    Words,
-    bounds_of,
-    bytes_of,
-    is_space,
-    owners_of,
-    sorted_distinct,
-)
+from quayside.llm.words import GOLDEN, Words, bounds_of, is_space, owners_of, sorted_distinct
 from quayside.shipping import ship_library
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -73,7 +66,7 @@ def fit_toxicity(
     """Train on the whole texts of at most ``max_examples`` labelled documents.
 
     Executors count the grams of each class and keep the ``max_features`` that tell them apart
-    best. The driver gets one byte for each example and kept gram, and fits the weights.
+    best. The driver gets at most a byte for each example and kept gram, and fits the weights.
 
     A null text is empty. Rows without id or label, and ids with contradictory labels, teach
     nothing; a repeated id counts once. Other columns are ignored. If only one class is labelled,
@@ -92,12 +85,13 @@ def fit_toxicity(
         owners, features, levels = _gram_levels(texts, grams)
         rows = np.zeros((len(texts), len(grams)), np.uint8)
         rows[owners, features] = levels
-        return pa.array([row.tobytes() for row in rows], pa.binary())
+        return pa.array([zlib.compress(row, 1) for row in rows], pa.binary())
 
     levels = map_texts(level_bytes, "text", "binary").alias("levels")
     table = examples.select("doc_id", "label", F.octet_length("text").alias("bytes"), levels)
     table = table.toArrow().sort_by("doc_id")
-    matrix = bytes_of(table["levels"].combine_chunks())[0].reshape(len(table), len(grams))
+    packed = table["levels"].to_pylist()
+    matrix = np.array([np.frombuffer(zlib.decompress(row), np.uint8) for row in packed])
     lengths = _log_length(table["bytes"].to_numpy())
     weights, intercepts = _fit_weights(matrix, ratios, lengths, table["label"].to_numpy(), penalty)
     return ToxicityModel(grams[weights != 0], (weights * ratios)[weights != 0], *intercepts)
