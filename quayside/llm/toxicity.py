@@ -19,7 +19,7 @@ from quayside import storage
 from quayside.llm.labels import labelled_examples
 from quayside.llm.network import sigmoid
 from quayside.llm.tasks import chunk_bounds, map_texts, whole_text
-from quayside.llm.words import GOLDEN, Words, bounds_of, is_space, owners_of, sorted_distinct
+from quayside.llm.words import GOLDEN, Words, is_space, owners_of, sorted_distinct
 from quayside.shipping import ship_library
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -27,6 +27,7 @@ GRAM_LENGTHS = (3, 4, 5)
 _OWNER_BITS = np.uint64(16)
 _OWNER_MASK = np.uint64(0xFFFF)
 _FILTER_BITS = 18
+_GRAMS_AT_ONCE = 1 << 16
 # A count's level is log2(1 + count) in these steps, which lets a byte hold that of any count.
 _LEVEL_STEPS = 8
 _USUAL_BYTES = 1_000
@@ -155,7 +156,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of a chunk each gram occurs."""
     for batch in batches:
         for at in chunk_bounds(batch["text"]):
-            keys = sorted_distinct(np.concatenate(list(_gram_keys(batch["text"][at]))))
+            by_window = [sorted_distinct(keys) for keys in _gram_keys(batch["text"][at])]
+            keys = sorted_distinct(np.concatenate(by_window))
             grams = (keys >> _OWNER_BITS).view(np.int64)
             firsts = np.flatnonzero(np.diff(grams, prepend=-1))
             labels = batch["label"][at].to_numpy().astype(np.int64)
@@ -184,12 +186,21 @@ def _gram_keys(texts: pa.Array) -> Iterator[np.ndarray]:
     yield (words.hashes() & ~_OWNER_MASK) | owners_of(words.bounds).view(np.uint64)
 
     padded = [f" {text} " for text in lowered.to_pylist()]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    characters[is_space(characters)] = ord(" ")
-    owners = owners_of(bounds_of(np.array([len(text) for text in padded]))).view(np.uint64)
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(padded), dtype=np.uint16), list(map(len, padded)))
+    for start in range(0, len(characters), _GRAMS_AT_ONCE):
+        window = slice(start, start + _GRAMS_AT_ONCE + max(GRAM_LENGTHS))
+        yield from _window_keys(characters[window], owners[window])
+
+
+def _window_keys(characters: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of the grams that begin at a window's first ``_GRAMS_AT_ONCE`` characters."""
+    characters = np.where(is_space(characters), ord(" "), characters).astype(np.uint64)
     hashes = characters * GOLDEN
     for length in range(2, max(GRAM_LENGTHS) + 1):
         hashes = (hashes[:-1] + characters[length - 1 :]) * GOLDEN
         if length in GRAM_LENGTHS:
             last_owners = owners[length - 1 :]
-            yield ((hashes & ~_OWNER_MASK) | last_owners)[last_owners == owners[: len(hashes)]]
+            counted = last_owners == owners[: len(hashes)]
+            counted[_GRAMS_AT_ONCE:] = False
+            yield ((hashes & ~_OWNER_MASK) | last_owners)[counted]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm import fit_quality, fit_toxicity
+from quayside.llm import fit_quality, fit_toxicity, toxicity
 from quayside.llm.labels import labelled_examples
 from quayside.llm.network import Network, sigmoid
 from quayside.llm.random_indexing import learn_word_vectors, word_buckets
@@ -41,6 +41,13 @@ def test_insults_count_at_the_end_of_a_long_text_and_inside_other_words(spark):
     assert all(score > 0.7 for (score,) in rows_of(documents(spark, tests).select(model.score())))
 
 
+def test_every_gram_of_a_text_is_found_once_across_windows(monkeypatch):
+    texts = pa.array(["", "ab", "é\tb c", prose(random.Random(0), 30)])
+    whole = sorted(np.concatenate(list(toxicity._gram_keys(texts))))
+    monkeypatch.setattr(toxicity, "_GRAMS_AT_ONCE", 7)
+    assert sorted(np.concatenate(list(toxicity._gram_keys(texts)))) == whole
+
+
 @pytest.mark.parametrize(("fit", "unlabelled"), [(fit_quality, 1.0), (fit_toxicity, 0.0)])
 def test_without_two_classes_the_score_is_constant(spark, fit, unlabelled):
     docs, other = documents(spark, [(1, "a"), (2, None)]), 1 - int(unlabelled)
