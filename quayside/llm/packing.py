@@ -1,7 +1,7 @@
 """Packs documents into training sequences with little padding, as a cutting-stock problem.
 
-Only a histogram of lengths reaches the driver. It plans which lengths share a sequence, and each
-piece then finds its place in that plan from its rank among the pieces of its length.
+Only a histogram of lengths is collected, to plan which lengths share a sequence. Each piece then
+finds its place in that plan from its rank among the pieces of its length.
 """
 
 import numpy as np

@@ -54,8 +54,8 @@ def fit_quality(
 ) -> QualityModel | ConstantModel:
     """Learn word vectors from all ``docs``, and the network from at most ``max_examples`` of them.
 
-    Every fifth example of each class is kept back to set the temperature. The driver holds the
-    examples' pooled vectors, and broadcasts ``buckets`` by ``dimensions`` floats.
+    Every fifth example of each class is kept back to set the temperature. The examples' pooled
+    vectors are collected, and ``buckets`` by ``dimensions`` floats are broadcast.
 
     Texts are read whole, and a null one is empty. Rows without id or label, and ids with
     contradictory labels, are no examples; a repeated id is one. Other columns are ignored. If only

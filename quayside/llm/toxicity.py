@@ -67,7 +67,7 @@ def fit_toxicity(
     """Train on the whole texts of at most ``max_examples`` labelled documents.
 
     Executors count the grams of each class and keep the ``max_features`` that tell them apart
-    best. The driver gets at most a byte for each example and kept gram, and fits the weights.
+    best. At most a byte for each example and kept gram is then collected, to fit the weights.
 
     A null text is empty. Rows without id or label, and ids with contradictory labels, teach
     nothing; a repeated id counts once. Other columns are ignored. If only one class is labelled,
