@@ -97,7 +97,7 @@ class Upsert:
         return self._judged_batch().where(self._is_stale()).select(*own, version)
 
     @cached_property
-    def _survey(self) -> DataFrame:
+    def _overlap(self) -> DataFrame:
         """Per key and part of the table: its rows, its extreme versions and the batch's version.
 
         With few batch keys, it has only those. It is stored if more than one step will need it.
@@ -106,8 +106,8 @@ class Upsert:
         ends = F.min(rank).alias(_OLDEST_VERSION), F.max(rank).alias(TABLE_VERSION)
         if self._few_keys:
             shared = self.table.join(F.broadcast(self._batch_versions), [key])
-            survey = shared.groupBy(column(key), BATCH_VERSION, *self._parts).agg(*ends)
-            return storage.materialize(survey) if self._parts else survey
+            overlap = shared.groupBy(column(key), BATCH_VERSION, *self._parts).agg(*ends)
+            return storage.materialize(overlap) if self._parts else overlap
         tally = self.table.groupBy(column(key), *self._parts).agg(*ends, F.count("*").alias(TALLY))
         return storage.materialize(tally.join(self._batch_versions, [key], "left"))
 
@@ -119,18 +119,18 @@ class Upsert:
         return size_up(self._losing().select(column(self.match.key), BATCH_VERSION).distinct())
 
     def _losing(self) -> DataFrame:
-        return self._survey.where(F.col(BATCH_VERSION) >= F.col(_OLDEST_VERSION))
+        return self._overlap.where(F.col(BATCH_VERSION) >= F.col(_OLDEST_VERSION))
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         versions, are_few = self._superseding
-        return lookup(rows, versions, [self.match.key], are_few, None if are_few else self._survey)
+        return lookup(rows, versions, [self.match.key], are_few, None if are_few else self._overlap)
 
     def _is_superseded(self) -> Column:
         return _is_true(F.col(BATCH_VERSION) >= self.match.rank)
 
     def _judged_batch(self) -> DataFrame:
         """A table row survives to outrank the batch only if it is strictly ahead of the batch."""
-        ahead = self._survey.where(F.col(TABLE_VERSION) > F.col(BATCH_VERSION))
+        ahead = self._overlap.where(F.col(TABLE_VERSION) > F.col(BATCH_VERSION))
         ahead = ahead.groupBy(column(self.match.key)).agg(F.max(TABLE_VERSION).alias(TABLE_VERSION))
         # These keys are among the batch's, so if those are few, no second check is needed.
         return lookup(self.batch, ahead, [self.match.key], self._few_keys or None)
@@ -164,7 +164,7 @@ class UpsertOfRuns(Upsert):
     def _verdicts(self) -> DataFrame:
         """One row per key and run. The table joins in as a null run, which comes first."""
         key = column(self.match.key)
-        matched = self._survey.where(F.col(BATCH_VERSION).isNotNull())
+        matched = self._overlap.where(F.col(BATCH_VERSION).isNotNull())
         of_table = matched.groupBy(key).agg(F.max(TABLE_VERSION).alias(_RUN_VERSION))
         of_runs = _greatest_versions(self._runs, self.match, _RUN_VERSION, _RUN)
 

@@ -50,6 +50,7 @@ def export_csv(rows: DataFrame, folder: str, compression: str | None = "gzip") -
 
     Each task writes one file, with a header and under a key without an ending. Records end in
     CRLF. Every string is in quotes, so only null is an empty field and line breaks are kept.
+    Unfinished files lie in a folder beside it, whose name ends in ``.drafts``.
     """
     schema = Schema.from_spark(rows.schema)
 

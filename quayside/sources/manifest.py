@@ -72,7 +72,7 @@ class Manifest:
 
     @storage.scratch_scope()
     def _landed_paths(self, spark: SparkSession, path: str) -> list[str]:
-        """Join the entries with a listing. Only the paths for Spark's reader reach the driver."""
+        """Join the entries with a listing. Only the paths for Spark's reader are collected."""
         entries = self._entries(spark, path)
         faulty = F.when(F.col("key").isNull(), F.coalesce("url", F.lit("")))
         bad, *ends = entries.agg(F.min(faulty), F.min("key"), F.max("key")).first()
