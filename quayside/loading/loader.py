@@ -180,16 +180,16 @@ class Load:
             return Change(definition, batch.rows)
 
         rows = align(batch.rows.read(), definition.schema, *by_run)
-        table, parts = rows.limit(0), []
+        table, part = rows.limit(0), None
         if has_rows:
-            table, parts = align(base.labelled_rows(), definition.schema, SEGMENT), [SEGMENT]
+            table, part = align(base.labelled_rows(), definition.schema, SEGMENT), SEGMENT
         if by_run:
             order = F.expr(f"array_position(array({', '.join(map(run_sql, runs))}), {RUN_DATE})")
-            upsert = UpsertOfRuns(table, rows, binding.match, order, *parts)
+            upsert = UpsertOfRuns(table, rows, binding.match, order, part)
         else:
-            upsert = Upsert(table, rows, binding.match, *parts)
+            upsert = Upsert(table, rows, binding.match, part)
         added = upsert.added_rows()
         if not has_rows:
             return Change(definition, added)
-        going, staying = upsert.losing_parts(), upsert.kept_rows
-        return without_rows(base, definition, going, staying, added, upsert.shuffles_table)
+        touched, staying = upsert.losing_parts(), upsert.kept_rows
+        return without_rows(base, definition, touched, staying, added, upsert.shuffles_table)

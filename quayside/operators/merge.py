@@ -10,16 +10,18 @@ with rows, only with those maxima, which are aggregated before they are shuffled
 billion rows on each side costs no more than a billion keys would.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.names import column, columns, hidden
 from quayside.operators.skew import TALLY, lookup, size_up
+from quayside.sizes import fits_broadcast
 
 BATCH_VERSION = hidden("batch_version")
 TABLE_VERSION = hidden("table_version")
@@ -55,13 +57,14 @@ class Match:
 class Upsert:
     """What an upsert of ``batch`` does to each row of ``table`` and of the batch.
 
-    One pass over the table's keys and versions settles which batch rows land and which of its
-    ``parts`` lose rows. Its other columns are then read once. If the keys that lose rows fit a
-    broadcast, those columns are not shuffled at all.
+    One pass over the table's keys and versions settles which batch rows land and which parts,
+    as the text column ``part`` names them, lose rows. The other columns are then read once. If the
+    keys that lose rows fit a broadcast, those columns are not shuffled at all.
     """
 
-    def __init__(self, table: DataFrame, batch: DataFrame, match: Match, *parts: str):
-        self.table, self.batch, self.match, self._parts = table, batch, match, parts
+    def __init__(self, table: DataFrame, batch: DataFrame, match: Match, part: str | None = None):
+        self.table, self.batch, self.match = table, batch, match
+        self._parts = [F.col(part)] if part else []
         batch_versions = _greatest_versions(batch, match, BATCH_VERSION)
         self._batch_versions, self._few_keys = size_up(batch_versions)
 
@@ -74,9 +77,10 @@ class Upsert:
         """The table afterwards. Columns that one side lacks are null in its rows."""
         return self.kept_rows(self.table).unionByName(self.added_rows(), allowMissingColumns=True)
 
-    def losing_parts(self) -> DataFrame:
-        """The ``parts`` in which some row is superseded, with repeats."""
-        return self._losing().select(*self._parts)
+    def losing_parts(self) -> set[str]:
+        """The values of ``part`` in which some row is superseded."""
+        _, parts = self._key_pass
+        return parts
 
     def kept_rows(self, among: DataFrame) -> DataFrame:
         """Those of some table rows that stay."""
@@ -96,30 +100,37 @@ class Upsert:
         own, version = columns(self.batch.columns), F.col(TABLE_VERSION).alias("table_version")
         return self._judged_batch().where(self._is_stale()).select(*own, version)
 
-    @cached_property
+    @property
     def _overlap(self) -> DataFrame:
-        """Per key and part of the table: its rows, its extreme versions and the batch's version.
+        """Per key and part of the table: its extreme versions and the batch's version.
 
-        With few batch keys, it has only those. It is stored if more than one step will need it.
+        With few batch keys, it has only those. Otherwise it is also a tally of the table's rows.
         """
+        overlap, _ = self._key_pass
+        return overlap
+
+    @cached_property
+    def _key_pass(self) -> tuple[DataFrame, set[str]]:
         key, rank = self.match.key, self.match.rank
         ends = F.min(rank).alias(_OLDEST_VERSION), F.max(rank).alias(TABLE_VERSION)
         if self._few_keys:
             shared = self.table.join(F.broadcast(self._batch_versions), [key])
             overlap = shared.groupBy(column(key), BATCH_VERSION, *self._parts).agg(*ends)
-            return storage.materialize(overlap) if self._parts else overlap
-        tally = self.table.groupBy(column(key), *self._parts).agg(*ends, F.count("*").alias(TALLY))
-        return storage.materialize(tally.join(self._batch_versions, [key], "left"))
+        else:
+            rows = F.count("*").alias(TALLY)
+            tally = self.table.groupBy(column(key), *self._parts).agg(*ends, rows)
+            overlap = tally.join(self._batch_versions, [key], "left")
+        if not self._parts:
+            return overlap if self._few_keys else storage.materialize(overlap), set()
+        seen, losing = Observation(), F.collect_set(F.when(_loses_rows(), *self._parts))
+        stored = storage.materialize(overlap.observe(seen, F.to_json(losing).alias("parts")))
+        return stored, set(json.loads(seen.get["parts"]))
 
     @cached_property
     def _superseding(self) -> tuple[DataFrame, bool]:
-        """The batch's versions, at least of all keys that lose rows, and whether they are few."""
-        if self._few_keys:
-            return self._batch_versions, True
-        return size_up(self._losing().select(column(self.match.key), BATCH_VERSION).distinct())
-
-    def _losing(self) -> DataFrame:
-        return self._overlap.where(F.col(BATCH_VERSION) >= F.col(_OLDEST_VERSION))
+        """The batch's versions of the keys that lose rows, and whether they are few."""
+        losing = self._overlap.where(_loses_rows()).select(column(self.match.key), BATCH_VERSION)
+        return (losing.distinct(), True) if self._few_keys else size_up(losing.distinct())
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         versions, are_few = self._superseding
@@ -150,14 +161,21 @@ class UpsertOfRuns(Upsert):
     """
 
     def __init__(
-        self, table: DataFrame, batch: DataFrame, match: Match, order: Column, *parts: str
+        self,
+        table: DataFrame,
+        batch: DataFrame,
+        match: Match,
+        order: Column,
+        part: str | None = None,
     ):
-        super().__init__(table, batch, match, *parts)
+        super().__init__(table, batch, match, part)
         self._runs = batch.withColumn(_RUN, order)
 
     def added_rows(self) -> DataFrame:
         """The batch rows that land and that no later run removes."""
-        judged = lookup(self._runs, self._verdicts(), [self.match.key, _RUN])
+        # There are no more verdicts than batch rows, so a small batch needs no second check.
+        small = fits_broadcast(self.batch) or None
+        judged = lookup(self._runs, self._verdicts(), [self.match.key, _RUN], small)
         stays = F.col(_LANDS) & ~_is_true(F.col(_LATER_VERSION) >= self.match.rank)
         return judged.where(~self.match.matchable | stays).select(columns(self.batch.columns))
 
@@ -248,5 +266,9 @@ def _greatest_versions(rows: DataFrame, match: Match, name: str, *within: str) -
     return grouped.agg(F.max(match.rank).alias(name))
 
 
+def _loses_rows() -> Column:
+    return F.col(BATCH_VERSION) >= F.col(_OLDEST_VERSION)
+
+
 def _is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)

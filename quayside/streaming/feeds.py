@@ -16,7 +16,7 @@ from quayside.plans.schema import Schema
 from quayside.streaming.runner import StreamSettings, start
 from quayside.warehouse.state import TableState
 from quayside.warehouse.tables import Table
-from quayside.warehouse.writes import Change, LoadFolder, commit, without_rows
+from quayside.warehouse.writes import Change, LoadFolder, commit, labels_of, without_rows
 
 DELIVERIES = "deliveries"
 
@@ -85,4 +85,4 @@ def _merge_deliveries(base: TableState, batch: DataFrame, key: str, run: str) ->
         .unionByName(keyless)
     )
     staying = partial(sent_again, wanted=False)
-    return without_rows(base, base.definition, earlier, staying, added, shuffled=not few)
+    return without_rows(base, base.definition, labels_of(earlier), staying, added, shuffled=not few)

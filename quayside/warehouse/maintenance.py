@@ -19,7 +19,14 @@ from quayside.operators.statistics import exact_statistics
 from quayside.sizes import file_count, fits_broadcast
 from quayside.warehouse.state import SEGMENT, TableState
 from quayside.warehouse.tables import Table
-from quayside.warehouse.writes import Change, append_rows, commit, replace_rows, without_rows
+from quayside.warehouse.writes import (
+    Change,
+    append_rows,
+    commit,
+    labels_of,
+    replace_rows,
+    without_rows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +101,8 @@ def repair_primary_key(table: Table, newest_by: Sequence[str], archive: Table) -
 
         going = storage.materialize(chosen(~stays, rows).select(*own, SEGMENT))
         append_rows(archive, going.select(own), [base.receipt("repair")])
-        return without_rows(base, definition, going, partial(chosen, stays), shuffled=not few)
+        touched, staying = labels_of(going), partial(chosen, stays)
+        return without_rows(base, definition, touched, staying, shuffled=not few)
 
     commit(table, plan)
 
@@ -114,8 +122,8 @@ def withdraw_run(table: Table, change_log: DataFrame, match: Match, in_run: Colu
         others = change_log.where(match.matchable & ~in_run)
         candidates = with_presence(others, match.key, affected, _AFFECTED).where(_AFFECTED)
         restored = newest_per_key(candidates, [match.key], [match.version, *match.tie_breakers])
-        going, staying = rows.where(in_run), lambda among: among.where(~in_run)
-        return without_rows(base, base.definition, going, staying, restored, shuffled=False)
+        touched, staying = labels_of(rows.where(in_run)), lambda among: among.where(~in_run)
+        return without_rows(base, base.definition, touched, staying, restored, shuffled=False)
 
     commit(table, plan)
 

@@ -141,21 +141,25 @@ class Change:
     carried: DataFrame | None = None
 
 
+def labels_of(rows: DataFrame) -> set[str]:
+    """The labels of the segments that some labelled rows lie in."""
+    return {label for (label,) in rows.select(SEGMENT).distinct().collect()}
+
+
 def without_rows(
     base: TableState,
     definition: TableDefinition,
-    going: DataFrame,
+    touched: set[str],
     staying: Callable[[DataFrame], DataFrame],
     added: DataFrame | None = None,
     shuffled: bool = True,
 ) -> Change:
     """The change that rewrites the segments that lose a row, and adds other rows.
 
-    ``going`` has the ``SEGMENT`` of every row that goes. ``staying`` is given the labelled rows of
-    those segments and returns the ones that stay. Unless a join in it has ``shuffled`` them, they
-    pass from the old files to the new ones as they lie.
+    ``touched`` are the labels of those segments. ``staying`` is given their labelled rows and
+    returns the ones that stay. Unless a join in it has ``shuffled`` them, they pass from the old
+    files to the new ones as they lie.
     """
-    touched = {label for (label,) in going.select(SEGMENT).distinct().collect()}
     untouched = [segment for segment in base.segments if segment.label not in touched]
     rewritten = base.labelled_rows().where(F.col(SEGMENT).isin(touched))
     kept = staying(align(rewritten, stored_schema(definition), SEGMENT))

@@ -92,7 +92,7 @@ def test_an_upsert_reads_the_table_twice_at_most(spark):
 
     table, batch = (local_frame(spark, random_rows(seed, 300), COLUMNS) for seed in (1, 2))
     upsert = merge.Upsert(table.coalesce(1).mapInArrow(counted, COLUMNS), batch, MATCH, "tag")
-    assert upsert.losing_parts().count() and upsert.result().count()
+    assert upsert.losing_parts() == {"1"} and upsert.result().count()
     assert scans.value == 2
 
 
