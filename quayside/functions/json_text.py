@@ -72,28 +72,32 @@ def _last_child(document: Column, wanted: Callable[[Column, Column], Column]) ->
     Counting brackets finds where children begin and end, in linear time and at any depth.
     """
 
-    def state(*values: Column | int) -> Column:
-        names = "at", "depth", "children", "first", "last"
-        return F.struct(*(F.lit(v).alias(name) for name, v in zip(names, values, strict=True)))
+    def state(**values: Column | int) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    def advance(so_far: Column, token: Column) -> Column:
+        at, depth, begins = so_far["at"], so_far["depth"], so_far["begins"]
+        first, end = so_far["first"], so_far["end"]
+        opens = token.endswith("[") | token.endswith("{")
+        return state(
+            at=at + 1,
+            depth=depth + F.when(token.endswith(","), 0).when(opens, 1).otherwise(-1),
+            begins=(depth == 0) | ((depth == 1) & token.endswith(",")),
+            children=so_far["children"] + begins.cast("int"),
+            first=F.when(begins & wanted(token, so_far["children"]), at).otherwise(first),
+            end=F.when(begins & (end <= first), at).otherwise(end),
+        )
 
     def cut(tokens: Column) -> Column:
-        def advance(so_far: Column, token: Column) -> Column:
-            at, depth = so_far["at"] + 1, so_far["depth"]
-            opens = token.endswith("[") | token.endswith("{")
-            change = F.when(token.endswith(","), 0).when(opens, 1).otherwise(-1)
-            begins = (depth == 1) & ((at == 2) | F.get(tokens, at - 2).endswith(","))
-            chosen = begins & wanted(token, so_far["children"])
-            goes_on = (so_far["first"] > 0) & (so_far["last"] == at - 1) & ~begins
-            first = F.when(chosen, at).otherwise(so_far["first"])
-            last = F.when(chosen | goes_on, at).otherwise(so_far["last"])
-            return state(at, depth + change, so_far["children"] + begins.cast("int"), first, last)
-
         def text(found: Column) -> Column:
-            own = F.slice(tokens, found["first"], found["last"] - found["first"] + 1)
-            ended = F.regexp_replace(F.array_join(own, ""), r".\z", "")
-            return F.when(found["first"] > 0, F.btrim(ended, F.lit(_WHITE_SPACE)))
+            first = found["first"]
+            end = F.when(found["end"] > first, found["end"]).otherwise(found["at"])
+            ended = F.array_join(F.slice(tokens, first, end - first), "")
+            bare = F.btrim(F.regexp_replace(ended, r".\z", ""), F.lit(_WHITE_SPACE))
+            return F.when(first > 0, bare)
 
-        return F.aggregate(tokens, state(0, 0, 0, 0, 0), advance, text)
+        start = state(at=1, depth=0, begins=False, children=0, first=0, end=0)
+        return F.aggregate(tokens, start, advance, text)
 
     # As the element of an array, the tokens are computed once however often they are used.
     return F.get(F.transform(F.array(F.regexp_extract_all(document, F.lit(_TOKEN), 0)), cut), 0)
@@ -108,7 +112,8 @@ def as_written(document: Column, name: str, ignore_case: bool = False) -> Column
     key = json.dumps(name, ensure_ascii=False)
     searched, sought = (F.lower(document), key.lower()) if ignore_case else (document, key)
     key_bytes = F.octet_length(searched) - F.octet_length(F.replace(searched, F.lit(sought)))
-    may_be_escaped = document.contains("\\" if "/" in name else "\\u")
+    units = sorted(set((name + name.swapcase()).encode("utf-16-be").hex(" ", 2).split()))
+    may_be_escaped = document.contains("\\") & document.rlike(rf"\\(?:/|u(?i:{'|'.join(units)}))")
     only_once = (key_bytes == len(sought.encode())) & ~may_be_escaped
     field = rf"(?{'i' * ignore_case}:{regex_literal(key)})\s*+:\s*+({_FLAT_VALUE})"
     directly = F.when(only_once, F.get(F.regexp_extract_all(document, F.lit(field), 1), 0))
