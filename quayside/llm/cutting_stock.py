@@ -51,44 +51,56 @@ def _relaxation(
 ) -> list[tuple[np.ndarray, float]]:
     """The revised simplex method over all patterns, which knapsack pricing supplies on demand."""
     basis, amounts = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = np.eye(len(sizes))
+    for at, pattern in enumerate(basis):
+        _pivot(inverse, _times(inverse, pattern), at)
     lower_bound = sizes @ demand / capacity
     for _ in range(_MOST_PRICINGS):
         prices = inverse.sum(axis=0)
         pool = best_patterns(sizes, prices, capacity).astype(float)
-        lower_bound = max(lower_bound, amounts.sum() / (pool @ prices).max())
+        lower_bound = max(lower_bound, amounts.sum() / _times(pool, prices).max())
         if amounts.sum() <= lower_bound * (1 + gap) + _TOLERANCE:
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            worth = pool @ prices
+            worth = _times(pool, prices)
             if worth.max() <= 1 + _TOLERANCE:
                 break
             entering = pool[worth.argmax()]
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
+            direction = _times(inverse, entering)
             blocking = np.flatnonzero(direction > 1e-7)
             leaving = blocking[(amounts[blocking] / direction[blocking]).argmin()]
-            step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > 1e-13)
-            inverse[changed] -= np.outer(direction[changed], row)
+            step = amounts[leaving] / direction[leaving]
             amounts = np.maximum(amounts - step * direction, 0)
-            basis[leaving], inverse[leaving], amounts[leaving] = entering, row, step
-            prices = prices + (1 - worth.max()) * row
+            basis[leaving], amounts[leaving] = entering, step
+            _pivot(inverse, direction, leaving)
+            prices = prices + (1 - worth.max()) * inverse[leaving]
     return list(zip(basis, amounts, strict=True))
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """On one thread: thousands of small BLAS calls crawl when their threads wait for busy cores."""
+    return np.einsum("ij,j->i", matrix, vector.astype(float))
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    row = inverse[leaving] / direction[leaving]
+    changed = np.flatnonzero(np.abs(direction) > 1e-13)
+    inverse[changed] -= np.outer(direction[changed], row)
+    inverse[leaving] = row
+
+
 def _greedy_basis(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A feasible, triangular start: each first-fit pattern is used until a size runs out."""
     left, is_open = demand.astype(float), np.ones(len(sizes), bool)
     basis, amounts = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
-    for row in range(len(sizes)):
-        basis[row] = _first_fit(sizes, is_open * capacity, capacity)
-        used = np.flatnonzero(basis[row])
-        scarcest = used[(left[used] / basis[row, used]).argmin()]
-        amounts[row], is_open[scarcest] = left[scarcest] / basis[row, scarcest], False
-        left = np.maximum(left - amounts[row] * basis[row], 0)
+    while is_open.any():
+        pattern = _first_fit(sizes, is_open * capacity, capacity)
+        used = np.flatnonzero(pattern)
+        scarcest = used[(left[used] / pattern[used]).argmin()]
+        basis[scarcest], amounts[scarcest] = pattern, left[scarcest] / pattern[scarcest]
+        left, is_open[scarcest] = np.maximum(left - amounts[scarcest] * pattern, 0), False
     return basis, amounts
 
 
