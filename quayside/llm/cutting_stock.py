@@ -51,6 +51,7 @@ def _relaxation(
 ) -> list[tuple[np.ndarray, float]]:
     """The revised simplex method over all patterns, which knapsack pricing supplies on demand."""
     basis, amounts = _greedy_basis(sizes, demand, capacity)
+    # np.linalg.inv can deadlock in OpenBLAS once a process has forked, as it has to start Spark.
     inverse = np.eye(len(sizes))
     for at, pattern in enumerate(basis):
         _pivot(inverse, _times(inverse, pattern), at)
@@ -78,7 +79,7 @@ def _relaxation(
 
 
 def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """On one thread: thousands of small BLAS calls crawl when their threads wait for busy cores."""
+    """On one thread, which for products this small is faster than BLAS."""
     return np.einsum("ij,j->i", matrix, vector.astype(float))
 
 

@@ -1,6 +1,9 @@
 """Packing places every id once, without gaps and with little padding."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import accumulate, product
 
@@ -76,6 +79,17 @@ def test_column_generation_beats_first_fit_on_its_classic_worst_case():
     assert 9 * 10**9 <= plan.copies.sum() <= 9 * 10**9 + 1
 
 
+def test_planning_finishes_in_a_process_that_has_forked():
+    script = """
+import subprocess, numpy
+from quayside.llm.cutting_stock import plan_cuts
+subprocess.run(["true"], preexec_fn=lambda: None)
+plan_cuts(numpy.arange(513) % 4 // 3)
+"""
+    threaded = os.environ | {"OMP_NUM_THREADS": "8", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=threaded, check=True, timeout=120)
+
+
 def test_pricing_finds_the_dearest_pattern():
     sizes, prices = np.array([2, 3, 7, 9]), np.array([0.1, 0.17, 0.41, -0.2])
     patterns = np.array([p for p in product(range(11), repeat=4) if sizes @ p <= 20])
