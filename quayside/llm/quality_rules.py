@@ -124,7 +124,7 @@ def _count(texts: pa.Array) -> pa.Array:
 
     words, word_owners = _coded_parts(pc.ascii_split_whitespace(texts))
     lines, line_owners = _coded_parts(pc.split_pattern(texts, "\n"))
-    seen_before = pd.Index(line_owners * len(lines) + lines).duplicated()
+    seen_before = pd.Index(_paired(line_owners, lines)).duplicated()
     for name, owners in (
         ("n_words", word_owners),
         ("n_dup_lines", line_owners[seen_before]),
@@ -143,12 +143,17 @@ def _coded_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], pc.list_parent_indices(lists).to_numpy()[kept]
 
 
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of codes, which only equal pairs share."""
+    return first.astype(np.int64) * (int(second.max(initial=0)) + 1) + second
+
+
 def _in_repeated_window(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(owners[REPEAT_WINDOW - 1 :] == owners[: 1 - REPEAT_WINDOW])
     windows = owners[starts]
     # A window repeats only if its beginning does, so each step narrows the search.
     for step in range(REPEAT_WINDOW):
-        windows, _ = pd.factorize(windows * len(words) + words[starts + step])
+        windows, _ = pd.factorize(_paired(windows, words[starts + step]))
         repeats = np.bincount(windows)[windows] > 1
         starts, windows = starts[repeats], windows[repeats]
     covered = np.zeros(len(words), bool)

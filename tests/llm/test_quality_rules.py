@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
-from quayside.llm import apply_quality_rules, rule_statistics
+from quayside.llm import apply_quality_rules, quality_rules, rule_statistics
 from quayside.llm.isolation_forest import IsolationForest
 from quayside.llm.quality_rules import UNCALIBRATED_THRESHOLD
 from tests.llm.corpus import ODD_ROWS, documents, junk, labels_of, prose, words_of
@@ -36,6 +39,16 @@ def test_statistics_are_those_of_plain_python(spark):
     assert bag(found) == bag((doc_id, *plain_statistics(text)) for doc_id, text in rows)
 
 
+@given(st.lists(st.text("ab \t\n", max_size=12), min_size=1, max_size=4))
+@example(["b\n\n \na", "b"])
+@settings(deadline=None, max_examples=500)
+def test_counts_do_not_depend_on_the_other_texts_of_a_chunk(texts):
+    counted = quality_rules._count(pa.array(texts)).to_pylist()
+    assert [(*counts.values(),)[:5] for counts in counted] == [
+        plain_statistics(text)[:5] for text in texts
+    ]
+
+
 def test_junk_goes_and_prose_stays_also_where_unlabelled(spark):
     chance = random.Random(2)
     rows = [(n, (prose if n % 8 else junk)(chance, chance.randint(60, 400))) for n in range(800)]
