@@ -1,9 +1,11 @@
 """Near duplicates: SuperMinHash signatures, banding, verification on full sets, and union-find.
 
 Pairs are never listed. Equal sets are united first, and only one of each is banded. Every member
-of a bucket is then verified against the bucket's least document, which settles most buckets in
+of a bucket is then verified against the bucket's first document, which settles most buckets in
 linear time. In the others, the members outside the largest component are verified against all,
 block by block, so no link between two documents that share a bucket is lost.
+
+Each row is a node of its own, so the texts of a much repeated id are spread like any others.
 """
 
 from dataclasses import dataclass
@@ -20,6 +22,7 @@ from quayside.llm.tasks import map_texts, whole_text
 from quayside.names import hidden
 from quayside.storage import materialize, materialize_result
 
+_ROW = ["doc_id", "text_hash"]
 _TILE = ["bucket", "row", "column"]
 
 
@@ -64,23 +67,37 @@ class NearDuplicates:
         return docs.where("doc_id IS NULL").unionByName(firsts.where(F.col(place) == 1).drop(place))
 
     def _groups(self, docs: DataFrame) -> DataFrame:
+        docs = docs.withColumn("text_hash", F.xxhash64("text"))
         sketch = map_texts(self._sketch, "text", "n_shingles long, digest binary, keys array<long>")
-        sketches = materialize(docs.select("doc_id", sketch.alias("of")).select("doc_id", "of.*"))
+        sketched = docs.select(*_ROW, sketch.alias("of")).select(*_ROW, "of.*")
+        # Once stored, the numbers stay the same whichever tasks are run again.
+        sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
+
+        rows = _with_components(sketches, self._components(docs, sketches))
+        largest = F.max("n_shingles").alias("n_shingles")
+        documents = materialize(rows.groupBy("doc_id", "component").agg(largest))
+        least = _least_of_several(documents, "component", "doc_id", "least")
+        return (
+            documents.join(least, "component", "left")
+            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+            .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        )
+
+    def _components(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The ``component`` of each ``node`` that is linked with another."""
         copies, members = _candidates(sketches.where("n_shingles > 0"))
-        wanted = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        texts = materialize(wanted.select("doc_id", whole_text().alias("text")).distinct())
+        wanted = sketches.join(members.select("node").distinct(), "node").select("node", *_ROW)
+        texts = docs.join(wanted, _ROW).select("node", whole_text().alias("text"))
+        texts = materialize(texts.distinct())
 
-        links = copies.union(self._verify(self._around_pivots(members), texts))
-        components = connected_components(links).toDF("doc_id", "component_id")
+        links = copies.union(_links_within(sketches, "doc_id"))
+        links = links.union(self._verify(self._around_pivots(members), texts))
+        components = connected_components(links)
         unsettled = materialize(_unsettled(_with_components(members, components)))
-        if not unsettled.isEmpty():
-            tiles = self._strays_against_all(self._without_hopeless(unsettled, texts))
-            links = components.union(self._verify(tiles, texts))
-            components = connected_components(links).toDF("doc_id", "component_id")
-
-        sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        is_least = F.col("doc_id") == F.col("component_id")
-        return _with_components(sizes, components).withColumn("kept", is_least)
+        if unsettled.isEmpty():
+            return components
+        tiles = self._strays_against_all(self._without_hopeless(unsettled, texts))
+        return connected_components(components.union(self._verify(tiles, texts)))
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
@@ -99,12 +116,12 @@ class NearDuplicates:
 
     def _around_pivots(self, members: DataFrame) -> DataFrame:
         """Tiles that each hold a pivot and a block of the documents in its buckets."""
-        others = members.where("doc_id != pivot").select("pivot", "doc_id", "n_shingles").distinct()
+        others = members.where("node != pivot").select("pivot", "node", "n_shingles").distinct()
         others = materialize(others)
         sizes = materialize(others.groupBy("pivot").agg(self._blocks_for(F.lit(True)).alias("n")))
-        visitors = others.join(sizes, "pivot").select("pivot", _block_among("n"), "doc_id")
+        visitors = others.join(sizes, "pivot").select("pivot", _block_among("n"), "node")
         hosts = sizes.select("pivot", _each(F.lit(0), F.col("n") - 1), "pivot")
-        return visitors.union(hosts).toDF("bucket", "row", "doc_id").withColumn("column", F.lit(0))
+        return visitors.union(hosts).toDF("bucket", "row", "node").withColumn("column", F.lit(0))
 
     def _without_hopeless(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Thin out buckets with several blocks of strays, whose tiles would grow quadratically.
@@ -125,15 +142,15 @@ class NearDuplicates:
             return pa.array([elements.view(np.int64) for elements in sets], pa.list_(pa.int64()))
 
         crowd = materialize(members.join(crowded, "bucket"))
-        owners = crowd.select("doc_id", "component_id").distinct().join(texts, "doc_id")
+        owners = crowd.select("node", "component").distinct().join(texts, "node")
         sets = materialize(owners.withColumn("text", map_texts(shingles, "text", "array<long>")))
-        uses = sets.select("doc_id", "component_id", F.explode("text").alias("shingle"))
-        spans = (F.min("component_id") != F.max("component_id")).alias("spans")
+        uses = sets.select("node", "component", F.explode("text").alias("shingle"))
+        spans = (F.min("component") != F.max("component")).alias("spans")
         common = materialize(uses.groupBy("shingle").agg(spans).where("spans").select("shingle"))
-        counts = uses.join(common, "shingle", "left_semi").groupBy("doc_id").count()
+        counts = uses.join(common, "shingle", "left_semi").groupBy("node").count()
         shared, size = F.col("count"), F.col("n_shingles")
         least_union = F.greatest(size, size + F.col("smallest") - shared)
-        hopeful = crowd.join(counts, "doc_id").where(100 * shared >= self.percent * least_union)
+        hopeful = crowd.join(counts, "node").where(100 * shared >= self.percent * least_union)
         others = members.join(crowded, "bucket", "left_anti")
         return materialize(others.unionByName(hopeful.select(*members.columns)))
 
@@ -152,7 +169,7 @@ class NearDuplicates:
         placed = members.join(materialize(sizes.where("open")), "bucket").withColumn("own", block)
         partners = _each(F.when(stray, -F.col("settled")).otherwise(0), F.col("strays") - 1)
         return (
-            placed.select("bucket", "doc_id", "own", partners.alias("other"))
+            placed.select("bucket", "node", "own", partners.alias("other"))
             .where("own != other")
             .withColumns({"row": F.greatest("own", "other"), "column": F.least("own", "other")})
         )
@@ -164,37 +181,42 @@ class NearDuplicates:
             sets = shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
             sizes, shared = np.array(list(map(len, sets))), intersection_sizes(sets)
             similar = 100 * shared >= self.percent * (sizes + sizes[:, None] - shared)
-            ids = tile["doc_id"].to_numpy()
+            ids = tile["node"].to_numpy()
             roots = ids[union_find(len(ids), *np.nonzero(similar & (shared > 0)))]
-            return pa.table({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
+            return pa.table({"node": ids[ids != roots], "root": roots[ids != roots]})
 
-        filled = tiles.select(*_TILE, "doc_id").join(texts, "doc_id")
-        return filled.groupBy(*_TILE).applyInArrow(spanning_links, "doc_id long, root long")
+        filled = tiles.select(*_TILE, "node").join(texts, "node")
+        return filled.groupBy(*_TILE).applyInArrow(spanning_links, "node long, root long")
 
 
 def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from copies to their originals, and the originals in buckets that hold several.
-
-    Each aggregate is stored before it is joined back, so that Spark can split a hot key's join.
-    """
-    originals = _least_of_several(sketches, "digest", "original")
-    copies = sketches.select("doc_id", "digest").join(originals, "digest")
-    copies = materialize(copies.where("doc_id != original"))
-    entries = sketches.join(copies, ["doc_id", "digest"], "left_anti").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("bucket")
+    """Links from copies to their originals, and the originals in buckets that hold several."""
+    copies = materialize(_links_within(sketches, "digest"))
+    entries = sketches.join(copies, "node", "left_anti").select(
+        "node", "n_shingles", F.explode("keys").alias("bucket")
     )
-    members = entries.join(_least_of_several(entries, "bucket", "pivot"), "bucket")
-    return copies.select("doc_id", "original"), materialize(members)
+    members = entries.join(_least_of_several(entries, "bucket", "node", "pivot"), "bucket")
+    return copies, materialize(members)
+
+
+def _links_within(sketches: DataFrame, key: str) -> DataFrame:
+    """A link from each ``node`` to the ``first`` one that has the same ``key``."""
+    firsts = _least_of_several(sketches, key, "node", "first")
+    return sketches.join(firsts, key).where("node != first").select("node", "first")
 
 
-def _least_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("greatest"))
+def _least_of_several(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The least ``value`` of each ``key`` that has several, as ``name``.
+
+    It is stored before it is joined back, so that Spark can split a hot key's join.
+    """
+    ends = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
     return materialize(ends.where(F.col(name) != F.col("greatest")).select(key, name))
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -202,16 +224,16 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
     Buckets are renamed after their members, so those that are equal in several bands count once.
     """
-    members = materialize(members.drop("pivot").distinct())
-    parts = members.groupBy("bucket", "component_id").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("name")
+    members = materialize(members.drop("pivot"))
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("name")
     )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
-        F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
         F.bit_xor("name").alias("name"),
     )
-    stray = F.col("component_id") != F.col("largest")
+    stray = F.col("component") != F.col("largest")
     return (
         members.join(materialize(buckets.where("parts > 1")), "bucket")
         .withColumns({"bucket": F.col("name"), "stray": stray})
@@ -221,7 +243,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
 def _each(first: Column, last: Column) -> Column:

@@ -79,6 +79,24 @@ def test_a_much_quoted_passage_and_a_large_group_cost_linear_work(monkeypatch, s
     assert sum(shipped) < 8 * len(texts)
 
 
+def test_a_much_repeated_id_has_the_links_of_all_its_texts_and_fills_no_tile(monkeypatch, spark):
+    chance = random.Random(13)
+    texts = [fresh_words(chance, 100) for _ in range(300)]
+    rows = [(7, words) for words in texts] + [(5, fresh_words(chance, 100))]
+    rows += [(3, edited(chance, texts[0], 1)), (9, edited(chance, texts[-1], 1))]
+    tile_rows, verify = [], NearDuplicates._verify
+
+    def measuring(self, tiles, texts):
+        filled = tiles.join(texts, texts.drop("text").columns).groupBy("bucket", "row", "column")
+        tile_rows.extend(count for *_, count in rows_of(filled.count()))
+        return verify(self, tiles, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_verify", measuring)
+    groups = NearDuplicates().groups(documents(spark, [(n, " ".join(words)) for n, words in rows]))
+    assert bag(groups.select("doc_id", "component_id")) == bag([(3, 3), (5, 5), (7, 3), (9, 3)])
+    assert max(tile_rows) == 2
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, ""), (None, "a b")]
     rows += [(6, "y"), (6, "x")]
