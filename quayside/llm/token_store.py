@@ -67,9 +67,9 @@ def write_token_store(
 
     The dictionary is trained on the short ones among ``dictionary_documents`` sampled documents.
     If they are too few to train on, it is empty. A null or empty text is stored as ``end_id``
-    alone, and a long one whole. Repeated rows are all stored, those of one id in the order of
-    their texts, and rows without id come first. No rows give a store without shards. Other
-    columns are ignored.
+    alone, and a long one whole. Repeated rows are all stored, those of one id in an order that
+    depends only on their texts, and rows without id come first. No rows give a store without
+    shards. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -81,11 +81,7 @@ def write_token_store(
     storage.make_folder(spark, f"{store.path}/shards")
 
     writer = _Writer(store.uri, tokenizer_path, end_id, dictionary, level, shard_bytes)
-    shards = (
-        texts.repartitionByRange(sizes.shuffle_partitions(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(writer.write, _SHARDS)
-    )
+    shards = _in_order(texts).mapInArrow(writer.write, _SHARDS)
     earlier = Window.orderBy("task", "number")
     shards.select(
         F.row_number().over(earlier).alias("shard"),
@@ -126,6 +122,14 @@ class TokenStore:
         raise KeyError(doc_id)
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Sorted across tasks. A range may end within one id, and even among the repeats of one row."""
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    tasks = sizes.shuffle_partitions(texts.sparkSession)
+    ranges = keyed.repartitionByRange(tasks, "doc_id", "text_hash", "origin")
+    return ranges.sortWithinPartitions("doc_id", "text_hash", "text").select("doc_id", "text")
+
+
 def _short_samples(texts: DataFrame, tokenizer_path: str, end_id: int, count: int) -> list[bytes]:
     chosen = F.broadcast(bounded_sample(texts.select("doc_id"), count, seed=0))
     short = texts.join(chosen, "doc_id", "left_semi").where(

@@ -41,6 +41,16 @@ def test_every_document_reads_back_in_the_order_of_ids(write, ids_of):
         store.document(0)
 
 
+@pytest.mark.parametrize(("doc_id", "distinct_texts"), [(None, 300), (4, 300), (4, 1)])
+def test_a_much_repeated_id_is_written_by_several_tasks(write, ids_of, doc_id, distinct_texts):
+    texts = [SHORT_ROWS[n % distinct_texts][1] for n in range(300)]
+    store = write([(doc_id, text) for text in texts])
+    _, starts, lengths, ids = zip(*rows_of(store.read().orderBy("start")), strict=True)
+    assert sorted(ids) == sorted(np.array(ids_of(text), ID_TYPE).tobytes() for text in texts)
+    assert starts == tuple(accumulate(lengths[:-1], initial=0))
+    assert max(rows_of(store.manifest().select("n_docs"))) < (150,)
+
+
 def test_the_dictionary_makes_short_documents_smaller(write, tmp_path, ids_of):
     write(SHORT_ROWS)
     stored = sum(path.stat().st_size for path in tmp_path.rglob("*.ids"))
