@@ -21,6 +21,9 @@ from quayside.llm.tasks import bounded_sample
 from quayside.shipping import ship_library
 from quayside.storage import materialize
 
+_SHARD_VALUES = 1 << 22
+_SMALL_SHARD_ROWS = 8_192
+_WANTED_REGIONS = 32
 _MOST_REGION_LEVELS = 12
 _SAMPLES_PER_REGION = 64
 _QUERIES_AT_ONCE = 512
@@ -34,8 +37,8 @@ def nearest_neighbours(
     *,
     projections: int = 12,
     confidence: float = 0.95,
-    shard_rows: int = 8_192,
-    block_rows: int = 32_768,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found rows.
@@ -46,21 +49,24 @@ def nearest_neighbours(
 
     There are at most 4,096 regions, placed by a sample of 64 rows for each. A region's rows are
     dealt by id into shards of about ``shard_rows``, and its visitors into blocks of about
-    ``block_rows``; a task searches one shard for one block. Of equal vectors only the ``k + 1``
-    with the least ids can be anyone's neighbours, so they stand for all.
+    ``block_rows``; a task searches one shard for one block. Both default to ``task_sizes``. Of
+    equal vectors only the ``k + 1`` with the least ids can be anyone's neighbours, so they stand
+    for all.
 
     Rows without id, and vectors that are null, empty or zero or hold a null or non-finite value,
     take no part. Vectors of different lengths are never neighbours. Of rows that share an id, the
     least vector counts. An empty side gives no rows, and other columns are ignored.
     """
     ship_library(vectors.sparkSession)
-    reach = chi_square_quantile(confidence, projections)
-    index = _Index(k, projections, reach, shard_rows, block_rows, seed)
     among_copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = _usable(vectors).withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
     vectors, queries = materialize(vectors.drop("copy")), materialize(_usable(queries))
 
-    regions = index.regions_for(vectors)
+    count, dimensions = vectors.agg(F.count("*"), F.avg(F.size("embedding"))).first()
+    shard, block = task_sizes(count, dimensions or 1)
+    reach = chi_square_quantile(confidence, projections)
+    index = _Index(k, projections, reach, shard_rows or shard, block_rows or block, seed)
+    regions = index.regions_for(vectors, count)
     vectors = vectors.withColumn("region", index.home(regions))
     at_home = queries.withColumns({"floor": F.lit(-math.inf), "region": index.home(regions)})
     nearby = materialize(index.best(index.search(vectors, at_home)))
@@ -75,6 +81,16 @@ def nearest_neighbours(
     return index.best(nearby.drop("rank").union(index.search(vectors, visitors)))
 
 
+def task_sizes(count: int, dimensions: float) -> tuple[int, int]:
+    """The rows of a shard and of a block, for ``count`` vectors of this mean length.
+
+    A query is shuffled once for each region that it visits, so shards grow before regions multiply.
+    A task holds a bounded number of values, however long the vectors are.
+    """
+    fitting = max(int(_SHARD_VALUES / dimensions), 2)
+    return min(max(count // _WANTED_REGIONS + 1, _SMALL_SHARD_ROWS), fitting), fitting // 2
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     not_zero = F.exists("embedding", lambda value: value != 0)
@@ -94,11 +110,11 @@ class _Index:
     block_rows: int
     seed: int
 
-    def regions_for(self, vectors: DataFrame) -> Regions:
+    def regions_for(self, vectors: DataFrame, count: int) -> Regions:
         def project(embeddings: pa.Array) -> pa.Array:
             return pa.array(list(self._projected(embeddings)), pa.list_(pa.float64()))
 
-        depth = min((vectors.count() // self.shard_rows).bit_length(), _MOST_REGION_LEVELS)
+        depth = min((count // self.shard_rows).bit_length(), _MOST_REGION_LEVELS)
         chosen = bounded_sample(vectors.select("vec_id"), _SAMPLES_PER_REGION << depth, self.seed)
         sample = vectors.join(F.broadcast(chosen), "vec_id")
         (points,) = sample.select(F.arrow_udf(project, "array<double>")("embedding")).toArrow()

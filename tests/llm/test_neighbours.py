@@ -7,6 +7,7 @@ import pytest
 
 from quayside.llm import nearest_neighbours
 from quayside.llm.kd_tree import KdTree, Regions
+from quayside.llm.neighbours import task_sizes
 from quayside.llm.projection_index import Points, Search, chi_square_quantile, stopping_radii
 from quayside.session import local_frame
 from tests.support import rows_of
@@ -67,6 +68,17 @@ def test_the_stopping_test_spares_most_rows_and_regions_of_clustered_data():
         assert set(homes[found]) <= {homes[queries.ids[row]], *others[rows == row]}
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 4_096, 1_000_000])
+def test_a_task_holds_a_bounded_number_of_values(dimensions):
+    for count in (0, 10**5, 10**7, 10**11):
+        shard, block = task_sizes(count, dimensions)
+        assert min(shard, block) >= 1 and (shard + block) * dimensions < 8_000_000
+
+
+def test_shards_grow_before_regions_multiply():
+    assert all(count / task_sizes(count, 64)[0] <= 32 for count in (10**4, 10**5, 2 * 10**6))
+
+
 def test_regions_fitted_to_equal_points_still_cover_all_space():
     regions, points = Regions.fit(np.ones((9, 3)), 3), np.random.default_rng(2).normal(size=(50, 3))
     homes = regions.home(points)
