@@ -86,7 +86,9 @@ class NearDuplicates:
     def _components(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked with another."""
         copies, members = _candidates(sketches.where("n_shingles > 0"))
-        wanted = sketches.join(members.select("node").distinct(), "node").select("node", *_ROW)
+        wanted = sketches.join(members.select("node").distinct(), "node")
+        # Stored, these ids have a known size, and if it allows a broadcast no other text is moved.
+        wanted = materialize(wanted.select("node", *_ROW))
         texts = docs.join(wanted, _ROW).select("node", whole_text().alias("text"))
         texts = materialize(texts.distinct())
 
