@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.bloom import possibly_among
 from quayside.llm.components import connected_components, union_find
 from quayside.llm.superminhash import band_keys, intersection_sizes, shingle_sets, signatures
 from quayside.llm.tasks import map_texts, whole_text
@@ -86,11 +87,7 @@ class NearDuplicates:
     def _components(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that is linked with another."""
         copies, members = _candidates(sketches.where("n_shingles > 0"))
-        wanted = sketches.join(members.select("node").distinct(), "node")
-        # Stored, these ids have a known size, and if it allows a broadcast no other text is moved.
-        wanted = materialize(wanted.select("node", *_ROW))
-        texts = docs.join(wanted, _ROW).select("node", whole_text().alias("text"))
-        texts = materialize(texts.distinct())
+        texts = _texts_of(sketches.join(members.select("node").distinct(), "node"), docs)
 
         links = copies.union(_links_within(sketches, "doc_id"))
         links = links.union(self._verify(self._around_pivots(members), texts))
@@ -197,10 +194,19 @@ def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     entries = sketches.join(copies, "node", "left_anti").select(
         "node", "n_shingles", F.explode("keys").alias("bucket")
     )
-    members = entries.join(_least_of_several(entries, "bucket", "node", "pivot"), "bucket")
+    pivots = _least_of_several(entries, "bucket", "node", "pivot")
+    members = possibly_among(entries, pivots.select("bucket")).join(pivots, "bucket")
     return copies, materialize(members)
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted ``node``. These are shuffled once, and few others are at all."""
+    wanted = materialize(wanted.select("node", *_ROW))
+    # Repeated rows are dropped by the join's own key, so that both steps share one shuffle.
+    likely = possibly_among(docs, wanted.select(*_ROW)).dropDuplicates(_ROW)
+    return materialize(likely.join(wanted, _ROW).select("node", whole_text().alias("text")))
+
+
 def _links_within(sketches: DataFrame, key: str) -> DataFrame:
     """A link from each ``node`` to the ``first`` one that has the same ``key``."""
     firsts = _least_of_several(sketches, key, "node", "first")

@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +12,9 @@ from quayside.llm.components import connected_components
 from quayside.llm.superminhash import intersection_sizes, signatures
 from quayside.llm.words import mix, salt
 from quayside.session import local_frame
+from quayside.storage import materialize
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, words_of
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, shuffled_by
 
 
 def least_reachable(nodes, links) -> dict:
@@ -97,6 +99,25 @@ def test_a_much_repeated_id_has_the_links_of_all_its_texts_and_fills_no_tile(mon
     assert max(tile_rows) == 2
 
 
+def test_large_joins_move_only_the_texts_and_keys_of_candidates(as_if_large, monkeypatch, spark):
+    chance = random.Random(14)
+    texts = [fresh_words(chance, 800) for _ in range(400)]
+    texts += [edited(chance, words, 1) for words in texts[:10]]
+    rows = list(enumerate(map(" ".join, texts)))
+    rows += rows[:3] * 2
+    moved = Counter()
+
+    def measuring(frame):
+        moved.update(shuffled_by(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("quayside.llm.near_duplicates.materialize", measuring)
+    groups = NearDuplicates().groups(materialize(documents(spark, rows)))
+    assert bag(groups) == bag(all_pairs_groups(rows))
+    assert 0 < moved["bytes"] < sum(len(text) for _, text in rows) / 3
+    assert 0 < moved["rows"] < 1.5 * NearDuplicates.bands * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, ""), (None, "a b")]
     rows += [(6, "y"), (6, "x")]

@@ -23,6 +23,21 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(frame) -> Counter:
+    """Run ``frame``, and count the ``rows`` and uncompressed ``bytes`` that its shuffles move."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        steps = [frame.select("*")._jdf.queryExecution().executedPlan()]
+        steps[0].execute().count()
+    moved = Counter()
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            moved["rows"] += step.longMetric("shuffleRecordsWritten").value()
+            moved["bytes"] += step.longMetric("dataSize").value()
+    return moved
+
+
 def stored_files(warehouse) -> set[Path]:
     return set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
 
